@@ -4,6 +4,8 @@ Durations stay in microseconds (columns ending in ``_us``) and are divided once,
 sums do not depend on the order of rows and an attempt that ends on its deadline is not over it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# A way to measure the microseconds from one time to another: ``elapsed`` or ``clock_hours``.
+Timer = Callable[[Column | str, Column | str], Column]
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -69,6 +74,14 @@ def hour_boundaries(start: Column | str, end: Column | str) -> Column:
     return period(end, HOUR) - period(start, HOUR)
 
 
+def clock_hours(start: Column | str, end: Column | str) -> Column:
+    """A timer that counts a whole hour for each change of the clock hour, and nothing between.
+
+    This is how the ``datediff`` of many SQL warehouses counts hours.
+    """
+    return hour_boundaries(start, end) * HOUR
+
+
 def utc_date(time: Column | str) -> Column:
     """The calendar date."""
     return F.date_from_unix_date(period(time, DAY).cast("int"))

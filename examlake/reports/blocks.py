@@ -7,7 +7,7 @@ rows, so retries, busy tests and runaway clients are thinned out before they rea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.times import hour_boundaries, total, visit_length
+from examlake.functions.times import Timer, elapsed, hour_boundaries, total
 from examlake.operators.joins import lookup
 from examlake.rules import is_submitted, is_visit
 from examlake.schema import ATTEMPT, END, PAGE, START, TEST_QUESTION, VISIT
@@ -32,7 +32,7 @@ def visits(session_log: DataFrame) -> DataFrame:
     return session_log.where(is_visit()).select(*VISIT).distinct()
 
 
-def attempt_totals(session_log: DataFrame) -> DataFrame:
+def attempt_totals(session_log: DataFrame, timer: Timer = elapsed) -> DataFrame:
     """Per attempt in the raw log: its rows, first start, last end and time on pages."""
     return (
         session_log.dropna(subset=ATTEMPT)
@@ -41,13 +41,13 @@ def attempt_totals(session_log: DataFrame) -> DataFrame:
             F.count("*").alias("log_rows"),
             F.min(START).alias("first_start"),
             F.max(END).alias("last_end"),
-            total(visit_length()).alias("active_us"),
+            total(timer(START, END)).alias("active_us"),
             F.sum(hour_boundaries(START, END)).alias("boundary_hours"),
         )
     )
 
 
-def page_totals(session_log: DataFrame) -> DataFrame:
+def page_totals(session_log: DataFrame, timer: Timer = elapsed) -> DataFrame:
     """Per page in the raw log, null ids included: first start, last end, time and visits.
 
     Spark drops the measures that a report does not select, and with ``sessions`` a whole shuffle.
@@ -55,7 +55,7 @@ def page_totals(session_log: DataFrame) -> DataFrame:
     return session_log.groupBy(*PAGE).agg(
         F.min(START).alias("first_start"),
         F.max(END).alias("last_end"),
-        total(visit_length()).alias("active_us"),
+        total(timer(START, END)).alias("active_us"),
         F.count_distinct("session_id").alias("sessions"),
     )
 

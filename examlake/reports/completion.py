@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.functions.times import DAY, elapsed, hours, total, utc_date
+from examlake.functions.times import DAY, Timer, elapsed, hours, total, utc_date
 from examlake.operators.joins import lookup
 from examlake.operators.quantiles import medians
 from examlake.reports import blocks
@@ -16,10 +16,10 @@ def _is_started() -> Column:
     return F.col("log_rows").isNotNull()
 
 
-def _timed_attempts(tables: Tables) -> DataFrame:
+def _timed_attempts(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """Every assigned attempt with its totals from the log, which are null if it never started."""
     assigned = blocks.attempts(tables.test_assignment)
-    return assigned.join(blocks.attempt_totals(tables.session_log), ATTEMPT, "left")
+    return assigned.join(blocks.attempt_totals(tables.session_log, timer), ATTEMPT, "left")
 
 
 def _with_deadline(attempts: DataFrame, tables: Tables) -> DataFrame:
@@ -49,10 +49,10 @@ def tests_completed(tables: Tables) -> DataFrame:
     return _count_tests_and_attempts(tables.test_assignment.where(is_submitted()), "completed")
 
 
-def tests_incomplete(tables: Tables) -> DataFrame:
+def tests_incomplete(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """One row about unsubmitted attempts: tests that one ran out of time on, tests that one never
     started, and questions that one left unanswered. The three counts may overlap."""
-    unsubmitted = _timed_attempts(tables).where(~is_submitted())
+    unsubmitted = _timed_attempts(tables, timer).where(~is_submitted())
     per_test = (
         _with_deadline(unsubmitted, tables)
         .groupBy("test_id")
@@ -114,7 +114,7 @@ def unanswered_questions(tables: Tables) -> DataFrame:
     )
 
 
-def test_funnel(tables: Tables) -> DataFrame:
+def test_funnel(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """Per test: enrolment, submissions, overtime, no-shows and the mean time of those who started.
 
     The ``attempts_*`` columns count attempts. The four columns ending in ``_test`` are 1 if the
@@ -128,7 +128,7 @@ def test_funnel(tables: Tables) -> DataFrame:
         "attempts_unattempted": F.count_if(~_is_started()),
     }
     per_test = (
-        _with_deadline(_timed_attempts(tables), tables)
+        _with_deadline(_timed_attempts(tables, timer), tables)
         .groupBy("test_id")
         .agg(
             *(count.alias(name) for name, count in counts.items()),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.messages import valid_events
-from examlake.functions.times import elapsed, hours, seconds, visit_length
+from examlake.functions.times import Timer, elapsed, hours, seconds, visit_length
 from examlake.operators import ordered
 from examlake.operators.keyed import top_k
 from examlake.operators.quantiles import medians
@@ -61,13 +61,13 @@ def _revisits(tables: Tables) -> DataFrame:
     return arrivals.groupBy("question_id").agg(returns.alias("revisit_count"))
 
 
-def _timed_answers(tables: Tables) -> DataFrame:
+def _timed_answers(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """Each answer, graded, with its page's span and the time from first opening to answering."""
     timed = tables.answer.join(blocks.page_totals(tables.session_log), PAGE, "left")
     return blocks.graded(timed, tables.choice).withColumns(
         {
-            "spent_us": elapsed("first_start", "last_end"),
-            "to_answer_us": elapsed("first_start", "answer_timestamp"),
+            "spent_us": timer("first_start", "last_end"),
+            "to_answer_us": timer("first_start", "answer_timestamp"),
         }
     )
 
@@ -88,7 +88,7 @@ def time_to_answer(tables: Tables) -> DataFrame:
     )
 
 
-def question_stats(tables: Tables) -> DataFrame:
+def question_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """Per question: hours spent and to answer, right and wrong answers, arrivals and revisits.
 
     Times cover only students who answered. A question without a correct choice has neither right
@@ -96,7 +96,7 @@ def question_stats(tables: Tables) -> DataFrame:
     """
     when_right = F.when(F.col("is_right"), F.col("to_answer_us"))
     answers = (
-        _timed_answers(tables)
+        _timed_answers(tables, timer)
         .groupBy("question_id")
         .agg(
             hours(F.avg("spent_us")).alias("avg_time_spent_question"),

@@ -4,10 +4,10 @@ Running sums over an attempt's questions use a plain window, because by then the
 reduced to one row per question. Anything over single visits goes through ``ordered.scan``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from examlake.functions.times import elapsed, hours, total, visit_length
+from examlake.functions.times import Timer, elapsed, hours, total, visit_length
 from examlake.operators import ordered
 from examlake.operators.joins import lookup
 from examlake.reports import blocks
@@ -16,6 +16,11 @@ from examlake.schema import ATTEMPT, END, PAGE, START, VISIT_ORDER
 from examlake.sources.tables import Tables
 
 
+def _questions_so_far(in_visit_order: bool) -> WindowSpec:
+    order = ["first_start", "question_id"] if in_visit_order else ["question_id"]
+    return Window.partitionBy(*ATTEMPT).orderBy(*order)
+
+
 def attempt_time(tables: Tables) -> DataFrame:
     """Per attempt in the log: its time on pages, in exact hours and in clock hours crossed."""
     return blocks.attempt_totals(tables.session_log).select(
@@ -28,14 +33,17 @@ def attempt_time(tables: Tables) -> DataFrame:
     )
 
 
-def overtime_submissions(tables: Tables) -> DataFrame:
+def overtime_submissions(
+    tables: Tables, timer: Timer = elapsed, in_visit_order: bool = False
+) -> DataFrame:
     """The running time of each submitted attempt, question by question, for debugging the app.
 
     ``test_id_of_invalid_test_app_error`` is set on the rows past the deadline, where the app
     should have refused the submission. An attempt without log rows gives one row of nulls.
+    Questions are taken by id or, ``in_visit_order``, as the student first opened them.
     """
-    pages = blocks.page_totals(tables.session_log).select(*PAGE, "active_us")
-    running = total("active_us").over(Window.partitionBy(*ATTEMPT).orderBy("question_id"))
+    pages = blocks.page_totals(tables.session_log, timer)
+    running = total("active_us").over(_questions_so_far(in_visit_order))
     deadlines = tables.test.select("test_id", "deadline")
     submitted = blocks.submitted_attempts(tables.test_assignment)
     return (
@@ -52,11 +60,14 @@ def overtime_submissions(tables: Tables) -> DataFrame:
     )
 
 
-def question_timeline(tables: Tables) -> DataFrame:
+def question_timeline(
+    tables: Tables, timer: Timer = elapsed, in_visit_order: bool = False
+) -> DataFrame:
     """Per answered question: the time on it, to solve it and to reach it, and the running time.
 
     The time on a question runs from its first start to its last end, so it includes any time
     spent elsewhere before a revisit. ``visit_timeline`` gives the true elapsed time.
+    The running time takes questions by id or, ``in_visit_order``, as they were first opened.
     """
     openings = (
         tables.session_log.dropna(subset=[START, END])
@@ -72,14 +83,14 @@ def question_timeline(tables: Tables) -> DataFrame:
             F.min_by("earlier_end", START).alias("earlier_end"),
         )
     )
-    span = elapsed("first_start", "last_end")
-    running = hours(total(span).over(Window.partitionBy(*ATTEMPT).orderBy("question_id")))
-    to_solve = elapsed("first_start", "answer_timestamp")
+    span = timer("first_start", "last_end")
+    running = hours(total(span).over(_questions_so_far(in_visit_order)))
+    to_solve = timer("first_start", "answer_timestamp")
     return pages.join(tables.answer, PAGE).select(
         *PAGE,
         hours(span).alias("time_taken_question_id_hrs"),
         hours(to_solve).alias("time_taken_question_id_solved_hrs"),
-        hours(elapsed("earlier_end", "first_start")).alias("time_taken_reach_next_question_id_hrs"),
+        hours(timer("earlier_end", "first_start")).alias("time_taken_reach_next_question_id_hrs"),
         running.alias("time_taken_test_id_hrs"),
         running.alias("cumulative_time_taken_in_test"),
     )
@@ -107,7 +118,7 @@ def visit_timeline(tables: Tables) -> DataFrame:
     )
 
 
-def test_stats(tables: Tables) -> DataFrame:
+def test_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """The wide reporting table: each log row of an assigned attempt with its test, the student's
     final answer to the question and whether that is correct.
 
@@ -125,7 +136,7 @@ def test_stats(tables: Tables) -> DataFrame:
     enrolled = lookup(assigned, tests, ["test_id"], "inner")
     answers = blocks.graded(tables.answer, tables.choice)
 
-    length = hours(visit_length())
+    length = hours(timer(START, END))
     logged = lookup(lookup(log, enrolled, ATTEMPT, "inner"), answers, PAGE).select(
         *tests.columns,
         "student_id",

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A single report can outgrow the default of 100, and micro-batches would then recompile it all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars to their session, and isolating them slows every class lookup.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -26,6 +26,10 @@ class Folder:
         """Whether the location, taken as a pattern with wildcards, names anything."""
         return bool(self._fs.globStatus(self._path))
 
+    def is_local(self) -> bool:
+        """Whether the location is on a mounted disk rather than in a distributed store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 

@@ -14,14 +14,20 @@ from examlake.sources.warehouse import Table
 
 Sink = Callable[[DataFrame, BatchId], None]
 
-STATE_SETTINGS = {
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_SETTINGS = {
     # State lives on disk rather than on the heap, and each micro-batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A busy key's visits are merged into sittings before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A join keeps one state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a mounted disk the default manager starts several processes for each file that it renames.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -55,11 +61,22 @@ class Runner:
         spark = rows.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        # Stateful shuffles are never coalesced, so their default size follows the cluster's.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, {**STATE_SETTINGS, **partitions, **(settings or {})}):
+        with default_settings(spark, {**self._defaults(spark), **(settings or {})}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def _defaults(self, spark: SparkSession) -> dict[str, str]:
+        defaults = {
+            # Stateful shuffles are never coalesced, so their size follows the cluster's.
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            # A busy key's visits are merged into sittings before they are shuffled.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
+        if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+            defaults |= ROCKSDB_SETTINGS
+        if Folder(spark, self.checkpoint).is_local():
+            defaults |= LOCAL_DISK_SETTINGS
+        return defaults
+
     def has_run(self, spark: SparkSession) -> bool:
         """Whether the job has completed any micro-batch."""
         return bool((Folder(spark, self.checkpoint) / "commits").names())

@@ -94,7 +94,7 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
-    """A result as sorted tuples, with times in UTC."""
+    """A result as sorted tuples."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
@@ -118,7 +118,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """``result`` has the columns, types and rows of the SQL definition ``name``."""
-    actual, expected = result.toArrow(), run_sql(data_dir, definition(name))
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+    expected = run_sql(data_dir, definition(name))
+    assert result.columns == expected.schema.names
+    assert to_arrow_schema(result.schema).types == expected.schema.types
+    assert_same_rows(result, expected)
