@@ -4,40 +4,40 @@ These reports depend on answers and submissions, which reach the stored tables w
 load, so refreshing them more often would show nothing new.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.reports import completion, questions, timelines
+from examlake.session import side_by_side
 from examlake.sources.tables import Tables
 from examlake.sources.warehouse import Warehouse
 
 Report = Callable[[Tables], DataFrame]
 
-DAILY_REPORTS: tuple[Report, ...] = (
-    completion.tests_started,
-    completion.tests_completed,
-    completion.tests_incomplete,
-    completion.test_funnel,
-    timelines.overtime_submissions,
-    timelines.question_timeline,
-    questions.question_stats,
-)
+DAILY_REPORTS: Mapping[str, Report] = {
+    "tests_started": completion.tests_started,
+    "tests_completed": completion.tests_completed,
+    "tests_incomplete": completion.tests_incomplete,
+    "test_funnel": completion.test_funnel,
+    "overtime_submissions": timelines.overtime_submissions,
+    "question_timeline": timelines.question_timeline,
+    "question_stats": questions.question_stats,
+}
 
 
 def publish_reports(
-    tables: Tables, gold: Warehouse, reports: Sequence[Report] = DAILY_REPORTS
+    tables: Tables, gold: Warehouse, reports: Mapping[str, Report] = DAILY_REPORTS
 ) -> DataFrame:
     """Replace the table named after each report, and list the tables with their row counts.
 
-    If a report fails, its table stays at the previous version.
+    If a report fails, its table stays at the previous version and the others are still published.
     """
-    counts = []
-    for report in reports:
-        written = gold.publish(report.__name__, report(tables))
-        counts.append(
-            written.agg(F.lit(report.__name__).alias("gold_table"), F.count("*").alias("row_count"))
-        )
-    return reduce(DataFrame.unionByName, counts)
+
+    def publish(name: str) -> DataFrame:
+        written = gold.publish(name, reports[name](tables))
+        return written.agg(F.lit(name).alias("gold_table"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.unionByName, side_by_side(gold.spark, publish, reports))

@@ -16,6 +16,7 @@ from examlake.ingest import checks
 from examlake.operators.keyed import effective_changes, latest_per_key
 from examlake.operators.numbering import highest_key, number_rows
 from examlake.schema import BATCH_TABLES, BIGINT, CATALOG, DATE, STRING, TableSpec, columns
+from examlake.session import side_by_side
 from examlake.sources.batches import BatchId
 from examlake.sources.landing import Landing
 from examlake.sources.quarantine import Quarantine
@@ -85,6 +86,21 @@ def load_table(
     return result
 
 
+def _load_parents_first(
+    landing: Landing, warehouse: Warehouse, quarantine: Quarantine, specs: Sequence[TableSpec]
+) -> list[LoadResult]:
+    """Load tables of equal depth together, and return the results in the order of ``specs``."""
+
+    def load(spec: TableSpec) -> LoadResult:
+        return load_table(landing.read(spec), spec, warehouse, quarantine)
+
+    results = {}
+    for depth in sorted({spec.depth for spec in specs}):
+        level = [spec for spec in specs if spec.depth == depth]
+        results.update(zip(level, side_by_side(warehouse.spark, load, level)))
+    return [results[spec] for spec in specs]
+
+
 def load_all(
     landing: Landing,
     warehouse: Warehouse,
@@ -96,7 +112,7 @@ def load_all(
     A child is checked against its parents as this run leaves them, so a new test can land together
     with its questions, choices and answers.
     """
-    results = [load_table(landing.read(spec), spec, warehouse, quarantine) for spec in specs]
+    results = _load_parents_first(landing, warehouse, quarantine, specs)
     entries = [
         warehouse.read(spec)
         .agg(F.count("*").alias("final_rows"))
@@ -117,7 +133,7 @@ def create_missing_tables(
 ) -> list[LoadResult]:
     """The first load: create those of ``specs`` that are absent and leave the others alone."""
     absent = [spec for spec in specs if not warehouse.table(spec).exists()]
-    return [load_table(landing.read(spec), spec, warehouse, quarantine) for spec in absent]
+    return _load_parents_first(landing, warehouse, quarantine, absent)
 
 
 def with_surrogate_keys(landed: DataFrame, spec: TableSpec, stored: Tables) -> DataFrame:

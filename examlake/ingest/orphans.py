@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from examlake.ingest import checks
 from examlake.schema import BATCH_TABLES, TableSpec
+from examlake.session import side_by_side
 from examlake.sources.landing import Landing
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.scratch import materialize
@@ -34,10 +35,11 @@ def _describe(rejected: DataFrame, spec: TableSpec) -> DataFrame:
 
 def quarantine_orphans(landing: Landing, stored: Tables, quarantine: Quarantine) -> DataFrame:
     """File the orphans of every landed batch, and list each violation with the id it misses."""
-    listings = []
-    for spec in BATCH_TABLES:
-        if spec.parents:
-            rejected = materialize(orphans(landing.read(spec), spec, stored))
-            quarantine.add(spec, rejected)
-            listings.append(_describe(rejected, spec))
-    return reduce(DataFrame.unionByName, listings)
+
+    def file_and_list(spec: TableSpec) -> DataFrame:
+        rejected = materialize(orphans(landing.read(spec), spec, stored))
+        quarantine.add(spec, rejected)
+        return _describe(rejected, spec)
+
+    children = [spec for spec in BATCH_TABLES if spec.parents]
+    return reduce(DataFrame.unionByName, side_by_side(stored.spark, file_and_list, children))

@@ -13,6 +13,7 @@ from examlake.operators.quantiles import medians
 from examlake.reports import blocks
 from examlake.rules import is_visit
 from examlake.schema import ATTEMPT, TEST_QUESTION
+from examlake.session import side_by_side
 from examlake.sources.scratch import materialize
 from examlake.sources.tables import Tables
 
@@ -70,8 +71,11 @@ def cluster_student_behaviour(tables: Tables, styles: int = 4, restarts: int = 3
     if features is None:
         return students.withColumn("cluster_id", F.lit(0))
     points = students.withColumn("features", features)
-    k_means = KMeans(k=styles, maxIter=100, tol=0.01, predictionCol="cluster_id")
-    models = (k_means.setSeed(seed).fit(points) for seed in range(restarts))
+    starts = [
+        KMeans(k=styles, maxIter=100, tol=0.01, seed=seed, predictionCol="cluster_id")
+        for seed in range(restarts)
+    ]
+    models = side_by_side(tables.spark, lambda k_means: k_means.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

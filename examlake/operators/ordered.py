@@ -24,12 +24,14 @@ class Measure:
         summary: The aggregate that stands for a whole chunk, given the rows' sort key.
         carry: What other chunks contribute, given their summaries and the window over them.
         combine: The final value, given ``inside`` and ``carry``, which is null if there is none.
+        sorts: Whether ``summary`` uses the sort key, and so needs rows as wide as the window's.
     """
 
     inside: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    sorts: bool = False
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -62,6 +64,7 @@ def first(value: Column | str) -> Measure:
         summary=lambda order: F.min_by(value, order),
         carry=lambda summary, chunks: F.first(summary).over(_earlier(chunks)),
         combine=lambda inside, carry: F.coalesce(carry, inside),
+        sorts=True,
     )
 
 
@@ -72,6 +75,7 @@ def previous(value: Column | str) -> Measure:
         summary=lambda order: F.max_by(value, order),
         carry=lambda summary, chunks: F.lag(summary).over(chunks),
         combine=F.coalesce,
+        sorts=True,
     )
 
 
@@ -82,6 +86,7 @@ def following(value: Column | str) -> Measure:
         summary=lambda order: F.min_by(value, order),
         carry=lambda summary, chunks: F.lead(summary).over(chunks),
         combine=F.coalesce,
+        sorts=True,
     )
 
 
@@ -100,9 +105,8 @@ def max_strictly_before(value: Column | str) -> Measure:
 
     def inside(rows: WindowSpec) -> Column:
         # Tied rows share a rank, and the first of them has seen none of the others.
-        seen = F.struct(F.rank().over(rows), F.max(value).over(_earlier(rows)).alias("value"))
         leads_its_tie = F.rank().over(rows) == F.row_number().over(rows)
-        return F.last(F.when(leads_its_tie, seen), True).over(_so_far(rows))["value"]
+        return F.max(F.when(leads_its_tie, F.max(value).over(_earlier(rows)))).over(_so_far(rows))
 
     return replace(max_before(value), inside=inside)
 
@@ -121,6 +125,7 @@ def preceding(value: str, n: int) -> Measure:
             F.collect_list(summary).over(chunks.rowsBetween(-n, -1))
         ),
         combine=lambda inside, carry: last_n(F.concat(carry, inside)),
+        sorts=True,
     )
 
 
@@ -146,6 +151,9 @@ def scan(
     for name in keys:
         rows = rows.where(F.col(name).isNotNull())
     chunked = rows.withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
+    if any(measure.sorts for measure in measures.values()):
+        # One shuffle then serves both the windows and the summaries.
+        chunked = chunked.repartition(*group)
 
     in_chunk = Window.partitionBy(*group).orderBy(*order)
     inside = chunked.withColumns(

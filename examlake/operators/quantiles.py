@@ -5,13 +5,14 @@ bounded number of buckets first finds the bucket that holds each wanted position
 distinct values of that bucket are sorted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions.times import floor_div
 from examlake.operators.joins import lookup
+from examlake.sources.scratch import materialize
 
 # Buckets are about 1% wide, and at most 8,065 of them cover every bigint.
 _BUCKETS_PER_DOUBLING = 64
@@ -29,11 +30,18 @@ def _bucket(value: Column) -> Column:
     return F.coalesce(F.when(value < 0, -magnitude).otherwise(magnitude), F.lit(0))
 
 
-def values_at(rows: DataFrame, keys: Sequence[str], value: str, **positions: Position) -> DataFrame:
+def values_at(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    few_groups: bool = False,
+) -> DataFrame:
     """For each group, its ``size`` and its bigint ``value`` at each of ``positions``.
 
     A position maps the group's size to a place in ascending order, counted from 1. Rows with a
-    null key or value are skipped.
+    null key or value are skipped. With ``few_groups`` the wanted buckets are found at once, so
+    that Spark knows their size and, if they are small enough to broadcast, never shuffles ``rows``.
     """
     for name in (*keys, value):
         rows = rows.where(F.col(name).isNotNull())
@@ -57,7 +65,7 @@ def values_at(rows: DataFrame, keys: Sequence[str], value: str, **positions: Pos
         *(F.when(at.between(1, count), at).alias(name) for name, at in offsets.items()),
     ).dropna("all", subset=list(positions))
 
-    candidates = lookup(bucketed, targets, bucket, "inner")
+    candidates = lookup(bucketed, materialize(targets) if few_groups else targets, bucket, "inner")
     counted = candidates.groupBy(*bucket, "size", *positions, value).count()
     reached = F.sum(count).over(Window.partitionBy(*bucket).orderBy(value))
     return (
@@ -74,11 +82,6 @@ def values_at(rows: DataFrame, keys: Sequence[str], value: str, **positions: Pos
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each group, its ``size`` and the ``median`` of a bigint, between the middle two."""
-    middle = values_at(
-        rows,
-        keys,
-        value,
-        lower=lambda size: floor_div(size + 1, 2),
-        upper=lambda size: floor_div(size + 2, 2),
-    )
+    positions = {"lower": nearest_rank(50), "upper": lambda size: floor_div(size, 2) + 1}
+    middle = values_at(rows, keys, value, positions)
     return middle.select(*keys, "size", ((F.col("lower") + F.col("upper")) / 2).alias("median"))

@@ -1,13 +1,15 @@
 """Batch loads of an export's landed batches into its stored tables."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake import schema
-from examlake.ingest import compaction, load, orphans
-from examlake.plans.sandbox import Sandbox
+from examlake.ingest import compaction, load, orphans, recovery
+from examlake.operators.keyed import effective_changes
+from examlake.plans.sandbox import LAST_LOAD, Sandbox
 
 
 def _load(spark: SparkSession, data_dir: str, spec: schema.TableSpec) -> DataFrame:
@@ -97,3 +99,22 @@ def compact_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session log rewritten by day, without retries, replays and broken rows."""
     run = Sandbox(spark, data_dir)
     return compaction.compact_session_log(run.export.session_log, run.silver, run.quarantine)
+
+
+def repair_failed_stores(
+    spark: SparkSession, data_dir: str, last_load: datetime = LAST_LOAD
+) -> DataFrame:
+    """The answers that are restored or brought up to date from the topic."""
+    run = Sandbox(spark, data_dir, stored=(*schema.BATCH_TABLES, schema.SESSION_MESSAGES))
+    recovery.repair_failed_stores(run.silver, run.quarantine, last_load)
+    return effective_changes(run.export.answer, run.silver.answer, schema.ANSWER)
+
+
+def retry_orphan_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assignments that are recovered from the quarantine once their parents are loaded too."""
+    run, spec = Sandbox(spark, data_dir), schema.TEST_ASSIGNMENT
+    for table in (spec, *spec.parents):
+        load.load_table(run.landed.read(table), table, run.silver, run.quarantine)
+    before = run.silver.read(spec)
+    recovery.retry_orphans(spec, run.silver, run.quarantine)
+    return run.silver.read(spec).join(before, list(spec.key), "left_anti")

@@ -65,6 +65,11 @@ def assignment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return completion.assignment_cohorts(Export(spark, data_dir))
 
 
+def deadline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each test's deadline compares with the time that its students needed."""
+    return completion.deadline_fit(Export(spark, data_dir))
+
+
 def attempt_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each attempt took."""
     return timelines.attempt_time(Export(spark, data_dir))
@@ -110,6 +115,11 @@ def infer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.infer_sessions(Export(spark, data_dir))
 
 
+def login_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each new login took its student back to the page they had left."""
+    return sessions.login_resumes(Export(spark, data_dir))
+
+
 def question_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, right and wrong answers, arrivals and revisits per question."""
     return questions.question_stats(Export(spark, data_dir))
@@ -181,6 +191,11 @@ def choice_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.choice_distribution(Export(spark, data_dir))
 
 
+def suspect_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions on which the stronger students agree against the answer key."""
+    return grading.suspect_answer_keys(Export(spark, data_dir))
+
+
 def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easy each question is and how well it separates students."""
     return grading.question_discrimination(Export(spark, data_dir))
@@ -196,6 +211,11 @@ def expired_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.expired_session_actions(Export(spark, data_dir))
 
 
+def expired_answer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that attempts owe to answers accepted on an expired login."""
+    return audits.expired_answer_impact(Export(spark, data_dir))
+
+
 def failed_stores(spark: SparkSession, data_dir: str, last_load: datetime = LAST_LOAD) -> DataFrame:
     """Answers sent before ``last_load`` that are missing or stale in the stored table."""
     return audits.failed_stores(Export(spark, data_dir), last_load)
@@ -226,6 +246,11 @@ def ingestion_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.ingestion_lag_hourly(Export(spark, data_dir))
 
 
+def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which visits ended but nothing was logged."""
+    return traffic.ingestion_outages(Export(spark, data_dir))
+
+
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most pages open at once in each hour."""
     return traffic.peak_concurrency(Export(spark, data_dir))

@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.operators.joins import having_keys
 from examlake.operators.keyed import effective_changes
 from examlake.plans.sandbox import Sandbox
-from examlake.schema import ANSWER, END, PAGE, SESSION_LOG, SESSION_MESSAGES, START, USER_SESSION_LOG
+from examlake.schema import (
+    ANSWER,
+    END,
+    PAGE,
+    SESSION_LOG,
+    SESSION_MESSAGES,
+    START,
+    TOPIC_ORDER,
+    USER_SESSION_LOG,
+)
 from examlake.sources.streams import replay, replay_in_order
 from examlake.streaming import activity, alerts, dedup, ingest, scoreboard, sittings
 
@@ -37,13 +47,15 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Sandbox(spark, data_dir)
     landed = run.landed.stream(ANSWER)
     ingest.load_answers(landed, run.silver, run.quarantine, run.runner).awaitTermination()
-    return effective_changes(run.export.answer, run.silver.answer, ANSWER)
+    landed_ids = run.landed.read(ANSWER).select(*ANSWER.key).distinct()
+    merged = having_keys(run.silver.answer, landed_ids, ANSWER.key)
+    return effective_changes(run.export.answer, merged, ANSWER)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's on-time events without their retries."""
     run = Sandbox(spark, data_dir)
-    messages = replay_in_order(run.export, SESSION_MESSAGES, "msg_time")
+    messages = replay_in_order(run.export, SESSION_MESSAGES, TOPIC_ORDER)
     dedup.deduplicate_visits(messages, run.gold, run.runner).awaitTermination()
     return run.gold.log(dedup.UNIQUE_VISITS).read()
 
@@ -51,7 +63,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of visits, tests, students and questions per clock hour."""
     run = Sandbox(spark, data_dir)
-    log = replay_in_order(run.export, SESSION_LOG, "processed_time")
+    log = replay_in_order(run.export, SESSION_LOG, ["processed_time"])
     activity.track_hourly_activity(log, run.gold, run.runner).awaitTermination()
     return run.gold.read(activity.HOURLY_ACTIVITY)
 
@@ -67,7 +79,7 @@ def stream_attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_infer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sittings that the live job has closed, and those still open when the log ends."""
     run = Sandbox(spark, data_dir)
-    log = replay_in_order(run.export, SESSION_LOG, "processed_time")
+    log = replay_in_order(run.export, SESSION_LOG, ["processed_time"])
     sittings.track_sittings(log, run.gold, run.runner).awaitTermination()
     closed = run.gold.log(sittings.SITTINGS).read()
     return closed.unionByName(sittings.open_sittings(spark, run.runner))
@@ -76,8 +88,8 @@ def stream_infer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expired_session_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on answers without a valid login, raised or still pending when the input ends."""
     run = Sandbox(spark, data_dir)
-    messages = replay_in_order(run.export, SESSION_MESSAGES, "msg_time")
-    logins = replay_in_order(run.export, USER_SESSION_LOG, "session_timestamp")
+    messages = replay_in_order(run.export, SESSION_MESSAGES, TOPIC_ORDER)
+    logins = replay_in_order(run.export, USER_SESSION_LOG, ["session_timestamp"])
     alerts.raise_login_alerts(messages, logins, run.gold, run.runner).awaitTermination()
     raised = run.gold.log(alerts.LOGIN_ALERTS).read()
     return raised.unionByName(alerts.pending_alerts(spark, run.runner))

@@ -18,6 +18,13 @@ from examlake.schema import ATTEMPT, CATALOG, END, PAGE, START, STORED_TABLES, T
 from examlake.sources.tables import Tables
 
 
+def _with_login(actions: DataFrame, tables: Tables, time: str) -> DataFrame:
+    """Add the attempt's latest ``login_time`` at or before ``time``."""
+    login_time = F.col("session_timestamp").alias("login_time")
+    logins = tables.user_session_log.select(*ATTEMPT, login_time)
+    return as_of(actions.where(F.col(time).isNotNull()), logins, ATTEMPT, time, "login_time")
+
+
 def expired_session_actions(tables: Tables) -> DataFrame:
     """Every answer and submission with the minutes since the attempt's latest login.
 
@@ -26,7 +33,7 @@ def expired_session_actions(tables: Tables) -> DataFrame:
     """
 
     def actions(rows: DataFrame, kind: str, key: str, time: str) -> DataFrame:
-        return rows.where(F.col(time).isNotNull()).select(
+        return rows.select(
             F.lit(kind).alias("action_type"),
             F.col(key).cast("string").alias("action_id"),
             *ATTEMPT,
@@ -35,8 +42,7 @@ def expired_session_actions(tables: Tables) -> DataFrame:
 
     answers = actions(tables.answer, "answer", "answer_id", "answer_timestamp")
     submissions = actions(tables.test_assignment, "submission", "assignment_id", "submission_date")
-    logins = tables.user_session_log.select(*ATTEMPT, F.col("session_timestamp").alias("login_time"))
-    matched = as_of(answers.unionByName(submissions), logins, ATTEMPT, "action_time", "login_time")
+    matched = _with_login(answers.unionByName(submissions), tables, "action_time")
 
     age = elapsed("login_time", "action_time")
     verdict = (
@@ -48,6 +54,24 @@ def expired_session_actions(tables: Tables) -> DataFrame:
     return matched.withColumns({"minutes_since_login": minutes(age), "verdict": verdict})
 
 
+def expired_answer_impact(tables: Tables) -> DataFrame:
+    """The attempts with answers that were accepted on an expired login, and the score that each
+    would have without them. An answer that has no time or no login gets the benefit of the doubt."""
+    answers = _with_login(tables.answer, tables, "answer_timestamp")
+    expired = answers.where(elapsed("login_time", "answer_timestamp") > LOGIN_LIFE)
+    at_stake = (
+        blocks.graded(expired, tables.choice)
+        .groupBy(*ATTEMPT)
+        .agg(F.count("*").alias("expired_answers"), F.count_if("is_right").alias("points"))
+    )
+    return at_stake.join(blocks.scores(tables.answer, tables.choice), ATTEMPT).select(
+        *ATTEMPT,
+        "expired_answers",
+        "score",
+        (F.col("score") - F.col("points")).alias("score_without_expired"),
+    )
+
+
 def failed_stores(tables: Tables, last_load: datetime) -> DataFrame:
     """Answers that students sent but that are ``missing`` or ``stale`` in the stored table.
 

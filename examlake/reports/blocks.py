@@ -4,7 +4,7 @@ Most reduce a large table to one row per attempt or per page. Reports join these
 rows, so retries, busy tests and runaway clients are thinned out before they reach a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.times import Timer, elapsed, hour_boundaries, total
@@ -86,16 +86,22 @@ def on_paper(rows: DataFrame, question: DataFrame) -> DataFrame:
     return lookup(rows, question.select(*TEST_QUESTION), TEST_QUESTION, "left_semi")
 
 
+def count_questions(condition: Column | None = None) -> Column:
+    """Aggregate: the distinct questions among those ``on_paper`` rows that meet ``condition``.
+
+    The set is no larger than the paper, and saves the extra shuffle of a distinct count.
+    """
+    question = F.col("question_id")
+    counted = question if condition is None else F.when(condition, question)
+    return F.size(F.collect_set(counted)).cast("long")
+
+
 def with_answer_counts(rows: DataFrame, question: DataFrame, answer: DataFrame) -> DataFrame:
     """Add to each attempt its paper's ``questions`` and how many of them are ``unanswered``.
 
     Comparing two counts avoids pairing every attempt with every question.
     """
-    answered = (
-        on_paper(answer, question)
-        .groupBy(*ATTEMPT)
-        .agg(F.count_distinct("question_id").alias("answered"))
-    )
+    answered = on_paper(answer, question).groupBy(*ATTEMPT).agg(count_questions().alias("answered"))
     counted = lookup(rows.join(answered, ATTEMPT, "left"), paper_sizes(question), ["test_id"])
     counted = counted.fillna(0, ["questions", "answered"])
     return counted.withColumn("unanswered", F.col("questions") - F.col("answered"))

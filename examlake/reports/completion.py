@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.functions.times import DAY, Timer, elapsed, hours, total, utc_date
+from examlake.functions.times import (
+    DAY,
+    MINUTE,
+    Timer,
+    elapsed,
+    hours,
+    total,
+    utc_date,
+    visit_length,
+)
 from examlake.operators.joins import lookup
-from examlake.operators.quantiles import medians
+from examlake.operators.quantiles import medians, nearest_rank, values_at
 from examlake.reports import blocks
 from examlake.rules import is_overtime, is_submitted, is_visit
 from examlake.schema import ATTEMPT, PAGE, TEST_QUESTION, VISIT_ORDER
@@ -240,3 +249,31 @@ def assignment_cohorts(tables: Tables) -> DataFrame:
         "assigned_date", hours("median").alias("median_hrs_to_start")
     )
     return counts.join(waits, "assigned_date", "left")
+
+
+def deadline_fit(tables: Tables, percent: int = 95, step: int = 15 * MINUTE) -> DataFrame:
+    """Per test: how long its submitted attempts took, and a deadline that would have suited them.
+
+    Retries and broken rows are left out of the times. ``suggested_deadline`` is the shortest
+    multiple of ``step`` within which ``percent`` percent of the attempts finished.
+    """
+    times = (
+        blocks.visits(tables.session_log)
+        .groupBy(*ATTEMPT)
+        .agg(F.sum(visit_length()).alias("active_us"))
+        .join(blocks.submitted_attempts(tables.test_assignment), ATTEMPT, "left_semi")
+    )
+    overtime = (
+        _with_deadline(times, tables)
+        .groupBy("test_id", "deadline")
+        .agg(F.avg(is_overtime("active_us").cast("int")).alias("share_overtime"))
+    )
+    positions = {"median": nearest_rank(50), "most": nearest_rank(percent)}
+    return overtime.join(values_at(times, ["test_id"], "active_us", positions), "test_id").select(
+        "test_id",
+        "deadline",
+        F.col("size").alias("attempts"),
+        hours("median").alias("median_hrs"),
+        "share_overtime",
+        hours(F.ceil(F.col("most") / step) * step).alias("suggested_deadline"),
+    )

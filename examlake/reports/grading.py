@@ -55,18 +55,15 @@ def _answers_with_score(tables: Tables) -> DataFrame:
     return lookup(tables.answer, blocks.scores(tables.answer, tables.choice), ATTEMPT, "inner")
 
 
-def _marked_pages(tables: Tables) -> DataFrame:
-    """Each answered question of an attempt's own paper, and whether it ``is_right``."""
-    answers = blocks.graded(blocks.on_paper(tables.answer, tables.question), tables.choice)
-    return answers.groupBy(*PAGE).agg(F.bool_or("is_right").alias("is_right"))
-
-
 def attempt_scores(tables: Tables) -> DataFrame:
     """Every assigned attempt, started or not, graded against its paper."""
     marks = (
-        _marked_pages(tables)
+        blocks.graded(blocks.on_paper(tables.answer, tables.question), tables.choice)
         .groupBy(*ATTEMPT)
-        .agg(F.count("*").alias("answered"), F.count_if("is_right").alias("right_answers"))
+        .agg(
+            blocks.count_questions().alias("answered"),
+            blocks.count_questions(F.col("is_right")).alias("right_answers"),
+        )
     )
     marked = blocks.attempts(tables.test_assignment).join(marks, ATTEMPT, "left")
     counts = ["questions", "answered", "right_answers"]
@@ -208,6 +205,41 @@ def choice_distribution(tables: Tables) -> DataFrame:
     )
 
 
+def suspect_answer_keys(tables: Tables, min_picks: int = 5) -> DataFrame:
+    """Questions whose key is probably wrong, each with the choice that is probably right.
+
+    That choice is not marked correct, yet was picked at least ``min_picks`` times, more often than
+    all correct choices together, and by students who did better on the rest of the test.
+    """
+    is_keyed, picks = F.col("is_correct").eqNullSafe(1), F.col("picks")
+    rest_score = F.col("mean_picker_score") - is_keyed.cast("int")
+    keyed_picks = F.sum(F.when(is_keyed, picks))
+    per_question = (
+        choice_distribution(tables)
+        .groupBy("question_id")
+        .agg(
+            F.max(F.when(~is_keyed, F.struct(picks, "choice_id", rest_score.alias("rest")))).alias(
+                "rival"
+            ),
+            keyed_picks.alias("keyed_picks"),
+            F.try_divide(F.sum(F.when(is_keyed, picks * rest_score)), keyed_picks).alias("rest"),
+        )
+    )
+    lead = F.round(F.col("rival.rest") - F.col("rest"), COEFFICIENT_DECIMALS)
+    return per_question.where(
+        (F.col("rival.picks") >= min_picks)
+        & (F.col("rival.picks") > F.col("keyed_picks"))
+        & (lead.isNull() | (lead > 0))
+    ).select(
+        "question_id",
+        F.col("rival.choice_id").alias("likely_choice_id"),
+        F.col("rival.picks").alias("likely_picks"),
+        F.col("rival.rest").alias("likely_rest_score"),
+        "keyed_picks",
+        F.col("rest").alias("keyed_rest_score"),
+    )
+
+
 def question_discrimination(tables: Tables) -> DataFrame:
     """Per answered question: the share of right answers, and the correlation between getting it
     right and the student's score on the rest of the test."""
@@ -242,7 +274,9 @@ def question_discrimination(tables: Tables) -> DataFrame:
 def test_reliability(tables: Tables) -> DataFrame:
     """Per test, the internal consistency (KR-20) of its submitted attempts."""
     submitted = blocks.submitted_attempts(tables.test_assignment)
-    right = lookup(_marked_pages(tables).where("is_right"), submitted, ATTEMPT, "left_semi")
+    paper_key = blocks.answer_key(tables.choice).join(tables.question, "question_id")
+    right = lookup(tables.answer, paper_key, [*TEST_QUESTION, "choice_id"], "left_semi")
+    right = right.join(submitted, ATTEMPT, "left_semi").select(*PAGE).distinct()
     # One pass counts right answers both per attempt and per question.
     margins = right.groupingSets([ATTEMPT, TEST_QUESTION], *PAGE).count()
     per_attempt, count = F.col("student_id").isNotNull(), F.col("count")

@@ -3,8 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.functions.times import elapsed, hours, period, total, utc_date, utc_hour, visit_length
-from examlake.operators.ordered import as_of
+from examlake.functions.times import (
+    elapsed,
+    hours,
+    minutes,
+    period,
+    total,
+    utc_date,
+    utc_hour,
+    visit_length,
+)
+from examlake.operators import ordered
+from examlake.operators.joins import lookup
 from examlake.reports import blocks
 from examlake.rules import LOGIN_LIFE, SITTING_GAP
 from examlake.schema import ATTEMPT, END, PAGE, START, VISIT_ORDER
@@ -67,7 +77,7 @@ def login_session_stats(tables: Tables) -> DataFrame:
     A visit belongs to the attempt's latest login at or before its start, however old that is.
     """
     logins = tables.user_session_log.dropna()
-    attributed = as_of(
+    attributed = ordered.as_of(
         blocks.visits(tables.session_log), logins, ATTEMPT, START, "session_timestamp"
     )
     per_login = attributed.groupBy("user_session_id").agg(
@@ -116,3 +126,42 @@ def infer_sessions(tables: Tables, gap: int = SITTING_GAP) -> DataFrame:
             hours(total("active_us")).alias("active_hrs"),
         )
     )
+
+
+def login_resumes(tables: Tables) -> DataFrame:
+    """Per login that continued an attempt: the page that was left and the page that was opened.
+
+    The app should return a student to the page they left. The ``outcome`` is ``same_page`` if it
+    did, ``next_page`` if they went on from there, and otherwise ``other_page``.
+    """
+    steps = ordered.scan(
+        blocks.visits(tables.session_log),
+        ATTEMPT,
+        VISIT_ORDER,
+        before=ordered.previous(F.struct(START, END, "question_id")),
+    ).where(F.col("before").isNotNull())
+    resumes = (
+        ordered.as_of(steps, tables.user_session_log, ATTEMPT, START, "session_timestamp")
+        .where(F.col("before")[START] < F.col("session_timestamp"))
+        .select(
+            "user_session_id",
+            *ATTEMPT,
+            F.col("before.question_id").alias("left_question_id"),
+            F.col("question_id").alias("resumed_question_id"),
+            minutes(elapsed(F.col("before")[END], START)).alias("break_minutes"),
+        )
+    )
+    numbered = resumes
+    for side in ("left", "resumed"):
+        pages = tables.question.select(
+            "test_id",
+            F.col("question_id").alias(f"{side}_question_id"),
+            F.col("order_id").cast("long").alias(f"{side}_page"),
+        )
+        numbered = lookup(numbered, pages, ["test_id", f"{side}_question_id"])
+    outcome = (
+        F.when(F.col("resumed_question_id") == F.col("left_question_id"), "same_page")
+        .when(F.col("resumed_page") == F.col("left_page") + 1, "next_page")
+        .otherwise("other_page")
+    )
+    return numbered.select(*resumes.columns, outcome.alias("outcome"))

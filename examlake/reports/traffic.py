@@ -40,9 +40,8 @@ def ingestion_lag_hourly(tables: Tables) -> DataFrame:
         F.count_if(lag < 0).alias("early_rows"),
         F.max(lag).alias("max"),
     )
-    percentiles = values_at(
-        lags, ["processed_hour"], "lag_us", median=nearest_rank(50), p95=nearest_rank(95)
-    )
+    positions = {"median": nearest_rank(50), "p95": nearest_rank(95)}
+    percentiles = values_at(lags, ["processed_hour"], "lag_us", positions, few_groups=True)
     return counts.join(percentiles, "processed_hour", "left").select(
         "processed_hour",
         "log_rows",
@@ -71,16 +70,33 @@ def peak_concurrency(tables: Tables) -> DataFrame:
         .groupBy("instant")
         .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("has_start"))
     )
-    levels = ordered.scan(
-        instants, [], ["instant"], period("instant", MINUTE), open=ordered.running_sum("change")
-    )
-    first_reached = levels.groupBy(hour_start("instant").alias("hour_start"), "open").agg(
-        F.min("instant").alias("instant"), F.bool_or("has_start").alias("has_start")
+
+    def first_at_highest(level: str) -> Column:
+        return F.min_by("instant", F.struct(-F.col(level), "instant"))
+
+    # Each minute finds its peak relative to its own start. Only one row per minute of the
+    # calendar then has to be put in order to learn how many pages were open at those starts.
+    within_minute = Window.partitionBy("minute").orderBy("instant")
+    per_minute = (
+        instants.withColumn("minute", period("instant", MINUTE))
+        .withColumn("rise", F.sum("change").over(within_minute))
+        .groupBy("minute")
+        .agg(
+            F.sum("change").alias("change"),
+            F.max("rise").alias("rise"),
+            first_at_highest("rise").alias("instant"),
+            F.bool_or("has_start").alias("has_start"),
+        )
     )
-    peaks = first_reached.groupBy("hour_start").agg(
-        F.max("open").alias("peak_visits"),
-        F.max_by("instant", "open").alias("peak_time"),
-        F.bool_or("has_start").alias("has_start"),
+    open_before = F.sum("change").over(Window.orderBy("minute")) - F.col("change")
+    peaks = (
+        per_minute.withColumn("open", open_before + F.col("rise"))
+        .groupBy(hour_start("instant").alias("hour_start"))
+        .agg(
+            F.max("open").alias("peak_visits"),
+            first_at_highest("open").alias("peak_time"),
+            F.bool_or("has_start").alias("has_start"),
+        )
     )
     return peaks.where("has_start").drop("has_start")
 
@@ -133,3 +149,38 @@ def rolling_active_students(tables: Tables) -> DataFrame:
         )
         .where(F.col("active_students").isNotNull())
     )
+
+
+def ingestion_outages(tables: Tables, min_minutes: int = 15) -> DataFrame:
+    """Stretches of at least ``min_minutes`` clock minutes in which nothing was logged, although
+    visits kept ending. ``delayed_rows`` counts those that then waited over five minutes."""
+    logged = period("processed_time", MINUTE)
+    ended = F.when(elapsed(END, "processed_time") > 5 * MINUTE, period(END, MINUTE))
+    ticks = F.array(
+        F.struct(logged.alias("minute"), F.lit(True).alias("is_write")),
+        F.struct(ended.alias("minute"), F.lit(False).alias("is_write")),
+    )
+    per_minute = (
+        tables.session_log.select(F.inline(ticks))
+        .dropna()
+        .groupBy("minute")
+        .agg(F.bool_or("is_write").alias("is_up"), F.count_if(~F.col("is_write")).alias("waiting"))
+    )
+    # One row per minute of the calendar is left, whatever the traffic.
+    up_minute = F.when(F.col("is_up"), F.col("minute"))
+    bounded = per_minute.withColumns(
+        {
+            "down_from": F.max(up_minute).over(Window.orderBy("minute")) + 1,
+            "up_again": F.min(up_minute).over(Window.orderBy(F.desc("minute"))),
+        }
+    )
+    length = F.col("up_again") - F.col("down_from")
+    return (
+        bounded.where(length >= min_minutes)
+        .groupBy(
+            F.timestamp_micros(F.col("down_from") * MINUTE).alias("outage_start"),
+            F.timestamp_micros(F.col("up_again") * MINUTE).alias("outage_end"),
+            length.alias("minutes"),
+        )
+        .agg(F.sum("waiting").alias("delayed_rows"))
+    )

@@ -13,6 +13,8 @@ BUG_WINDOW_END = 45 * MINUTE
 SITTING_GAP = LOGIN_LIFE
 # How long a visit may take to arrive before it counts as late.
 MAX_DELAY = 45 * MINUTE
+# Watermarks wait a little longer, because a topic's partitions are not read exactly in step.
+WATERMARK_DELAY = MAX_DELAY + 15 * MINUTE
 
 
 def is_visit() -> Column:

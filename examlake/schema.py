@@ -27,6 +27,7 @@ VISIT = ["session_id", *PAGE, START, END]
 TEST_QUESTION = ["test_id", "question_id"]
 # The order of an attempt's visits. Client clocks are coarse, so start times alone often tie.
 VISIT_ORDER = [START, "session_id", END, "question_id"]
+TOPIC_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 
 
 def columns(**types: T.DataType) -> T.StructType:
@@ -57,6 +58,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def depth(self) -> int:
+        """The length of the longest chain of parents above the table."""
+        return max((parent.depth + 1 for parent in self.parents), default=0)
+
     def with_columns(self, **types: T.DataType) -> TableSpec:
         """The same table with more columns at the end."""
         return replace(self, schema=T.StructType([*self.schema, *columns(**types)]))

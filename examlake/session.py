@@ -1,10 +1,16 @@
-"""Spark settings for the jobs. Cluster size, memory and storage are left to ``spark-submit``."""
+"""The jobs' use of a session. Cluster size, memory and storage are left to ``spark-submit``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -42,3 +48,16 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``job`` on all items at once, so that one's small stages leave no executors idle.
+
+    If any fails, the others still finish and the first error is then raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Each thread gets its own copy of the caller's job group and other local properties.
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [run.result() for run in runs]

@@ -74,6 +74,11 @@ class DeltaTable(_DeltaFolder):
 class DeltaLog(_DeltaFolder):
     """An append-only table."""
 
+    def stream(self) -> DataFrame:
+        """All rows, and then each append as it is made."""
+        rows = self.root.spark.readStream.format("delta").load(self.root.uri)
+        return rows.to(self.spec.schema)
+
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add ``rows``, unless this batch was added before. They are computed in either case."""
         with staged(rows) as computed:

@@ -45,9 +45,7 @@ class LandingFolders:
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The entity's files as they land, each read once."""
-        folder = self.root / entity_name(spec)
-        folder.create()
-        return file_stream(folder, spec)
+        return self.sink(spec).stream()
 
     def sink(self, spec: TableSpec) -> ParquetLog:
         """Where a stream lands rows for a later load."""

@@ -13,6 +13,7 @@ from examlake.operators.keyed import latest_per_key, merge
 from examlake.schema import BIGINT, STRING, TableSpec
 from examlake.sources.batches import BatchId
 from examlake.sources.files import Folder, PrivateFolder
+from examlake.sources.streams import file_stream
 from examlake.sources.tables import empty_table
 
 # Change sets are folded into a new snapshot when there are this many, or they weigh this much.
@@ -130,9 +131,10 @@ class ParquetLog:
         reader = self.root.spark.read.schema(self.spec.with_columns(batch=STRING).schema)
         return reader.parquet(self.root.uri).select(*self.spec.columns)
 
-    def holds(self, batch: BatchId) -> bool:
-        """Whether a batch has been added."""
-        return (self.root / f"batch={batch}").exists()
+    def stream(self) -> DataFrame:
+        """All rows, and then each append as it is made."""
+        self.root.create()
+        return file_stream(self.root, self.spec)
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add ``rows``, unless this batch was added before.

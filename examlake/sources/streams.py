@@ -1,6 +1,7 @@
 """Streaming sources: the visit topic, folders of files, and ordered replays of an archive."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,9 @@ def replay(export: Export, spec: TableSpec) -> DataFrame:
 
 
 def replay_in_order(
-    export: Export, spec: TableSpec, arrival: str, min_batches: int = 2
+    export: Export, spec: TableSpec, arrival: Sequence[str], min_batches: int = 2
 ) -> DataFrame:
-    """An archived table as a stream whose micro-batches follow the ``arrival`` column.
+    """An archived table as a stream whose micro-batches follow the ``arrival`` columns.
 
     A job with a watermark would drop rows if an archive's files came in arbitrary order, and
     would hold the whole archive as state if they came all at once. So the rows are copied into
@@ -72,8 +73,10 @@ def replay_in_order(
     batches = max(min_batches, math.ceil(size / (files_per_batch * BYTES_PER_CORE)))
 
     folder = temporary_folder(spark)
-    ranges = export.read(spec).repartitionByRange(batches * files_per_batch, arrival)
-    ranges.write.parquet(folder.uri)
+    # The serial number lets a burst of rows that arrived at one instant span several files.
+    rows = export.read(spec).withColumn("_serial", F.monotonically_increasing_id())
+    ranges = rows.repartitionByRange(batches * files_per_batch, *arrival, "_serial")
+    ranges.drop("_serial").write.parquet(folder.uri)
     folder.discard_at_exit()
     folder.date_files_by_name()
     reader = spark.readStream.schema(spec.schema)

@@ -64,5 +64,6 @@ class Warehouse(Tables):
             return self.table(spec).read()
         rows, seed = self.log(spec).read(), self._seeds.get(spec.name)
         if seed and seed.exists():
-            return self.spark.read.schema(spec.schema).parquet(seed.uri).unionByName(rows)
+            reader = self.spark.read.schema(spec.schema)
+            return reader.parquet(seed.uri, recursiveFileLookup=True).unionByName(rows)
         return rows

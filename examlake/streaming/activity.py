@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake.functions.sketches import sketch
 from examlake.functions.times import elapsed, hours, interval, total
 from examlake.operators.joins import lookup
-from examlake.rules import MAX_DELAY, is_on_time, is_visit
+from examlake.operators.thinning import thin_out
+from examlake.rules import WATERMARK_DELAY, is_on_time, is_visit
 from examlake.schema import (
     ATTEMPT,
     BIGINT,
@@ -17,6 +18,7 @@ from examlake.schema import (
     PAGE,
     START,
     TIMESTAMP,
+    VISIT,
     VISIT_ORDER,
     TableSpec,
     columns,
@@ -68,7 +70,7 @@ def track_hourly_activity(log: DataFrame, live: Warehouse, runner: Runner) -> St
     }
     per_hour = (
         log.where(is_visit() & is_on_time(END, "processed_time"))
-        .withWatermark(END, interval(MAX_DELAY))
+        .withWatermark(END, interval(WATERMARK_DELAY))
         .groupBy(F.window(END, "1 hour"))
         .agg(
             F.count("*").alias("log_rows"),
@@ -91,7 +93,7 @@ def track_attempt_progress(
     # deduplication then lets through first sightings of both, and plain counts do the rest.
     visit = F.col("visit")
     sightings = (
-        log.where(is_visit())
+        thin_out(log.where(is_visit()).select(*VISIT), VISIT)
         .select(*PAGE, F.explode(F.array(F.struct(*VISIT_ORDER), F.lit(None))).alias("visit"))
         .dropDuplicates()
     )

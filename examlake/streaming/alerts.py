@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.messages import valid_events
 from examlake.functions.times import elapsed, interval
-from examlake.rules import BUG_WINDOW_END, LOGIN_LIFE, MAX_DELAY, is_on_time
+from examlake.rules import BUG_WINDOW_END, LOGIN_LIFE, WATERMARK_DELAY, is_on_time
 from examlake.schema import ATTEMPT, BIGINT, END, INT, PAGE, STRING, TIMESTAMP, TableSpec, columns
 from examlake.sources.tables import empty_table
 from examlake.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def _answers_by_slot(messages: DataFrame) -> DataFrame:
         valid_events(messages)
         .where(F.col("choice_id").isNotNull() & is_on_time(END, "msg_time"))
         .select("msg_partition", "msg_offset", *PAGE, F.col(END).alias("answer_timestamp"), END)
-        .withWatermark(END, interval(MAX_DELAY))
+        .withWatermark(END, interval(WATERMARK_DELAY))
         .withColumn("window", F.window(END, interval(LOGIN_LIFE)))
         .withColumn("slot", F.window_time("window"))
         .drop(END, "window")
@@ -51,7 +51,7 @@ def _logins_by_slot(logins: DataFrame) -> DataFrame:
     in_slot = elapsed(time, "window.end") <= LOGIN_LIFE
     return (
         logins.dropna()
-        .withWatermark("session_timestamp", interval(MAX_DELAY))
+        .withWatermark("session_timestamp", interval(WATERMARK_DELAY))
         .withColumn("window", F.window(time, interval(3 * LOGIN_LIFE), interval(LOGIN_LIFE)))
         .groupBy(*ATTEMPT, "window")
         # The state store knows these two by their functions' names, so the output does too.

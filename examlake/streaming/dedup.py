@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.messages import valid_events
 from examlake.functions.times import elapsed, interval
-from examlake.rules import MAX_DELAY, is_on_time
+from examlake.rules import MAX_DELAY, WATERMARK_DELAY, is_on_time
 from examlake.schema import BIGINT, END, INT, TIMESTAMP, TableSpec, columns
 from examlake.sources.warehouse import Warehouse
 from examlake.streaming.runner import Runner
@@ -37,7 +37,7 @@ def first_arrivals(events: DataFrame, quiet: int = MAX_DELAY) -> DataFrame:
     """
     windows = (
         events.withColumn("batch_time", F.current_timestamp())
-        .withWatermark("msg_time", interval(MAX_DELAY))
+        .withWatermark("msg_time", interval(WATERMARK_DELAY))
         .withColumn("window", F.window("msg_time", interval(2 * quiet), interval(quiet)))
     )
     in_later_half = elapsed("window.start", "msg_time") >= quiet

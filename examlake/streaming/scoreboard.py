@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from examlake.functions.messages import valid_events
 from examlake.functions.times import floor_div
+from examlake.operators.thinning import thin_out
 from examlake.reports.blocks import graded
 from examlake.schema import ATTEMPT, BIGINT, END, PAGE, TEST_QUESTION, TIMESTAMP, TableSpec, columns
 from examlake.sources.tables import Tables
@@ -45,12 +46,6 @@ _SHEET = ", ".join(f"{name} array<long>" for name in _ANSWER)
 _DIFFERENCE = [*TEST_QUESTION, "answers", "right_answers", "time"]
 
 
-def _latest_per_page(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out each chunk before the shuffle, so that a flood of retries never meets in a task."""
-    for chunk in chunks:
-        yield chunk.sort_values(["time", "choice_id"]).drop_duplicates(PAGE, keep="last")
-
-
 def _update_sheet(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -81,10 +76,10 @@ def track_scoreboard(
     sent = (
         valid_events(messages)
         .where(F.col("choice_id").isNotNull())
-        .select(*PAGE, "choice_id", F.unix_micros(END).alias("time"))
+        .select(*PAGE, F.unix_micros(END).alias("time"), "choice_id")
     )
     differences = (
-        graded(sent.mapInPandas(_latest_per_page, sent.schema), stored.choice)
+        graded(thin_out(sent, PAGE), stored.choice)
         .withColumn("mark", F.col("is_right").cast("long"))
         .withColumn("sheet", floor_div(F.col("question_id"), QUESTIONS_PER_SHEET))
         .drop("is_right")

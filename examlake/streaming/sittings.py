@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from examlake.functions.times import SECOND, hours, interval, total, visit_length
-from examlake.rules import MAX_DELAY, SITTING_GAP, is_on_time, is_visit
+from examlake.functions.times import hours, interval, total, visit_length
+from examlake.operators.thinning import thin_out
+from examlake.rules import SITTING_GAP, WATERMARK_DELAY, is_on_time, is_visit
 from examlake.schema import ATTEMPT, BIGINT, DOUBLE, END, START, TIMESTAMP, VISIT, TableSpec, columns
 from examlake.sources.tables import empty_table
 from examlake.sources.warehouse import Warehouse
@@ -36,11 +37,10 @@ def _as_sittings(windows: DataFrame) -> DataFrame:
 
 def track_sittings(log: DataFrame, live: Warehouse, runner: Runner) -> StreamingQuery:
     """Append each sitting to ``sittings`` once no visit that is on time can extend it."""
+    visits = log.where(is_visit() & is_on_time(START, "processed_time")).select(*VISIT)
     windows = (
-        log.where(is_visit() & is_on_time(START, "processed_time"))
-        .select(*VISIT)
-        # Spark drops a row that lies exactly on the watermark, and such a row is still on time.
-        .withWatermark(START, interval(MAX_DELAY + SECOND))
+        thin_out(visits, VISIT)
+        .withWatermark(START, interval(WATERMARK_DELAY))
         .dropDuplicates()
         .groupBy(*ATTEMPT, F.session_window(START, interval(SITTING_GAP)))
         # The state store knows these three by their functions' names, so the output does too.

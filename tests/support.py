@@ -83,7 +83,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in EXPORT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir) / f"{name}.parquet"
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
