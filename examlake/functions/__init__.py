@@ -1 +1 @@
-"""Column expressions: time arithmetic and decoding of visit messages."""
+"""Column expressions: time arithmetic, sketches, null tests and the decoding of messages."""

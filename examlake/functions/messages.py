@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.schema import END, PAGE, START
 
 REQUIRED_IDS = ["session_id", *PAGE]
 EVENT_IDS = [*REQUIRED_IDS, "choice_id"]
-EVENT_FIELDS = [*EVENT_IDS, START, END]
 
 _EVENT_TYPES = [f"{name}: bigint" for name in EVENT_IDS] + [f"{START}: string", f"{END}: string"]
 _STRICT_JSON = {
@@ -49,7 +49,9 @@ def _parse(text: Column, fields: list[str]) -> Column:
 def _is_one_object(text: Column, parsed: Column) -> Column:
     items = parsed["items"]
     return (
-        parsed["failure"].isNull()
+        text.isNotNull()
+        & F.is_valid_utf8(text)
+        & parsed["failure"].isNull()
         & F.get(items, 0).isNotNull()
         & F.get(items, 1)["_seal"].eqNullSafe(F.xxhash64(text).cast("string"))
     )
@@ -60,35 +62,41 @@ def _evaluated_once(*values: Column) -> Column:
     return F.inline(F.array(F.struct(*values)))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the event's seven fields and an ``error_reason``, which is null for a valid message.
+def _text() -> Column:
+    return F.col("msg_value").cast("string")
 
-    The reason is ``corrupt`` if ``msg_value`` is not a UTF-8 JSON object, ``bad_field`` if a
-    field is missing or of the wrong type, and otherwise ``ends_before_start`` if it does.
-    ``choice_id`` may be missing, as it is when a page was only viewed. Extra fields are ignored.
-    """
-    text = F.col("msg_value").cast("string")
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add the event's fields, and ``_complete`` if the message has them all in the right types."""
+    parsed = messages.select("*", _evaluated_once(_parse(_text(), _EVENT_TYPES).alias("_parsed")))
     event = F.get("_parsed.items", 0)
-    parsed = messages.select("*", _evaluated_once(_parse(text, _EVENT_TYPES).alias("_parsed")))
     typed = parsed.select(
         *messages.columns,
         _evaluated_once(
-            _is_one_object(text, F.col("_parsed")).alias("_well_typed"),
+            _is_one_object(_text(), F.col("_parsed")).alias("_typed"),
             *(event[name].alias(name) for name in EVENT_IDS),
             *(iso_instant(event[name]).alias(name) for name in (START, END)),
         ),
     )
-    # Only messages that failed the typed parse are parsed again, to tell syntax from types.
-    why_untyped = F.when(_is_one_object(text, _parse(text, [])), "bad_field").otherwise("corrupt")
-    reason = F.when(text.isNull() | ~F.is_valid_utf8(text), "corrupt")
-    reason = reason.when(~F.col("_well_typed"), why_untyped)
-    for name in (*REQUIRED_IDS, START, END):
-        reason = reason.when(F.col(name).isNull(), "bad_field")
+    complete = F.col("_typed") & all_present(*REQUIRED_IDS, START, END)
+    return typed.withColumn("_complete", complete).drop("_typed")
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add the event's seven fields and an ``error_reason``, which is null for a valid message.
+
+    The reason is ``corrupt`` if ``msg_value`` is not a UTF-8 JSON object, ``bad_field`` if a
+    field is missing or of the wrong type, and otherwise ``ends_before_start`` if it does.
+    ``choice_id`` may be missing, as it is when a page was only viewed. Extra fields are ignored.
+    """
+    # Only incomplete messages are parsed again, without types, to tell the first two apart.
+    is_object = _is_one_object(_text(), _parse(_text(), []))
+    reason = F.when(~F.col("_complete"), F.when(is_object, "bad_field").otherwise("corrupt"))
     reason = reason.when(F.col(END) < F.col(START), "ends_before_start")
-    return typed.select(*messages.columns, *EVENT_FIELDS, reason.alias("error_reason"))
+    return _with_fields(messages).withColumn("error_reason", reason).drop("_complete")
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
     """The valid messages as events, with their position in the topic but without their bytes."""
-    decoded = decode_messages(messages)
-    return decoded.where(F.col("error_reason").isNull()).drop("error_reason", "msg_value")
+    is_valid = F.col("_complete") & (F.col(END) >= F.col(START))
+    return _with_fields(messages).where(is_valid).drop("_complete", "msg_value")

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.sketches import sketch
 from examlake.functions.times import utc_date
 from examlake.schema import ATTEMPT, BIGINT, BINARY, DATE, START, TableSpec, columns
@@ -25,7 +26,7 @@ def publish_daily_activity(log: DataFrame, gold: Warehouse) -> DataFrame:
     """Write the summary of each day on which a visit started, and return the written table."""
     counted = {"tests": "test_id", "students": "student_id", "attempts": F.xxhash64(*ATTEMPT)}
     summaries = (
-        log.dropna(subset=[*ATTEMPT, START])
+        log.where(all_present(*ATTEMPT, START))
         .groupBy(utc_date(START).alias("day"))
         .agg(
             F.count("*").alias("log_rows"),

@@ -4,29 +4,17 @@ These reports depend on answers and submissions, which reach the stored tables w
 load, so refreshing them more often would show nothing new.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.reports import completion, questions, timelines
+from examlake.reports.index import DAILY_REPORTS, Report
 from examlake.session import side_by_side
 from examlake.sources.tables import Tables
 from examlake.sources.warehouse import Warehouse
 
-Report = Callable[[Tables], DataFrame]
-
-DAILY_REPORTS: Mapping[str, Report] = {
-    "tests_started": completion.tests_started,
-    "tests_completed": completion.tests_completed,
-    "tests_incomplete": completion.tests_incomplete,
-    "test_funnel": completion.test_funnel,
-    "overtime_submissions": timelines.overtime_submissions,
-    "question_timeline": timelines.question_timeline,
-    "question_stats": questions.question_stats,
-}
-
 
 def publish_reports(
     tables: Tables, gold: Warehouse, reports: Mapping[str, Report] = DAILY_REPORTS

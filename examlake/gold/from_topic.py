@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from examlake.functions.times import hours, total
 from examlake.reports import blocks
 from examlake.schema import ANSWER, SESSION_MESSAGES
-from examlake.sources.landing import LandingFolders
-from examlake.sources.quarantine import Quarantine
+from examlake.sources.lake import Lake
 from examlake.sources.tables import Tables
-from examlake.sources.warehouse import Warehouse
 from examlake.streaming import ingest
 from examlake.streaming.runner import Runner
 
@@ -34,25 +32,18 @@ def test_activity(tables: Tables) -> DataFrame:
     return every_test.join(visits, "test_id", "left").join(answers, "test_id", "left").fillna(0)
 
 
-def topic_to_gold(
-    messages: DataFrame,
-    bronze: LandingFolders,
-    silver: Warehouse,
-    gold: Warehouse,
-    quarantine: Quarantine,
-    checkpoints: str,
-) -> DataFrame:
+def topic_to_gold(messages: DataFrame, lake: Lake) -> DataFrame:
     """Work off the waiting ``messages`` and return the newly published ``test_activity``.
 
-    Each stage reads what the one before it wrote and has its own checkpoint under
-    ``checkpoints``, so the run can be stopped anywhere and started again.
+    Each stage reads what the one before it wrote and has its own checkpoint, so the run can be
+    stopped anywhere and started again.
     """
-    ingest.land_messages(messages, bronze, Runner(f"{checkpoints}/messages")).awaitTermination()
-    ingest.ingest_visits(
-        bronze.stream(SESSION_MESSAGES), silver, bronze, quarantine, Runner(f"{checkpoints}/visits")
-    ).awaitTermination()
-    ingest.load_answers(
-        bronze.stream(ANSWER), silver, quarantine, Runner(f"{checkpoints}/answers")
-    ).awaitTermination()
+    land, visits, answers = (
+        Runner(f"{lake.checkpoints}/{stage}") for stage in ("land", "visits", "answers")
+    )
+    bronze, silver = lake.bronze, lake.silver
+    ingest.land_messages(messages, bronze, land).awaitTermination()
+    ingest.ingest_visits(bronze.stream(SESSION_MESSAGES), lake, visits).awaitTermination()
+    ingest.load_answers(bronze.stream(ANSWER), silver, lake.quarantine, answers).awaitTermination()
     silver.table(ANSWER).compact_if_due()
-    return gold.publish("test_activity", test_activity(silver))
+    return lake.gold.publish("test_activity", test_activity(silver))

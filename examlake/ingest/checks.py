@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.operators.joins import lookup
 from examlake.schema import TableSpec
 from examlake.sources.tables import Tables
@@ -45,8 +46,7 @@ def check_foreign_keys(rows: DataFrame, spec: TableSpec, stored: Tables) -> Data
 
 def check_key_present(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Flag rows with a null in their key."""
-    has_null = F.array_contains(F.array(*(F.col(name).isNull() for name in spec.key)), True)
-    return _flag(rows, has_null, NULL_KEY_ERROR.format(columns=list(spec.key)))
+    return _flag(rows, ~all_present(*spec.key), NULL_KEY_ERROR.format(columns=list(spec.key)))
 
 
 def check_one_version(rows: DataFrame, spec: TableSpec) -> DataFrame:

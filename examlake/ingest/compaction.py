@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.times import utc_date
 from examlake.schema import BIGINT, DATE, END, SESSION_LOG, START, VISIT
 from examlake.sources.quarantine import Quarantine
@@ -23,7 +24,7 @@ def compact_session_log(log: DataFrame, warehouse: Warehouse, quarantine: Quaran
     A visit keeps its first ``processed_time`` and the number of its ``copies``. Rows that hold a
     null or end before they start go to the quarantine, so every input row is accounted for.
     """
-    has_null = F.array_contains(F.array(*(F.isnull(name) for name in SESSION_LOG.columns)), True)
+    has_null = ~all_present(*SESSION_LOG.columns)
     fault = F.when(has_null, "null_field").when(F.col(END) < F.col(START), "ends_before_start")
     quarantine.add(SESSION_LOG, log.withColumn("error_reason", fault).where(fault.isNotNull()))
 

@@ -51,7 +51,7 @@ def _papers(tables: Tables) -> DataFrame:
 
 
 def predict_answer_correctness(tables: Tables, cutoff: datetime) -> DataFrame:
-    """For each answer from ``cutoff`` on, the chance that it is right, judging by how earlier
+    """For each answer from ``cutoff`` on, the chance that it is right, going by how earlier
     answers to the question and by the student went."""
     answers = blocks.graded(tables.answer, tables.choice).withColumn(
         "mark", F.col("is_right").cast("int")
@@ -147,10 +147,10 @@ def _warning_signs() -> list[Column]:
     ]
 
 
-def predict_non_submission(tables: Tables, cutoff: datetime, until: datetime) -> DataFrame:
-    """For each attempt started from ``cutoff`` to before ``until``, the ``risk`` that it is never
-    submitted, judging by its first ten minutes and by the student's earlier attempts."""
-    attempts = materialize(_early_activity(tables, until)).withColumn(
+def predict_non_submission(tables: Tables, cutoff: datetime, last_load: datetime) -> DataFrame:
+    """For each attempt started from ``cutoff`` until ``last_load``, the ``risk`` that it is never
+    submitted, going by its first ten minutes and by the student's earlier attempts."""
+    attempts = materialize(_early_activity(tables, last_load)).withColumn(
         "label", (~is_submitted()).cast("int")
     )
     is_past = F.col("first_start") < F.lit(cutoff)

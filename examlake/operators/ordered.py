@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.times import HOUR, period
 
 
@@ -148,9 +149,7 @@ def scan(
     chunk = period(order[0], HOUR) if chunk is None else chunk
     group = [*keys, "_chunk"]
     # With nulls ruled out here, the join adds no filter to one side and both share their input.
-    for name in keys:
-        rows = rows.where(F.col(name).isNotNull())
-    chunked = rows.withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
+    chunked = rows.where(all_present(*keys)).withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
     if any(measure.sorts for measure in measures.values()):
         # One shuffle then serves both the windows and the summaries.
         chunked = chunked.repartition(*group)
@@ -189,7 +188,7 @@ def as_of(
     """
     details = [name for name in marks.columns if name not in (*keys, mark_time)]
     distinct_marks = (
-        marks.dropna(subset=[mark_time])
+        marks.where(all_present(mark_time))
         .groupBy(*keys, F.col(mark_time).alias(row_time))
         .agg(F.max(F.struct(mark_time, *details)).alias("_mark"))
     )

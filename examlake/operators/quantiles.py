@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.times import floor_div
 from examlake.operators.joins import lookup
 from examlake.sources.scratch import materialize
@@ -43,9 +44,8 @@ def values_at(
     null key or value are skipped. With ``few_groups`` the wanted buckets are found at once, so
     that Spark knows their size and, if they are small enough to broadcast, never shuffles ``rows``.
     """
-    for name in (*keys, value):
-        rows = rows.where(F.col(name).isNotNull())
-    bucketed = rows.select(*keys, value, _bucket(F.col(value)).alias("_bucket"))
+    known = rows.where(all_present(*keys, value))
+    bucketed = known.select(*keys, value, _bucket(F.col(value)).alias("_bucket"))
     bucket = [*keys, "_bucket"]
     count = F.col("count")
 

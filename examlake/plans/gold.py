@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.gold import activity, daily, from_topic, session_stats
-from examlake.plans.sandbox import LAST_REFRESH, Sandbox
+from examlake.plans.sandbox import LAST_REFRESH, sandbox
 from examlake.reports import timelines
 from examlake.schema import CATALOG, SESSION_MESSAGES
 from examlake.sources.streams import replay
@@ -14,14 +14,14 @@ from examlake.sources.streams import replay
 
 def publish_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven daily reports written as tables, listed with their row counts."""
-    run = Sandbox(spark, data_dir)
-    return daily.publish_reports(run.export, run.gold)
+    export, lake = sandbox(spark, data_dir)
+    return daily.publish_reports(export, lake.gold)
 
 
 def test_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of test, visit, final answer and correctness, as published."""
-    run = Sandbox(spark, data_dir)
-    return run.gold.publish("test_stats", timelines.test_stats(run.export))
+    export, lake = sandbox(spark, data_dir)
+    return lake.gold.publish("test_stats", timelines.test_stats(export))
 
 
 def refresh_gold_session_stats(
@@ -29,26 +29,24 @@ def refresh_gold_session_stats(
 ) -> DataFrame:
     """The daily session statistics, published as of ``last_refresh`` and then refreshed with the
     rest of the log, with what the refresh did to each row."""
-    run = Sandbox(spark, data_dir)
-    log = run.export.session_log
+    export, lake = sandbox(spark, data_dir)
+    log = export.session_log
     earlier_log = log.where(F.col("processed_time") < F.lit(last_refresh))
-    session_stats.refresh_session_stats(earlier_log, run.gold)
-    before = run.gold.read(session_stats.DAILY)
-    session_stats.refresh_session_stats(log, run.gold, since=last_refresh)
-    return session_stats.with_refresh_status(before, run.gold.read(session_stats.DAILY))
+    session_stats.refresh_session_stats(earlier_log, lake.gold)
+    before = lake.gold.read(session_stats.DAILY)
+    session_stats.refresh_session_stats(log, lake.gold, since=last_refresh)
+    return session_stats.with_refresh_status(before, lake.gold.read(session_stats.DAILY))
 
 
 def approx_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tests, students and attempts by day, by week and overall, from daily sketches."""
-    run = Sandbox(spark, data_dir)
-    summaries = activity.publish_daily_activity(run.export.session_log, run.gold)
+    export, lake = sandbox(spark, data_dir)
+    summaries = activity.publish_daily_activity(export.session_log, lake.gold)
     return activity.activity_rollup(summaries)
 
 
 def topic_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per test that the topic alone yields, from an empty log and no answers."""
-    run = Sandbox(spark, data_dir, stored=CATALOG)
-    messages = replay(run.export, SESSION_MESSAGES)
-    return from_topic.topic_to_gold(
-        messages, run.bronze, run.silver, run.gold, run.quarantine, run.runner.checkpoint
-    )
+    export, lake = sandbox(spark, data_dir, stored=CATALOG)
+    messages = replay(export, SESSION_MESSAGES)
+    return from_topic.topic_to_gold(messages, lake)

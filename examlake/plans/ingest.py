@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from examlake import schema
 from examlake.ingest import compaction, load, orphans, recovery
 from examlake.operators.keyed import effective_changes
-from examlake.plans.sandbox import LAST_LOAD, Sandbox
+from examlake.plans.sandbox import LAST_LOAD, sandbox
+from examlake.sources.landing import ExportedLanding
 
 
 def _load(spark: SparkSession, data_dir: str, spec: schema.TableSpec) -> DataFrame:
-    run = Sandbox(spark, data_dir)
-    load.load_table(run.landed.read(spec), spec, run.silver, run.quarantine)
-    return run.silver.read(spec)
+    export, lake = sandbox(spark, data_dir)
+    load.load_table(ExportedLanding(export).read(spec), spec, lake.silver, lake.quarantine)
+    return lake.silver.read(spec)
 
 
 def ingest_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,26 +51,26 @@ def ingest_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw session log, backfilled into a checked table with one row per visit."""
-    run = Sandbox(spark, data_dir)
-    load.load_table(run.export.session_log, schema.SESSION_VISIT, run.silver, run.quarantine)
-    return run.silver.read(schema.SESSION_VISIT)
+    export, lake = sandbox(spark, data_dir)
+    load.load_table(export.session_log, schema.SESSION_VISIT, lake.silver, lake.quarantine)
+    return lake.silver.read(schema.SESSION_VISIT)
 
 
 def batch_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a load of all six tables, parents first."""
-    run = Sandbox(spark, data_dir)
-    load.load_all(run.landed, run.silver, run.quarantine)
-    return run.silver.log(load.LOAD_HISTORY).read().drop("run_date")
+    export, lake = sandbox(spark, data_dir)
+    load.load_all(ExportedLanding(export), lake.silver, lake.quarantine)
+    return lake.silver.log(load.LOAD_HISTORY).read().drop("run_date")
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and parent of every catalog row that a first load, into no tables, accepts."""
-    run = Sandbox(spark, data_dir, stored=())
-    load.create_missing_tables(run.landed, run.silver, run.quarantine)
+    export, lake = sandbox(spark, data_dir, stored=())
+    load.create_missing_tables(ExportedLanding(export), lake.silver, lake.quarantine)
 
     def keys(spec: schema.TableSpec) -> DataFrame:
         parent_id = F.col(*spec.parents[0].key) if spec.parents else F.lit(None).cast("long")
-        return run.silver.read(spec).select(
+        return lake.silver.read(spec).select(
             F.lit(spec.name).alias("table_name"),
             F.col(*spec.key).alias("row_id"),
             parent_id.alias("parent_id"),
@@ -80,14 +81,15 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every foreign key violation in the landed batches, filed but not loaded."""
-    run = Sandbox(spark, data_dir)
-    return orphans.quarantine_orphans(run.landed, run.export, run.quarantine)
+    export, lake = sandbox(spark, data_dir)
+    return orphans.quarantine_orphans(ExportedLanding(export), export, lake.quarantine)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed assignments with new consecutive keys above the highest stored one."""
-    run, spec = Sandbox(spark, data_dir), schema.TEST_ASSIGNMENT
-    return load.with_surrogate_keys(run.landed.read(spec), spec, run.silver).select(
+    export, lake = sandbox(spark, data_dir)
+    spec = schema.TEST_ASSIGNMENT
+    return load.with_surrogate_keys(ExportedLanding(export).read(spec), spec, lake.silver).select(
         F.col("assignment_id").alias("new_assignment_id"),
         "previous_max",
         "landed_assignment_id",
@@ -97,24 +99,25 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session log rewritten by day, without retries, replays and broken rows."""
-    run = Sandbox(spark, data_dir)
-    return compaction.compact_session_log(run.export.session_log, run.silver, run.quarantine)
+    export, lake = sandbox(spark, data_dir)
+    return compaction.compact_session_log(export.session_log, lake.silver, lake.quarantine)
 
 
 def repair_failed_stores(
     spark: SparkSession, data_dir: str, last_load: datetime = LAST_LOAD
 ) -> DataFrame:
     """The answers that are restored or brought up to date from the topic."""
-    run = Sandbox(spark, data_dir, stored=(*schema.BATCH_TABLES, schema.SESSION_MESSAGES))
-    recovery.repair_failed_stores(run.silver, run.quarantine, last_load)
-    return effective_changes(run.export.answer, run.silver.answer, schema.ANSWER)
+    export, lake = sandbox(spark, data_dir, stored=(*schema.BATCH_TABLES, schema.SESSION_MESSAGES))
+    recovery.repair_failed_stores(lake.silver, lake.quarantine, last_load)
+    return effective_changes(export.answer, lake.silver.answer, schema.ANSWER)
 
 
 def retry_orphan_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments that are recovered from the quarantine once their parents are loaded too."""
-    run, spec = Sandbox(spark, data_dir), schema.TEST_ASSIGNMENT
+    export, lake = sandbox(spark, data_dir)
+    spec = schema.TEST_ASSIGNMENT
     for table in (spec, *spec.parents):
-        load.load_table(run.landed.read(table), table, run.silver, run.quarantine)
-    before = run.silver.read(spec)
-    recovery.retry_orphans(spec, run.silver, run.quarantine)
-    return run.silver.read(spec).join(before, list(spec.key), "left_anti")
+        load.load_table(ExportedLanding(export).read(table), table, lake.silver, lake.quarantine)
+    before = lake.silver.read(spec)
+    recovery.retry_orphans(spec, lake.silver, lake.quarantine)
+    return lake.silver.read(spec).join(before, list(spec.key), "left_anti")

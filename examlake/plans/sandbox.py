@@ -1,4 +1,4 @@
-"""The places that one run of a plan writes to, and the dates that plans assume by default."""
+"""The lake that one run of a plan writes to, and the dates that plans assume by default."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -6,12 +6,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from examlake.schema import STORED_TABLES, TableSpec
-from examlake.sources.landing import ExportedLanding, LandingFolders
-from examlake.sources.quarantine import Quarantine
+from examlake.sources.lake import Lake, open_lake
 from examlake.sources.scratch import output_folder
 from examlake.sources.tables import Export
-from examlake.sources.warehouse import Warehouse
-from examlake.streaming.runner import Runner
 
 LAST_LOAD = datetime(2025, 4, 1, tzinfo=timezone.utc)
 LAST_REFRESH = datetime(2025, 4, 2, tzinfo=timezone.utc)
@@ -19,21 +16,9 @@ TRAINING_CUTOFF = datetime(2025, 3, 22, tzinfo=timezone.utc)
 FORECAST_START = date(2025, 3, 27)
 
 
-class Sandbox:
-    """An export together with fresh, empty layers to write to.
-
-    Args:
-        stored: The export's tables that the silver layer starts out with; all by default.
-    """
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, stored: Sequence[TableSpec] = STORED_TABLES
-    ):
-        root = output_folder(spark)
-        self.export = Export(spark, data_dir)
-        self.landed = ExportedLanding(self.export)
-        self.bronze = LandingFolders(spark, f"{root}/bronze")
-        self.silver = Warehouse(spark, f"{root}/silver", seeds=self.export.locations(stored))
-        self.gold = Warehouse(spark, f"{root}/gold")
-        self.quarantine = Quarantine(spark, f"{root}/errors")
-        self.runner = Runner(f"{root}/checkpoint")
+def sandbox(
+    spark: SparkSession, data_dir: str, stored: Sequence[TableSpec] = STORED_TABLES
+) -> tuple[Export, Lake]:
+    """An export, and a fresh lake whose silver layer starts out with its ``stored`` tables."""
+    export = Export(spark, data_dir)
+    return export, open_lake(spark, output_folder(spark), seeds=export.locations(stored))

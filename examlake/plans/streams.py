@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators.joins import having_keys
 from examlake.operators.keyed import effective_changes
-from examlake.plans.sandbox import Sandbox
+from examlake.plans.sandbox import sandbox
 from examlake.schema import (
     ANSWER,
     END,
@@ -16,18 +16,20 @@ from examlake.schema import (
     TOPIC_ORDER,
     USER_SESSION_LOG,
 )
+from examlake.sources.landing import ExportedLanding
 from examlake.sources.streams import replay, replay_in_order
 from examlake.streaming import activity, alerts, dedup, ingest, scoreboard, sittings
+from examlake.streaming.runner import Runner
 
 
 def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the topic puts into an empty session log and an empty answer folder."""
-    run = Sandbox(spark, data_dir, stored=())
-    messages = replay(run.export, SESSION_MESSAGES)
-    query = ingest.ingest_visits(messages, run.silver, run.bronze, run.quarantine, run.runner)
-    query.awaitTermination()
-    logged = run.silver.session_log.withColumn("sink", F.lit(SESSION_LOG.name))
-    landed = run.bronze.read(ANSWER).withColumn("sink", F.lit(ANSWER.name))
+    export, lake = sandbox(spark, data_dir, stored=())
+    runner = Runner(lake.checkpoints)
+    messages = replay(export, SESSION_MESSAGES)
+    ingest.ingest_visits(messages, lake, runner).awaitTermination()
+    logged = lake.silver.session_log.withColumn("sink", F.lit(SESSION_LOG.name))
+    landed = lake.bronze.read(ANSWER).withColumn("sink", F.lit(ANSWER.name))
     ids = ["session_id", "answer_id", *PAGE, "choice_id"]
     times = [START, END, "answer_timestamp", "processed_time"]
     return logged.unionByName(landed, allowMissingColumns=True).select("sink", *ids, *times)
@@ -35,69 +37,77 @@ def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's invalid messages, each with the reason under which it was quarantined."""
-    run = Sandbox(spark, data_dir)
-    messages = replay(run.export, SESSION_MESSAGES)
-    ingest.quarantine_messages(messages, run.quarantine, run.runner).awaitTermination()
-    quarantined = run.quarantine.read(SESSION_MESSAGES)
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    messages = replay(export, SESSION_MESSAGES)
+    ingest.quarantine_messages(messages, lake.quarantine, runner).awaitTermination()
+    quarantined = lake.quarantine.read(SESSION_MESSAGES)
     return quarantined.select("msg_partition", "msg_offset", "msg_time", "error_reason")
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that a continuous load of the landed files inserts or updates."""
-    run = Sandbox(spark, data_dir)
-    landed = run.landed.stream(ANSWER)
-    ingest.load_answers(landed, run.silver, run.quarantine, run.runner).awaitTermination()
-    landed_ids = run.landed.read(ANSWER).select(*ANSWER.key).distinct()
-    merged = having_keys(run.silver.answer, landed_ids, ANSWER.key)
-    return effective_changes(run.export.answer, merged, ANSWER)
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    landed = ExportedLanding(export).stream(ANSWER)
+    ingest.load_answers(landed, lake.silver, lake.quarantine, runner).awaitTermination()
+    landed_ids = ExportedLanding(export).read(ANSWER).select(*ANSWER.key).distinct()
+    merged = having_keys(lake.silver.answer, landed_ids, ANSWER.key)
+    return effective_changes(export.answer, merged, ANSWER)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's on-time events without their retries."""
-    run = Sandbox(spark, data_dir)
-    messages = replay_in_order(run.export, SESSION_MESSAGES, TOPIC_ORDER)
-    dedup.deduplicate_visits(messages, run.gold, run.runner).awaitTermination()
-    return run.gold.log(dedup.UNIQUE_VISITS).read()
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    messages = replay_in_order(export, SESSION_MESSAGES, TOPIC_ORDER)
+    dedup.deduplicate_visits(messages, lake.gold, runner).awaitTermination()
+    return lake.gold.log(dedup.UNIQUE_VISITS).read()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of visits, tests, students and questions per clock hour."""
-    run = Sandbox(spark, data_dir)
-    log = replay_in_order(run.export, SESSION_LOG, ["processed_time"])
-    activity.track_hourly_activity(log, run.gold, run.runner).awaitTermination()
-    return run.gold.read(activity.HOURLY_ACTIVITY)
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    log = replay_in_order(export, SESSION_LOG, ["processed_time"])
+    activity.track_hourly_activity(log, lake.gold, runner).awaitTermination()
+    return lake.gold.read(activity.HOURLY_ACTIVITY)
 
 
 def stream_attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each attempt's progress."""
-    run = Sandbox(spark, data_dir)
-    log = replay(run.export, SESSION_LOG)
-    activity.track_attempt_progress(log, run.export, run.gold, run.runner).awaitTermination()
-    return run.gold.read(activity.ATTEMPT_PROGRESS)
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    log = replay(export, SESSION_LOG)
+    activity.track_attempt_progress(log, export, lake.gold, runner).awaitTermination()
+    return lake.gold.read(activity.ATTEMPT_PROGRESS)
 
 
 def stream_infer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sittings that the live job has closed, and those still open when the log ends."""
-    run = Sandbox(spark, data_dir)
-    log = replay_in_order(run.export, SESSION_LOG, ["processed_time"])
-    sittings.track_sittings(log, run.gold, run.runner).awaitTermination()
-    closed = run.gold.log(sittings.SITTINGS).read()
-    return closed.unionByName(sittings.open_sittings(spark, run.runner))
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    log = replay_in_order(export, SESSION_LOG, ["processed_time"])
+    sittings.track_sittings(log, lake.gold, runner).awaitTermination()
+    closed = lake.gold.log(sittings.SITTINGS).read()
+    return closed.unionByName(sittings.open_sittings(spark, runner))
 
 
 def stream_expired_session_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on answers without a valid login, raised or still pending when the input ends."""
-    run = Sandbox(spark, data_dir)
-    messages = replay_in_order(run.export, SESSION_MESSAGES, TOPIC_ORDER)
-    logins = replay_in_order(run.export, USER_SESSION_LOG, ["session_timestamp"])
-    alerts.raise_login_alerts(messages, logins, run.gold, run.runner).awaitTermination()
-    raised = run.gold.log(alerts.LOGIN_ALERTS).read()
-    return raised.unionByName(alerts.pending_alerts(spark, run.runner))
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    messages = replay_in_order(export, SESSION_MESSAGES, TOPIC_ORDER)
+    logins = replay_in_order(export, USER_SESSION_LOG, ["session_timestamp"])
+    alerts.raise_login_alerts(messages, logins, lake.gold, runner).awaitTermination()
+    raised = lake.gold.log(alerts.LOGIN_ALERTS).read()
+    return raised.unionByName(alerts.pending_alerts(spark, runner))
 
 
 def stream_question_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of current and right answers per question."""
-    run = Sandbox(spark, data_dir)
-    messages = replay(run.export, SESSION_MESSAGES)
-    scoreboard.track_scoreboard(messages, run.export, run.gold, run.runner).awaitTermination()
-    return run.gold.read(scoreboard.SCOREBOARD)
+    export, lake = sandbox(spark, data_dir)
+    runner = Runner(lake.checkpoints)
+    messages = replay(export, SESSION_MESSAGES)
+    scoreboard.track_scoreboard(messages, export, lake.gold, runner).awaitTermination()
+    return lake.gold.read(scoreboard.SCOREBOARD)

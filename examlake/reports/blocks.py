@@ -7,6 +7,7 @@ rows, so retries, busy tests and runaway clients are thinned out before they rea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.times import Timer, elapsed, hour_boundaries, total
 from examlake.operators.joins import lookup
 from examlake.rules import is_submitted, is_visit
@@ -35,7 +36,7 @@ def visits(session_log: DataFrame) -> DataFrame:
 def attempt_totals(session_log: DataFrame, timer: Timer = elapsed) -> DataFrame:
     """Per attempt in the raw log: its rows, first start, last end and time on pages."""
     return (
-        session_log.dropna(subset=ATTEMPT)
+        session_log.where(all_present(*ATTEMPT))
         .groupBy(*ATTEMPT)
         .agg(
             F.count("*").alias("log_rows"),

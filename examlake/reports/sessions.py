@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.times import (
     elapsed,
     hours,
@@ -59,7 +60,7 @@ def session_stats_hourly(tables: Tables) -> DataFrame:
 def session_duration_stats(tables: Tables) -> DataFrame:
     """Per page: its visits, their total and mean length, and the hours of day that they cover."""
     return (
-        tables.session_log.dropna(subset=PAGE)
+        tables.session_log.where(all_present(*PAGE))
         .groupBy(*PAGE)
         .agg(
             F.count_distinct("session_id").alias("sessions"),

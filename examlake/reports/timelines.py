@@ -7,6 +7,7 @@ reduced to one row per question. Anything over single visits goes through ``orde
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.times import Timer, elapsed, hours, total, visit_length
 from examlake.operators import ordered
 from examlake.operators.joins import lookup
@@ -70,7 +71,7 @@ def question_timeline(
     The running time takes questions by id or, ``in_visit_order``, as they were first opened.
     """
     openings = (
-        tables.session_log.dropna(subset=[START, END])
+        tables.session_log.where(all_present(START, END))
         .groupBy(*PAGE, START)
         .agg(F.max(END).alias(END))
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from examlake.functions.nulls import all_present
 from examlake.functions.times import MINUTE, elapsed, hours
-from examlake.schema import END, PAGE, START
+from examlake.schema import END, START, VISIT
 
 # A login is valid for 30 minutes. A known fault in the app accepts work for 15 minutes more.
 LOGIN_LIFE = 30 * MINUTE
@@ -19,10 +20,7 @@ WATERMARK_DELAY = MAX_DELAY + 15 * MINUTE
 
 def is_visit() -> Column:
     """Whether a session log row has all its ids and times, and does not end before it starts."""
-    condition = F.col(END) >= F.col(START)
-    for name in ("session_id", *PAGE):
-        condition &= F.col(name).isNotNull()
-    return condition
+    return all_present(*VISIT) & (F.col(END) >= F.col(START))
 
 
 def is_on_time(happened: str, arrived: str) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from examlake.schema import CATALOG, STRING, TableSpec
 from examlake.sources.files import Folder
-from examlake.sources.parquet import ParquetLog
+from examlake.sources.parquet import ParquetLog, read_files
 from examlake.sources.streams import file_stream
-from examlake.sources.tables import Export, empty_table
+from examlake.sources.tables import Export
 
 # Entities whose landing folder is not named like their table.
 _ENTITY_NAMES = {"test_assignment": "assignment", "session_visit": "session_log"}
@@ -38,10 +38,7 @@ class LandingFolders:
         self.root = Folder(spark, root)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        spark, folder = self.root.spark, self.root / entity_name(spec)
-        if not folder.exists():
-            return empty_table(spark, spec)
-        return spark.read.schema(spec.schema).parquet(folder.uri, recursiveFileLookup=True)
+        return read_files(self.root / entity_name(spec), spec)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The entity's files as they land, each read once."""

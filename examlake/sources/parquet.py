@@ -21,6 +21,13 @@ MAX_CHANGE_SETS = 64
 MAX_CHANGED_SHARE = 0.25
 
 
+def read_files(location: Folder, spec: TableSpec) -> DataFrame:
+    """All Parquet files at or below a location or pattern; no rows if there is nothing there."""
+    if not location.matches_anything():
+        return empty_table(location.spark, spec)
+    return location.spark.read.schema(spec.schema).parquet(location.uri, recursiveFileLookup=True)
+
+
 def _publish(rows: DataFrame, spec: TableSpec, root: Folder, name: str) -> None:
     staging = PrivateFolder(root, "_staging")
     try:
@@ -30,6 +37,24 @@ def _publish(rows: DataFrame, spec: TableSpec, root: Folder, name: str) -> None:
         staging.discard()
 
 
+def _versions(root: Folder) -> tuple[int, list[int]]:
+    """The number of a table's last snapshot, 0 if it has none, and the change sets after it."""
+    writes = [name.partition("=") for name in root.names()]
+    snapshot = max((int(n) for kind, _, n in writes if kind == "snapshot"), default=0)
+    changes = (int(n) for kind, _, n in writes if kind == "changes")
+    return snapshot, sorted(n for n in changes if n > snapshot)
+
+
+def read_snapshot(root: Folder) -> DataFrame:
+    """A table that is only ever replaced whole, with the schema that its files have."""
+    snapshot, pending = _versions(root)
+    if not snapshot:
+        raise FileNotFoundError(f"{root.uri} has not been published")
+    if pending:
+        raise ValueError(f"{root.uri} has upserts, so reading it takes its key")
+    return root.spark.read.parquet(f"{root.uri}/snapshot={snapshot}")
+
+
 class ParquetTable:
     """A table that is replaced whole or, if it has a key, upserted.
 
@@ -46,13 +71,6 @@ class ParquetTable:
         self.spec = spec
         self._seed = seed
 
-    def _versions(self) -> tuple[int, list[int]]:
-        """The number of the last snapshot, 0 if there is none, and the change sets after it."""
-        writes = [name.partition("=") for name in self.root.names()]
-        snapshot = max((int(n) for kind, _, n in writes if kind == "snapshot"), default=0)
-        changes = (int(n) for kind, _, n in writes if kind == "changes")
-        return snapshot, sorted(n for n in changes if n > snapshot)
-
     def _base(self, snapshot: int) -> Folder | None:
         if snapshot:
             return self.root / f"snapshot={snapshot}"
@@ -78,16 +96,16 @@ class ParquetTable:
         return merge(stored, changes.select(*spec.columns), spec)
 
     def _write_next(self, kind: str, rows: DataFrame) -> None:
-        snapshot, pending = self._versions()
+        snapshot, pending = _versions(self.root)
         _publish(rows, self.spec, self.root, f"{kind}={max([snapshot, *pending]) + 1}")
 
     def exists(self) -> bool:
-        snapshot, pending = self._versions()
+        snapshot, pending = _versions(self.root)
         return bool(pending) or self._base(snapshot) is not None
 
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later writes; none if the table is absent."""
-        return self._read(*self._versions())
+        return self._read(*_versions(self.root))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -99,13 +117,13 @@ class ParquetTable:
 
     def compact(self) -> None:
         """Write the merged table as a snapshot, after which reading it needs no join."""
-        snapshot, pending = self._versions()
+        snapshot, pending = _versions(self.root)
         if pending:
             _publish(self._read(snapshot, pending), self.spec, self.root, f"snapshot={pending[-1]}")
 
     def compact_if_due(self) -> None:
         """Compact if the table still rests on its seed or enough changes have gathered."""
-        snapshot, pending = self._versions()
+        snapshot, pending = _versions(self.root)
         if not pending:
             return
         changed_bytes = sum((self.root / f"changes={n}").size() for n in pending)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.schema import STRING, TableSpec
 from examlake.sources.batches import BatchId
 from examlake.sources.files import Folder
-from examlake.sources.parquet import ParquetLog
-from examlake.sources.tables import empty_table
+from examlake.sources.parquet import ParquetLog, read_files
 
 _ANY_DAY = "*"
 
@@ -50,8 +49,4 @@ class Quarantine:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rejected rows of all days."""
-        spark, folders = self.root.spark, self._folder(spec, _ANY_DAY)
-        if not folders.matches_anything():
-            return empty_table(spark, _with_reason(spec))
-        reader = spark.read.schema(_with_reason(spec).schema)
-        return reader.parquet(folders.uri, recursiveFileLookup=True)
+        return read_files(self._folder(spec, _ANY_DAY), _with_reason(spec))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.schema import DATE, SESSION_LOG, SESSION_MESSAGES, TableSpec
 from examlake.sources.delta import DeltaLog, DeltaTable
 from examlake.sources.files import Folder
-from examlake.sources.parquet import ParquetLog, ParquetTable
+from examlake.sources.parquet import ParquetLog, ParquetTable, read_files, read_snapshot
 from examlake.sources.tables import Tables
 
 FORMATS = ("parquet", "delta")
@@ -36,18 +36,21 @@ class Warehouse(Tables):
     ):
         if table_format not in FORMATS:
             raise ValueError(f"table_format must be one of {FORMATS}, not {table_format!r}")
-        if seeds and table_format != "parquet":
-            raise ValueError("only a Parquet warehouse can start from seeds")
         super().__init__(spark)
         self.root = Folder(spark, root)
-        self._seeds = {name: Folder(spark, uri) for name, uri in (seeds or {}).items()}
+        self._seeds = dict(seeds or {})
         self._is_delta = table_format == "delta"
 
+    def _seed(self, spec: TableSpec) -> Folder | None:
+        return Folder(self.spark, self._seeds[spec.name]) if spec.name in self._seeds else None
+
     def table(self, spec: TableSpec) -> Table:
         """A table to replace or upsert."""
-        if self._is_delta:
-            return DeltaTable(self.root / spec.name, spec)
-        return ParquetTable(self.root / spec.name, spec, self._seeds.get(spec.name))
+        if not self._is_delta:
+            return ParquetTable(self.root / spec.name, spec, self._seed(spec))
+        if spec.name in self._seeds:
+            raise ValueError(f"the Delta table {spec.name} cannot start from a seed")
+        return DeltaTable(self.root / spec.name, spec)
 
     def log(self, spec: TableSpec) -> Log:
         """A table to append to."""
@@ -59,11 +62,14 @@ class Warehouse(Tables):
         table.replace(rows)
         return table.read()
 
+    def published(self, name: str) -> DataFrame:
+        """The current version of a table that was written whole."""
+        if self._is_delta:
+            return self.spark.read.format("delta").load((self.root / name).uri)
+        return read_snapshot(self.root / name)
+
     def read(self, spec: TableSpec) -> DataFrame:
         if spec not in (SESSION_LOG, SESSION_MESSAGES):
             return self.table(spec).read()
-        rows, seed = self.log(spec).read(), self._seeds.get(spec.name)
-        if seed and seed.exists():
-            reader = self.spark.read.schema(spec.schema)
-            return reader.parquet(seed.uri, recursiveFileLookup=True).unionByName(rows)
-        return rows
+        appended, seed = self.log(spec).read(), self._seed(spec)
+        return read_files(seed, spec).unionByName(appended) if seed else appended

@@ -11,6 +11,7 @@ from examlake.ingest.load import winning_rows
 from examlake.rules import answer_id
 from examlake.schema import ANSWER, END, PAGE, SESSION_MESSAGES, START, VISIT
 from examlake.sources.batches import BatchId
+from examlake.sources.lake import Lake
 from examlake.sources.landing import LandingFolders
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.scratch import staged
@@ -48,13 +49,7 @@ def quarantine_messages(
     return runner.start(decode_messages(messages).where(F.col("error_reason").isNotNull()), write)
 
 
-def ingest_visits(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    landing: LandingFolders,
-    quarantine: Quarantine,
-    runner: Runner,
-) -> StreamingQuery:
+def ingest_visits(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQuery:
     """Append every valid message to the session log and, if it has a choice, land it as an answer.
 
     Invalid messages go to the quarantine. Each of the three sinks takes a micro-batch only once,
@@ -67,9 +62,9 @@ def ingest_visits(
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
-            warehouse.log(DATED_SESSION_LOG).append(log_rows(rows.where(is_valid)), batch)
-            landing.sink(ANSWER).append(answer_rows(rows.where(is_valid)), batch)
-            quarantine.add(SESSION_MESSAGES, rows.where(~is_valid), batch)
+            lake.silver.log(DATED_SESSION_LOG).append(log_rows(rows.where(is_valid)), batch)
+            lake.bronze.sink(ANSWER).append(answer_rows(rows.where(is_valid)), batch)
+            lake.quarantine.add(SESSION_MESSAGES, rows.where(~is_valid), batch)
 
     return runner.start(decoded, write)
 

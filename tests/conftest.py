@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
+from examlake.schema import BATCH_TABLES
 from examlake.session import build_session
-from examlake.sources.quarantine import Quarantine
+from examlake.sources.lake import Lake, open_lake
 from examlake.sources.tables import Export
 from tests import classroom, disorder
 from tests.support import write_export
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tests run many tiny jobs, for which the JVM's quick compiler is enough.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
     }
     session = build_session("examlake-tests", "local[3]", settings)
@@ -50,5 +53,13 @@ def export_of(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def quarantine(spark, tmp_path) -> Quarantine:
-    return Quarantine(spark, str(tmp_path / "errors"), date(2024, 1, 2))
+def lake(spark, tmp_path) -> Lake:
+    """An empty lake in ``tmp_path``."""
+    return open_lake(spark, str(tmp_path), run_date=date(2024, 1, 2))
+
+
+@pytest.fixture
+def classroom_lake(spark, tmp_path, classroom_export) -> Lake:
+    """A lake in ``tmp_path`` that holds the classroom's keyed tables, but no session log."""
+    seeds = classroom_export.locations(BATCH_TABLES)
+    return open_lake(spark, str(tmp_path), seeds=seeds, run_date=date(2024, 1, 2))

@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,7 +68,10 @@ def arrow_table(columns: StructType, rows: Iterable[Sequence | Mapping]) -> pa.T
 
 def write_rows(path: Path, columns: StructType, rows: Iterable[Sequence | Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(columns, rows), path)
+    # A running stream must not see the file before it is complete.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(columns, rows), hidden)
+    hidden.rename(path)
 
 
 def write_export(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
@@ -78,6 +82,15 @@ def write_export(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, columns: StructType, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows), columns)
+
+
+def poisoned(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them fails."""
+    return rows.repartition(2).where(F.assert_true(F.rand() < 0, "made to fail").isNull())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over an export."""
     with duckdb.connect() as connection:
@@ -103,6 +116,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, result), key=_sort_key)
 
 
+def records_of(result: DataFrame) -> list[dict]:
+    """A result as one dict per row."""
+    return result.toArrow().to_pylist()
+
+
 def _is_same(actual, expected) -> bool:
     if isinstance(actual, float) and expected is not None:
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=2e-9)
