@@ -21,6 +21,7 @@ from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS, Report, by_
 from examlake.session import build_session
 from examlake.sources.files import Folder
 from examlake.sources.lake import LAYERS, Lake, open_lake
+from examlake.sources.landing import LandingFolders
 from examlake.sources.streams import file_stream, kafka_stream
 from examlake.sources.tables import Export
 from examlake.sources.warehouse import FORMATS
@@ -106,7 +107,8 @@ def _configured(report: Report, options: dict[str, object]) -> Report:
 def _load(lake: Lake, args: Arguments) -> None:
     """Check the landed batches and merge them into the stored tables, parents first."""
     job = load.create_missing_tables if args.only_missing else load.load_all
-    job(lake.bronze, lake.silver, lake.quarantine, _specs(args))
+    landing = LandingFolders(lake.silver.spark, lake.bronze.root.uri, args.landed_after)
+    job(landing, lake.silver, lake.quarantine, _specs(args))
 
 
 def _load_as_new(lake: Lake, args: Arguments) -> None:
@@ -135,9 +137,12 @@ def _repair(lake: Lake, args: Arguments) -> None:
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
-    """Fold the stored tables' pending changes into new snapshots."""
+    """Fold the stored tables' pending changes into snapshots, and list the folders now unused."""
     for spec in _specs(args):
-        lake.silver.table(spec).compact()
+        table = lake.silver.table(spec)
+        table.compact()
+        for folder in table.superseded():
+            print(folder)
 
 
 def _compact_log(lake: Lake, _: Arguments) -> None:
@@ -214,9 +219,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=job)
         return added
 
-    command("load", _load, tables).add_argument(
-        "--only-missing", action="store_true", help="create absent tables and touch no others"
-    )
+    loader = command("load", _load, tables)
+    loader.add_argument("--landed-after", type=_instant, help="when the previous load began")
+    loader.add_argument("--only-missing", action="store_true", help="only create absent tables")
     numbered = [name for name, spec in TABLES.items() if not spec.recency]
     command("load-as-new", _load_as_new).add_argument("table", choices=numbered)
     command("check", _check)

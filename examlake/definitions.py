@@ -1,15 +1,17 @@
 """Plain SQL definitions of the jobs' results, in DuckDB's dialect.
 
-Each package keeps them in its ``sql`` folder. They say what a result is in the most direct way, with
-no regard for scale, and the tests hold the Spark code to them. A definition may build on others,
-which it lists in a line ``-- uses: first, second``.
+Each package keeps them in its ``sql`` folder. They say what a result is in the most direct way,
+with no regard for scale, and the tests hold the Spark code to them. A definition may build on
+others, which it lists in a line ``-- uses: first, second``.
 """
 
+from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
+@cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 

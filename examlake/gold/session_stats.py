@@ -29,7 +29,14 @@ DAILY = TableSpec(
 HOURLY = TableSpec("session_stats_hourly", columns(session_start_hour=INT, **_MEASURES))
 PAGE_TOTALS = TableSpec(
     "page_totals",
-    columns(**dict.fromkeys(PAGE, BIGINT), first_start=TIMESTAMP, last_end=TIMESTAMP, sessions=BIGINT),
+    columns(
+        test_id=BIGINT,
+        student_id=BIGINT,
+        question_id=BIGINT,
+        first_start=TIMESTAMP,
+        last_end=TIMESTAMP,
+        sessions=BIGINT,
+    ),
     key=tuple(PAGE),
 )
 _DAY = "session_start_date"
@@ -52,7 +59,8 @@ def _update(log: DataFrame, gold: Warehouse, since: datetime) -> None:
         # Wherever a page was counted before, it was under the start date of one of its rows. So
         # these days cover all that can change, even after a refresh that stopped half way.
         days = history.select(utc_date(START).alias(_DAY)).distinct()
-        on_those_days = having_keys(pages.read().withColumn(_DAY, utc_date("first_start")), days, [_DAY])
+        dated_pages = pages.read().withColumn(_DAY, utc_date("first_start"))
+        on_those_days = having_keys(dated_pages, days, [_DAY])
         other_days = lacking_keys(gold.read(DAILY), days, [_DAY])
         gold.table(DAILY).replace(other_days.unionByName(pages_by_dates(on_those_days)))
 

@@ -25,8 +25,8 @@ def is_clean() -> Column:
 
 
 def _flag(rows: DataFrame, failed: Column, reason: str) -> DataFrame:
-    errors = F.col("errors")
-    return rows.withColumn("errors", F.when(failed, F.array_append(errors, reason)).otherwise(errors))
+    errors = F.when(failed, F.array_append("errors", reason)).otherwise(F.col("errors"))
+    return rows.withColumn("errors", errors)
 
 
 def distinct_rows(landed: DataFrame, spec: TableSpec) -> DataFrame:

@@ -24,7 +24,8 @@ SIGNALS = ["pace", "navigation", "logins", "accuracy"]
 def student_traits(tables: Tables) -> DataFrame:
     """The pace, revisiting and accuracy of each student who has both visits and answers."""
     log = tables.session_log
-    pace = medians(blocks.visits(log).withColumn("length", visit_length()), ["student_id"], "length")
+    lengths = blocks.visits(log).withColumn("length_us", visit_length())
+    pace = medians(lengths, ["student_id"], "length_us")
     pages = (
         log.where(is_visit())
         .groupBy("student_id")
@@ -108,6 +109,15 @@ def _attempt_signals(tables: Tables) -> DataFrame:
     )
 
 
+def _with_review_rank(scored: DataFrame) -> DataFrame:
+    """Rank by falling ``unusualness``. Ties share a rank, so only distinct values are sorted."""
+    counts = scored.groupBy("unusualness").count().withColumn("falling", -F.col("unusualness"))
+    chunk = F.floor(F.col("falling") * 100)
+    reached = ordered.scan(counts, [], ["falling"], chunk, so_far=ordered.running_sum("count"))
+    rank = (F.col("so_far") - F.col("count") + 1).alias("review_rank")
+    return lookup(scored, reached, ["unusualness"], "inner").select(rank, *scored.columns)
+
+
 def detect_unusual_attempts(tables: Tables) -> DataFrame:
     """Every attempt, ranked for review from the most unusual (``review_rank`` 1) down.
 
@@ -118,7 +128,8 @@ def detect_unusual_attempts(tables: Tables) -> DataFrame:
     """
     signals = materialize(_attempt_signals(tables))
     means = signals.groupBy("signal").agg(F.avg("value").alias("expected"))
-    signals = lookup(signals, means, ["signal"], "inner")
+    # Like the spreads below, the means have one row for each of the four signals.
+    signals = signals.join(F.broadcast(means), "signal")
     for key, prior in (("test_id", 5), ("student_id", 1)):
         signals = GroupEffect(signals, ["signal", key], "value", prior).add_to_training(signals)
     surprises = materialize(
@@ -126,10 +137,10 @@ def detect_unusual_attempts(tables: Tables) -> DataFrame:
     )
 
     spreads = surprises.groupBy("signal").agg(F.stddev_pop("surprise").alias("spread"))
-    # A signal that is the same everywhere has only rounding noise as its spread.
+    # A signal that is the same everywhere has only numerical noise as its spread.
     z = F.when(F.col("spread") > 1e-9, F.col("surprise") / F.col("spread")).otherwise(0.0)
     scored = materialize(
-        lookup(surprises, spreads, ["signal"], "inner")
+        surprises.join(F.broadcast(spreads), "signal")
         .groupBy(*ATTEMPT)
         .agg(
             F.round(F.sqrt(F.sum(z * z)), 6).alias("unusualness"),
@@ -137,11 +148,4 @@ def detect_unusual_attempts(tables: Tables) -> DataFrame:
             *(F.max(F.when(F.col("signal") == name, z)).alias(f"{name}_z") for name in SIGNALS),
         )
     )
-    ranked = ordered.scan(
-        scored.withColumn("descending", -F.col("unusualness")),
-        [],
-        ["descending", *ATTEMPT],
-        F.floor(F.col("descending") * 1000),
-        review_rank=ordered.position(),
-    )
-    return ranked.select("review_rank", *scored.columns)
+    return _with_review_rank(scored)

@@ -1,9 +1,9 @@
 """Treats each test's observed navigation as a Markov chain that ends in submitting or stopping.
 
 Spark reduces the visits to a count per test and pair of pages. What is left is a linear system per
-test, as large as its paper however many students sat it, and tasks solve these side by side. The log
-is unchecked, though, so a test can gather any number of stray question ids. A chain that outgrows a
-task is cut into blocks, which exchange their results through joins until they agree.
+test, as large as its paper however many students sat it, and tasks solve these side by side. The
+log is unchecked, though, so a test can gather any number of stray question ids. A chain that
+outgrows a task is cut into blocks, which exchange their results through joins until they agree.
 """
 
 import math
@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_BLOCK_MOVES = 1_000_000
 _MAX_DENSE_PAGES = 1_000
 _PRECISION = 1e-13
-# Per page: the chance to submit, the visits to come, and the chance to leave at all, which must be 1.
+# Per page: the chance to submit, the visits to come, and the chance to leave, which must be 1.
 _OUTCOMES = ["submit_chance", "expected_visits", "exit_chance"]
 _SOLUTION = "test_id long, question_id long, visits long, " + ", ".join(
     f"{name} double" for name in _OUTCOMES
@@ -88,8 +88,10 @@ def _solve_block(pages: pa.Table, inner: pa.Table) -> pa.Table:
 
 
 def _solve_blocks(pages: DataFrame, inner: DataFrame, block: list[str]) -> DataFrame:
-    inner = inner.select(*(F.col(name).alias(name) for name in (*block, "question_id", "next_id", "moves")))
-    return pages.groupBy(*block).cogroup(inner.groupBy(*block)).applyInArrow(_solve_block, _SOLUTION)
+    # Both sides derive from one table, and the aliases keep their columns apart.
+    needed = (F.col(name).alias(name) for name in (*block, "question_id", "next_id", "moves"))
+    paired = pages.groupBy(*block).cogroup(inner.select(*needed).groupBy(*block))
+    return paired.applyInArrow(_solve_block, _SOLUTION)
 
 
 def page_moves(tables: Tables) -> DataFrame:
@@ -136,9 +138,8 @@ def _solve_large_chains(moves: DataFrame, sizes: DataFrame, max_block_moves: int
     )
     homes = pages.select(*TEST_QUESTION, "block")
     next_homes = homes.toDF("test_id", "next_id", "next_block")
-    placed = materialize(
-        lookup(lookup(moves, homes, TEST_QUESTION, "inner"), next_homes, ["test_id", "next_id"], "inner")
-    )
+    leaving = lookup(moves, homes, TEST_QUESTION, "inner")
+    placed = materialize(lookup(leaving, next_homes, ["test_id", "next_id"], "inner"))
     stays = F.col("block") == F.col("next_block")
 
     workspace, gains, last_missing = Workspace(moves.sparkSession), pages, math.inf

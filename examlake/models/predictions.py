@@ -86,7 +86,8 @@ def predict_attempt_time(tables: Tables, cutoff: datetime) -> DataFrame:
 
     # The first of these that a test declares is its yardstick.
     yardsticks = [F.log("paper_size"), F.log("allowed_us"), F.lit(0.0)]
-    ratios = attempts.where(is_past).agg(*(F.avg(F.col("log_time") - y) for y in yardsticks)).first()
+    mean_ratios = (F.avg(F.col("log_time") - yardstick) for yardstick in yardsticks)
+    ratios = attempts.where(is_past).agg(*mean_ratios).first()
     estimates = [y + ratio for y, ratio in zip(yardsticks, ratios) if ratio is not None]
     attempts = attempts.withColumn("expected", F.coalesce(*estimates, F.log(F.lit(LOGIN_LIFE))))
     _, scored = add_effects(

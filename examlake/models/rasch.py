@@ -46,7 +46,8 @@ def _terms(responses: DataFrame, logit: Column) -> DataFrame:
             loss.alias("loss"),
         )
 
-    both = F.array(term("student", chance - mark, loss), term("question", mark - chance, F.lit(0.0)))
+    error = chance - mark
+    both = F.array(term("student", error, loss), term("question", -error, F.lit(0.0)))
     return responses.withColumns({"logit": logit, "chance": 1 / (1 + F.exp(-logit))}).select(
         F.inline(both),
         (chance * (1 - chance)).alias("curvature"),

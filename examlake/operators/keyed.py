@@ -48,10 +48,11 @@ def effective_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -
 
     ``change_type`` is ``inserted`` or ``updated``.
     """
+    key = list(spec.key)
     compared = F.struct(*(spec.recency or spec.columns))
     # The semi join lets a small batch filter the stored table where it lies, without a shuffle.
-    current = stored.join(incoming.select(*spec.key), list(spec.key), "left_semi")
-    paired = incoming.join(current.select(*spec.key, compared.alias("_old")), list(spec.key), "left")
+    current = stored.join(incoming.select(key), key, "left_semi")
+    paired = incoming.join(current.select(*key, compared.alias("_old")), key, "left")
     old = F.col("_old")
     supersedes = compared > old if spec.recency else compared != old
     change_type = F.when(old.isNull(), "inserted").otherwise("updated")

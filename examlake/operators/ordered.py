@@ -1,9 +1,9 @@
 """Window functions over sequences that are too long for one task.
 
 A plain window sorts all rows of a key in one task, so a demo account or a stuck client would hold
-up the whole job. ``scan`` cuts each key's rows into chunks, usually clock hours, and runs the window
-inside each chunk. What a chunk needs from its neighbours is worked out from one summary row per
-chunk and joined back. The result equals that of the plain window.
+up the whole job. ``scan`` cuts each key's rows into chunks, usually clock hours, and runs the
+window inside each chunk. What a chunk needs from its neighbours is worked out from one summary row
+per chunk and joined back. The result equals that of the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,14 +22,14 @@ class Measure:
 
     Attributes:
         inside: The function's value within a chunk, given the window over the chunk's rows.
-        summary: The aggregate that stands for a whole chunk, given the rows' sort key.
+        summary: The aggregate that stands for a chunk, given the rows' sort key and ``inside``.
         carry: What other chunks contribute, given their summaries and the window over them.
         combine: The final value, given ``inside`` and ``carry``, which is null if there is none.
         sorts: Whether ``summary`` uses the sort key, and so needs rows as wide as the window's.
     """
 
     inside: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
+    summary: Callable[[Column, Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     sorts: bool = False
@@ -47,7 +47,7 @@ def running_sum(value: Column | str) -> Measure:
     """The sum of a non-null ``value`` up to and including each row."""
     return Measure(
         inside=lambda rows: F.sum(value).over(_so_far(rows)),
-        summary=lambda _: F.sum(value),
+        summary=lambda *_: F.sum(value),
         carry=lambda summary, chunks: F.sum(summary).over(_earlier(chunks)),
         combine=lambda inside, carry: inside + F.coalesce(carry, F.lit(0)),
     )
@@ -62,7 +62,7 @@ def first(value: Column | str) -> Measure:
     """A non-null ``value`` of the key's first row."""
     return Measure(
         inside=lambda rows: F.first(value).over(_so_far(rows)),
-        summary=lambda order: F.min_by(value, order),
+        summary=lambda order, _: F.min_by(value, order),
         carry=lambda summary, chunks: F.first(summary).over(_earlier(chunks)),
         combine=lambda inside, carry: F.coalesce(carry, inside),
         sorts=True,
@@ -73,7 +73,7 @@ def previous(value: Column | str) -> Measure:
     """A non-null ``value`` of the row before; null on the first row."""
     return Measure(
         inside=lambda rows: F.lag(value).over(rows),
-        summary=lambda order: F.max_by(value, order),
+        summary=lambda order, _: F.max_by(value, order),
         carry=lambda summary, chunks: F.lag(summary).over(chunks),
         combine=F.coalesce,
         sorts=True,
@@ -84,7 +84,7 @@ def following(value: Column | str) -> Measure:
     """A non-null ``value`` of the row after; null on the last row."""
     return Measure(
         inside=lambda rows: F.lead(value).over(rows),
-        summary=lambda order: F.min_by(value, order),
+        summary=lambda order, _: F.min_by(value, order),
         carry=lambda summary, chunks: F.lead(summary).over(chunks),
         combine=F.coalesce,
         sorts=True,
@@ -95,7 +95,7 @@ def max_before(value: Column | str) -> Measure:
     """The greatest ``value`` of all earlier rows, skipping nulls."""
     return Measure(
         inside=lambda rows: F.max(value).over(_earlier(rows)),
-        summary=lambda _: F.max(value),
+        summary=lambda *_: F.max(value),
         carry=lambda summary, chunks: F.max(summary).over(_earlier(chunks)),
         combine=F.greatest,
     )
@@ -121,7 +121,7 @@ def preceding(value: str, n: int) -> Measure:
 
     return Measure(
         inside=lambda rows: F.collect_list(boxed).over(rows.rowsBetween(-n, -1))["value"],
-        summary=lambda order: last_n(F.sort_array(F.collect_list(F.struct(order, value)))[value]),
+        summary=lambda order, inside: last_n(F.max_by(F.array_append(inside, F.col(value)), order)),
         carry=lambda summary, chunks: F.flatten(
             F.collect_list(summary).over(chunks.rowsBetween(-n, -1))
         ),
@@ -159,8 +159,11 @@ def scan(
         {f"_inside_{name}": measure.inside(in_chunk) for name, measure in measures.items()}
     )
 
-    summaries = chunked.groupBy(*group).agg(
-        *(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items())
+    summaries = inside.groupBy(*group).agg(
+        *(
+            measure.summary(F.struct(*order), F.col(f"_inside_{name}")).alias(name)
+            for name, measure in measures.items()
+        )
     )
     over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
     carries = {

@@ -1,6 +1,6 @@
 """Every job and report wired up to run on an export, as a function of ``(spark, data_dir)``.
 
 An export is a read-only folder with one ``<table>.parquet`` per table. Jobs that write tables put
-them in a fresh folder under ``spark.checkpoint.dir`` and return what they read back from there. This
-makes the plans a safe way to rehearse a load, or to backfill a live table, on a copy of real data.
+them in a fresh folder under ``spark.checkpoint.dir`` and return what they read back from there.
+This makes the plans a safe way to rehearse a load, or to backfill a live table, on real data.
 """

@@ -207,7 +207,7 @@ def test_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expired_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each answer and submission, judged by the age of its login."""
+    """Each answer and submission, classed by the age of its login."""
     return audits.expired_session_actions(Export(spark, data_dir))
 
 

@@ -14,7 +14,16 @@ from examlake.operators.keyed import latest_per_key
 from examlake.operators.ordered import as_of
 from examlake.reports import blocks
 from examlake.rules import BUG_WINDOW_END, LOGIN_LIFE
-from examlake.schema import ATTEMPT, CATALOG, END, PAGE, START, STORED_TABLES, TEST_QUESTION
+from examlake.schema import (
+    ATTEMPT,
+    CATALOG,
+    END,
+    PAGE,
+    START,
+    STORED_TABLES,
+    TEST_QUESTION,
+    TableSpec,
+)
 from examlake.sources.tables import Tables
 
 
@@ -56,7 +65,7 @@ def expired_session_actions(tables: Tables) -> DataFrame:
 
 def expired_answer_impact(tables: Tables) -> DataFrame:
     """The attempts with answers that were accepted on an expired login, and the score that each
-    would have without them. An answer that has no time or no login gets the benefit of the doubt."""
+    would have without them. An answer without a time or a login is taken to be in time."""
     answers = _with_login(tables.answer, tables, "answer_timestamp")
     expired = answers.where(elapsed("login_time", "answer_timestamp") > LOGIN_LIFE)
     at_stake = (
@@ -104,8 +113,9 @@ def failed_stores(tables: Tables, last_load: datetime) -> DataFrame:
 
 def _skipped_pages(tables: Tables) -> DataFrame:
     """The pages in the topic that were opened before the page in front had been answered."""
-    numbered = tables.question.select(*TEST_QUESTION, F.col("order_id").cast("long").alias("page_no"))
-    next_pages = numbered.select("test_id", (F.col("page_no") + 1).alias("page_no")).distinct()
+    page_no = F.col("order_id").cast("long")
+    numbered = tables.question.select(*TEST_QUESTION, page_no.alias("page_no"))
+    next_pages = tables.question.select("test_id", (page_no + 1).alias("page_no")).distinct()
     layout = numbered.join(
         next_pages.withColumn("has_previous", F.lit(True)), ["test_id", "page_no"], "left"
     )
@@ -156,7 +166,8 @@ def _paper_issues(tables: Tables) -> DataFrame:
         F.max("order_id").alias("last_page"),
     )
     found = F.coalesce("questions", F.lit(0))
-    in_order = (F.col("pages") == found) & (F.col("first_page") == 1) & (F.col("last_page") == found)
+    spans_all = (F.col("first_page") == 1) & (F.col("last_page") == found)
+    in_order = spans_all & (F.col("pages") == found)
     return _issues(
         tables.test.join(papers, "test_id", "left"),
         "test_id",
@@ -197,37 +208,37 @@ def catalog_audit(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _foreign_key_uses(tables: Tables, child: TableSpec) -> DataFrame:
+    """Each of the child's rows once per foreign key, with that key's ``value``."""
+    names = [name for parent in child.parents for name in parent.key]
+    # A row of no weight keeps the foreign keys of an empty table in the report.
+    blank = tables.spark.range(0, 1, numPartitions=1).select(F.lit(0).alias("rows"))
+    return (
+        tables.read(child)
+        .select(*names, F.lit(1).alias("rows"))
+        .unionByName(blank, allowMissingColumns=True)
+        .unpivot("rows", names, "fk_column", "value")
+        .withColumn("child_table", F.lit(child.name))
+    )
+
+
+def _known_keys(tables: Tables, parent: TableSpec) -> DataFrame:
+    (key,) = parent.key
+    return tables.read(parent).select(
+        F.lit(key).alias("fk_column"), F.col(key).alias("value"), F.lit(True).alias("known")
+    )
+
+
 def foreign_key_audit(tables: Tables) -> DataFrame:
     """Per foreign key of the stored tables and logs: its null values and its orphans.
 
     Each child is read once, and reduced to a count per value before its parents are consulted.
     """
     link = ["child_table", "fk_column"]
-
-    def uses(child: str, column: str, value: Column, weight: int) -> Column:
-        return F.struct(
-            F.lit(child).alias("child_table"),
-            F.lit(column).alias("fk_column"),
-            value.cast("long").alias("value"),
-            F.lit(weight).alias("rows"),
-        )
-
-    parts = []
-    for spec in STORED_TABLES:
-        if names := [parent.key[0] for parent in spec.parents]:
-            used = (uses(spec.name, name, F.col(name), 1) for name in names)
-            parts.append(tables.read(spec).select(F.inline(F.array(*used))))
-            # A row of no weight keeps the foreign keys of an empty table in the report.
-            unused = (uses(spec.name, name, F.lit(None), 0) for name in names)
-            parts.append(tables.spark.range(0, 1, 1, 1).select(F.inline(F.array(*unused))))
-    values = (
-        reduce(DataFrame.unionByName, parts).groupBy(*link, "value").agg(F.sum("rows").alias("rows"))
-    )
-    parents = (
-        tables.read(spec).select(F.lit(*spec.key).alias("fk_column"), F.col(*spec.key).alias("value"))
-        for spec in CATALOG
-    )
-    known = reduce(DataFrame.unionByName, parents).withColumn("known", F.lit(True))
+    children = (spec for spec in STORED_TABLES if spec.parents)
+    uses = reduce(DataFrame.unionByName, (_foreign_key_uses(tables, spec) for spec in children))
+    values = uses.groupBy(*link, "value").agg(F.sum("rows").alias("rows"))
+    known = reduce(DataFrame.unionByName, (_known_keys(tables, spec) for spec in CATALOG))
 
     is_null = F.col("value").isNull()
     is_orphan = ~is_null & F.col("known").isNull()

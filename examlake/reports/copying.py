@@ -3,8 +3,8 @@
 Answers are compared only within a *cell*: one wrong choice of one question during two minutes. When
 a large class sits a test together even a cell gets crowded, and two measures keep that exact but
 affordable. A pair needs several matches, so a student's most crowded questions can be left out of
-the search and looked up afterwards, for just the partners found elsewhere. And any crowded cell that
-must still be searched is cut into tiles that different tasks compare.
+the search and looked up afterwards, for just the partners found elsewhere. And any crowded cell
+that must still be searched is cut into tiles that different tasks compare.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -19,7 +19,8 @@ WITH papers AS (
 )
 SELECT 'question_count' AS issue, test_id AS row_id, n AS found
 FROM papers WHERE total_questions IS DISTINCT FROM n
-UNION ALL SELECT 'page_order', test_id, n FROM papers WHERE n > 0 AND page_numbers <> range(1, n + 1)
+UNION ALL SELECT 'page_order', test_id, n
+FROM papers WHERE n > 0 AND page_numbers <> range(1, n + 1)
 UNION ALL SELECT 'too_few_choices', question_id, n FROM items WHERE n < 2
 UNION ALL SELECT 'answer_key', question_id, correct FROM items WHERE correct <> 1
 UNION ALL SELECT 'shared_email', student_id, n FROM accounts WHERE n > 1

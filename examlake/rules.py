@@ -24,7 +24,7 @@ def is_visit() -> Column:
 
 
 def is_on_time(happened: str, arrived: str) -> Column:
-    """Whether a row arrived within the allowed delay, and not before it is said to have happened."""
+    """Whether a row arrived within the allowed delay, and not before it happened."""
     return elapsed(happened, arrived).between(0, MAX_DELAY)
 
 

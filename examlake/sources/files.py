@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -62,13 +63,14 @@ class PrivateFolder(Folder):
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
 
-    def date_files_by_name(self) -> None:
-        """Make the files' modification times rise with their names."""
-        for number, name in enumerate(self.names(), start=1):
-            path, millis = (self / name)._path, number * 1000
+    def date_files(self, names: Iterable[str]) -> bool:
+        """Make the files' modification times rise in the given order, if the storage allows it."""
+        for number, name in enumerate(names, start=1):
+            path, millis = self._path.suffix(f"/{name}"), number * 1000
             self._fs.setTimes(path, millis, -1)
             if self._fs.getFileStatus(path).getModificationTime() != millis:
-                raise OSError(f"the storage behind {self.uri} cannot set modification times")
+                return False
+        return True
 
     def discard(self) -> None:
         """Remove the folder, if it is still there."""

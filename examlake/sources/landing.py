@@ -1,5 +1,6 @@
 """Landed (bronze) batches: unchecked rows that wait for the next load."""
 
+from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,21 @@ class LandingFolders:
 
     Files may use narrower types than those declared, such as 32-bit ids, and may have extra
     columns. A value of an incompatible type fails the read.
+
+    Args:
+        after: Batches hold only the files that were written after this time. Landed files are
+            never removed, so without it an edit would conflict with the row that it corrects.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, after: datetime | None = None):
         self.root = Folder(spark, root)
+        self._options = {}
+        if after:
+            in_utc = f"{after.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S}"
+            self._options = {"modifiedAfter": in_utc, "timeZone": "UTC"}
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return read_files(self.root / entity_name(spec), spec)
+        return read_files(self.root / entity_name(spec), spec, **self._options)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The entity's files as they land, each read once."""

@@ -5,6 +5,7 @@ see half a write, a failed write changes nothing, and published folders are neve
 needs storage with an atomic folder rename, and one writer per keyed table.
 """
 
+import re
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,12 @@ MAX_CHANGE_SETS = 64
 MAX_CHANGED_SHARE = 0.25
 
 
-def read_files(location: Folder, spec: TableSpec) -> DataFrame:
+def read_files(location: Folder, spec: TableSpec, **options: str) -> DataFrame:
     """All Parquet files at or below a location or pattern; no rows if there is nothing there."""
     if not location.matches_anything():
         return empty_table(location.spark, spec)
-    return location.spark.read.schema(spec.schema).parquet(location.uri, recursiveFileLookup=True)
+    reader = location.spark.read.schema(spec.schema).options(**options)
+    return reader.parquet(location.uri, recursiveFileLookup=True)
 
 
 def _publish(rows: DataFrame, spec: TableSpec, root: Folder, name: str) -> None:
@@ -37,12 +39,17 @@ def _publish(rows: DataFrame, spec: TableSpec, root: Folder, name: str) -> None:
         staging.discard()
 
 
+def _writes(root: Folder) -> list[tuple[str, int]]:
+    """The kind and number of each write to a table."""
+    found = (re.fullmatch(r"(snapshot|changes)=(\d+)", name) for name in root.names())
+    return [(write[1], int(write[2])) for write in found if write]
+
+
 def _versions(root: Folder) -> tuple[int, list[int]]:
     """The number of a table's last snapshot, 0 if it has none, and the change sets after it."""
-    writes = [name.partition("=") for name in root.names()]
-    snapshot = max((int(n) for kind, _, n in writes if kind == "snapshot"), default=0)
-    changes = (int(n) for kind, _, n in writes if kind == "changes")
-    return snapshot, sorted(n for n in changes if n > snapshot)
+    writes = _writes(root)
+    snapshot = max((n for kind, n in writes if kind == "snapshot"), default=0)
+    return snapshot, sorted(n for _, n in writes if n > snapshot)
 
 
 def read_snapshot(root: Folder) -> DataFrame:
@@ -134,6 +141,15 @@ class ParquetTable:
         ):
             self.compact()
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, for removal once no reader is using them."""
+        snapshot, _ = _versions(self.root)
+        return [
+            f"{self.root.uri}/{kind}={n}"
+            for kind, n in _writes(self.root)
+            if n <= snapshot and (kind, n) != ("snapshot", snapshot)
+        ]
+
 
 class ParquetLog:
     """An append-only table with one folder ``batch=<name>`` per append."""

@@ -14,6 +14,7 @@ from examlake.sources.tables import Export
 # A backlog is worked off in micro-batches of about this size per core.
 BYTES_PER_CORE = 64 * 1024 * 1024
 MESSAGES_PER_CORE = 500_000
+_MIN_FILE_BYTES = 256 * 1024
 # Spark otherwise ignores files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -58,6 +59,11 @@ def replay(export: Export, spec: TableSpec) -> DataFrame:
     return file_stream(Folder(export.spark, export.location(spec.name)), spec)
 
 
+def _task_number(file_name: str) -> int:
+    """The number in ``part-<number>-...``."""
+    return int(file_name.split("-")[1])
+
+
 def replay_in_order(
     export: Export, spec: TableSpec, arrival: Sequence[str], min_batches: int = 2
 ) -> DataFrame:
@@ -65,20 +71,23 @@ def replay_in_order(
 
     A job with a watermark would drop rows if an archive's files came in arbitrary order, and
     would hold the whole archive as state if they came all at once. So the rows are copied into
-    files that each cover a range of arrival times, and those are fed oldest first.
+    files that each cover a range of arrival times, and those are fed oldest first. Storage that
+    cannot date files gets a single micro-batch, which is still right.
     """
     spark = export.spark
-    files_per_batch = spark.sparkContext.defaultParallelism
     size = Folder(spark, export.location(spec.name)).size()
+    worth_having = 1 + size // (min_batches * _MIN_FILE_BYTES)
+    files_per_batch = min(spark.sparkContext.defaultParallelism, worth_having)
     batches = max(min_batches, math.ceil(size / (files_per_batch * BYTES_PER_CORE)))
 
     folder = temporary_folder(spark)
     # The serial number lets a burst of rows that arrived at one instant span several files.
     rows = export.read(spec).withColumn("_serial", F.monotonically_increasing_id())
     ranges = rows.repartitionByRange(batches * files_per_batch, *arrival, "_serial")
-    ranges.drop("_serial").write.parquet(folder.uri)
+    ranges.drop("_serial").write.option("maxRecordsPerFile", 0).parquet(folder.uri)
     folder.discard_at_exit()
-    folder.date_files_by_name()
-    reader = spark.readStream.schema(spec.schema)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+
+    reader = spark.readStream.schema(spec.schema).option("maxFileAge", _ANY_FILE_AGE)
+    if folder.date_files(sorted(folder.names(), key=_task_number)):
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder.uri)

@@ -56,8 +56,11 @@ def ingest_visits(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQ
     so a crash between them neither loses nor doubles rows.
     """
     is_valid = F.col("error_reason").isNull()
-    decoded = decode_messages(messages).withColumns(
-        {"processed_time": F.current_timestamp(), "msg_value": F.when(~is_valid, F.col("msg_value"))}
+    decoded = (
+        decode_messages(messages)
+        .withColumn("processed_time", F.current_timestamp())
+        # Only the quarantine needs the bytes, so the others' are not cached.
+        .withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))
     )
 
     def write(rows: DataFrame, batch: BatchId) -> None:

@@ -15,7 +15,8 @@ from examlake.sources.warehouse import Table
 Sink = Callable[[DataFrame, BatchId], None]
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 ROCKSDB_SETTINGS = {
     # State lives on disk rather than on the heap, and each micro-batch uploads only its changes.
     _PROVIDER: _ROCKSDB,
@@ -26,7 +27,7 @@ ROCKSDB_SETTINGS = {
 # On a mounted disk the default manager starts several processes for each file that it renames.
 LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 

@@ -7,7 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake.functions.times import hours, interval, total, visit_length
 from examlake.operators.thinning import thin_out
 from examlake.rules import SITTING_GAP, WATERMARK_DELAY, is_on_time, is_visit
-from examlake.schema import ATTEMPT, BIGINT, DOUBLE, END, START, TIMESTAMP, VISIT, TableSpec, columns
+from examlake.schema import (
+    ATTEMPT,
+    BIGINT,
+    DOUBLE,
+    END,
+    START,
+    TIMESTAMP,
+    VISIT,
+    TableSpec,
+    columns,
+)
 from examlake.sources.tables import empty_table
 from examlake.sources.warehouse import Warehouse
 from examlake.streaming.runner import Runner
@@ -44,7 +54,11 @@ def track_sittings(log: DataFrame, live: Warehouse, runner: Runner) -> Streaming
         .dropDuplicates()
         .groupBy(*ATTEMPT, F.session_window(START, interval(SITTING_GAP)))
         # The state store knows these three by their functions' names, so the output does too.
-        .agg(F.max(END).alias("max"), F.count("*").alias("count"), total(visit_length()).alias("sum"))
+        .agg(
+            F.max(END).alias("max"),
+            F.count("*").alias("count"),
+            total(visit_length()).alias("sum"),
+        )
     )
     return runner.start(_as_sittings(windows), live.log(SITTINGS).append)
 

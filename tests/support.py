@@ -5,7 +5,7 @@ import json
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -20,6 +20,8 @@ from examlake import schema
 from examlake.definitions import definition
 from examlake.plans import gold, ingest, models, reports, streams
 
+Rows = Iterable[Sequence | Mapping]
+
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (ingest, streams, gold, reports, models)
@@ -43,7 +45,7 @@ def sample_export(name: str) -> str:
 
 def at(clock: str, day: int = 0) -> datetime:
     """A UTC instant, ``day`` days after 1 January 2024."""
-    return datetime.fromisoformat(f"2024-01-01T{clock}").replace(tzinfo=timezone.utc) + timedelta(day)
+    return datetime.fromisoformat(f"2024-01-01T{clock}+00:00") + timedelta(day)
 
 
 def event_json(session, test, student, question, choice, start: datetime, end: datetime) -> bytes:
@@ -60,13 +62,13 @@ def event_json(session, test, student, question, choice, start: datetime, end: d
     return json.dumps(fields).encode()
 
 
-def arrow_table(columns: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+def arrow_table(columns: StructType, rows: Rows) -> pa.Table:
     """Rows given as tuples, or as dicts that leave out their nulls."""
     records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(columns))
 
 
-def write_rows(path: Path, columns: StructType, rows: Iterable[Sequence | Mapping]) -> None:
+def write_rows(path: Path, columns: StructType, rows: Rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is complete.
     hidden = path.with_name(f".{path.name}")
@@ -74,7 +76,7 @@ def write_rows(path: Path, columns: StructType, rows: Iterable[Sequence | Mappin
     hidden.rename(path)
 
 
-def write_export(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+def write_export(folder: Path, **tables: Rows) -> str:
     """Write an export in which the tables that are not given are empty."""
     assert tables.keys() <= EXPORT_SCHEMAS.keys()
     for name, columns in EXPORT_SCHEMAS.items():
@@ -82,7 +84,7 @@ def write_export(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
-def frame(spark: SparkSession, columns: StructType, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+def frame(spark: SparkSession, columns: StructType, rows: Rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(columns, rows), columns)
 
 

@@ -158,7 +158,8 @@ def test_a_lost_answer_is_found_only_once_it_should_have_been_loaded(classroom_e
 
 
 def test_a_second_login_continues_the_attempt(classroom_export):
-    assert rows_of(sessions.login_resumes(classroom_export)) == [(3, 1, 2, 11, 12, 50.0, "next_page")]
+    resumes = sessions.login_resumes(classroom_export)
+    assert rows_of(resumes) == [(3, 1, 2, 11, 12, 50.0, "next_page")]
 
 
 def test_ties_share_a_rank(classroom_export):

@@ -1,12 +1,14 @@
 """A day's work from the command line, starting from nothing but landed files."""
 
+import os
+
 import pytest
 
 from examlake import cli, schema
 from examlake.sources.landing import entity_name
 from examlake.streaming import activity, alerts, dedup, scoreboard, sittings
 from tests import classroom
-from tests.support import rows_of, write_rows
+from tests.support import at, rows_of, write_rows
 
 
 @pytest.fixture
@@ -73,6 +75,15 @@ def test_children_that_land_first_are_retried(examlake, lake, tmp_path):
     assert lake.silver.question.count() == 6
 
 
+def test_an_edit_replaces_the_row_of_an_earlier_load(examlake, lake, tmp_path):
+    for day, status in ((0, 1), (1, 0)):
+        path = tmp_path / f"bronze/test/{day}.parquet"
+        write_rows(path, schema.TEST.schema, [(1, 3, 0.5, status)])
+        os.utime(path, (0, at("01:00", day).timestamp()))
+        examlake("load", "--tables", "test", "--landed-after", at("00:00", day).isoformat())
+        assert rows_of(lake.silver.test) == [(1, 3, 0.5, status)]
+
+
 def test_missing_options_are_named(examlake):
     with pytest.raises(SystemExit, match="failed_stores needs --last-load"):
         examlake("publish", "--reports", "failed_stores")

@@ -9,7 +9,7 @@ from examlake.definitions import definition
 from examlake.reports import copying
 from tests.support import assert_matches_definition, assert_same_rows, at, rows_of, run_sql
 
-CHOICES = [(10 * question + k, question, "", int(k == 0)) for question in range(9) for k in range(3)]
+CHOICES = [(10 * q + k, q, "", int(k == 0)) for q in range(9) for k in range(3)]
 
 
 def answer(student, question, pick, seconds, test=1):

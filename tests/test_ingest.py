@@ -112,12 +112,12 @@ def test_a_stopped_run_can_be_started_again(spark, tmp_path, disorderly_export):
         assert_same_rows(stopped.silver.read(spec), smooth.silver.read(spec))
 
 
-def test_the_first_load_creates_tables_and_never_overwrites_them(lake, tmp_path):
+def test_the_first_load_creates_tables_and_never_overwrites_them(spark, lake, tmp_path):
     narrow = schema.columns(test_id=schema.INT, status=schema.INT, remark=schema.STRING)
     write_rows(tmp_path / "bronze/test/first.parquet", narrow, [(1, 1, "extra")])
     load.create_missing_tables(lake.bronze, lake.silver, lake.quarantine)
     for spec in schema.CATALOG:
-        assert lake.silver.spark.read.parquet(f"{tmp_path}/silver/{spec.name}/*").schema == spec.schema
+        assert spark.read.parquet(f"{tmp_path}/silver/{spec.name}/*").schema == spec.schema
 
     write_rows(tmp_path / "bronze/test/second.parquet", TEST.schema, [(2, 1, 1.0, 1)])
     assert load.create_missing_tables(lake.bronze, lake.silver, lake.quarantine) == []

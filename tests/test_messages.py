@@ -1,4 +1,4 @@
-"""Decoding of the topic's messages. All messages here are made up, and many are broken on purpose."""
+"""Decoding of the topic's messages. All here are made up, and many are broken on purpose."""
 
 import json
 from datetime import timedelta
@@ -66,7 +66,7 @@ REASONS = {
     "number as time": (message(session_start_time=1704103200), "bad_field"),
     "impossible date": (message(session_start_time="2023-02-30T10:00:00Z"), "bad_field"),
     "backwards": (message(session_end_time="2024-01-01T09:59:59.999Z"), "ends_before_start"),
-    "backwards by offset": (message(session_end_time="2024-01-01T12:00+05:30"), "ends_before_start"),
+    "backwards by offset": (message(session_end_time="2024-01-01T12:00+05"), "ends_before_start"),
 }
 TIMES = {
     "2024-01-01T10:00:00.250Z": at("10:00") + timedelta(milliseconds=250),
@@ -96,5 +96,5 @@ def test_error_reason(reasons, case):
 
 def test_times_are_instants_whatever_their_form(spark):
     events = valid_events(topic(spark, [message(session_start_time=text) for text in TIMES]))
-    found = {list(TIMES)[row["msg_offset"]]: row["session_start_time"] for row in records_of(events)}
-    assert found == TIMES
+    found = rows_of(events.select("msg_offset", "session_start_time"))
+    assert found == list(enumerate(TIMES.values()))

@@ -94,8 +94,8 @@ def exact_chances(data_dir: str) -> list[tuple]:
 
 
 def test_completion_chances_solve_the_chain(small_export):
-    found, expected = navigation.page_completion_chance(small_export), exact_chances(small_export.folder)
-    found = rows_of(found)
+    found = rows_of(navigation.page_completion_chance(small_export))
+    expected = exact_chances(small_export.folder)
     assert_same_rows(found, expected)
     hopeless = {row[:2] for row in expected if abs(row[3]) < 1e-12}
     assert {row[:2] for row in found if row[3] == 0} == hopeless

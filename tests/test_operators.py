@@ -21,6 +21,8 @@ from examlake.schema import BIGINT, TIMESTAMP, columns
 from tests.support import assert_same_rows, at, frame, rows_of
 
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
+# Repeated values, values that share a histogram bucket, and values of any size.
+durations = st.integers(-3, 3) | st.integers(10**9, 10**9 + 9) | st.integers(-(2**61), 2**61)
 
 
 def bigints(spark, names: str, rows):
@@ -76,7 +78,7 @@ def test_scan_equals_a_plain_window_however_it_is_cut(spark, chunk_width):
 
 
 def test_as_of_finds_the_latest_mark_however_old(spark):
-    rows = [(1, at("09:59")), (1, at("10:00")), (1, at("10:30")), (1, at("08:00", 40)), (2, at("12:00"))]
+    rows = [(1, at("09:59")), (1, at("10:00")), (1, at("10:30")), (1, at("08:00", 40))]
     marks = [
         (1, at("10:00"), 7),
         (1, at("10:00"), 8),
@@ -85,7 +87,7 @@ def test_as_of_finds_the_latest_mark_however_old(spark):
         (None, at("09:00"), 9),
     ]
     matched = ordered.as_of(
-        frame(spark, columns(key=BIGINT, time=TIMESTAMP), [*rows, rows[2]]),
+        frame(spark, columns(key=BIGINT, time=TIMESTAMP), [*rows, rows[2], (2, at("12:00"))]),
         frame(spark, columns(key=BIGINT, marked=TIMESTAMP, mark_id=BIGINT), marks),
         ["key"],
         "time",
@@ -105,15 +107,7 @@ def test_as_of_finds_the_latest_mark_however_old(spark):
 
 
 @few_examples
-@given(
-    st.lists(
-        st.tuples(
-            st.integers(0, 3),
-            st.none() | st.integers(-3, 3) | st.integers(10**9, 10**9 + 9) | st.integers(-(2**61), 2**61),
-        ),
-        min_size=40,
-    )
-)
+@given(st.lists(st.tuples(st.integers(0, 3), st.none() | durations), min_size=40))
 @example([(1, value) for value in range(10**6, 10**6 + 100)] + [(2, None), (3, -5)])
 def test_order_statistics_are_exact(spark, rows):
     data = bigints(spark, "key value", rows)

@@ -91,6 +91,10 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, lake, monkeypatch)
     assert all("snapshot=3" in path for path in table.read().inputFiles())
     assert rows_of(table.read().where("value = 0")) == [(-1, 0), (1, 0)]
 
+    table.upsert(pairs(spark, (2, 0)))
+    unused = [Path(folder).name for folder in table.superseded()]
+    assert unused == ["changes=2", "changes=3", "snapshot=1"]
+
 
 def test_a_seed_is_never_written(spark, classroom_export, classroom_lake, lake):
     before = contents(Path(classroom_export.folder))

@@ -11,6 +11,7 @@ from examlake.definitions import definition
 from examlake.gold.from_topic import topic_to_gold
 from examlake.plans.streams import stream_session_ingest
 from examlake.schema import ANSWER, SESSION_LOG, SESSION_MESSAGES, TOPIC_ORDER, USER_SESSION_LOG
+from examlake.sources.files import PrivateFolder
 from examlake.sources.lake import open_lake
 from examlake.sources.landing import ExportedLanding, LandingFolders
 from examlake.sources.parquet import ParquetLog
@@ -247,3 +248,10 @@ def test_an_ordered_replay_delivers_every_row_oldest_first(classroom_export, tmp
     ).awaitTermination()
     assert len(batches) == 4
     assert sum(batches, []) == sorted(row[-1:] for row in classroom.TABLES["session_log"])
+
+
+def test_a_replay_that_cannot_be_ordered_comes_all_at_once(classroom_export, tmp_path, monkeypatch):
+    monkeypatch.setattr(PrivateFolder, "date_files", lambda folder, names: False)
+    sizes, log = [], replay_in_order(classroom_export, SESSION_LOG, ["processed_time"])
+    Runner(str(tmp_path)).start(log, lambda rows, _: sizes.append(rows.count())).awaitTermination()
+    assert sizes == [14]
