@@ -20,18 +20,15 @@ _STRICT_JSON = {
 _TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _FULL_TIME = rf"\A{_TO_THE_MINUTE}:\d\d(?:\.\d+)?{_OFFSET}\z"
-_ANY_TIME = rf"\A({_TO_THE_MINUTE})(:\d\d(?:[.,]\d+)?)?({_OFFSET})?\z"
+_ANY_TIME = rf"\A{_TO_THE_MINUTE}(?::\d\d(?:[.,]\d+)?)?{_OFFSET}?\z"
 
 
 def iso_instant(text: Column) -> Column:
     """The instant an ISO-8601 string names, or null. A plain cast would also accept ``2025``."""
-
-    def part(group: int, default: str | None) -> Column:
-        found = F.regexp_extract(text, _ANY_TIME, group)
-        return F.when(found != "", found).otherwise(default)
-
-    completed = F.concat(part(1, None), F.translate(part(2, ":00"), ",", "."), part(3, "Z"))
-    return F.when(text.rlike(_FULL_TIME), text).otherwise(completed).try_cast("timestamp")
+    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"T\d\d:\d\d(?!:)", "$0:00")
+    with_offset = F.regexp_replace(with_seconds, r"T[\d:.]+$", "$0Z")
+    complete = F.when(text.rlike(_FULL_TIME), text).when(text.rlike(_ANY_TIME), with_offset)
+    return complete.try_cast("timestamp")
 
 
 def _parse(text: Column, fields: list[str]) -> Column:

@@ -10,10 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.times import utc_date
-from examlake.operators.joins import having_keys, lacking_keys
+from examlake.operators.joins import having_keys, lacking_keys, sieve
 from examlake.reports import blocks
 from examlake.reports.sessions import pages_by_dates, pages_by_hour
-from examlake.schema import BIGINT, DATE, INT, PAGE, START, TIMESTAMP, VISIT, TableSpec, columns
+from examlake.schema import (
+    ATTEMPT,
+    BIGINT,
+    DATE,
+    INT,
+    PAGE,
+    START,
+    TIMESTAMP,
+    VISIT,
+    TableSpec,
+    columns,
+)
 from examlake.sources.scratch import staged
 from examlake.sources.warehouse import Warehouse
 
@@ -49,11 +60,10 @@ def _rebuild(log: DataFrame, gold: Warehouse) -> None:
 
 def _update(log: DataFrame, gold: Warehouse, since: datetime) -> None:
     pages = gold.table(PAGE_TOTALS)
-    new_pages = log.where(F.col("processed_time") >= F.lit(since)).select(*PAGE).distinct()
-    with (
-        staged(new_pages) as touched,
-        staged(having_keys(log.select(*VISIT), touched, PAGE)) as history,
-    ):
+    new_rows = log.where(F.col("processed_time") >= F.lit(since))
+    # The old log is read for the touched pages' history, but little of it reaches a shuffle.
+    nearby = sieve(log, new_rows, ATTEMPT).select(*VISIT).distinct()
+    with staged(having_keys(nearby, new_rows.select(*PAGE).distinct(), PAGE)) as history:
         pages.upsert(blocks.page_totals(history))
         pages.compact_if_due()
         # Wherever a page was counted before, it was under the start date of one of its rows. So

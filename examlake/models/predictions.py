@@ -11,17 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    elapsed,
-    hours,
-    total,
-    visit_length,
-)
+from examlake.functions.nulls import all_present
+from examlake.functions.times import HOUR, MINUTE, SECOND, elapsed, hours, total, visit_length
 from examlake.models.effects import add_effects
-from examlake.operators.joins import lookup
+from examlake.operators.joins import Salting, lookup
 from examlake.reports import blocks
 from examlake.rules import LOGIN_LIFE, is_submitted
 from examlake.schema import ATTEMPT, END, PAGE, START
@@ -103,14 +96,13 @@ def predict_attempt_time(tables: Tables, cutoff: datetime) -> DataFrame:
 def _early_activity(tables: Tables, until: datetime) -> DataFrame:
     """Each attempt that started before ``until``, with what it did in its first ten minutes."""
     log = tables.session_log
-    starts = (
-        blocks.attempt_totals(log)
-        .select(*ATTEMPT, "first_start")
-        .where(F.col("first_start") < F.lit(until))
-    )
+    totals = materialize(blocks.attempt_totals(log).select(*ATTEMPT, "first_start", "log_rows"))
+    starts = totals.where(F.col("first_start") < F.lit(until))
+    salting = Salting(totals.select(*ATTEMPT, F.col("log_rows").alias("count")))
     since_start = elapsed("first_start", END)
     early = (
-        lookup(log, starts, ATTEMPT, "inner")
+        salting.scatter(log.where(all_present(*ATTEMPT)).select(*PAGE, START, END))
+        .join(salting.replicate(starts), [*ATTEMPT, "salt"])
         .where((since_start <= EARLY_WINDOW) & (F.col(END) >= F.col(START)))
         .groupBy(*ATTEMPT)
         .agg(

@@ -6,7 +6,7 @@ negative log-likelihood plus half the sum of all squared parameters.
 There is a parameter per student and per question, too many for one machine, so they live in a
 table. Each pass joins them to the answers and sums the gradient; only a few scalar products leave
 the cluster. The steps are memoryless BFGS (Shanno, 1978) scaled by the Hessian's diagonal, which
-takes about a dozen passes.
+takes ten to twenty passes.
 """
 
 import math
@@ -19,7 +19,7 @@ from examlake.reports import blocks
 from examlake.sources.scratch import Workspace, staged
 from examlake.sources.tables import Tables
 
-_PARAMETER = ["kind", "row_id"]
+_PARAMETER = ["is_student", "row_id"]
 # A loss that rises by less than this share has only been summed in another order.
 _LOSS_NOISE = 1e-10
 
@@ -40,7 +40,7 @@ def _terms(responses: DataFrame, logit: Column) -> DataFrame:
 
     def term(kind: str, gradient: Column, loss: Column) -> Column:
         return F.struct(
-            F.lit(kind).alias("kind"),
+            F.lit(kind == "student").alias("is_student"),
             F.col(f"{kind}_id").alias("row_id"),
             gradient.alias("gradient"),
             loss.alias("loss"),
@@ -70,7 +70,7 @@ def _evaluate_origin(responses: DataFrame) -> DataFrame:
 def _evaluate(responses: DataFrame, point: DataFrame) -> DataFrame:
     """Add to ``point`` each parameter's gradient, curvature, counts and share of the loss."""
     for kind, name in (("student", "ability"), ("question", "difficulty")):
-        values = point.where(F.col("kind") == kind).select(
+        values = point.where(F.col("is_student") == (kind == "student")).select(
             F.col("row_id").alias(f"{kind}_id"), F.col("value").alias(name)
         )
         responses = lookup(responses, values, [f"{kind}_id"], "inner")
@@ -82,6 +82,11 @@ def _evaluate(responses: DataFrame, point: DataFrame) -> DataFrame:
     return _summed(terms.unionByName(penalties, allowMissingColumns=True))
 
 
+def _question_move() -> Column:
+    """Newton's step for the questions alone."""
+    return F.when(F.col("is_student"), 0.0).otherwise(-F.col("gradient") / F.col("curvature"))
+
+
 def _totals() -> list[Column]:
     """The scalars that decide the next step.
 
@@ -92,6 +97,7 @@ def _totals() -> list[Column]:
     s, y = F.col("value") - F.col("last_value"), g - F.col("last_gradient")
     return [
         F.coalesce(F.max(F.abs(g)), F.lit(0.0)).alias("steepest"),
+        F.max(F.when(F.col("is_student"), F.abs(g))).alias("steepest student"),
         F.sum("loss").alias("loss"),
         F.sum(s * g).alias("s.g"),
         F.sum(s * y).alias("s.y"),
@@ -99,25 +105,37 @@ def _totals() -> list[Column]:
         F.sum(y * y / h).alias("y.y/h"),
         F.avg(g / h).alias("mean g/h"),
         F.avg(y / h).alias("mean y/h"),
+        F.avg(_question_move()).alias("mean question move"),
     ]
 
 
-def _step(state: DataFrame, totals: dict[str, float]) -> DataFrame:
-    """The next point to try."""
-    alpha = beta = 0.0
+def _move(totals: dict[str, float], enough: float) -> Column:
+    """How far each parameter moves next.
+
+    Every move has a mean of 0: shifting all parameters together changes no chance, so the penalty
+    holds their sum at 0.
+    """
+    if totals["steepest student"] <= enough:
+        # A popular question's gradient is steep even very near its optimum, so it settles last.
+        return _question_move() - totals["mean question move"]
+    alpha, beta, scale = 0.0, 0.0, 1.0
     if totals["s.y"] > 0:
         alpha = totals["s.g"] / totals["s.y"]
-        beta = (totals["y.g/h"] - alpha * totals["y.y/h"]) / totals["s.y"]
-    g, value = F.col("gradient"), F.col("value")
+        beta = totals["y.g/h"] / totals["y.y/h"] - alpha
+        scale = totals["s.y"] / totals["y.y/h"]
+    g = F.col("gradient")
     newton = (g - alpha * (g - F.col("last_gradient"))) / F.col("curvature")
-    # Shifting all parameters together changes no chance, so the penalty keeps their sum at 0.
-    drift = totals["mean g/h"] - alpha * totals["mean y/h"]
-    momentum = (beta - alpha) * (value - F.col("last_value"))
+    mean_newton = totals["mean g/h"] - alpha * totals["mean y/h"]
+    return scale * (mean_newton - newton) + (beta - alpha) * (F.col("value") - F.col("last_value"))
+
+
+def _step(state: DataFrame, move: Column) -> DataFrame:
+    """The next point to try."""
     return state.select(
         *_PARAMETER,
-        (value - newton + drift + momentum).alias("value"),
-        value.alias("last_value"),
-        g.alias("last_gradient"),
+        (F.col("value") + move).alias("value"),
+        F.col("value").alias("last_value"),
+        F.col("gradient").alias("last_gradient"),
     )
 
 
@@ -127,6 +145,11 @@ def _half_step(state: DataFrame) -> DataFrame:
     return state.select(*_PARAMETER, midpoint.alias("value"), "last_value", "last_gradient")
 
 
+def _as_odds(state: DataFrame) -> DataFrame:
+    kind = F.when(F.col("is_student"), "student").otherwise("question").alias("kind")
+    return state.select(kind, "row_id", "answers", "right_answers", F.exp("value").alias("odds"))
+
+
 def calibrate_ability_difficulty(
     tables: Tables, tolerance: float = 0.02, max_passes: int = 500
 ) -> DataFrame:
@@ -136,18 +159,17 @@ def calibrate_ability_difficulty(
     graph Laplacian, so no parameter is further from the optimum than the largest gradient is from
     0, and the fit runs until that bound is met.
     """
-    workspace = Workspace(tables.spark)
+    workspace, enough = Workspace(tables.spark), math.log1p(tolerance)
     with staged(_responses(tables)) as responses:
         trial, best_loss = _evaluate_origin(responses), math.inf
         for _ in range(max_passes):
             observed = Observation()
             state = workspace.advance(trial.observe(observed, *_totals()))
             totals = observed.get
-            if totals["steepest"] <= math.log1p(tolerance):
-                odds = F.exp("value").alias("odds")
-                return state.select(*_PARAMETER, "answers", "right_answers", odds)
+            if totals["steepest"] <= enough:
+                return _as_odds(state)
             if totals["loss"] <= best_loss * (1 + _LOSS_NOISE):
-                point, best_loss = _step(state, totals), totals["loss"]
+                point, best_loss = _step(state, _move(totals, enough)), totals["loss"]
             else:
                 point = _half_step(state)
             trial = _evaluate(responses, point)

@@ -1,10 +1,16 @@
 """Joins on keys that may be hot or null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows that ``Salting`` and ``sieve`` ever broadcast.
+MAX_HOT_KEYS = 10_000
+SIEVE_WORDS = 2**20
+# The fewest rows that are worth a salt of their own.
+MIN_ROWS_PER_SALT = 50_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which a single key may hold a large share of ``rows``.
@@ -34,3 +40,54 @@ def having_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
 def lacking_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keys``, where null equals null."""
     return _filter_by_keys(rows, keys, on, "left_anti")
+
+
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``keys`` and a few others, without shuffling ``rows``.
+
+    The keys are hashed into a bitmap, which can be broadcast however many they are because it has
+    at most ``SIEVE_WORDS`` rows. With a million keys, about 1.5% of the other rows get through.
+    """
+    code = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+class Salting:
+    """Spreads the hot keys of a stored table over many tasks of a join.
+
+    Adaptive execution goes by compressed bytes, so it overlooks a flood of identical log rows. This
+    goes by row counts. Apply ``scatter`` to one side and ``replicate`` to the other, and add
+    ``salt`` to the join's keys. Keys that are not hot get a single salt and cost nothing extra.
+
+    Args:
+        sizes: The key columns, and each key's number of rows as ``count``.
+    """
+
+    def __init__(self, sizes: DataFrame):
+        self._on = [name for name in sizes.columns if name != "count"]
+        even_share = sizes.agg(F.sum("count")).scalar() / MAX_HOT_KEYS
+        salts = F.ceil(F.col("count") / F.greatest(even_share, F.lit(MIN_ROWS_PER_SALT)))
+        # Fewer than MAX_HOT_KEYS keys can each hold more than that share of the rows.
+        hot = sizes.select(*self._on, salts.alias("_salts")).where(F.col("_salts") > 1)
+        self._hot = F.broadcast(hot)
+
+    def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        salts = F.coalesce("_salts", F.lit(1))
+        return rows.join(self._hot, self._on, "left").withColumn("salt", salt(salts)).drop("_salts")
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        The salt follows the row's place in its file, so a retried task repeats it. For that reason
+        ``rows`` must not have been shuffled.
+        """
+        place = F.xxhash64(F.monotonically_increasing_id())
+        return self._with_salt(rows, lambda salts: F.pmod(place, salts))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._with_salt(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from examlake.functions.nulls import all_present
 from examlake.functions.times import Timer, elapsed, hours, total, visit_length
 from examlake.operators import ordered
-from examlake.operators.joins import lookup
+from examlake.operators.joins import Salting, lookup
 from examlake.reports import blocks
 from examlake.rules import is_overtime
 from examlake.schema import ATTEMPT, END, PAGE, START, VISIT_ORDER
@@ -126,7 +126,7 @@ def test_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     An attempt that never started, and a test that nobody was assigned, each give one row that
     holds only the test's columns.
     """
-    log = tables.session_log
+    log = tables.session_log.where(all_present(*ATTEMPT)).select(*PAGE, START, END)
     tests = tables.test.select(
         "test_id",
         "total_questions",
@@ -135,10 +135,17 @@ def test_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     )
     assigned = tables.test_assignment.select(*ATTEMPT).distinct()
     enrolled = lookup(assigned, tests, ["test_id"], "inner")
+    started = log.groupBy(*ATTEMPT).count()
+    salting = Salting(started)
     answers = blocks.graded(tables.answer, tables.choice)
+    joined = (
+        salting.scatter(log)
+        .join(salting.replicate(enrolled), [*ATTEMPT, "salt"])
+        .join(salting.replicate(answers), [*PAGE, "salt"], "left")
+    )
 
     length = hours(timer(START, END))
-    logged = lookup(lookup(log, enrolled, ATTEMPT, "inner"), answers, PAGE).select(
+    logged = joined.select(
         *tests.columns,
         "student_id",
         "question_id",
@@ -149,8 +156,8 @@ def test_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
             "total_time_spend_per_student_per_question_to_answer"
         ),
     )
-    # These are added separately: Spark cannot split a hot key on the optional side of a join.
-    unstarted = enrolled.join(log.select(*ATTEMPT).distinct(), ATTEMPT, "left_anti")
-    unassigned = tests.join(tables.test_assignment.select("test_id").distinct(), "test_id", "anti")
-    placeholders = unstarted.drop("student_id").unionByName(unassigned)
+    # Testing the count, unlike an anti join, lets Spark reuse the aggregate behind the salting.
+    unstarted = enrolled.join(started, ATTEMPT, "left").where(F.col("count").isNull())
+    unassigned = tests.join(assigned.select("test_id").distinct(), "test_id", "left_anti")
+    placeholders = unstarted.select(*tests.columns).unionByName(unassigned)
     return logged.unionByName(placeholders, allowMissingColumns=True)

@@ -7,7 +7,7 @@ import pytest
 
 from examlake.functions.messages import decode_messages, valid_events
 from examlake.schema import SESSION_MESSAGES
-from tests.support import at, frame, records_of
+from tests.support import at, frame, records_of, rows_of
 
 ABSENT = object()
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from examlake.functions import times
-from examlake.operators import ordered
+from examlake.operators import joins, ordered
 from examlake.operators.components import connected_components
 from examlake.operators.keyed import latest_per_key, top_k
 from examlake.operators.numbering import highest_key, number_rows
@@ -130,6 +130,28 @@ def test_latest_per_key_ranks_null_lowest_and_breaks_ties_by_the_other_columns(s
     assert_same_rows(latest, [(1, 3, -5), (2, None, None), (None, 1, 2)])
 
 
+def test_salting_spreads_a_hot_key_and_keeps_the_join_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 100)
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    table = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS value")
+    salting = joins.Salting(rows.groupBy("key").count())
+    scattered, replicated = salting.scatter(rows), salting.replicate(table)
+
+    assert max(n for *_, n in rows_of(scattered.groupBy("key", "salt").count())) < 150
+    assert replicated.count() == table.count() + 10
+    salted_join = scattered.join(replicated, ["key", "salt"], "left").drop("salt")
+    assert_same_rows(salted_join, rows.join(table, "key", "left"))
+
+
+def test_a_sieve_loses_no_wanted_row_even_when_it_is_small(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 8)
+    rows = spark.range(-2000, 2000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 100 = 0")
+    passed = rows_of(joins.sieve(rows, wanted, ["key"]))
+    assert set(rows_of(wanted)) <= set(passed)
+    assert len(passed) == len(set(passed)) < 500
+
+
 def test_top_k_keeps_small_groups_whole(spark):
     rows = bigints(spark, "key value", [(1, 5), (1, 7), (1, 6), (2, 1)])
     assert rows_of(top_k(rows, ["key"], [F.desc("value")], 2)) == [(1, 6, 2), (1, 7, 1), (2, 1, 1)]

@@ -12,12 +12,13 @@ from examlake.reports import completion, questions, timelines
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS
 
 REPORTS = {**DAILY_REPORTS, **ON_DEMAND_REPORTS}
-# These end in one row, or put one row per minute of the calendar in order.
+# These compute a single total, or put one row per minute of the calendar in order.
 GATHERING_REPORTS = {
     "tests_started",
     "tests_completed",
     "tests_incomplete",
     "topic_log_reconciliation",
+    "test_stats",
     "peak_concurrency",
     "ingestion_outages",
 }
@@ -50,9 +51,11 @@ def plan_of(spark, capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_forces_a_broadcast_or_runs_python(classroom_export, plan_of, name):
+def test_reports_stay_distributed_and_in_the_jvm(classroom_export, plan_of, name):
     plan = plan_of(REPORTS[name](classroom_export))
-    assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
+    assert not re.search("NestedLoop|Cartesian|Python|Pandas", plan)
+    # Salting broadcasts its bounded list of hot keys.
+    assert ("Broadcast" in plan) == (name == "test_stats")
     assert ("SinglePartition" in plan) == (name in GATHERING_REPORTS)
 
 
