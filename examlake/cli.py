@@ -137,12 +137,15 @@ def _repair(lake: Lake, args: Arguments) -> None:
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
-    """Fold the stored tables' pending changes into snapshots, and list the folders now unused."""
+    """Fold the stored tables' pending changes into new snapshots."""
     for spec in _specs(args):
-        table = lake.silver.table(spec)
-        table.compact()
-        for folder in table.superseded():
-            print(folder)
+        lake.silver.table(spec).compact()
+
+
+def _list_unused(lake: Lake, _: Arguments) -> None:
+    """Print the folders of old table versions, for a retention job to remove."""
+    for folder in (*lake.silver.unused_folders(), *lake.gold.unused_folders()):
+        print(folder)
 
 
 def _compact_log(lake: Lake, _: Arguments) -> None:
@@ -229,6 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("repair", _repair).add_argument("--last-load", type=_instant, required=True)
     command("compact", _compact, tables)
     command("compact-log", _compact_log)
+    command("list-unused", _list_unused)
     _add_report_options(command("publish", _publish))
     command("refresh-sessions", _refresh_sessions).add_argument(
         "--since", type=_instant, help="the time of the previous refresh"

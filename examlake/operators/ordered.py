@@ -135,6 +135,7 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     chunk: Column | None = None,
+    spread_by: Sequence[str] | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add a column for each of ``measures``, computed over each key's rows in ``order``.
@@ -145,6 +146,8 @@ def scan(
         order: Ascending sort columns. The first must not be null.
         chunk: A bigint that never falls along ``order``. By default it is the clock hour of the
             first sort column.
+        spread_by: The keys to shuffle by, along with the chunk; all by default. Scans of the same
+            rows that agree on these share their shuffle.
     """
     chunk = period(order[0], HOUR) if chunk is None else chunk
     group = [*keys, "_chunk"]
@@ -152,7 +155,7 @@ def scan(
     chunked = rows.where(all_present(*keys)).withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
     if any(measure.sorts for measure in measures.values()):
         # One shuffle then serves both the windows and the summaries.
-        chunked = chunked.repartition(*group)
+        chunked = chunked.repartition(*(spread_by or keys), "_chunk")
 
     in_chunk = Window.partitionBy(*group).orderBy(*order)
     inside = chunked.withColumns(

@@ -136,7 +136,7 @@ def question_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each question was reached straight from another."""
+    """How often each question was reached straight from another, and how often revisited."""
     return questions.question_arrivals(Export(spark, data_dir))
 
 

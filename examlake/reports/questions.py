@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.messages import valid_events
+from examlake.functions.nulls import all_present
 from examlake.functions.times import Timer, elapsed, hours, seconds, visit_length
 from examlake.operators import ordered
 from examlake.operators.keyed import top_k
 from examlake.operators.quantiles import medians
 from examlake.reports import blocks
-from examlake.schema import ATTEMPT, END, PAGE, START, TEST_QUESTION, VISIT
+from examlake.schema import END, PAGE, START, TEST_QUESTION, VISIT
 from examlake.sources.tables import Tables
 
 # The values of change_status.
@@ -17,22 +18,19 @@ PAGE_CHANGED = "Question visited"
 PAGE_UNCHANGED = "No changed"
 
 
-def _path(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The distinct page openings of each key in order, with the question opened before."""
+def question_transitions(tables: Tables) -> DataFrame:
+    """Each student's path through question pages, across tests, with page changes labelled."""
     order = [START, "question_id"]
-    return ordered.scan(
-        log.select(*keys, *order).dropna().distinct(),
-        keys,
+    openings = tables.session_log.where(all_present(*order)).select("student_id", *order).distinct()
+    path = ordered.scan(
+        openings,
+        ["student_id"],
         order,
         row_num=ordered.position(),
         prev_question_id=ordered.previous("question_id"),
     )
-
-
-def question_transitions(tables: Tables) -> DataFrame:
-    """Each student's path through question pages, across tests, with page changes labelled."""
     moved = F.col("question_id") != F.col("prev_question_id")
-    return _path(tables.session_log, ["student_id"]).select(
+    return path.select(
         "student_id",
         "row_num",
         "question_id",
@@ -43,22 +41,36 @@ def question_transitions(tables: Tables) -> DataFrame:
 
 
 def question_arrivals(tables: Tables) -> DataFrame:
-    """Per question in the log, how often students came to it straight from another question."""
-    arrivals = F.count_if(F.col("change_status") == PAGE_CHANGED)
-    return (
-        question_transitions(tables)
-        .groupBy("question_id")
-        .agg(arrivals.alias("number_of_times_visited"))
+    """Per question in the log: how often students came to it straight from another question, in
+    any test, and how often an attempt came back to it after leaving."""
+    order = [START, "question_id", "paper"]
+    openings = (
+        tables.session_log.where(all_present(START, "question_id"))
+        .select(*PAGE, START)
+        .distinct()
+        # Unlike test_id this is never null, so both paths keep all rows and share their shuffle.
+        .select("student_id", START, "question_id", F.array("test_id").alias("paper"))
     )
 
+    def path(*keys: str) -> DataFrame:
+        before = ordered.previous("question_id")
+        return ordered.scan(openings, keys, order, spread_by=["student_id"], before=before)
 
-def _revisits(tables: Tables) -> DataFrame:
-    """Per question, how often an attempt came back to it: every arrival but the attempt's first."""
-    arrivals = _path(tables.session_log, ATTEMPT).where(
-        ~F.col("question_id").eqNullSafe(F.col("prev_question_id"))
+    question, before = F.col("question_id"), F.col("before")
+    arrivals = (
+        path("student_id")
+        .groupBy("question_id")
+        .agg(F.count_if(question != before).alias("number_of_times_visited"))
+    )
+    enters_page = F.col("paper")[0].isNotNull() & ~question.eqNullSafe(before)
+    revisits = (
+        path("student_id", "paper")
+        .groupBy("student_id", "paper", "question_id")
+        .agg(F.greatest(F.count_if(enters_page) - 1, F.lit(0)).alias("returns"))
+        .groupBy("question_id")
+        .agg(F.sum("returns").alias("revisit_count"))
     )
-    returns = F.count("*") - F.count_distinct(*ATTEMPT)
-    return arrivals.groupBy("question_id").agg(returns.alias("revisit_count"))
+    return arrivals.join(revisits, "question_id")
 
 
 def _timed_answers(tables: Tables, timer: Timer = elapsed) -> DataFrame:
@@ -114,7 +126,6 @@ def question_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
         tables.question.select("question_id")
         .join(answers, "question_id", "left")
         .join(question_arrivals(tables), "question_id", "left")
-        .join(_revisits(tables), "question_id", "left")
         .join(keyed.distinct(), "question_id", "left")
         .withColumn("no_incorrect_ans", F.when(F.col("has_key"), F.col("no_incorrect_ans")))
         .drop("has_key")

@@ -5,21 +5,13 @@ WITH timed AS (
         epoch_us(last_end) - epoch_us(first_start) AS spent,
         epoch_us(answer_timestamp) - epoch_us(first_start) AS to_answer
     FROM graded_answers LEFT JOIN page_totals USING (test_id, student_id, question_id)
-), comebacks AS (
-    SELECT question_id
-    FROM (SELECT DISTINCT test_id, student_id, session_start_time, question_id FROM session_log)
-    WHERE COLUMNS(*) IS NOT NULL
-    WINDOW w AS (PARTITION BY test_id, student_id ORDER BY session_start_time, question_id)
-    QUALIFY lag(question_id) OVER w <> question_id
-        AND session_start_time
-            > min(session_start_time) OVER (PARTITION BY test_id, student_id, question_id)
 ), listed AS (
     SELECT
         question_id,
         question_id IN (SELECT question_id FROM answer_key) AS has_key,
         coalesce(number_of_times_visited, 0) AS number_of_times_visited,
-        (SELECT count(*) FROM comebacks c WHERE c.question_id = q.question_id) AS revisit_count
-    FROM question q LEFT JOIN question_arrivals USING (question_id)
+        coalesce(revisit_count, 0) AS revisit_count
+    FROM question LEFT JOIN question_arrivals USING (question_id)
 )
 SELECT
     question_id,

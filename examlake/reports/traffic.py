@@ -1,11 +1,13 @@
 """Load on the service: delays, concurrency and active students."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from examlake.functions.times import (
+    HOUR,
     MINUTE,
     elapsed,
+    floor_div,
     hour_start,
     hours,
     period,
@@ -56,49 +58,53 @@ def _open_intervals(tables: Tables) -> DataFrame:
     return blocks.visits(tables.session_log).where(F.col(END) > F.col(START))
 
 
+def _peak_so_far(in_order: WindowSpec) -> Column:
+    """A row's ``peak``, counted from the start of the window instead of from its own start."""
+    return F.sum("change").over(in_order) - F.col("change") + F.col("peak")
+
+
+def _combine_peaks(spans: DataFrame, width: int) -> DataFrame:
+    """Combine spans of time into periods of ``width``.
+
+    A span has its net ``change`` of open pages, and the ``peak`` and ``peak_time`` of that number
+    relative to the span's start, so it needs to know nothing about the time before it.
+    """
+    peak = _peak_so_far(Window.partitionBy("period").orderBy("peak_time"))
+    return (
+        spans.withColumn("period", period("peak_time", width))
+        .withColumn("peak", peak)
+        .groupBy("period")
+        .agg(
+            F.sum("change").alias("change"),
+            F.max("peak").alias("peak"),
+            F.min_by("peak_time", F.struct(-F.col("peak"), "peak_time")).alias("peak_time"),
+            F.bool_or("has_start").alias("has_start"),
+        )
+    )
+
+
 def peak_concurrency(tables: Tables) -> DataFrame:
     """Per hour in which a visit starts: the most pages open at once, and when that first was."""
 
     def step(instant: Column, change: int) -> Column:
-        return F.struct(instant.alias("instant"), F.lit(change).alias("change"))
+        return F.struct(instant.alias("peak_time"), F.lit(change).alias("change"))
 
     # The step of 0 takes a reading on the hour, where visits from earlier may be the peak.
     steps = F.array(step(F.col(START), 1), step(F.col(END), -1), step(hour_start(START), 0))
     instants = (
         _open_intervals(tables)
         .select(F.inline(steps))
-        .groupBy("instant")
+        .groupBy("peak_time")
         .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("has_start"))
+        .withColumn("peak", F.col("change"))
     )
-
-    def first_at_highest(level: str) -> Column:
-        return F.min_by("instant", F.struct(-F.col(level), "instant"))
-
-    # Each minute finds its peak relative to its own start. Only one row per minute of the
-    # calendar then has to be put in order to learn how many pages were open at those starts.
-    within_minute = Window.partitionBy("minute").orderBy("instant")
-    per_minute = (
-        instants.withColumn("minute", period("instant", MINUTE))
-        .withColumn("rise", F.sum("change").over(within_minute))
-        .groupBy("minute")
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            first_at_highest("rise").alias("instant"),
-            F.bool_or("has_start").alias("has_start"),
-        )
-    )
-    open_before = F.sum("change").over(Window.orderBy("minute")) - F.col("change")
-    peaks = (
-        per_minute.withColumn("open", open_before + F.col("rise"))
-        .groupBy(hour_start("instant").alias("hour_start"))
-        .agg(
-            F.max("open").alias("peak_visits"),
-            first_at_highest("open").alias("peak_time"),
-            F.bool_or("has_start").alias("has_start"),
-        )
+    # Only the last window sees all of time, and by then there is one row per hour.
+    per_hour = _combine_peaks(_combine_peaks(instants, MINUTE), HOUR)
+    return (
+        per_hour.withColumn("peak_visits", _peak_so_far(Window.orderBy("peak_time")))
+        .where("has_start")
+        .select(hour_start("peak_time").alias("hour_start"), "peak_visits", "peak_time")
     )
-    return peaks.where("has_start").drop("has_start")
 
 
 def overlapping_visits(tables: Tables) -> DataFrame:
@@ -166,21 +172,19 @@ def ingestion_outages(tables: Tables, min_minutes: int = 15) -> DataFrame:
         .groupBy("minute")
         .agg(F.bool_or("is_write").alias("is_up"), F.count_if(~F.col("is_write")).alias("waiting"))
     )
-    # One row per minute of the calendar is left, whatever the traffic.
     up_minute = F.when(F.col("is_up"), F.col("minute"))
-    bounded = per_minute.withColumns(
-        {
-            "down_from": F.max(up_minute).over(Window.orderBy("minute")) + 1,
-            "up_again": F.min(up_minute).over(Window.orderBy(F.desc("minute"))),
-        }
-    )
-    length = F.col("up_again") - F.col("down_from")
-    return (
-        bounded.where(length >= min_minutes)
-        .groupBy(
-            F.timestamp_micros(F.col("down_from") * MINUTE).alias("outage_start"),
-            F.timestamp_micros(F.col("up_again") * MINUTE).alias("outage_end"),
-            length.alias("minutes"),
+    day = floor_div(F.col("minute"), 24 * 60)
+    stretches = (
+        ordered.scan(per_minute, [], ["minute"], day, last_up=ordered.max_before(up_minute))
+        .groupBy((F.col("last_up") + 1).alias("down_from"))
+        .agg(
+            F.max(up_minute).alias("up_again"),
+            F.sum(F.when(~F.col("is_up"), F.col("waiting"))).alias("delayed_rows"),
         )
-        .agg(F.sum("waiting").alias("delayed_rows"))
     )
+    return stretches.select(
+        F.timestamp_micros(F.col("down_from") * MINUTE).alias("outage_start"),
+        F.timestamp_micros(F.col("up_again") * MINUTE).alias("outage_end"),
+        (F.col("up_again") - F.col("down_from")).alias("minutes"),
+        "delayed_rows",
+    ).where((F.col("minutes") >= min_minutes) & (F.col("delayed_rows") > 0))

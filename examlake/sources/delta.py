@@ -70,10 +70,6 @@ class DeltaTable(_DeltaFolder):
     def compact_if_due(self) -> None:
         """Nothing is ever due: a Delta merge leaves no work for readers."""
 
-    def superseded(self) -> list[str]:
-        """None: Delta's own ``VACUUM`` finds and removes old files."""
-        return []
-
 
 class DeltaLog(_DeltaFolder):
     """An append-only table."""

@@ -8,13 +8,17 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 class Folder:
     """A location on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._path = _java(spark, "org.apache.hadoop.fs.Path")(self.uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -40,9 +44,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark would read, sorted; none if the folder is absent."""
-        if not self.exists():
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # A long-lived stream's folder has very many, so they come over as one text "{a,b,...}".
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{str(paths[0].getParent()).rstrip('/')}/")
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:

@@ -17,8 +17,9 @@ from examlake.sources.files import Folder, PrivateFolder
 from examlake.sources.streams import file_stream
 from examlake.sources.tables import empty_table
 
-# Change sets are folded into a new snapshot when there are this many, or they weigh this much.
-MAX_CHANGE_SETS = 64
+# Change sets are folded into a new snapshot when there are this many, or about this share
+# of the snapshot in bytes.
+MAX_CHANGE_SETS = 500
 MAX_CHANGED_SHARE = 0.25
 
 
@@ -52,6 +53,16 @@ def _versions(root: Folder) -> tuple[int, list[int]]:
     return snapshot, sorted(n for _, n in writes if n > snapshot)
 
 
+def superseded(root: Folder) -> list[str]:
+    """The folders of a table that its last snapshot has replaced."""
+    snapshot, _ = _versions(root)
+    return [
+        f"{root.uri}/{kind}={n}"
+        for kind, n in _writes(root)
+        if n <= snapshot and (kind, n) != ("snapshot", snapshot)
+    ]
+
+
 def read_snapshot(root: Folder) -> DataFrame:
     """A table that is only ever replaced whole, with the schema that its files have."""
     snapshot, pending = _versions(root)
@@ -133,7 +144,7 @@ class ParquetTable:
         snapshot, pending = _versions(self.root)
         if not pending:
             return
-        changed_bytes = sum((self.root / f"changes={n}").size() for n in pending)
+        changed_bytes = len(pending) * (self.root / f"changes={pending[-1]}").size()
         if (
             not snapshot
             or len(pending) >= MAX_CHANGE_SETS
@@ -141,15 +152,6 @@ class ParquetTable:
         ):
             self.compact()
 
-    def superseded(self) -> list[str]:
-        """The folders that the table no longer needs, for removal once no reader is using them."""
-        snapshot, _ = _versions(self.root)
-        return [
-            f"{self.root.uri}/{kind}={n}"
-            for kind, n in _writes(self.root)
-            if n <= snapshot and (kind, n) != ("snapshot", snapshot)
-        ]
-
 
 class ParquetLog:
     """An append-only table with one folder ``batch=<name>`` per append."""

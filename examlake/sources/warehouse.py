@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examlake.schema import DATE, SESSION_LOG, SESSION_MESSAGES, TableSpec
 from examlake.sources.delta import DeltaLog, DeltaTable
 from examlake.sources.files import Folder
-from examlake.sources.parquet import ParquetLog, ParquetTable, read_files, read_snapshot
+from examlake.sources.parquet import ParquetLog, ParquetTable, read_files, read_snapshot, superseded
 from examlake.sources.tables import Tables
 
 FORMATS = ("parquet", "delta")
@@ -68,6 +68,10 @@ class Warehouse(Tables):
             return self.spark.read.format("delta").load((self.root / name).uri)
         return read_snapshot(self.root / name)
 
+    def unused_folders(self) -> list[str]:
+        """Old versions of Parquet tables, which may be removed once no reader is using them."""
+        return [folder for name in self.root.names() for folder in superseded(self.root / name)]
+
     def read(self, spec: TableSpec) -> DataFrame:
         if spec not in (SESSION_LOG, SESSION_MESSAGES):
             return self.table(spec).read()

@@ -13,6 +13,7 @@ from examlake.schema import ANSWER, BIGINT, SESSION_MESSAGES, STRING, TEST, Tabl
 from examlake.sources import parquet, scratch
 from examlake.sources.batches import BatchId
 from examlake.sources.delta import merge_statement
+from examlake.sources.files import Folder
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.streams import as_messages
 from examlake.sources.warehouse import Warehouse
@@ -92,7 +93,7 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, lake, monkeypatch)
     assert rows_of(table.read().where("value = 0")) == [(-1, 0), (1, 0)]
 
     table.upsert(pairs(spark, (2, 0)))
-    unused = [Path(folder).name for folder in table.superseded()]
+    unused = [Path(folder).name for folder in lake.silver.unused_folders()]
     assert unused == ["changes=2", "changes=3", "snapshot=1"]
 
 
@@ -108,6 +109,15 @@ def test_a_seed_is_never_written(spark, classroom_export, classroom_lake, lake):
     assert contents(Path(classroom_export.folder)) == before
 
 
+def test_a_listing_skips_hidden_entries_and_takes_odd_names(spark, tmp_path):
+    folder = tmp_path / "a, b}"
+    for name in ("x,y", "z é", "_staging", ".hidden"):
+        (folder / name).mkdir(parents=True)
+    assert Folder(spark, str(folder)).names() == ["x,y", "z é"]
+    assert Folder(spark, str(folder / "x,y")).names() == []
+    assert Folder(spark, str(folder / "absent")).names() == []
+
+
 def test_a_log_takes_each_batch_once(spark, lake):
     log = lake.silver.log(PLAIN)
     for batch in (BatchId("a", 0), BatchId("a", 0), BatchId("a", 1), BatchId("b", 0)):
