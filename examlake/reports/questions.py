@@ -43,18 +43,17 @@ def question_transitions(tables: Tables) -> DataFrame:
 def question_arrivals(tables: Tables) -> DataFrame:
     """Per question in the log: how often students came to it straight from another question, in
     any test, and how often an attempt came back to it after leaving."""
-    order = [START, "question_id", "paper"]
     openings = (
         tables.session_log.where(all_present(START, "question_id"))
         .select(*PAGE, START)
         .distinct()
-        # Unlike test_id this is never null, so both paths keep all rows and share their shuffle.
+        # Unlike test_id this is never null, so both paths share one pass over the log.
         .select("student_id", START, "question_id", F.array("test_id").alias("paper"))
     )
 
     def path(*keys: str) -> DataFrame:
         before = ordered.previous("question_id")
-        return ordered.scan(openings, keys, order, spread_by=["student_id"], before=before)
+        return ordered.scan(openings, keys, [START, "question_id"], before=before)
 
     question, before = F.col("question_id"), F.col("before")
     arrivals = (
@@ -121,12 +120,12 @@ def question_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
             hours(F.max(when_right)).alias("max_time_correct_ans"),
         )
     )
-    keyed = blocks.answer_key(tables.choice).select("question_id", F.lit(True).alias("has_key"))
+    keyed = blocks.answer_key(tables.choice).select("question_id").distinct()
     return (
         tables.question.select("question_id")
         .join(answers, "question_id", "left")
         .join(question_arrivals(tables), "question_id", "left")
-        .join(keyed.distinct(), "question_id", "left")
+        .join(keyed.withColumn("has_key", F.lit(True)), "question_id", "left")
         .withColumn("no_incorrect_ans", F.when(F.col("has_key"), F.col("no_incorrect_ans")))
         .drop("has_key")
         .fillna(

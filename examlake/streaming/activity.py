@@ -8,7 +8,7 @@ from examlake.functions.sketches import sketch
 from examlake.functions.times import elapsed, hours, interval, total
 from examlake.operators.joins import lookup
 from examlake.operators.thinning import thin_out
-from examlake.rules import WATERMARK_DELAY, is_on_time, is_visit
+from examlake.rules import WATERMARK_DELAY, is_on_time, is_overtime, is_visit
 from examlake.schema import (
     ATTEMPT,
     BIGINT,
@@ -100,7 +100,7 @@ def track_attempt_progress(
     progress = sightings.groupBy(*ATTEMPT).agg(
         F.count(visit).alias("visits"),
         F.count_if(visit.isNull()).alias("questions_seen"),
-        hours(total(elapsed(visit[START], visit[END]))).alias("active_hrs"),
+        total(elapsed(visit[START], visit[END])).alias("active_us"),
         F.max(visit[END]).alias("last_seen"),
         F.max(visit)["question_id"].alias("resume_question_id"),
     )
@@ -108,7 +108,7 @@ def track_attempt_progress(
 
     def write(updated: DataFrame, batch: BatchId) -> None:
         timed = lookup(updated, stored.test.select("test_id", "deadline"), ["test_id"])
-        overtime = F.coalesce(F.col("active_hrs") > F.col("deadline"), F.lit(False))
-        upsert(timed.withColumn("overtime", overtime), batch)
+        derived = {"active_hrs": hours("active_us"), "overtime": is_overtime("active_us")}
+        upsert(timed.withColumns(derived), batch)
 
     return runner.start(progress, write, "update")
