@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import having_keys, lacking_keys
+from examlake.operators.joins import having_keys, lacking_keys, sieve
 from examlake.schema import TableSpec
 
 
@@ -50,8 +50,8 @@ def effective_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -
     """
     key = list(spec.key)
     compared = F.struct(*(spec.recency or spec.columns))
-    # The semi join lets a small batch filter the stored table where it lies, without a shuffle.
-    current = stored.join(incoming.select(key), key, "left_semi")
+    # The stored table is filtered where it lies, so little more than the batch is shuffled.
+    current = sieve(stored, incoming, key)
     paired = incoming.join(current.select(*key, compared.alias("_old")), key, "left")
     old = F.col("_old")
     supersedes = compared > old if spec.recency else compared != old

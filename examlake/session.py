@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,8 @@ SETTINGS = {
     # The jobs add no jars to their session, and isolating them slows every class lookup.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# Without it, one thread would take another's temporary defaults for the user's settings.
+_SETTINGS_LOCK = RLock()
 
 
 def build_session(
@@ -40,14 +43,15 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``defaults`` that the user has not set."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def side_by_side(

@@ -3,18 +3,16 @@
 import pytest
 
 from examlake.definitions import is_defined
+from examlake.session import side_by_side
 from tests.support import PLANS, assert_matches_definition, sample_export
 
 DEFINED = [name for name in PLANS if is_defined(name)]
 
 
-@pytest.fixture(params=["sample", "disorderly", "empty"])
-def data_dir(request) -> str:
-    if request.param == "sample":
-        return sample_export("sf0.001")
-    return request.getfixturevalue(f"{request.param}_export").folder
-
-
 @pytest.mark.parametrize("name", DEFINED)
-def test_plan_matches_its_definition(spark, name, data_dir):
-    assert_matches_definition(PLANS[name](spark, data_dir), name, data_dir)
+def test_plan_matches_its_definition(spark, name, disorderly_export, empty_export):
+    def check(data_dir: str) -> None:
+        assert_matches_definition(PLANS[name](spark, data_dir), name, data_dir)
+
+    exports = [sample_export("sf0.001"), disorderly_export.folder, empty_export.folder]
+    side_by_side(spark, check, exports)
