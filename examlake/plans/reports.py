@@ -75,6 +75,11 @@ def attempt_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.attempt_time(Export(spark, data_dir))
 
 
+def question_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each attempt spent on each question."""
+    return timelines.question_time(Export(spark, data_dir))
+
+
 def overtime_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running time of submitted attempts, flagged past the deadline."""
     return timelines.overtime_submissions(Export(spark, data_dir))
@@ -130,6 +135,11 @@ def question_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.question_leaderboards(Export(spark, data_dir))
 
 
+def distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opening of a question by a student, once."""
+    return questions.distinct_visits(Export(spark, data_dir))
+
+
 def question_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's path through question pages."""
     return questions.question_transitions(Export(spark, data_dir))
@@ -165,6 +175,11 @@ def attempt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.attempt_scores(Export(spark, data_dir))
 
 
+def paper_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correct choices of every paper."""
+    return grading.paper_keys(Export(spark, data_dir))
+
+
 def test_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of scores on each test."""
     return grading.test_score_distribution(Export(spark, data_dir))

@@ -55,6 +55,13 @@ def _answers_with_score(tables: Tables) -> DataFrame:
     return lookup(tables.answer, blocks.scores(tables.answer, tables.choice), ATTEMPT, "inner")
 
 
+def paper_keys(tables: Tables) -> DataFrame:
+    """The marking sheet of every paper: a row for each correct choice of each of its questions."""
+    return tables.question.join(blocks.answer_key(tables.choice), "question_id").select(
+        *TEST_QUESTION, "order_id", F.col("choice_id").alias("correct_choice_id")
+    )
+
+
 def attempt_scores(tables: Tables) -> DataFrame:
     """Every assigned attempt, started or not, graded against its paper."""
     marks = (
@@ -274,7 +281,7 @@ def question_discrimination(tables: Tables) -> DataFrame:
 def test_reliability(tables: Tables) -> DataFrame:
     """Per test, the internal consistency (KR-20) of its submitted attempts."""
     submitted = blocks.submitted_attempts(tables.test_assignment)
-    paper_key = blocks.answer_key(tables.choice).join(tables.question, "question_id")
+    paper_key = paper_keys(tables).withColumnRenamed("correct_choice_id", "choice_id")
     right = lookup(tables.answer, paper_key, [*TEST_QUESTION, "choice_id"], "left_semi")
     right = right.join(submitted, ATTEMPT, "left_semi").select(*PAGE).distinct()
     # One pass counts right answers both per attempt and per question.

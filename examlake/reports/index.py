@@ -41,6 +41,7 @@ ON_DEMAND_REPORTS: Mapping[str, Report] = by_name(
     completion.assignment_cohorts,
     completion.deadline_fit,
     timelines.attempt_time,
+    timelines.question_time,
     timelines.visit_timeline,
     timelines.test_stats,
     sessions.session_stats_daily,
@@ -50,6 +51,7 @@ ON_DEMAND_REPORTS: Mapping[str, Report] = by_name(
     sessions.login_resumes,
     sessions.infer_sessions,
     questions.question_leaderboards,
+    questions.distinct_visits,
     questions.question_transitions,
     questions.question_arrivals,
     questions.time_to_answer,
@@ -57,6 +59,7 @@ ON_DEMAND_REPORTS: Mapping[str, Report] = by_name(
     questions.approx_question_time_quantiles,
     questions.answer_changes,
     grading.attempt_scores,
+    grading.paper_keys,
     grading.test_score_distribution,
     grading.student_rankings,
     grading.student_progress,

@@ -18,14 +18,18 @@ PAGE_CHANGED = "Question visited"
 PAGE_UNCHANGED = "No changed"
 
 
+def distinct_visits(tables: Tables) -> DataFrame:
+    """Each time that a student opened a question, once however many log rows tell of it."""
+    opening = ["question_id", "student_id", START]
+    return tables.session_log.where(all_present(*opening)).select(*opening).distinct()
+
+
 def question_transitions(tables: Tables) -> DataFrame:
     """Each student's path through question pages, across tests, with page changes labelled."""
-    order = [START, "question_id"]
-    openings = tables.session_log.where(all_present(*order)).select("student_id", *order).distinct()
     path = ordered.scan(
-        openings,
+        distinct_visits(tables),
         ["student_id"],
-        order,
+        [START, "question_id"],
         row_num=ordered.position(),
         prev_question_id=ordered.previous("question_id"),
     )

@@ -34,6 +34,21 @@ def attempt_time(tables: Tables) -> DataFrame:
     )
 
 
+def question_time(tables: Tables, timer: Timer = elapsed) -> DataFrame:
+    """Per page in the log: its visits, the time spent on it, and the span from first to last.
+
+    A span much longer than the time spent means that the student came back to the question later.
+    """
+    return blocks.page_totals(tables.session_log.where(all_present(*PAGE)), timer).select(
+        *PAGE,
+        "sessions",
+        "first_start",
+        "last_end",
+        hours("active_us").alias("active_hrs"),
+        hours(timer("first_start", "last_end")).alias("span_hrs"),
+    )
+
+
 def overtime_submissions(
     tables: Tables, timer: Timer = elapsed, in_visit_order: bool = False
 ) -> DataFrame:

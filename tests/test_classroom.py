@@ -83,6 +83,16 @@ def test_a_revisit_stretches_the_time_on_a_question(classroom_export):
     )
 
 
+def test_clock_hours_count_only_changes_of_the_hour(classroom_export):
+    timeline = timelines.question_timeline(classroom_export, clock_hours, in_visit_order=True)
+    past_midnight = timeline.where("test_id = 2 AND student_id = 1").drop("test_id", "student_id")
+    assert_same_rows(past_midnight, [(22, 1.0, 1.0, None, 1.0, 1.0), (21, 0.0, 0.0, 0.0, 1.0, 1.0)])
+
+    stats = questions.question_stats(classroom_export, clock_hours)
+    slow = stats.where("max_time_to_answer > 0").select("question_id", "avg_time_spent_question")
+    assert_same_rows(slow, [(11, 1 / 3), (22, 0.5)])
+
+
 def test_session_statistics(classroom_export):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     assert rows_of(sessions.session_stats_daily(classroom_export)) == [

@@ -84,6 +84,29 @@ def test_an_edit_replaces_the_row_of_an_earlier_load(examlake, lake, tmp_path):
         assert rows_of(lake.silver.test) == [(1, 3, 0.5, status)]
 
 
+def test_maintenance(examlake, topic, classroom_export, lake, tmp_path, capsys):
+    seed = "--seed", classroom_export.folder
+    examlake(*seed, "stream", "land", "--once", *topic)
+    examlake(*seed, "publish", "--reports", "failed_stores", "--last-load", "2024-01-03")
+    assert lake.gold.published("failed_stores").count() == 1
+
+    examlake(*seed, "repair", "--last-load", "2024-01-03")
+    examlake(*seed, "publish", "--reports", "failed_stores", "--last-load", "2024-01-03")
+    assert lake.gold.published("failed_stores").isEmpty()
+
+    examlake(*seed, "compact-log")
+    examlake(*seed, "summarise-activity")
+    assert lake.silver.published("session_log_compacted").count() == 14
+    assert lake.gold.published("activity_rollup").count() == 4
+
+    capsys.readouterr()
+    examlake("list-unused")
+    assert capsys.readouterr().out.split() == [
+        f"{tmp_path}/silver/answer/changes=1",
+        f"{tmp_path}/gold/failed_stores/snapshot=1",
+    ]
+
+
 def test_missing_options_are_named(examlake):
     with pytest.raises(SystemExit, match="failed_stores needs --last-load"):
         examlake("publish", "--reports", "failed_stores")

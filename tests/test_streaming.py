@@ -255,3 +255,14 @@ def test_a_replay_that_cannot_be_ordered_comes_all_at_once(classroom_export, tmp
     sizes, log = [], replay_in_order(classroom_export, SESSION_LOG, ["processed_time"])
     Runner(str(tmp_path)).start(log, lambda rows, _: sizes.append(rows.count())).awaitTermination()
     assert sizes == [14]
+
+
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, rig):
+    before, seen = spark.conf.getAll, {}
+    rig.feed(SESSION_LOG, classroom.TABLES["session_log"])
+    rig.runner.start(
+        rig.stream(SESSION_LOG), lambda rows, _: seen.update(rows.sparkSession.conf.getAll)
+    ).awaitTermination()
+    assert spark.conf.getAll == before
+    assert "RocksDB" in seen["spark.sql.streaming.stateStore.providerClass"]
+    assert seen["spark.sql.shuffle.partitions"] == before["spark.sql.shuffle.partitions"]
