@@ -11,7 +11,7 @@ from examlake.operators import ordered
 from examlake.operators.joins import lookup
 from examlake.operators.quantiles import medians
 from examlake.reports import blocks
-from examlake.rules import is_visit
+from examlake.rules import LOGIN_LIFE, is_visit
 from examlake.schema import ATTEMPT, TEST_QUESTION
 from examlake.session import side_by_side
 from examlake.sources.scratch import materialize
@@ -19,6 +19,8 @@ from examlake.sources.tables import Tables
 
 TRAITS = ["median_visit_s", "visits_per_question", "share_right"]
 SIGNALS = ["pace", "navigation", "logins", "accuracy"]
+# With this many visits or answers, about half of a signal's variance is chance.
+_TYPICAL_EVIDENCE = 10
 
 
 def student_traits(tables: Tables) -> DataFrame:
@@ -82,12 +84,17 @@ def cluster_student_behaviour(tables: Tables, styles: int = 4, restarts: int = 3
 
 
 def _attempt_signals(tables: Tables) -> DataFrame:
-    """A ``value`` for each ``signal`` that can be measured on an attempt with visits or answers."""
+    """A ``value`` for each ``signal`` that can be measured on an attempt with visits or answers,
+    and as ``evidence`` the number of visits or answers that it rests on."""
+    # A clock that ticks in minutes reports many visits of no length, but its mean is still right.
+    # A tab that was left open counts for no longer than a login lasts.
+    mean_length = F.avg(F.least(visit_length(), F.lit(LOGIN_LIFE)))
     visits = (
         blocks.visits(tables.session_log)
         .groupBy(*ATTEMPT)
         .agg(
-            F.avg(F.log1p(seconds(visit_length()))).alias("pace"),
+            F.count("*").alias("visits"),
+            F.log1p(seconds(mean_length)).alias("pace"),
             F.log(F.count("*") / F.count_distinct("question_id")).alias("navigation"),
         )
     )
@@ -95,17 +102,19 @@ def _attempt_signals(tables: Tables) -> DataFrame:
     answers = (
         blocks.graded(tables.answer, tables.choice)
         .groupBy(*ATTEMPT)
-        .agg(F.log((right + 1) / (wrong + 1)).alias("accuracy"))
+        .agg(F.count("*").alias("answers"), F.log((right + 1) / (wrong + 1)).alias("accuracy"))
     )
     logins = tables.user_session_log.groupBy(*ATTEMPT).agg(
         F.log1p(F.count_distinct("session_timestamp")).alias("logins")
     )
+    evidence = F.when(F.col("signal") == "accuracy", F.col("answers")).otherwise(F.col("visits"))
     return (
         visits.join(answers, ATTEMPT, "full")
         .join(logins, ATTEMPT, "left")
         .fillna({"logins": 0.0})
-        .unpivot(ATTEMPT, SIGNALS, "signal", "value")
-        .where(F.col("value").isNotNull())
+        .unpivot([*ATTEMPT, "visits", "answers"], SIGNALS, "signal", "value")
+        .select(*ATTEMPT, "signal", "value", evidence.alias("evidence"))
+        .dropna()
     )
 
 
@@ -122,8 +131,9 @@ def detect_unusual_attempts(tables: Tables) -> DataFrame:
     """Every attempt, ranked for review from the most unusual (``review_rank`` 1) down.
 
     Each signal is compared with what the test's other attempts and the student's other attempts
-    lead one to expect. ``<signal>_z`` is the difference in standard deviations: negative for
-    faster, straighter, fewer or less accurate, and null if it could not be measured.
+    lead one to expect, discounting differences that rest on only a few visits or answers.
+    ``<signal>_z`` is the result in standard deviations: negative for faster, straighter, fewer or
+    less accurate, and null if it could not be measured.
     ``unusualness`` is the length of those four as a vector and ``main_signal`` the largest.
     """
     signals = materialize(_attempt_signals(tables))
@@ -132,9 +142,9 @@ def detect_unusual_attempts(tables: Tables) -> DataFrame:
     signals = signals.join(F.broadcast(means), "signal")
     for key, prior in (("test_id", 5), ("student_id", 1)):
         signals = GroupEffect(signals, ["signal", key], "value", prior).add_to_training(signals)
-    surprises = materialize(
-        signals.select(*ATTEMPT, "signal", (F.col("value") - F.col("expected")).alias("surprise"))
-    )
+    weight = F.sqrt(F.col("evidence") / (F.col("evidence") + _TYPICAL_EVIDENCE))
+    surprise = (F.col("value") - F.col("expected")) * weight
+    surprises = materialize(signals.select(*ATTEMPT, "signal", surprise.alias("surprise")))
 
     spreads = surprises.groupBy("signal").agg(F.stddev_pop("surprise").alias("spread"))
     # A signal that is the same everywhere has only numerical noise as its spread.

@@ -215,8 +215,8 @@ def choice_distribution(tables: Tables) -> DataFrame:
 def suspect_answer_keys(tables: Tables, min_picks: int = 5) -> DataFrame:
     """Questions whose key is probably wrong, each with the choice that is probably right.
 
-    That choice is not marked correct, yet was picked at least ``min_picks`` times, more often than
-    all correct choices together, and by students who did better on the rest of the test.
+    That choice is not marked correct, yet was picked at least ``min_picks`` times, over twice as
+    often as all correct choices together, and by students who did better on the rest of the test.
     """
     is_keyed, picks = F.col("is_correct").eqNullSafe(1), F.col("picks")
     rest_score = F.col("mean_picker_score") - is_keyed.cast("int")
@@ -235,7 +235,7 @@ def suspect_answer_keys(tables: Tables, min_picks: int = 5) -> DataFrame:
     lead = F.round(F.col("rival.rest") - F.col("rest"), COEFFICIENT_DECIMALS)
     return per_question.where(
         (F.col("rival.picks") >= min_picks)
-        & (F.col("rival.picks") > F.col("keyed_picks"))
+        & (F.col("rival.picks") > 2 * F.col("keyed_picks"))
         & (lead.isNull() | (lead > 0))
     ).select(
         "question_id",

@@ -21,5 +21,5 @@ SELECT
     avg(rest) FILTER (is_right) AS keyed_rest_score
 FROM rivals JOIN picks USING (question_id) SEMI JOIN answer_key USING (question_id)
 GROUP BY ALL
-HAVING likely_picks >= 5 AND likely_picks > keyed_picks
+HAVING likely_picks >= 5 AND likely_picks > 2 * keyed_picks
     AND coalesce(likely_rest_score > keyed_rest_score, true)

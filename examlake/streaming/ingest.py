@@ -8,14 +8,15 @@ from examlake.functions.messages import decode_messages
 from examlake.functions.times import utc_date
 from examlake.ingest import checks
 from examlake.ingest.load import winning_rows
+from examlake.operators.joins import sieve
 from examlake.rules import answer_id
-from examlake.schema import ANSWER, END, PAGE, SESSION_MESSAGES, START, VISIT
+from examlake.schema import ANSWER, END, PAGE, SESSION_MESSAGES, START, VISIT, TableSpec
 from examlake.sources.batches import BatchId
 from examlake.sources.lake import Lake
 from examlake.sources.landing import LandingFolders
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.scratch import staged
-from examlake.sources.tables import empty_table
+from examlake.sources.tables import Tables, empty_table
 from examlake.sources.warehouse import DATED_SESSION_LOG, Warehouse
 from examlake.streaming.runner import Runner, cached
 
@@ -72,6 +73,21 @@ def ingest_visits(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQ
     return runner.start(decoded, write)
 
 
+class _ParentsOf(Tables):
+    """The stored tables, cut down to about the rows that a small batch points to.
+
+    Checking a micro-batch then scans its parents' keys but does not shuffle them.
+    """
+
+    def __init__(self, batch: DataFrame, stored: Tables):
+        super().__init__(stored.spark)
+        self._batch = batch
+        self._stored = stored
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return sieve(self._stored.read(spec), self._batch, spec.key)
+
+
 def load_answers(
     answers: DataFrame, warehouse: Warehouse, quarantine: Quarantine, runner: Runner
 ) -> StreamingQuery:
@@ -86,7 +102,7 @@ def load_answers(
         table.replace(empty_table(warehouse.spark, ANSWER))
 
     def write(landed: DataFrame, batch: BatchId) -> None:
-        with staged(checks.check_batch(landed, ANSWER, warehouse)) as checked:
+        with staged(checks.check_batch(landed, ANSWER, _ParentsOf(landed, warehouse))) as checked:
             quarantine.add(ANSWER, checks.rejected_rows(checked, ANSWER), batch)
             table.upsert(winning_rows(checked, ANSWER))
 

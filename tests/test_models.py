@@ -248,12 +248,17 @@ def test_planted_oddities_lead_the_ranking(export_of):
             answers.append((str(len(answers)), *attempt, page, dice.choice([page, -1]), None))
         for n in range(12 if attempt == shared else 1):
             logins.append((len(logins), *attempt, at("09:00") + timedelta(minutes=n)))
+    # Neither one stray click nor a clock that ticks in minutes is evidence of rushing.
+    log.append((len(log), 0, 99, 0, at("10:00"), at("10:00:05"), at("10:01")))
+    for page in range(6):
+        log.append((len(log), 0, 98, page, at("10:00"), at(f"10:0{page % 2}"), at("10:01")))
+    logins.append((len(logins), 0, 98, at("09:00")))
     key = [(page, page, "", 1) for page in range(50)]
     export = export_of(session_log=log, answer=answers, user_session_log=logins, choice=key)
 
     ranked = behaviour.detect_unusual_attempts(export)
     found = rows_of(ranked.select("review_rank", "test_id", "student_id", "main_signal"))
-    assert [row[0] for row in found] == list(range(1, 101))
+    assert [row[0] for row in found] == list(range(1, 103))
     assert {row[1:] for row in found[:3]} == {
         (*rushed, "pace"),
         (*wandering, "navigation"),
