@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from examlake.functions.integers import floor_div
 from examlake.schema import END, START
 
 SECOND = 1_000_000
@@ -58,12 +59,6 @@ def seconds(micros: Column | str) -> Column:
     return _column(micros) / float(SECOND)
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, exact over the whole bigint range."""
-    size = F.lit(divisor).cast("long")
-    return F.call_function("div", value - F.pmod(value, size), size)
-
-
 def period(time: Column | str, width: int) -> Column:
     """The number of the ``width``-microsecond period since the epoch that holds ``time``."""
     return floor_div(F.unix_micros(time), width)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.functions.times import HOUR, floor_div, period
+from examlake.functions.integers import floor_div
+from examlake.functions.times import HOUR, period
 from examlake.sources.tables import Tables
 
 

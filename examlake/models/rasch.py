@@ -14,26 +14,38 @@ import math
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from examlake.functions.integers import floor_div
 from examlake.operators.joins import lookup
 from examlake.reports import blocks
 from examlake.sources.scratch import Workspace, staged
 from examlake.sources.tables import Tables
 
 _PARAMETER = ["is_student", "row_id"]
+# A paper's questions have neighbouring ids. Packing a student's answers by ranges of ids lets each
+# pass shuffle about one row per attempt, and bounds the size of that row.
+_QUESTIONS_PER_SHEET = 64
 # A loss that rises by less than this share has only been summed in another order.
 _LOSS_NOISE = 1e-10
 
 
-def _responses(tables: Tables) -> DataFrame:
-    """The answers to questions that have a correct choice, marked 1 or 0."""
+def _sheet(question_id: str) -> Column:
+    return floor_div(F.col(question_id), _QUESTIONS_PER_SHEET).alias("sheet")
+
+
+def _answer_sheets(tables: Tables) -> DataFrame:
+    """The answers to questions that have a correct choice, marked 1 or 0 and packed into a row
+    per student and sheet."""
     keyed = blocks.answer_key(tables.choice).select("question_id")
     answers = lookup(tables.answer, keyed, ["question_id"], "left_semi")
-    return blocks.graded(answers, tables.choice).select(
-        "student_id", "question_id", F.col("is_right").cast("int").alias("mark")
+    marked = F.struct("question_id", F.col("is_right").cast("int").alias("mark"))
+    return (
+        blocks.graded(answers, tables.choice)
+        .groupBy("student_id", _sheet("question_id"))
+        .agg(F.collect_list(marked).alias("marks"))
     )
 
 
-def _terms(responses: DataFrame, logit: Column) -> DataFrame:
+def _terms(sheets: DataFrame, logit: Column) -> DataFrame:
     """What each answer adds to the sums of its student and of its question."""
     z, chance, mark = F.col("logit"), F.col("chance"), F.col("mark")
     loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - mark * z
@@ -48,7 +60,8 @@ def _terms(responses: DataFrame, logit: Column) -> DataFrame:
 
     error = chance - mark
     both = F.array(term("student", error, loss), term("question", -error, F.lit(0.0)))
-    return responses.withColumns({"logit": logit, "chance": 1 / (1 + F.exp(-logit))}).select(
+    answers = sheets.select("*", F.inline("marks"))
+    return answers.withColumns({"logit": logit, "chance": 1 / (1 + F.exp(-logit))}).select(
         F.inline(both),
         (chance * (1 - chance)).alias("curvature"),
         F.lit(1).alias("answers"),
@@ -61,24 +74,28 @@ def _summed(terms: DataFrame) -> DataFrame:
     return terms.groupBy(*_PARAMETER).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
-def _evaluate_origin(responses: DataFrame) -> DataFrame:
+def _evaluate_origin(sheets: DataFrame) -> DataFrame:
     """The state with every parameter at 0."""
     zeros = dict.fromkeys(("value", "last_value", "last_gradient"), F.lit(0.0))
-    return _summed(_terms(responses, F.lit(0.0))).withColumns(zeros)
+    return _summed(_terms(sheets, F.lit(0.0))).withColumns(zeros)
 
 
-def _evaluate(responses: DataFrame, point: DataFrame) -> DataFrame:
+def _evaluate(sheets: DataFrame, point: DataFrame) -> DataFrame:
     """Add to ``point`` each parameter's gradient, curvature, counts and share of the loss."""
-    for kind, name in (("student", "ability"), ("question", "difficulty")):
-        values = point.where(F.col("is_student") == (kind == "student")).select(
-            F.col("row_id").alias(f"{kind}_id"), F.col("value").alias(name)
-        )
-        responses = lookup(responses, values, [f"{kind}_id"], "inner")
-    value = F.col("value")
+    value, is_student = F.col("value"), F.col("is_student")
+    abilities = point.where(is_student).select(
+        F.col("row_id").alias("student_id"), value.alias("ability")
+    )
+    difficulties = (
+        point.where(~is_student)
+        .groupBy(_sheet("row_id"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("row_id", value))).alias("difficulties"))
+    )
+    joined = lookup(lookup(sheets, abilities, ["student_id"]), difficulties, ["sheet"])
     penalties = point.withColumns(
         {"gradient": value, "curvature": F.lit(1.0), "loss": value * value / 2}
     )
-    terms = _terms(responses, F.col("ability") - F.col("difficulty"))
+    terms = _terms(joined, F.col("ability") - F.col("difficulties")[F.col("question_id")])
     return _summed(terms.unionByName(penalties, allowMissingColumns=True))
 
 
@@ -160,8 +177,8 @@ def calibrate_ability_difficulty(
     0, and the fit runs until that bound is met.
     """
     workspace, enough = Workspace(tables.spark), math.log1p(tolerance)
-    with staged(_responses(tables)) as responses:
-        trial, best_loss = _evaluate_origin(responses), math.inf
+    with staged(_answer_sheets(tables)) as sheets:
+        trial, best_loss = _evaluate_origin(sheets), math.inf
         for _ in range(max_passes):
             observed = Observation()
             state = workspace.advance(trial.observe(observed, *_totals()))
@@ -172,5 +189,5 @@ def calibrate_ability_difficulty(
                 point, best_loss = _step(state, _move(totals, enough)), totals["loss"]
             else:
                 point = _half_step(state)
-            trial = _evaluate(responses, point)
+            trial = _evaluate(sheets, point)
     raise RuntimeError(f"the calibration did not converge in {max_passes} passes")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The most rows that ``Salting`` and ``sieve`` ever broadcast.
 MAX_HOT_KEYS = 10_000
-SIEVE_WORDS = 2**20
+SIEVE_WORDS = 2**22
 # The fewest rows that are worth a salt of their own.
 MIN_ROWS_PER_SALT = 50_000
 
@@ -42,18 +42,29 @@ def lacking_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return _filter_by_keys(rows, keys, on, "left_anti")
 
 
+def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    code = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    # Equal numbers of different widths have different hashes.
+    alike = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    bitmap = alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``keys`` and a few others, without shuffling ``rows``.
 
     The keys are hashed into a bitmap, which can be broadcast however many they are because it has
-    at most ``SIEVE_WORDS`` rows. With a million keys, about 1.5% of the other rows get through.
+    at most ``SIEVE_WORDS`` rows. With ten million keys, about 4% of the other rows get through.
     """
-    code = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _sift(rows, keys, on, "left_semi")
+
+
+def sieved_out(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``sieve`` holds back. None of their keys occurs in ``keys``."""
+    return _sift(rows, keys, on, "left_anti")
 
 
 class Salting:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import having_keys, lacking_keys, sieve
+from examlake.operators.joins import sieve, sieved_out
 from examlake.schema import TableSpec
 
 
@@ -33,14 +33,13 @@ def merge(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
 
     If the table has ``recency`` columns, the most recent version of a key stands, and the stored
     one wins a tie. Otherwise ``incoming`` must hold one row per key, which replaces the stored row.
+    Stored rows that certainly have no new version are passed on without being shuffled.
     """
-    untouched = lacking_keys(stored, incoming, spec.key)
-    if not spec.recency:
-        return untouched.unionByName(incoming)
-    contested = having_keys(stored, incoming, spec.key).withColumn("_stored", F.lit(True))
-    versions = contested.unionByName(incoming.withColumn("_stored", F.lit(False)))
-    winners = latest_per_key(versions, spec.key, [*spec.recency, "_stored"])
-    return untouched.unionByName(winners.drop("_stored"))
+    stored_wins_ties = F.lit(bool(spec.recency))
+    contested = sieve(stored, incoming, spec.key).withColumn("_preferred", stored_wins_ties)
+    versions = contested.unionByName(incoming.withColumn("_preferred", ~stored_wins_ties))
+    winners = latest_per_key(versions, spec.key, [*spec.recency, "_preferred"])
+    return sieved_out(stored, incoming, spec.key).unionByName(winners.drop("_preferred"))
 
 
 def effective_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examlake.functions.integers import floor_div
 from examlake.functions.nulls import all_present
-from examlake.functions.times import floor_div
 from examlake.operators.joins import lookup
 from examlake.sources.scratch import materialize
 

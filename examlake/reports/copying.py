@@ -10,6 +10,7 @@ that must still be searched is cut into tiles that different tasks compare.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.functions.integers import floor_div
 from examlake.functions.times import SECOND, floor_div
 from examlake.operators.components import both_ways, connected_components
 from examlake.operators.joins import lookup

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from examlake.functions.integers import floor_div
 from examlake.functions.times import (
     HOUR,
     MINUTE,
     elapsed,
-    floor_div,
     hour_start,
     hours,
     period,

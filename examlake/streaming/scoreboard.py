@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from examlake.functions.integers import floor_div
 from examlake.functions.messages import valid_events
-from examlake.functions.times import floor_div
 from examlake.operators.thinning import thin_out
 from examlake.reports.blocks import graded
 from examlake.schema import ATTEMPT, BIGINT, END, PAGE, TEST_QUESTION, TIMESTAMP, TableSpec, columns

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from examlake.functions import times
+from examlake.functions.integers import floor_div
 from examlake.operators import joins, ordered
 from examlake.operators.components import connected_components
 from examlake.operators.keyed import latest_per_key, top_k
@@ -44,7 +45,7 @@ def test_scan_equals_a_plain_window_however_it_is_cut(spark, chunk_width):
         for n in range(200)
     ]
     data = bigints(spark, "key time serial value", [*rows, (None, 0, 0, 0)])
-    chunk = times.floor_div(F.col("time"), chunk_width)
+    chunk = floor_div(F.col("time"), chunk_width)
     scanned = ordered.scan(
         data,
         ["key"],
@@ -146,10 +147,11 @@ def test_salting_spreads_a_hot_key_and_keeps_the_join_whole(spark, monkeypatch):
 def test_a_sieve_loses_no_wanted_row_even_when_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "SIEVE_WORDS", 8)
     rows = spark.range(-2000, 2000).selectExpr("nullif(id, 0) AS key")
-    wanted = rows.where("key IS NULL OR key % 100 = 0")
+    wanted = rows.where("key IS NULL OR key % 100 = 0").selectExpr("int(key) AS key")
     passed = rows_of(joins.sieve(rows, wanted, ["key"]))
     assert set(rows_of(wanted)) <= set(passed)
     assert len(passed) == len(set(passed)) < 500
+    assert_same_rows(passed + rows_of(joins.sieved_out(rows, wanted, ["key"])), rows)
 
 
 def test_top_k_keeps_small_groups_whole(spark):

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from examlake.functions.messages import valid_events
 from examlake.operators.joins import lookup
+from examlake.operators.keyed import merge
 from examlake.reports import completion, questions, timelines
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS
+from examlake.schema import ANSWER
 
 REPORTS = {**DAILY_REPORTS, **ON_DEMAND_REPORTS}
 # These compute a single total, or put one row per minute of the calendar in order.
@@ -83,6 +85,13 @@ def test_an_ordered_scan_reads_and_shuffles_its_rows_once(disorderly_export, pla
     assert re.search("ReusedExchange.*_chunk", plan)
 
 
+def test_an_upsert_shuffles_only_the_stored_rows_that_it_may_replace(classroom_export, plan_of):
+    stored = classroom_export.answer
+    plan = plan_of(merge(stored, stored.where("student_id = 1"), ANSWER))
+    assert "SortMergeJoin" not in plan
+    assert re.search(r"Union\n[^\n]*BroadcastHashJoin.*LeftAnti", plan)
+
+
 def test_filters_and_columns_reach_the_scan(classroom_export, plan_of):
     plan = plan_of(completion.tests_completed(classroom_export), mode="formatted")
     assert "IsNotNull(submission_date)" in plan
