@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from examlake.functions.integers import floor_div
 from examlake.operators import ordered
 from examlake.operators.joins import lookup
 from examlake.reports import blocks
@@ -130,9 +131,14 @@ def _pages(moves: DataFrame) -> DataFrame:
 
 
 def _solve_large_chains(moves: DataFrame, sizes: DataFrame, max_block_moves: int) -> DataFrame:
-    """Block Jacobi iteration. A test's most visited pages share a block, so few moves cross one."""
-    is_busy = F.col("visits") * math.isqrt(max_block_moves) >= F.col("test_visits")
-    block = F.when(is_busy, -1).otherwise(F.pmod(F.xxhash64("question_id"), F.col("blocks")))
+    """Block Jacobi iteration, which is the quicker the fewer moves cross between blocks.
+
+    A test's most visited pages therefore share a block, and so do pages with neighbouring ids.
+    """
+    width = math.isqrt(max_block_moves)
+    is_busy = F.col("visits") * width >= F.col("test_visits")
+    neighbourhood = F.xxhash64(floor_div(F.col("question_id"), width))
+    block = F.when(is_busy, -1).otherwise(F.pmod(neighbourhood, F.col("blocks")))
     pages = materialize(
         lookup(_pages(moves), sizes, ["test_id"], "inner").withColumn("block", block)
     )
