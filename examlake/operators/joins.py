@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # The most rows that ``Salting`` and ``sieve`` ever broadcast.
 MAX_HOT_KEYS = 10_000
@@ -12,6 +13,12 @@ SIEVE_WORDS = 2**22
 MIN_ROWS_PER_SALT = 50_000
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys, also where one side has narrower integers."""
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(F.col(name).cast("long") if name in integers else name for name in on))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which a single key may hold a large share of ``rows``.
 
@@ -20,11 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     shuffles with no aggregation before or after it. Joining on a hash of the key as well as on
     the key gives the join shuffles of its own, so the split always applies.
     """
-    route = F.hash(*on)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), [*on, "_route"], how
-    )
-    return joined.drop("_route")
+    rows, table = (side.withColumn("_route", _key_hash(side, on)) for side in (rows, table))
+    return rows.join(table, [*on, "_route"], how).drop("_route")
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -42,13 +46,16 @@ def lacking_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return _filter_by_keys(rows, keys, on, "left_anti")
 
 
-def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    code = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS))
+def _word_and_bit(rows: DataFrame, on: Sequence[str]) -> tuple[Column, Column]:
+    code = _key_hash(rows, on)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-    # Equal numbers of different widths have different hashes.
-    alike = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    bitmap = alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS)), bit
+
+
+def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    word, bit = _word_and_bit(keys, on)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = _word_and_bit(rows, on)
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
 

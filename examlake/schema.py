@@ -56,6 +56,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return self.schema.fieldNames()
 
     @property

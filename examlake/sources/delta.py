@@ -32,6 +32,7 @@ class _DeltaFolder:
         self.spec = spec
 
     def exists(self) -> bool:
+        """Whether the table has had a commit."""
         return bool((self.root / "_delta_log").names())
 
     def read(self) -> DataFrame:

@@ -25,6 +25,7 @@ class Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is at this location."""
         return self._fs.exists(self._path)
 
     def matches_anything(self) -> bool:
@@ -36,6 +37,7 @@ class Folder:
         return self._fs.getUri().getScheme() == "file"
 
     def is_file(self) -> bool:
+        """Whether the location, which must exist, is a single file."""
         return self._fs.getFileStatus(self._path).isFile()
 
     def create(self) -> None:

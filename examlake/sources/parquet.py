@@ -118,6 +118,7 @@ class ParquetTable:
         _publish(rows, self.spec, self.root, f"{kind}={max([snapshot, *pending]) + 1}")
 
     def exists(self) -> bool:
+        """Whether the table has been written or has a seed."""
         snapshot, pending = _versions(self.root)
         return bool(pending) or self._base(snapshot) is not None
 

@@ -30,6 +30,7 @@ class Quarantine:
 
     @property
     def run_date(self) -> date:
+        """The day under which rows are filed now."""
         return self._run_date or datetime.now(timezone.utc).date()
 
     def _folder(self, spec: TableSpec, day: str) -> Folder:

@@ -49,6 +49,7 @@ class Export(Tables):
         self.folder = str(folder).rstrip("/")
 
     def location(self, name: str) -> str:
+        """Where the table ``name`` lies."""
         return f"{self.folder}/{name}.parquet"
 
     def locations(self, specs: Iterable[TableSpec]) -> dict[str, str]:

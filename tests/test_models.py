@@ -67,6 +67,14 @@ def test_calibration_reaches_the_optimum_of_newtons_method(small_export):
     assert np.abs(odds / np.exp(optimum) - 1).max() <= 0.02
 
 
+def test_calibration_recovers_from_a_step_that_is_too_long(classroom_export, monkeypatch):
+    expected = rows_of(rasch.calibrate_ability_difficulty(classroom_export, tolerance=0.001))
+    move, stretches = rasch._move, iter([10])
+    monkeypatch.setattr(rasch, "_move", lambda *args: move(*args) * next(stretches, 1))
+    found = rows_of(rasch.calibrate_ability_difficulty(classroom_export, tolerance=0.001))
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], rel=0.002)
+
+
 def test_calibration_refuses_to_return_an_unfinished_fit(classroom_export):
     with pytest.raises(RuntimeError, match="did not converge"):
         rasch.calibrate_ability_difficulty(classroom_export, max_passes=1)

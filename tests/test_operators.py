@@ -131,6 +131,14 @@ def test_latest_per_key_ranks_null_lowest_and_breaks_ties_by_the_other_columns(s
     assert_same_rows(latest, [(1, 3, -5), (2, None, None), (None, 1, 2)])
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_equals_a_plain_join_even_on_keys_of_different_width(spark, how):
+    rows = bigints(spark, "key value", [(1, 1), (1, 1), (-2, 2), (3, 3), (None, 4)])
+    table = bigints(spark, "key other", [(1, 5), (1, 6), (-2, 7), (2**40, 8), (None, 9)])
+    narrow = rows.withColumn("key", F.col("key").cast("int"))
+    assert_same_rows(joins.lookup(narrow, table, ["key"], how), narrow.join(table, "key", how))
+
+
 def test_salting_spreads_a_hot_key_and_keeps_the_join_whole(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 100)
     rows = spark.range(0, 3000, numPartitions=2).selectExpr("if(id % 3 = 0, 7, id) AS key")
