@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.integers import floor_div
 from examlake.functions.nulls import all_present
-from examlake.operators.joins import lookup
-from examlake.sources.scratch import materialize
+from examlake.operators.joins import sieve
 
 # Buckets are about 1% wide, and at most 8,065 of them cover every bigint.
 _BUCKETS_PER_DOUBLING = 64
@@ -31,45 +30,44 @@ def _bucket(value: Column) -> Column:
     return F.coalesce(F.when(value < 0, -magnitude).otherwise(magnitude), F.lit(0))
 
 
-def values_at(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    positions: Mapping[str, Position],
-    few_groups: bool = False,
+def _target_buckets(
+    bucketed: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]
 ) -> DataFrame:
-    """For each group, its ``size`` and its bigint ``value`` at each of ``positions``.
-
-    A position maps the group's size to a place in ascending order, counted from 1. Rows with a
-    null key or value are skipped. With ``few_groups`` the wanted buckets are found at once, so
-    that Spark knows their size and, if they are small enough to broadcast, never shuffles ``rows``.
-    """
-    known = rows.where(all_present(*keys, value))
-    bucketed = known.select(*keys, value, _bucket(F.col(value)).alias("_bucket"))
-    bucket = [*keys, "_bucket"]
-    count = F.col("count")
-
-    group = Window.partitionBy(*keys)
-    histogram = bucketed.groupBy(*bucket).count()
-    histogram = histogram.withColumns(
+    """The buckets that hold a position, each position counted from the bucket's start or null."""
+    count, group = F.col("count"), Window.partitionBy(*keys)
+    histogram = bucketed.groupBy(*keys, "_bucket").count()
+    cumulative = histogram.withColumns(
         {
             "size": F.sum(count).over(group),
             "_below": F.sum(count).over(group.orderBy("_bucket")) - count,
         }
     )
-    # Each position, counted from the start of the bucket that holds it and null elsewhere.
     offsets = {name: place(F.col("size")) - F.col("_below") for name, place in positions.items()}
-    targets = histogram.select(
-        *bucket,
+    return cumulative.select(
+        *keys,
+        "_bucket",
         "size",
         *(F.when(at.between(1, count), at).alias(name) for name, at in offsets.items()),
     ).dropna("all", subset=list(positions))
 
-    candidates = lookup(bucketed, materialize(targets) if few_groups else targets, bucket, "inner")
-    counted = candidates.groupBy(*bucket, "size", *positions, value).count()
-    reached = F.sum(count).over(Window.partitionBy(*bucket).orderBy(value))
+
+def values_at(
+    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+) -> DataFrame:
+    """For each group, its ``size`` and its bigint ``value`` at each of ``positions``.
+
+    A position maps the group's size to a place in ascending order, counted from 1. Rows with a
+    null key or value are skipped.
+    """
+    known = rows.where(all_present(*keys, value))
+    bucketed = known.select(*keys, value, _bucket(F.col(value)).alias("_bucket"))
+    bucket, targets = [*keys, "_bucket"], _target_buckets(bucketed, keys, positions)
+
+    counted = sieve(bucketed, targets, bucket).groupBy(*bucket, value).count()
+    reached = F.sum("count").over(Window.partitionBy(*bucket).orderBy(value))
     return (
-        counted.withColumn("_reached", reached)
+        counted.join(targets, bucket)
+        .withColumn("_reached", reached)
         .groupBy(*keys, "size")
         .agg(
             *(

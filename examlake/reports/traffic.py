@@ -43,7 +43,7 @@ def ingestion_lag_hourly(tables: Tables) -> DataFrame:
         F.max(lag).alias("max"),
     )
     positions = {"median": nearest_rank(50), "p95": nearest_rank(95)}
-    percentiles = values_at(lags, ["processed_hour"], "lag_us", positions, few_groups=True)
+    percentiles = values_at(lags, ["processed_hour"], "lag_us", positions)
     return counts.join(percentiles, "processed_hour", "left").select(
         "processed_hour",
         "log_rows",

@@ -56,8 +56,9 @@ def plan_of(spark, capsys):
 def test_reports_stay_distributed_and_in_the_jvm(classroom_export, plan_of, name):
     plan = plan_of(REPORTS[name](classroom_export))
     assert not re.search("NestedLoop|Cartesian|Python|Pandas", plan)
-    # Salting broadcasts its bounded list of hot keys.
-    assert ("Broadcast" in plan) == (name == "test_stats")
+    # Apart from sieves, only the bounded list of hot keys behind the wide table is broadcast.
+    broadcasts = [join for join in re.findall("BroadcastHashJoin.*", plan) if "_word" not in join]
+    assert bool(broadcasts) == (name == "test_stats")
     assert ("SinglePartition" in plan) == (name in GATHERING_REPORTS)
 
 
