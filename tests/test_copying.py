@@ -48,3 +48,12 @@ def test_chains_link_students_a_minute_apart_and_cross_tests(export_of):
     answers += [answer(s, q, 0, 0) for s in (20, 21) for q in range(5)]
     groups = copying.answer_copying_groups(export_of(answer=answers, choice=CHOICES))
     assert rows_of(groups) == [(1, 1, 4, 1), (2, 1, 4, 2), (3, 1, 4, 2), (9, 1, 4, 1)]
+
+
+def test_a_hall_far_too_large_to_compare_everyone(export_of):
+    """Comparing all who share the two popular mistakes would take ten billion steps."""
+    answers = [answer(student, q, 1, 0) for student in range(100_000) for q in (0, 1)]
+    answers += [answer(student, 2, 1, 61 * student) for student in range(100_000)]
+    answers += [answer(student, 3, 2, 0) for student in (5, 99_999)]
+    pairs = copying.answer_copying_pairs(export_of(answer=answers, choice=CHOICES))
+    assert rows_of(pairs) == [(1, 5, 99_999, 3, 4, 4)]

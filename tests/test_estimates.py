@@ -2,11 +2,13 @@
 
 import math
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from examlake.definitions import definition
 from examlake.gold import activity
+from examlake.reports import questions
 from tests.support import PLANS, rows_of, run_sql, sample_export
 
 
@@ -68,3 +70,15 @@ def test_visit_length_quantiles(spark, data_dir):
             lowest = max(1, math.floor((share - 0.005) * n))
             highest = min(n, math.ceil((share + 0.005) * n))
             assert lengths[question][lowest - 1] <= estimate <= lengths[question][highest - 1]
+
+
+def test_quantiles_of_a_popular_question_survive_the_merge_of_many_tasks(spark):
+    n = 400_000
+    log = spark.range(0, n, numPartitions=40).selectExpr(
+        "1L AS question_id",
+        "timestamp_seconds(0) AS session_start_time",
+        f"timestamp_seconds(id * 7919 % {n}) AS session_end_time",
+    )
+    (found,) = rows_of(questions.approx_question_time_quantiles(SimpleNamespace(session_log=log)))
+    assert found[:2] == (1, n)
+    assert found[2:] == pytest.approx((0.5 * n, 0.9 * n, 0.99 * n), abs=0.005 * n)

@@ -151,7 +151,14 @@ def test_a_running_stream_passes_events_on_at_once_and_forgets_old_ones(rig):
     runner = Runner(rig.runner.checkpoint, every="100 milliseconds")
     query = dedup.deduplicate_visits(rig.stream(SESSION_MESSAGES), rig.lake.gold, runner)
     # A dropped retry prolongs the silence that the next arrival needs.
-    arrivals = {"10:00": [0], "10:45": [0], "11:30": [0], "12:15:01": [0, 3], "20:00": [0, 3, 4]}
+    arrivals = {
+        "09:59": [0],
+        "10:00": [0],
+        "10:45": [0],
+        "11:30": [0],
+        "12:15:01": [0, 4],
+        "20:00": [0, 4, 5],
+    }
     try:
         for offset, (clock, expected) in enumerate(arrivals.items()):
             body = event_json(1, 1, 1, 1, None, at(clock), at(clock))
