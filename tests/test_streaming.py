@@ -219,6 +219,25 @@ def test_every_alert_is_either_raised_or_pending(rig):
     rig.check(raised.unionByName(pending), "stream_expired_session_alerts")
 
 
+def test_alerts_wait_for_whichever_stream_is_behind(rig):
+    def answer(offset: int, given: str, arrived: str) -> tuple:
+        return offset, 0, at(arrived), event_json(offset, 1, 1, 1, 1, at(given), at(given))
+
+    steps = [
+        ([answer(1, "08:00", "08:00"), answer(2, "12:00", "12:00")], [(1, 1, 2, at("01:00"))]),
+        # The first answer's login comes only now, and then the logins run far ahead.
+        ([], [(2, 1, 1, at("07:30")), (3, 1, 2, at("23:00"))]),
+        ([answer(3, "11:15", "12:00"), answer(4, "20:00", "20:00")], []),
+    ]
+    for messages, logins in steps:
+        rig.feed(SESSION_MESSAGES, messages)
+        rig.feed(USER_SESSION_LOG, logins)
+        streams = rig.stream(SESSION_MESSAGES), rig.stream(USER_SESSION_LOG)
+        alerts.raise_login_alerts(*streams, rig.lake.gold, rig.runner).awaitTermination()
+    raised = rig.lake.gold.log(alerts.LOGIN_ALERTS).read()
+    assert rows_of(raised.select("msg_offset")) == [(2,), (3,)]
+
+
 def test_the_scoreboard_takes_back_replaced_answers(rig):
     gold = rig.lake.gold
     rig.run_in_thirds(
