@@ -80,7 +80,8 @@ def raise_login_alerts(
     """Append to ``login_alerts`` each answer whose latest login had expired or is missing.
 
     An alert is written once both streams have passed its slot, so a login that is merely delayed
-    raises none. It is ``bug_window`` if the login was at most 45 minutes old.
+    raises none. It is ``bug_window`` if the login was at most 45 minutes old. After a restart,
+    alerts stay pending until both streams have delivered a row again.
     """
     alerts = _alerts(_answers_by_slot(messages), _logins_by_slot(logins))
     return runner.start(alerts, live.log(LOGIN_ALERTS).append)

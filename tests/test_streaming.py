@@ -219,7 +219,9 @@ def test_every_alert_is_either_raised_or_pending(rig):
     rig.check(raised.unionByName(pending), "stream_expired_session_alerts")
 
 
-def test_alerts_wait_for_whichever_stream_is_behind(rig):
+def feed_out_of_step(rig):
+    """Feed messages and logins in three steps, in which first one and then the other lags."""
+
     def answer(offset: int, given: str, arrived: str) -> tuple:
         return offset, 0, at(arrived), event_json(offset, 1, 1, 1, 1, at(given), at(given))
 
@@ -232,12 +234,32 @@ def test_alerts_wait_for_whichever_stream_is_behind(rig):
     for messages, logins in steps:
         rig.feed(SESSION_MESSAGES, messages)
         rig.feed(USER_SESSION_LOG, logins)
-        streams = rig.stream(SESSION_MESSAGES), rig.stream(USER_SESSION_LOG)
-        alerts.raise_login_alerts(*streams, rig.lake.gold, rig.runner).awaitTermination()
+        yield
+
+
+def start_alerts(rig, runner):
+    streams = rig.stream(SESSION_MESSAGES), rig.stream(USER_SESSION_LOG)
+    return alerts.raise_login_alerts(*streams, rig.lake.gold, runner)
+
+
+def test_alerts_wait_for_whichever_stream_is_behind(rig):
+    query = start_alerts(rig, Runner(rig.runner.checkpoint, every="100 milliseconds"))
+    try:
+        for _ in feed_out_of_step(rig):
+            query.processAllAvailable()
+    finally:
+        query.stop()
     raised = rig.lake.gold.log(alerts.LOGIN_ALERTS).read()
     assert rows_of(raised.select("msg_offset")) == [(2,), (3,)]
 
 
+def test_alerts_stay_pending_while_one_stream_is_silent_after_a_restart(spark, rig):
+    for _ in feed_out_of_step(rig):
+        start_alerts(rig, rig.runner).awaitTermination()
+    pending = alerts.pending_alerts(spark, rig.runner)
+    assert rows_of(pending.select("msg_offset")) == [(2,), (3,), (4,)]
+
+
 def test_the_scoreboard_takes_back_replaced_answers(rig):
     gold = rig.lake.gold
     rig.run_in_thirds(
