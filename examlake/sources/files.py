@@ -73,6 +73,15 @@ class PrivateFolder(Folder):
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Store a small file in the folder and return its location."""
+        stream = self._fs.create(self._path.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.uri}/{name}"
+
     def date_files(self, names: Iterable[str]) -> bool:
         """Make the files' modification times rise in the given order, if the storage allows it."""
         for number, name in enumerate(names, start=1):
