@@ -73,16 +73,21 @@ def _lineage(site: Column, suffixes: Sequence[str]) -> dict[str, Column]:
 def _prior_pages(children: DataFrame, parent: Sequence[str]) -> float:
     """The weight of the beta prior that explains how much siblings differ beyond chance.
 
-    This is the moment estimate of the beta-binomial's correlation, pooled over all parents.
+    This is Kleinman's (1973) moment estimate of the beta-binomial's correlation, pooled over all
+    parents. A child's say in it levels off with its pages, so no giant host decides it alone.
     """
-    pages, bad = F.col("pages"), F.col("bad")
-    total, siblings = F.sum(pages), F.count("*")
-    variance = F.try_divide(F.sum(bad) * (1 - F.sum(bad) / total), total - 1)
-    scatter = F.sum(bad * bad / pages) - F.sum(bad) ** 2 / total
+    pages, rate = F.col("pages"), F.col("bad") / F.col("pages")
+    say = pages / (pages + DEFAULT_PRIOR_PAGES)
+    mean = F.sum(say * rate) / F.sum(say)
+    scatter = F.sum(say * rate * rate) - F.sum(say) * mean * mean
+
+    def expected_scatter(share: Column) -> Column:
+        return mean * (1 - mean) * (F.sum(say * share) - F.sum(say * say * share) / F.sum(say))
+
     families = children.where(pages > 0).groupBy(*parent)
     moments = families.agg(
-        (scatter - variance * (siblings - 1)).alias("excess"),
-        (variance * (total - F.sum(pages * pages) / total - siblings + 1)).alias("scale"),
+        (scatter - expected_scatter(1 / pages)).alias("excess"),
+        expected_scatter(1 - 1 / pages).alias("scale"),
     )
     excess, scale = moments.agg(F.sum("excess"), F.sum("scale")).first()
     if scale is None or scale < 1e-9:
@@ -115,7 +120,8 @@ def _posteriors(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """What a beta variable exceeds with the given chance, by Abramowitz and Stegun's 26.5.22.
 
-    The formula needs parameters of at least 1. Smaller ones are treated so as to lower the bound.
+    The formula is off by up to 0.02 for the weakest evidence, and needs parameters of at least 1.
+    Smaller ones are treated so as to lower the bound.
     """
     z = NormalDist().inv_cdf(confidence)
     skew = (z * z - 3) / 6
