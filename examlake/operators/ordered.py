@@ -1,9 +1,12 @@
 """Window functions over sequences that are too long for one task.
 
 A plain window sorts all rows of a key in one task, so a demo account or a stuck client would hold
-up the whole job. ``scan`` cuts each key's rows into chunks, usually clock hours, and runs the
-window inside each chunk. What a chunk needs from its neighbours is worked out from one summary row
-per chunk and joined back. The result equals that of the plain window.
+up the whole job. ``scan`` cuts each key's rows into chunks and runs the window inside each chunk.
+What a chunk needs from its neighbours is worked out from one summary row per chunk and joined back.
+The result equals that of the plain window.
+
+Chunks are usually clock hours. Where a sample shows one to be crowded, as by a client whose clock
+is stuck, it is cut further at the sampled rows' full sort keys.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +18,11 @@ from pyspark.sql import functions as F
 from examlake.functions.nulls import all_present
 from examlake.functions.times import HOUR, period
 
+# One row in this many is sampled, so that is about the size of the parts of a crowded chunk.
+PART_ROWS = 8192
+# The cuts are sent to every task. Beyond this many, the parts grow instead.
+MAX_CUTS = 8191
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -26,6 +34,7 @@ class Measure:
         carry: What other chunks contribute, given their summaries and the window over them.
         combine: The final value, given ``inside`` and ``carry``, which is null if there is none.
         sorts: Whether ``summary`` uses the sort key, and so needs rows as wide as the window's.
+        sees_ties: Whether rows that tie in the order must stay in one chunk.
     """
 
     inside: Callable[[WindowSpec], Column]
@@ -33,6 +42,7 @@ class Measure:
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     sorts: bool = False
+    sees_ties: bool = False
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -109,7 +119,7 @@ def max_strictly_before(value: Column | str) -> Measure:
         leads_its_tie = F.rank().over(rows) == F.row_number().over(rows)
         return F.max(F.when(leads_its_tie, F.max(value).over(_earlier(rows)))).over(_so_far(rows))
 
-    return replace(max_before(value), inside=inside)
+    return replace(max_before(value), inside=inside, sees_ties=True)
 
 
 def preceding(value: str, n: int) -> Measure:
@@ -130,6 +140,33 @@ def preceding(value: str, n: int) -> Measure:
     )
 
 
+def _cuts(chunked: DataFrame, group: Sequence[str], point: Column) -> Column:
+    """The sorted sample of ``point`` from crowded chunks. It depends on nothing but the rows."""
+    is_drawn = F.pmod(F.xxhash64(point), F.lit(PART_ROWS)) == 0
+    # Unlike a filter, a generator stays above any shuffle of the rows, which can then be reused.
+    sample = chunked.select(*group, F.explode(F.when(is_drawn, F.array(point))).alias("_point"))
+    crowded = sample.withColumn("_drawn", F.count("*").over(Window.partitionBy(*group)))
+    chosen = crowded.where(F.col("_drawn") > 2).orderBy(F.xxhash64("_point")).limit(MAX_CUTS)
+    return chosen.agg(F.sort_array(F.collect_list("_point"))).scalar()
+
+
+def _with_part(chunked: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_part``: how many cuts lie at or before the row, by binary search."""
+    point = F.struct(*group, *order)
+
+    def search(cuts: Column) -> Column:
+        def advance(passed: Column, power: Column) -> Column:
+            further = passed + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(cuts, further - 1) <= point, further).otherwise(passed)
+
+        powers = F.sequence(F.log2(F.size(cuts)).cast("int"), F.lit(0))
+        return F.aggregate(powers, F.lit(0), advance)
+
+    part = F.coalesce(F.transform(F.array("_cuts"), search)[0], F.lit(0))
+    with_cuts = chunked.withColumn("_cuts", _cuts(chunked, group, point))
+    return with_cuts.withColumn("_part", part).drop("_cuts")
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -147,9 +184,12 @@ def scan(
             first sort column.
     """
     chunk = period(order[0], HOUR) if chunk is None else chunk
-    group = [*keys, "_chunk"]
+    group = [*keys, "_chunk", "_part"]
     # With nulls ruled out here, the join adds no filter to one side and both share their input.
     chunked = rows.where(all_present(*keys)).withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
+    sees_ties = any(measure.sees_ties for measure in measures.values())
+    tie_breaker = [] if sees_ties else [F.xxhash64(*rows.columns)]
+    chunked = _with_part(chunked, group[:-1], [*order, *tie_breaker])
     if any(measure.sorts for measure in measures.values()):
         # One shuffle then serves both the windows and the summaries.
         chunked = chunked.repartition(*group)
@@ -165,7 +205,7 @@ def scan(
             for name, measure in measures.items()
         )
     )
-    over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
+    over_chunks = Window.partitionBy(*keys).orderBy("_chunk", "_part")
     carries = {
         f"_carry_{name}": measure.carry(F.col(name), over_chunks)
         for name, measure in measures.items()

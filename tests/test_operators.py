@@ -37,8 +37,9 @@ def grouped(rows) -> dict:
     return groups
 
 
-@pytest.mark.parametrize("chunk_width", [1, 7, 1000])
-def test_scan_equals_a_plain_window_however_it_is_cut(spark, chunk_width):
+@pytest.mark.parametrize(("chunk_width", "part_rows"), [(1, 999), (7, 1), (1000, 999), (1000, 4)])
+def test_scan_equals_a_plain_window_however_it_is_cut(spark, monkeypatch, chunk_width, part_rows):
+    monkeypatch.setattr(ordered, "PART_ROWS", part_rows)
     dice = random.Random(chunk_width)
     rows = [
         (dice.choice([1, 1, 2, n]), dice.randrange(-20, 20), n, dice.choice([None, *range(9)]))
