@@ -2,49 +2,64 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from examlake.functions.integers import floor_div
 from examlake.functions.times import HOUR, period
 from examlake.sources.tables import Tables
 
+_WEEK = 7 * 24
+
+
+def _typical_week(past: DataFrame, decay: float) -> DataFrame:
+    """The ``forecast_rows`` of each ``slot`` of the week, from the loads of negative hours."""
+    hour, day = F.col("hour"), floor_div(F.col("slot"), 24)
+    weight = F.pow(F.lit(decay), -1 - floor_div(hour, _WEEK))
+    observed = past.groupBy(F.pmod(hour, F.lit(_WEEK)).alias("slot")).agg(
+        F.sum(weight * F.col("actual_rows")).alias("load"), F.min(hour).alias("first_hour")
+    )
+    # From here on there are 168 rows, whatever the traffic.
+    week = past.sparkSession.range(_WEEK).toDF("slot").join(observed, "slot", "left")
+    always = Window.partitionBy(F.lit(0))
+    first_day = floor_div(F.min("first_hour").over(always), 24)
+    # The weights of all dates of this weekday since traffic began, quiet ones included.
+    exposure = (1 - F.pow(F.lit(decay), floor_div(day - first_day, 7))) / (1 - decay)
+
+    def daily_load(window: WindowSpec) -> Column:
+        return F.try_divide(F.sum("load").over(window), F.sum("exposure").over(window) / 24)
+
+    same_hour = Window.partitionBy(F.col("slot") % 24)
+    share_of_day = F.try_divide(F.sum("load").over(same_hour), F.sum("load").over(always))
+    forecast = F.coalesce(daily_load(Window.partitionBy(day)), daily_load(always)) * share_of_day
+    weighed = week.fillna(0, ["load"]).withColumn("exposure", exposure)
+    return weighed.select("slot", F.coalesce(forecast, F.lit(0.0)).alias("forecast_rows"))
+
 
 def forecast_hourly_load(
-    tables: Tables, first_day: date, days: int = 7, history_days: int = 28
+    tables: Tables, first_day: date, days: int = 7, decay: float = 0.85
 ) -> DataFrame:
     """The log rows expected in each UTC hour of ``days`` days, beside those that really came.
 
     An hour's forecast is its weekday's mean load, spread over the day as the load of all days is.
-    Only the ``history_days`` before ``first_day`` are learned from, and of those only the days
-    since traffic began.
+    All rows before ``first_day`` are learned from. Each week counts ``decay`` times as much as the
+    one after it, which must be between 0 and 1.
     """
-    first_hour = (first_day - date(1970, 1, 1)).days * 24
-    start, end = first_hour - history_days * 24, first_hour + days * 24
-    processed = F.col("processed_time")
+    first_hour, hour = (first_day - date(1970, 1, 1)).days * 24, F.col("hour")
+    end = F.timestamp_micros(F.lit((first_hour + days * 24) * HOUR))
     loads = (
-        tables.session_log.where(processed >= F.timestamp_micros(F.lit(start * HOUR)))
-        .where(processed < F.timestamp_micros(F.lit(end * HOUR)))
-        .groupBy(period(processed, HOUR).alias("hour"))
+        tables.session_log.where(F.col("processed_time") < end)
+        .groupBy((period("processed_time", HOUR) - first_hour).alias("hour"))
         .agg(F.count("*").alias("actual_rows"))
     )
-    # From here on there is one row per hour of the calendar, whatever the traffic.
-    calendar = tables.spark.range(start, end, numPartitions=1).toDF("hour")
-    hourly = calendar.join(loads, "hour", "left").fillna({"actual_rows": 0})
-
-    hour, day = F.col("hour"), floor_div(F.col("hour"), 24)
-    first_busy_day = loads.agg(F.min(day)).scalar()
-    past_load = F.when((day >= first_busy_day) & (hour < first_hour), F.col("actual_rows"))
-    means = hourly.withColumn("past_load", past_load).withColumns(
-        {
-            "weekday_mean": F.avg("past_load").over(Window.partitionBy(F.pmod(day, F.lit(7)))),
-            "hour_mean": F.avg("past_load").over(Window.partitionBy(F.pmod(hour, F.lit(24)))),
-        }
-    )
-    weekday_factor = F.try_divide("weekday_mean", F.avg("hour_mean").over(Window.partitionBy(day)))
-    forecast = F.coalesce("hour_mean", F.lit(0.0)) * F.coalesce(weekday_factor, F.lit(1.0))
-    return means.where(hour >= first_hour).select(
-        F.timestamp_micros(hour * HOUR).alias("hour_start"),
-        "actual_rows",
-        forecast.alias("forecast_rows"),
+    return (
+        tables.spark.range(days * 24)
+        .select(F.col("id").alias("hour"), (F.col("id") % _WEEK).alias("slot"))
+        .join(_typical_week(loads.where(hour < 0), decay), "slot")
+        .join(loads, "hour", "left")
+        .select(
+            F.timestamp_micros((first_hour + hour) * HOUR).alias("hour_start"),
+            F.coalesce("actual_rows", F.lit(0)).alias("actual_rows"),
+            "forecast_rows",
+        )
     )

@@ -1,18 +1,19 @@
 """Treats each test's observed navigation as a Markov chain that ends in submitting or stopping.
 
-Spark reduces the visits to a count per test and pair of pages. What is left is a linear system per
-test, as large as its paper however many students sat it, and tasks solve these side by side. The
-log is unchecked, though, so a test can gather any number of stray question ids. A chain that
-outgrows a task is cut into blocks, which exchange their results through joins until they agree.
+Spark reduces the visits to a count per test and pair of pages, which leaves a linear system per
+test. The log is unchecked, so a test can gather any number of stray pages. Every chain is therefore
+solved by nested dissection: its moves are dealt into blocks, and each block eliminates the pages
+that no other block knows, leading their moves on to the pages that it shares. Blocks are then
+merged, until no page is shared, and the values are filled in backwards. An ordinary paper is one
+block and takes one pass.
+
+Elimination only adds, multiplies and divides positive numbers (Grassmann, Taksar and Heyman, 1985),
+so it loses no digits, and a chance that is zero comes out as exactly zero.
 """
 
-import math
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.integers import floor_div
@@ -20,85 +21,33 @@ from examlake.operators import ordered
 from examlake.operators.joins import lookup
 from examlake.reports import blocks
 from examlake.rules import is_submitted
-from examlake.schema import ATTEMPT, TEST_QUESTION, VISIT_ORDER
-from examlake.sources.scratch import Workspace, materialize
+from examlake.schema import ATTEMPT, START, TEST_QUESTION, VISIT_ORDER
+from examlake.shipping import ship_library
+from examlake.sources.scratch import materialize
 from examlake.sources.tables import Tables
 
-# Tasks receive this module's functions by value, so executors need not have the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_BLOCK_MOVES = 1_000_000
-_MAX_DENSE_PAGES = 1_000
-_PRECISION = 1e-13
-# Per page: the chance to submit, the visits to come, and the chance to leave, which must be 1.
-_OUTCOMES = ["submit_chance", "expected_visits", "exit_chance"]
-_SOLUTION = "test_id long, question_id long, visits long, " + ", ".join(
-    f"{name} double" for name in _OUTCOMES
+BLOCK_PAGES = 512
+# This many blocks become one after each pass.
+_FAN_IN = 8
+# A block is a dense matrix, so a chain too entangled to stay below this size is refused.
+MAX_PAGES_AT_ONCE = 8192
+# Every attempt ends, so each page's computed chance to exit must be this close to 1.
+TOLERANCE = 1e-9
+
+# A page's value is its gains plus the values of its next pages, in proportion to their weights.
+# The row without a next page holds the gains, and the weight of leaving the test.
+_GAINS = ["weight", "submit_chance", "expected_visits"]
+_TERMS = (
+    "test_id long, block long, question_id long, next_id long, is_solved boolean, "
+    "weight double, submit_chance double, expected_visits double"
 )
 
 
-def _solve_dense(visits, source, target, moves, gains):
-    matrix = np.diag(visits)
-    matrix[source, target] -= moves
-    # Pages with no path to a gain are exactly 0, whatever the elimination left there.
-    reaches, count = gains > 0, -1
-    while count != (count := reaches.sum()):
-        np.logical_or.at(reaches, source, reaches[target])
-    return np.where(reaches, np.linalg.solve(matrix, gains), 0.0)
-
-
-def _solve_sparse(visits, source, target, moves, gain, memory=30):
-    """Restarted conjugate residuals, which always converge here: no page has more moves in or
-    out than visits, so the matrix has a positive definite symmetric part."""
-    scale = np.sqrt(visits)
-    weights = moves / (scale[source] * scale[target])
-    solution, residual, history = np.zeros(len(visits)), gain / scale, []
-    while np.linalg.norm(residual) > _PRECISION * np.linalg.norm(gain / scale):
-        direction = residual.copy()
-        image = residual - np.bincount(source, weights * residual[target], len(visits))
-        for old_direction, old_image in history:
-            overlap = image @ old_image
-            direction -= overlap * old_direction
-            image -= overlap * old_image
-        length = np.linalg.norm(image)
-        direction, image = direction / length, image / length
-        distance = residual @ image
-        solution += distance * direction
-        residual -= distance * image
-        history = [*history, (direction, image)] if len(history) < memory else []
-    return solution / scale
-
-
-def _solve_block(pages: pa.Table, inner: pa.Table) -> pa.Table:
-    """Solve ``visits * x[page] = gain[page] + sum(moves * x[next page])`` for each outcome."""
-    pages = pages.sort_by("question_id")
-    ids = pages["question_id"].to_numpy()
-    system = (
-        pages["visits"].to_numpy().astype(float),
-        np.searchsorted(ids, inner["question_id"].to_numpy()),
-        np.searchsorted(ids, inner["next_id"].to_numpy()),
-        inner["moves"].to_numpy(),
-    )
-    gains = [pages[name].to_numpy().astype(float) for name in _OUTCOMES]
-    if len(ids) <= _MAX_DENSE_PAGES:
-        values = _solve_dense(*system, np.column_stack(gains)).T
-    else:
-        values = [_solve_sparse(*system, gain) for gain in gains]
-    known = {name: pages[name] for name in (*TEST_QUESTION, "visits")}
-    return pa.table({**known, **dict(zip(_OUTCOMES, values))})
-
-
-def _solve_blocks(pages: DataFrame, inner: DataFrame, block: list[str]) -> DataFrame:
-    # Both sides derive from one table, and the aliases keep their columns apart.
-    needed = (F.col(name).alias(name) for name in (*block, "question_id", "next_id", "moves"))
-    paired = pages.groupBy(*block).cogroup(inner.select(*needed).groupBy(*block))
-    return paired.applyInArrow(_solve_block, _SOLUTION)
-
-
 def page_moves(tables: Tables) -> DataFrame:
     """Per test, page and ``next_id``: the number of ``moves``, and of ``submissions`` among them.
 
-    ``next_id`` is null for the move that ends an attempt.
+    ``next_id`` is null for the move that ends an attempt. ``first_seen`` and ``first_visit`` are
+    the lowest start and visit id of the moves.
     """
     steps = ordered.scan(
         blocks.visits(tables.session_log),
@@ -110,80 +59,128 @@ def page_moves(tables: Tables) -> DataFrame:
     leaver = F.when(F.col("next_id").isNull(), F.col("student_id")).alias("student_id")
     return (
         steps.groupBy(*TEST_QUESTION, "next_id", leaver)
-        .count()
+        .agg(F.count("*").alias("count"), F.min(START).alias(START), F.min("session_id").alias("id"))
         .join(blocks.submitted_attempts(tables.test_assignment), ATTEMPT, "left")
         .groupBy(*TEST_QUESTION, "next_id")
         .agg(
             F.sum("count").alias("moves"),
             F.sum(F.when(is_submitted(), F.col("count")).otherwise(0)).alias("submissions"),
+            F.min(START).alias("first_seen"),
+            F.min("id").alias("first_visit"),
         )
     )
 
 
-def _pages(moves: DataFrame) -> DataFrame:
-    """Per page, its visits and, under each outcome's name, what they gain before moving on."""
-    return moves.groupBy(*TEST_QUESTION).agg(
-        F.sum("moves").alias("visits"),
-        F.sum("submissions").alias("submit_chance"),
-        F.sum("moves").alias("expected_visits"),
-        F.sum(F.when(F.col("next_id").isNull(), F.col("moves")).otherwise(0)).alias("exit_chance"),
+def _pages(moves: DataFrame, block_pages: int) -> DataFrame:
+    """Each page's ``visits`` and ``block``. Pages that were first seen in a row share a block."""
+    pages = moves.groupBy(*TEST_QUESTION).agg(
+        F.sum("moves").alias("visits"), *(F.min(x).alias(x) for x in ("first_seen", "first_visit"))
+    )
+    order = ["first_seen", "first_visit", "question_id"]
+    numbered = ordered.scan(pages, ["test_id"], order, place=ordered.position())
+    block = floor_div(F.col("place") - 1, block_pages)
+    return numbered.select(*TEST_QUESTION, "visits", block.alias("block"))
+
+
+def _first_terms(moves: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each move in the block of its less visited end, so that only busy pages are shared widely."""
+    homes = pages.select(*TEST_QUESTION, F.struct("visits", "block").alias("home"))
+    next_homes = homes.toDF("test_id", "next_id", "next_home")
+    return lookup(lookup(moves, homes, TEST_QUESTION), next_homes, ["test_id", "next_id"]).select(
+        *TEST_QUESTION,
+        "next_id",
+        F.least("home", "next_home")["block"].alias("block"),
+        F.col("moves").cast("double").alias("weight"),
+        F.col("submissions").cast("double").alias("submit_chance"),
+        F.col("moves").cast("double").alias("expected_visits"),
     )
 
 
-def _solve_large_chains(moves: DataFrame, sizes: DataFrame, max_block_moves: int) -> DataFrame:
-    """Block Jacobi iteration, which is the quicker the fewer moves cross between blocks.
+def _eliminate(matrix: np.ndarray, pages: np.ndarray) -> None:
+    """Express ``pages`` by the others, and substitute that wherever a row refers to them.
 
-    A test's most visited pages therefore share a block, and so do pages with neighbouring ids.
+    ``matrix`` has a row and a column per page, and then a column for each of the gains.
     """
-    width = math.isqrt(max_block_moves)
-    is_busy = F.col("visits") * width >= F.col("test_visits")
-    neighbourhood = F.xxhash64(floor_div(F.col("question_id"), width))
-    block = F.when(is_busy, -1).otherwise(F.pmod(neighbourhood, F.col("blocks")))
-    pages = materialize(
-        lookup(_pages(moves), sizes, ["test_id"], "inner").withColumn("block", block)
+    size = len(matrix)
+    neighbours = np.count_nonzero(matrix[pages], axis=1) * np.count_nonzero(matrix[:, pages], axis=0)
+    for page in pages[np.argsort(neighbours, kind="stable")]:
+        row = matrix[page]
+        row[page] = 0
+        row /= row[: size + 1].sum()
+        sources, targets = np.flatnonzero(matrix[:, page]), np.flatnonzero(row)
+        matrix[sources[:, None], targets] += matrix[sources, page, None] * row[targets]
+        matrix[sources, page] = 0
+
+
+def _reduce_block(key: tuple, terms: pa.Table, shared: pa.Table) -> pa.Table:
+    """A block's terms after eliminating all its pages but the ``shared`` ones."""
+    goes_on = terms["next_id"].is_valid().to_numpy()
+    own, onward = terms["question_id"].to_numpy(), terms["next_id"].drop_null().to_numpy()
+    ids = np.union1d(own, onward)
+    if (size := len(ids)) > MAX_PAGES_AT_ONCE:
+        raise ValueError(f"test {key[0]} has {size} pages that can only be solved together")
+    source, target = np.searchsorted(ids, own), np.full(len(own), size)
+    target[goes_on] = np.searchsorted(ids, onward)
+    matrix = np.zeros((size, size + len(_GAINS)))
+    for column, name in zip((target, size + 1, size + 2), _GAINS):
+        np.add.at(matrix, (source, column), terms[name].to_numpy())
+
+    is_solved = ~np.isin(ids, shared["page"].to_numpy())
+    _eliminate(matrix, np.flatnonzero(is_solved))
+
+    source, target = np.nonzero(np.column_stack([matrix[:, :size] > 0, np.ones(size, bool)]))
+    is_exit = target == size
+    reduced = {
+        "test_id": pa.repeat(key[0], len(source)),
+        "block": pa.repeat(key[1], len(source)),
+        "question_id": ids[source],
+        "next_id": pa.array(ids[target % size], mask=is_exit),
+        "is_solved": is_solved[source],
+        "weight": matrix[source, target],
+        "submit_chance": matrix[source, size + 1] * is_exit,
+        "expected_visits": matrix[source, size + 2] * is_exit,
+    }
+    return pa.table(reduced)
+
+
+def _reduce(terms: DataFrame) -> DataFrame:
+    ends = F.explode(F.array_compact(F.array("question_id", "next_id"))).alias("page")
+    # Both sides of the cogroup derive from one table, and the aliases keep their columns apart.
+    known = terms.select(*(F.col(x).alias(x) for x in ("test_id", "block")), ends).distinct()
+    widespread = known.groupBy("test_id", "page").count().where(F.col("count") > 1)
+    shared = lookup(known, widespread, ["test_id", "page"], "left_semi")
+    paired = terms.groupBy("test_id", "block").cogroup(shared.groupBy("test_id", "block"))
+    return paired.applyInArrow(_reduce_block, _TERMS)
+
+
+def _solve(terms: DataFrame) -> DataFrame:
+    """Each page's gains over its whole future. ``weight`` becomes the chance of ever leaving."""
+    reduced = materialize(_reduce(terms))
+    solved, remaining = reduced.where("is_solved"), reduced.where("NOT is_solved")
+    direct = solved.where(F.col("next_id").isNull()).select(*TEST_QUESTION, *_GAINS)
+    if remaining.isEmpty():
+        return direct
+    shared = _solve(remaining.withColumn("block", floor_div(F.col("block"), _FAN_IN)))
+    onward = shared.select(*TEST_QUESTION, F.struct(*_GAINS)).toDF("test_id", "next_id", "value")
+    indirect = lookup(solved, onward, ["test_id", "next_id"], "inner").select(
+        *TEST_QUESTION, *((F.col("weight") * F.col("value")[name]).alias(name) for name in _GAINS)
     )
-    homes = pages.select(*TEST_QUESTION, "block")
-    next_homes = homes.toDF("test_id", "next_id", "next_block")
-    leaving = lookup(moves, homes, TEST_QUESTION, "inner")
-    placed = materialize(lookup(leaving, next_homes, ["test_id", "next_id"], "inner"))
-    stays = F.col("block") == F.col("next_block")
-
-    workspace, gains, last_missing = Workspace(moves.sparkSession), pages, math.inf
-    while True:
-        observed, missing = Observation(), F.abs(1 - F.col("exit_chance"))
-        solved = _solve_blocks(gains, placed.where(stays), ["test_id", "block"])
-        solved = workspace.advance(
-            solved.observe(observed, F.max(missing).alias("worst"), F.sum(missing).alias("total"))
-        )
-        if observed.get["worst"] <= 10 * _PRECISION or observed.get["total"] >= last_missing:
-            return solved
-        last_missing = observed.get["total"]
-        onward = solved.drop("visits").withColumnRenamed("question_id", "next_id")
-        inflow = lookup(placed.where(~stays), onward, ["test_id", "next_id"], "inner").select(
-            *TEST_QUESTION, "block", *((F.col("moves") * F.col(x)).alias(x) for x in _OUTCOMES)
-        )
-        gains = (
-            pages.unionByName(inflow, allowMissingColumns=True)
-            .groupBy(*TEST_QUESTION, "block")
-            .agg(*(F.sum(name).alias(name) for name in ("visits", *_OUTCOMES)))
-        )
+    sums = (F.sum(name).alias(name) for name in _GAINS)
+    return materialize(direct.union(indirect).groupBy(*TEST_QUESTION).agg(*sums).union(shared))
 
 
-def page_completion_chance(tables: Tables, max_block_moves: int = MAX_BLOCK_MOVES) -> DataFrame:
+def page_completion_chance(tables: Tables, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """Per visited page: the chance that a student on it goes on to submit, and the expected number
-    of visits until they submit or stop, this one included."""
+    of visits until they submit or stop, this one included.
+
+    ``block_pages`` changes only the cost. The job fails rather than return a page whose solution
+    misses ``TOLERANCE``, or skip a chain that needs more than ``MAX_PAGES_AT_ONCE``.
+    """
+    ship_library(tables.spark)
     moves = materialize(page_moves(tables))
-    large = (
-        moves.groupBy("test_id")
-        .agg(
-            F.ceil(F.count("*") / max_block_moves).alias("blocks"),
-            F.sum("moves").alias("test_visits"),
-        )
-        .where(F.col("blocks") > 1)
+    pages = materialize(_pages(moves, block_pages))
+    chance = F.when(F.abs(F.col("weight") - 1) <= TOLERANCE, F.least("submit_chance", F.lit(1.0)))
+    failure = F.raise_error(F.format_string("the chain of test %d is not solved exactly", "test_id"))
+    return pages.join(_solve(_first_terms(moves, pages)), TEST_QUESTION, "left").select(
+        *TEST_QUESTION, "visits", chance.otherwise(failure).alias("submit_chance"), "expected_visits"
     )
-    small = lookup(moves, large, ["test_id"], "left_anti")
-    solved = _solve_blocks(_pages(small), small.where(F.col("next_id").isNotNull()), ["test_id"])
-    if not large.isEmpty():
-        solved = solved.unionByName(_solve_large_chains(moves, large, max_block_moves))
-    chance = F.least(F.greatest("submit_chance", F.lit(0.0)), F.lit(1.0))
-    return solved.select(*TEST_QUESTION, "visits", chance.alias("submit_chance"), "expected_visits")

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from examlake.definitions import definition
-from examlake.models import behaviour, navigation, rasch
+from examlake.models import behaviour, forecast, navigation, rasch
 from examlake.plans import models
 from examlake.plans.sandbox import TRAINING_CUTOFF
 from examlake.sources.tables import Export
@@ -118,7 +118,7 @@ def walks(paths: dict[tuple, list]) -> list[tuple]:
     ]
 
 
-def test_a_chain_too_large_for_a_dense_matrix(export_of):
+def test_a_chain_whose_blocks_share_nearly_all_pages(export_of):
     dice = random.Random(0)
     paths = {(1, s): dice.choices(range(1200), k=1500) for s in range(3)} | {(1, 9): [-1, -2, -1]}
     export = export_of(session_log=walks(paths), test_assignment=[(1, 1, 0, None, at("12:00"))])
@@ -132,10 +132,26 @@ def test_a_chain_too_large_for_one_task(export_of):
     paths |= {(1, -s): [100 + s, 200 + s, 1] for s in range(1, 20)} | {(1, -99): [1, 99, 3]}
     submitted = [(s, 1, s, None, at("12:00")) for s in range(-9, 500)]
     export = export_of(session_log=walks(paths), test_assignment=submitted)
-    found = navigation.page_completion_chance(export, max_block_moves=16)
+    found = navigation.page_completion_chance(export, block_pages=4)
     assert_same_rows(found, exact_chances(export.folder))
 
 
+def test_a_very_long_path_is_solved_in_blocks(export_of):
+    """No task could hold this chain, as it has over ten times ``MAX_PAGES_AT_ONCE``."""
+    path = random.Random(0).sample(range(10**12), 100_000)
+    export = export_of(
+        session_log=walks({(1, 1): path}), test_assignment=[(1, 1, 1, None, at("12:00"))]
+    )
+    expected = [(1, page, 1, 1.0, float(len(path) - step)) for step, page in enumerate(path)]
+    assert rows_of(navigation.page_completion_chance(export)) == sorted(expected)
+
+
+def test_a_solution_that_fails_the_accuracy_test_raises(classroom_export, monkeypatch):
+    monkeypatch.setattr(navigation, "TOLERANCE", -1)
+    with pytest.raises(Exception, match="not solved exactly"):
+        navigation.page_completion_chance(classroom_export).collect()
+
+
 def test_answer_predictions_beat_chance(spark):
     scored = as_pandas(models.predict_answer_correctness(spark, sample_export("sf0.01")))
     assert scored.chance_right.between(0, 1).all()
@@ -178,6 +194,17 @@ def test_the_forecast_beats_the_mean(spark):
     assert error <= 0.9 * (mean_load - week.actual_rows).abs().mean()
 
 
+@pytest.mark.parametrize(
+    ("busy_days", "quiet_days", "expected"), [(3, 0, 1.0), (20, 0, 1.0), (14, 35, 3 / 127)]
+)
+def test_the_forecast_learns_from_all_history(export_of, busy_days, quiet_days, expected):
+    """With each week counting half, two busy weeks before five quiet ones weigh 1 + 2 of 127."""
+    log = [{"processed_time": at("00:30") + timedelta(hours=n)} for n in range(24 * busy_days)]
+    first_day = date(2024, 1, 1) + timedelta(busy_days + quiet_days)
+    week = forecast.forecast_hourly_load(export_of(session_log=log), first_day, decay=0.5)
+    assert_same_rows(week.select("forecast_rows"), [(expected,)] * 168)
+
+
 def _other_later_choices(tables):
     return {
         "answer": [
