@@ -1,26 +1,30 @@
 """Finds students who keep giving the same wrong answers at nearly the same moment.
 
 Answers are compared only within a *cell*: one wrong choice of one question during two minutes. When
-a large class sits a test together even a cell gets crowded, and two measures keep that exact but
-affordable. A pair needs several matches, so a student's most crowded questions can be left out of
-the search and looked up afterwards, for just the partners found elsewhere. And any crowded cell
-that must still be searched is cut into tiles that different tasks compare.
+a large class sits a test together even a cell gets crowded, and its students are then not paired.
+They are regrouped by a second crowded cell that they share, and if need be by a third. A pair has a
+match in a small cell or three in crowded ones, so none is missed. And a group that is still large
+after three cells consists largely of true pairs, so the work follows the size of the result.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.integers import floor_div
-from examlake.functions.times import SECOND, floor_div
+from examlake.functions.times import SECOND
 from examlake.operators.components import both_ways, connected_components
 from examlake.operators.joins import lookup
-from examlake.operators.keyed import top_k
 from examlake.schema import ATTEMPT, PAGE
 from examlake.sources.scratch import materialize
 from examlake.sources.tables import Tables
 
 MIN_MATCHES = 3
 MAX_APART = 60 * SECOND
+# The most answers in a cell that is not crowded, and in the part of a group that one task takes.
+CROWD = 16
 TILE_SIZE = 500
 
 _PICK = ["test_id", "question_id", "choice_id"]
@@ -47,62 +51,79 @@ def _is_close() -> Column:
     return F.abs(F.col("time_a") - F.col("time_b")) <= MAX_APART
 
 
-def _search(probes: DataFrame, targets: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Per pair of students, on how many questions a probe of the lower id meets the other."""
-    tiles = F.coalesce("tiles", F.lit(1))
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    own_tile = F.pmod(F.xxhash64("student_id"), tiles)
-    probes = lookup(probes, crowded, _CELL).withColumn("tile", every_tile)
-    targets = lookup(targets, crowded, _CELL).withColumn("tile", own_tile)
-    return (
-        _as_side(probes, "a")
-        .join(_as_side(targets, "b"), [*_CELL, "tile"])
-        .where((F.col("student_a") < F.col("student_b")) & _is_close())
-        .groupBy(*_PAIR)
-        .agg(F.count_distinct("question_id").alias("found"))
+def _seats(timed: DataFrame) -> DataFrame:
+    """Each answer in the two cells within its reach. ``is_own`` marks the one that it lies in."""
+    time = F.col("time")
+    within_reach = F.explode(F.array(_slot(time - MAX_APART), _slot(time + MAX_APART)))
+    return timed.withColumn("slot", within_reach).select(
+        *PAGE, time, F.xxhash64(*_CELL).alias("group"), (F.col("slot") == _slot(time)).alias("is_own")
+    )
+
+
+def _with_size(seats: DataFrame) -> DataFrame:
+    """The seats that are not alone in their group, with its ``size``."""
+    sizes = seats.groupBy("group").agg(F.count("*").alias("size"), F.bool_or("is_own").alias("used"))
+    shared = sizes.where(F.col("used") & (F.col("size") > 1)).drop("used")
+    return materialize(lookup(seats, shared, ["group"], "inner"))
+
+
+def _pair_up(seats: DataFrame) -> DataFrame:
+    """The pairs within each group whose last answers are close, once per group."""
+    tiles = F.ceil(F.col("size") / TILE_SIZE)
+    probes = seats.where("is_own").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    targets = seats.withColumn("tile", F.pmod(F.xxhash64("student_id"), tiles))
+    pairs = _as_side(probes, "a").join(_as_side(targets, "b"), ["test_id", "group", "tile"])
+    return pairs.where((F.col("student_a") < F.col("student_b")) & _is_close()).select(*_PAIR)
+
+
+def _pairs_in_crowds(crowded: DataFrame, crowd: int) -> Iterator[DataFrame]:
+    """Pairs that include all who match in ``MIN_MATCHES`` crowded cells."""
+    later = crowded.select(*ATTEMPT, F.struct("question_id", "time", "group", "is_own").alias("next"))
+    groups = crowded
+    for cells in range(2, MIN_MATCHES + 1):
+        if groups.isEmpty():
+            return
+        extended = lookup(groups, later, ATTEMPT, "inner")
+        regrouped = extended.where(F.col("next.question_id") > F.col("question_id")).select(
+            *ATTEMPT,
+            "next.question_id",
+            "next.time",
+            F.xxhash64("group", "next.group").alias("group"),
+            (F.col("is_own") & F.col("next.is_own")).alias("is_own"),
+        )
+        sized, is_final = _with_size(regrouped), (F.col("size") <= crowd) | (cells == MIN_MATCHES)
+        yield _pair_up(sized.where(is_final))
+        groups = sized.where(~is_final)
+
+
+def candidate_pairs(timed: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The pairs of students whose ``timed`` wrong answers may hold ``MIN_MATCHES`` matches."""
+    seats = _with_size(_seats(timed))
+    crowded = seats.where(F.col("size") > crowd)
+    in_crowds = crowded.groupBy(*ATTEMPT).agg(F.count_distinct("question_id").alias("in_crowds"))
+    met = _pair_up(seats.where(F.col("size") <= crowd)).groupBy(*_PAIR).count()
+    promising = lookup(met, _as_side(in_crowds, "a"), ["test_id", "student_a"]).where(
+        F.col("count") + F.coalesce("in_crowds", F.lit(0)) >= MIN_MATCHES
     )
+    often_crowded = in_crowds.where(F.col("in_crowds") >= MIN_MATCHES)
+    hidden = _pairs_in_crowds(lookup(crowded, often_crowded, ATTEMPT, "left_semi"), crowd)
+    return reduce(DataFrame.union, hidden, promising.select(*_PAIR)).distinct()
 
 
-def suspicious_pairs(tables: Tables, tile_size: int = TILE_SIZE) -> DataFrame:
+def suspicious_pairs(tables: Tables, crowd: int = CROWD) -> DataFrame:
     """Per test, every pair of students with at least ``MIN_MATCHES`` ``matches``.
 
-    ``tile_size`` is the number of answers above which a cell is crowded. It changes only the cost.
+    ``crowd`` is the number of answers above which a cell is crowded. It changes only the cost.
     """
     timed = materialize(_wrong_answers(tables).where(F.col("time").isNotNull()))
-    time = F.col("time")
-    probes = timed.withColumn("slot", _slot(time))
-    within_reach = F.array(_slot(time - MAX_APART), _slot(time + MAX_APART))
-    targets = timed.withColumn("slot", F.explode(within_reach))
-    crowded = materialize(
-        targets.groupBy(*_CELL)
-        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-        .where(F.col("tiles") > 1)
-    )
-
-    crowded_pages = (
-        lookup(probes, crowded, _CELL, "inner").groupBy(*PAGE).agg(F.max("tiles").alias("tiles"))
-    )
-    by_crowding = [F.desc("tiles"), "question_id"]
-    put_off = top_k(crowded_pages, ATTEMPT, by_crowding, MIN_MATCHES - 1).select(*PAGE)
-    found = _search(probes.join(put_off, PAGE, "left_anti"), targets, crowded)
-
-    unchecked = put_off.groupBy(*ATTEMPT).agg(F.count("*").alias("unchecked"))
-    candidates = materialize(
-        lookup(found, _as_side(unchecked, "a"), ["test_id", "student_a"]).where(
-            F.col("found") + F.coalesce("unchecked", F.lit(0)) >= MIN_MATCHES
-        )
-    )
-    own_answers = _as_side(timed.join(put_off, PAGE, "left_semi"), "a")
-    confirmed = (
-        lookup(candidates, own_answers, ["test_id", "student_a"], "inner")
+    return (
+        lookup(candidate_pairs(timed, crowd), _as_side(timed, "a"), _PAIR[:2], "inner")
         .join(_as_side(timed, "b"), [*_PICK, "student_b"])
         .where(_is_close())
         .groupBy(*_PAIR)
-        .agg(F.count_distinct("question_id").alias("confirmed"))
+        .agg(F.count_distinct("question_id").alias("matches"))
+        .where(F.col("matches") >= MIN_MATCHES)
     )
-    matches = F.col("found") + F.coalesce("confirmed", F.lit(0))
-    pairs = candidates.join(confirmed, _PAIR, "left").select(*_PAIR, matches.alias("matches"))
-    return pairs.where(F.col("matches") >= MIN_MATCHES)
 
 
 def answer_copying_pairs(tables: Tables) -> DataFrame:

@@ -29,11 +29,11 @@ def crowded_hall(export_of):
     return export_of(answer=answers, choice=CHOICES)
 
 
-@pytest.mark.parametrize("tile_size", [2, 20, 1000])
-def test_pairs_do_not_depend_on_which_cells_are_crowded(crowded_hall, tile_size):
+@pytest.mark.parametrize("crowd", [2, 20, 1000])
+def test_pairs_do_not_depend_on_which_cells_are_crowded(crowded_hall, crowd):
     expected = run_sql(crowded_hall.folder, definition("answer_copying_pairs"))
     assert expected.num_rows > 100
-    assert_same_rows(copying.suspicious_pairs(crowded_hall, tile_size), expected.select(range(4)))
+    assert_same_rows(copying.suspicious_pairs(crowded_hall, crowd), expected.select(range(4)))
 
 
 def test_groups_in_a_crowded_hall(crowded_hall):
@@ -50,6 +50,24 @@ def test_chains_link_students_a_minute_apart_and_cross_tests(export_of):
     assert rows_of(groups) == [(1, 1, 4, 1), (2, 1, 4, 2), (3, 1, 4, 2), (9, 1, 4, 1)]
 
 
+def test_crowds_on_three_questions_are_regrouped_instead_of_paired(export_of, monkeypatch):
+    """Each cell holds 900 students, but no two of them share all three."""
+    answers = [answer(s, q, 1, 300 * (s // 30**q % 30)) for s in range(27_000) for q in range(3)]
+    written, paired = [], []
+
+    def counting(step, sizes):
+        def counted(rows):
+            sizes.append((result := step(rows)).count())
+            return result
+
+        return counted
+
+    monkeypatch.setattr(copying, "materialize", counting(copying.materialize, written))
+    monkeypatch.setattr(copying, "_pair_up", counting(copying._pair_up, paired))
+    assert copying.answer_copying_pairs(export_of(answer=answers, choice=CHOICES)).isEmpty()
+    assert sum(paired) == 0 and max(written) <= len(answers)
+
+
 def test_a_hall_far_too_large_to_compare_everyone(export_of):
     """Comparing all who share the two popular mistakes would take ten billion steps."""
     answers = [answer(student, q, 1, 0) for student in range(100_000) for q in (0, 1)]
