@@ -13,15 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake import schema
 from examlake.functions.times import clock_hours
 from examlake.gold import activity as gold_activity
-from examlake.gold import daily, from_topic, session_stats
-from examlake.ingest import compaction, load, orphans, recovery
+from examlake.gold import backfill, daily, from_topic, session_stats
+from examlake.ingest import compaction, deliveries, orphans, recovery
 from examlake.models import behaviour, forecast, navigation, predictions, rasch
 from examlake.reports import audits, grading
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS, Report, by_name
 from examlake.session import build_session
 from examlake.sources.files import Folder
 from examlake.sources.lake import LAYERS, Lake, open_lake
-from examlake.sources.landing import LandingFolders
 from examlake.sources.streams import file_stream, kafka_stream
 from examlake.sources.tables import Export
 from examlake.sources.warehouse import FORMATS
@@ -47,17 +46,25 @@ REPORTS = {
         forecast.forecast_hourly_load,
     ),
 }
-# Each stream is given the lake, a way to open the topic, and its runner.
-STREAMS: dict[str, Callable[[Lake, Callable[[], DataFrame], Runner], StreamingQuery]] = {
-    "land": lambda lake, topic, runner: ingest.land_messages(topic(), lake.bronze, runner),
-    "visits": lambda lake, topic, runner: ingest.ingest_visits(topic(), lake, runner),
-    "quarantine": lambda lake, topic, runner: ingest.quarantine_messages(
-        topic(), lake.quarantine, runner
+STREAMS: dict[str, Callable[[Lake, Arguments, Runner], StreamingQuery]] = {
+    "land": lambda lake, args, runner: ingest.land_messages(
+        _topic(lake, args), lake.bronze, runner
+    ),
+    "visits": lambda lake, args, runner: ingest.ingest_visits(
+        _topic(lake, args), lake, runner, args.processed_time or "clock"
+    ),
+    "replay": lambda lake, args, runner: ingest.replay_topic(
+        _topic(lake, args), lake.silver, runner, args.processed_time or "arrival"
+    ),
+    "quarantine": lambda lake, args, runner: ingest.quarantine_messages(
+        _topic(lake, args), lake.quarantine, runner
     ),
     "answers": lambda lake, _, runner: ingest.load_answers(
         lake.bronze.stream(schema.ANSWER), lake.silver, lake.quarantine, runner
     ),
-    "dedup": lambda lake, topic, runner: dedup.deduplicate_visits(topic(), lake.gold, runner),
+    "dedup": lambda lake, args, runner: dedup.deduplicate_visits(
+        _topic(lake, args), lake.gold, runner
+    ),
     "hourly": lambda lake, _, runner: activity.track_hourly_activity(
         lake.silver.log(schema.SESSION_LOG).stream(), lake.gold, runner
     ),
@@ -67,11 +74,11 @@ STREAMS: dict[str, Callable[[Lake, Callable[[], DataFrame], Runner], StreamingQu
     "sittings": lambda lake, _, runner: sittings.track_sittings(
         lake.silver.log(schema.SESSION_LOG).stream(), lake.gold, runner
     ),
-    "alerts": lambda lake, topic, runner: alerts.raise_login_alerts(
-        topic(), lake.bronze.stream(schema.USER_SESSION_LOG), lake.gold, runner
+    "alerts": lambda lake, args, runner: alerts.raise_login_alerts(
+        _topic(lake, args), lake.bronze.stream(schema.USER_SESSION_LOG), lake.gold, runner
     ),
-    "scoreboard": lambda lake, topic, runner: scoreboard.track_scoreboard(
-        topic(), lake.silver, lake.gold, runner
+    "scoreboard": lambda lake, args, runner: scoreboard.track_scoreboard(
+        _topic(lake, args), lake.silver, lake.gold, runner
     ),
 }
 
@@ -82,13 +89,23 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def _stamp(text: str) -> ingest.Stamp:
+    return text if text in ("clock", "arrival") else _instant(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _specs(args: Arguments) -> list[schema.TableSpec]:
     return [spec for spec in TABLES.values() if spec.name in args.tables]
 
 
 def _topic(lake: Lake, args: Arguments) -> DataFrame:
     if args.brokers:
-        return kafka_stream(lake.silver.spark, args.brokers, args.topic)
+        options = {"startingOffsets": args.starting_offsets, **dict(args.kafka_option)}
+        return kafka_stream(lake.silver.spark, args.brokers, args.topic, **options)
     if args.message_files:
         return file_stream(Folder(lake.silver.spark, args.message_files), schema.SESSION_MESSAGES)
     raise SystemExit("this job reads the topic: give --brokers or --message-files")
@@ -105,22 +122,22 @@ def _configured(report: Report, options: dict[str, object]) -> Report:
 
 
 def _load(lake: Lake, args: Arguments) -> None:
-    """Check the landed batches and merge them into the stored tables, parents first."""
-    job = load.create_missing_tables if args.only_missing else load.load_all
-    landing = LandingFolders(lake.silver.spark, lake.bronze.root.uri, args.landed_after)
-    job(landing, lake.silver, lake.quarantine, _specs(args))
+    """Check the newly landed files and merge them into the stored tables, parents first."""
+    specs = _specs(args)
+    if args.only_missing:
+        specs = [spec for spec in specs if not lake.silver.table(spec).exists()]
+    deliveries.load_new_files(lake, specs)
 
 
 def _load_as_new(lake: Lake, args: Arguments) -> None:
-    """Add all of a table's landed rows under fresh keys. A second run adds them again."""
-    spec = TABLES[args.table]
-    numbered = load.with_surrogate_keys(lake.bronze.read(spec), spec, lake.silver)
-    load.load_table(numbered, spec, lake.silver, lake.quarantine)
+    """Add the rows of a table's newly landed files under fresh keys."""
+    deliveries.load_as_new(lake, TABLES[args.table])
 
 
 def _check(lake: Lake, _: Arguments) -> None:
-    """Quarantine the landed rows that lack a parent, without loading anything."""
-    violations = orphans.quarantine_orphans(lake.bronze, lake.silver, lake.quarantine)
+    """Quarantine the newly landed rows that lack a parent, without loading anything."""
+    files = deliveries.waiting(lake)
+    violations = orphans.quarantine_orphans(files, lake.silver, lake.quarantine, files.batch())
     violations.groupBy("child_table", "error_reason").count().show(truncate=False)
 
 
@@ -148,14 +165,16 @@ def _list_unused(lake: Lake, _: Arguments) -> None:
         print(folder)
 
 
-def _compact_log(lake: Lake, _: Arguments) -> None:
+def _compact_log(lake: Lake, args: Arguments) -> None:
     """Rewrite the session log by day, without retries and broken rows."""
-    compaction.compact_session_log(lake.silver.session_log, lake.silver, lake.quarantine)
+    log = lake.silver.dated_session_log
+    compaction.compact_session_log(log, lake.silver, lake.quarantine, args.since)
 
 
 def _publish(lake: Lake, args: Arguments) -> None:
     """Write reports as gold tables; by default the seven daily ones."""
-    options = {**vars(args), "landed_choices": lake.bronze.read(schema.CHOICE)}
+    corrections = deliveries.waiting(lake, [schema.CHOICE]).read(schema.CHOICE)
+    options = {**vars(args), "landed_choices": corrections}
     reports = {name: _configured(REPORTS[name], options) for name in args.reports}
     daily.publish_reports(lake.silver, lake.gold, reports).show(len(reports), truncate=False)
 
@@ -165,21 +184,31 @@ def _refresh_sessions(lake: Lake, args: Arguments) -> None:
     session_stats.refresh_session_stats(lake.silver.session_log, lake.gold, args.since)
 
 
-def _summarise_activity(lake: Lake, _: Arguments) -> None:
+def _backfill_activity(lake: Lake, args: Arguments) -> None:
+    """Rebuild each test's daily activity: of the days with new visits, of given days, or of all."""
+    days = backfill.days_between(*args.days) if args.days else None
+    if args.since:
+        days = backfill.days_with_new_visits(lake.silver, args.since)
+    backfill.rebuild_activity(lake.silver, lake.gold, days)
+
+
+def _summarise_activity(lake: Lake, args: Arguments) -> None:
     """Write the daily activity sketches and their rollup by day, week and all time."""
-    summaries = gold_activity.publish_daily_activity(lake.silver.session_log, lake.gold)
+    log = lake.silver.dated_session_log
+    summaries = gold_activity.publish_daily_activity(log, lake.gold, args.since)
     lake.gold.publish("activity_rollup", gold_activity.activity_rollup(summaries))
 
 
 def _topic_to_gold(lake: Lake, args: Arguments) -> None:
     """Carry the waiting messages through every layer, then stop."""
-    from_topic.topic_to_gold(_topic(lake, args), lake)
+    from_topic.topic_to_gold(_topic(lake, args), lake, args.processed_time or "clock")
 
 
 def _stream(lake: Lake, args: Arguments) -> None:
     """Run a streaming job until it is stopped."""
-    runner = Runner(f"{lake.checkpoints}/{args.job}", None if args.once else args.every)
-    STREAMS[args.job](lake, partial(_topic, lake, args), runner).awaitTermination()
+    every = None if args.once else args.every
+    runner = Runner(f"{lake.checkpoints}/{args.job}", every, args.state_partitions)
+    STREAMS[args.job](lake, args, runner).awaitTermination()
 
 
 def _add_report_options(command: argparse.ArgumentParser) -> None:
@@ -215,7 +244,14 @@ def build_parser() -> argparse.ArgumentParser:
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument("--brokers", help="Kafka bootstrap servers")
     topic.add_argument("--topic", default="visits")
+    topic.add_argument("--starting-offsets", default="earliest", help="earliest, latest or JSON")
+    topic.add_argument(
+        "--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE"
+    )
     topic.add_argument("--message-files", metavar="URI", help="Parquet messages instead of Kafka")
+    topic.add_argument("--processed-time", type=_stamp, help="clock, arrival or an instant")
+    since = argparse.ArgumentParser(add_help=False)
+    since.add_argument("--since", type=_instant, help="the time of the previous run")
 
     def command(name: str, job: Callable, *shared) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=shared)
@@ -223,7 +259,6 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     loader = command("load", _load, tables)
-    loader.add_argument("--landed-after", type=_instant, help="when the previous load began")
     loader.add_argument("--only-missing", action="store_true", help="only create absent tables")
     numbered = [name for name, spec in TABLES.items() if not spec.recency]
     command("load-as-new", _load_as_new).add_argument("table", choices=numbered)
@@ -231,18 +266,22 @@ def build_parser() -> argparse.ArgumentParser:
     command("retry", _retry, tables)
     command("repair", _repair).add_argument("--last-load", type=_instant, required=True)
     command("compact", _compact, tables)
-    command("compact-log", _compact_log)
+    command("compact-log", _compact_log, since)
     command("list-unused", _list_unused)
     _add_report_options(command("publish", _publish))
-    command("refresh-sessions", _refresh_sessions).add_argument(
-        "--since", type=_instant, help="the time of the previous refresh"
-    )
-    command("summarise-activity", _summarise_activity)
+    command("refresh-sessions", _refresh_sessions, since)
+    command("summarise-activity", _summarise_activity, since)
+    days = command("backfill-activity", _backfill_activity).add_mutually_exclusive_group()
+    days.add_argument("--since", type=_instant, help="the time of the previous run")
+    days.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     command("topic-to-gold", _topic_to_gold, topic)
     stream = command("stream", _stream, topic)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", default="1 minute", help="the time between micro-batches")
     stream.add_argument("--once", action="store_true", help="stop when no input is waiting")
+    stream.add_argument(
+        "--state-partitions", type=int, default=200, help="fixed by the job's first start"
+    )
     return parser
 
 

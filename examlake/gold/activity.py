@@ -4,37 +4,46 @@ Exact distinct counts cannot be added across days. HyperLogLog sketches can be m
 read once and every later question is answered from the summaries.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.nulls import all_present
 from examlake.functions.sketches import sketch
-from examlake.functions.times import utc_date
 from examlake.schema import ATTEMPT, BIGINT, BINARY, DATE, START, TableSpec, columns
+from examlake.sources.dated_log import on_days_touched
 from examlake.sources.warehouse import Warehouse
 
 DAILY_ACTIVITY = TableSpec(
     "daily_activity",
     columns(day=DATE, log_rows=BIGINT, tests=BINARY, students=BINARY, attempts=BINARY),
+    key=("day",),
 )
 _SKETCHES = ["tests", "students", "attempts"]
 
 
-def publish_daily_activity(log: DataFrame, gold: Warehouse) -> DataFrame:
-    """Write the summary of each day on which a visit started, and return the written table."""
+def publish_daily_activity(
+    log: DataFrame, gold: Warehouse, since: datetime | None = None
+) -> DataFrame:
+    """Write the summary of each day on which a visit started, and return the written table.
+
+    Args:
+        since: The time of the previous run. Only the days that later rows touch are read again.
+    """
+    table = gold.table(DAILY_ACTIVITY)
     counted = {"tests": "test_id", "students": "student_id", "attempts": F.xxhash64(*ATTEMPT)}
     summaries = (
-        log.where(all_present(*ATTEMPT, START))
-        .groupBy(utc_date(START).alias("day"))
+        on_days_touched(log.where(all_present(*ATTEMPT, START)), since if table.exists() else None)
+        .groupBy(F.col("event_date").alias("day"))
         .agg(
             F.count("*").alias("log_rows"),
             *(sketch(item).alias(name) for name, item in counted.items()),
         )
     )
-    gold.table(DAILY_ACTIVITY).replace(summaries)
-    return gold.read(DAILY_ACTIVITY)
+    table.upsert(summaries)
+    table.compact()
+    return table.read()
 
 
 def _merged() -> list[Column]:

@@ -22,7 +22,9 @@ def publish_reports(
     """Replace the table named after each report, and list the tables with their row counts.
 
     If a report fails, its table stays at the previous version and the others are still published.
+    The daily reports share one pass over the session log.
     """
+    tables = tables.reading_log_once()
 
     def publish(name: str) -> DataFrame:
         written = gold.publish(name, reports[name](tables))

@@ -15,7 +15,7 @@ from examlake.streaming.runner import Runner
 def test_activity(tables: Tables) -> DataFrame:
     """Per test: its logged visits, students and hours, and its answers and right answers."""
     visits = (
-        blocks.attempt_totals(tables.session_log)
+        blocks.attempt_totals(tables.stays)
         .groupBy("test_id")
         .agg(
             F.sum("log_rows").alias("visits"),
@@ -32,7 +32,7 @@ def test_activity(tables: Tables) -> DataFrame:
     return every_test.join(visits, "test_id", "left").join(answers, "test_id", "left").fillna(0)
 
 
-def topic_to_gold(messages: DataFrame, lake: Lake) -> DataFrame:
+def topic_to_gold(messages: DataFrame, lake: Lake, stamp: ingest.Stamp = "clock") -> DataFrame:
     """Work off the waiting ``messages`` and return the newly published ``test_activity``.
 
     Each stage reads what the one before it wrote and has its own checkpoint, so the run can be
@@ -43,7 +43,6 @@ def topic_to_gold(messages: DataFrame, lake: Lake) -> DataFrame:
     )
     bronze, silver = lake.bronze, lake.silver
     ingest.land_messages(messages, bronze, land).awaitTermination()
-    ingest.ingest_visits(bronze.stream(SESSION_MESSAGES), lake, visits).awaitTermination()
+    ingest.ingest_visits(bronze.stream(SESSION_MESSAGES), lake, visits, stamp).awaitTermination()
     ingest.load_answers(bronze.stream(ANSWER), silver, lake.quarantine, answers).awaitTermination()
-    silver.table(ANSWER).compact_if_due()
     return lake.gold.publish("test_activity", test_activity(silver))

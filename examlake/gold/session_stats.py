@@ -1,32 +1,36 @@
 """The frequent refresh of the published session statistics, meant to run every hour or two.
 
-Both statistics are summed up from one row per page, and those rows are kept in ``page_totals``. A
-refresh regroups only the pages that new log rows touch, and only the days on which they started.
+A page counts in the period of its first start, so a late visit can move it, and distinct counts
+cannot simply be added to. The job therefore keeps every page's visits, and for each period how many
+pages each test, student and question has there. A refresh reads only the new log rows. It takes
+their pages out of the tallies as they were counted and puts them back as they are now; a distinct
+count changes where a tally leaves or reaches zero.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.times import utc_date
-from examlake.operators.joins import having_keys, lacking_keys, sieve
+from examlake.functions.times import utc_date, utc_hour
+from examlake.operators.joins import having_keys, sieve
 from examlake.reports import blocks
-from examlake.reports.sessions import pages_by_dates, pages_by_hour
 from examlake.schema import (
-    ATTEMPT,
     BIGINT,
+    BOOLEAN,
     DATE,
     INT,
     PAGE,
-    START,
-    TIMESTAMP,
+    STRING,
     VISIT,
     TableSpec,
     columns,
+    visit_history,
 )
+from examlake.sources.dated_log import logged_since
+from examlake.sources.partitions import partitions_of
 from examlake.sources.scratch import staged
-from examlake.sources.warehouse import Warehouse
+from examlake.sources.warehouse import Table, Warehouse
 
 _MEASURES = {
     "no_of_tests_per_day": BIGINT,
@@ -34,45 +38,99 @@ _MEASURES = {
     "total_sessions": BIGINT,
     "no_of_questions_per_day": BIGINT,
 }
-DAILY = TableSpec(
-    "session_stats_daily", columns(session_start_date=DATE, session_end_date=DATE, **_MEASURES)
-)
+_DATES = {"session_start_date": DATE, "session_end_date": DATE}
+# A period is a pair of dates or, by_hour, an hour of the day.
+_PERIOD = {"by_hour": BOOLEAN, **_DATES, "session_start_hour": INT}
+_KINDS = ("test", "student", "question")
+
+DAILY = TableSpec("session_stats_daily", columns(**_DATES, **_MEASURES))
 HOURLY = TableSpec("session_stats_hourly", columns(session_start_hour=INT, **_MEASURES))
-PAGE_TOTALS = TableSpec(
-    "page_totals",
-    columns(
-        test_id=BIGINT,
-        student_id=BIGINT,
-        question_id=BIGINT,
-        first_start=TIMESTAMP,
-        last_end=TIMESTAMP,
-        sessions=BIGINT,
-    ),
-    key=tuple(PAGE),
+PAGE_VISITS = visit_history("session_stats_visits")
+TALLIES = TableSpec(
+    "session_stats_tallies",
+    columns(**_PERIOD, kind=STRING, id=BIGINT, pages=BIGINT),
+    key=(*_PERIOD, "kind", "id"),
+    partition_by="week",
+    partition_rule="coalesce(string(trunc(session_start_date, 'week')), 'undated')",
 )
-_DAY = "session_start_date"
+TOTALS = TableSpec("session_stats_totals", columns(**_PERIOD, pages=BIGINT, **_MEASURES))
+# The three tables above cannot change in one step. This one says whether they agree.
+CONSISTENCY = TableSpec("session_stats_consistency", columns(is_consistent=BOOLEAN))
+
+
+def _tally(pages: DataFrame) -> DataFrame:
+    """The ``pages`` and ``sessions`` that page totals, each with a ``sign``, add to each tally."""
+    no_date, no_hour = F.lit(None).cast(DATE), F.lit(None).cast(INT)
+    periods = (
+        (F.lit(False), utc_date("first_start"), utc_date("last_end"), no_hour),
+        (F.lit(True), no_date, no_date, utc_hour("first_start")),
+    )
+    in_periods = (F.struct(*period).cast(columns(**_PERIOD)) for period in periods)
+    ids = F.create_map(*(part for kind in _KINDS for part in (F.lit(kind), f"{kind}_id")))
+    return (
+        pages.select("*", F.inline(F.array(*in_periods)))
+        .select("*", F.explode(ids).alias("kind", "id"))
+        .groupBy(*TALLIES.key)
+        .agg(F.sum("sign").alias("pages"), F.sum(F.col("sign") * F.col("sessions")).alias("sessions"))
+    )
+
+
+def _totals(tallies: DataFrame, pages_before: Column) -> DataFrame:
+    """What changes to the tallies add to the measures of their periods."""
+    was_present, is_present = pages_before > 0, pages_before + F.col("pages") > 0
+    newcomers = F.when(F.col("id").isNotNull(), is_present.cast(INT) - was_present.cast(INT))
+
+    def summed(value: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0))
+
+    return tallies.groupBy(*_PERIOD).agg(
+        summed(F.col("pages"), "test").alias("pages"),
+        summed(F.col("sessions"), "test").alias("total_sessions"),
+        *(summed(newcomers, kind).alias(f"no_of_{kind}s_per_day") for kind in _KINDS),
+    )
+
+
+def _signed_pages(visits: DataFrame, sign: int) -> DataFrame:
+    return blocks.page_totals(visits).withColumn("sign", F.lit(sign))
+
+
+def _stored_for(table: Table, rows: DataFrame, on: list[str]) -> DataFrame:
+    """The table's rows that agree with one of ``rows`` in ``on``, from just their partitions."""
+    nearby = sieve(table.read(partitions_of(rows, table.spec)), rows, on)
+    return having_keys(nearby, rows.select(*on).distinct(), on)
 
 
 def _rebuild(log: DataFrame, gold: Warehouse) -> None:
-    gold.table(PAGE_TOTALS).replace(blocks.page_totals(log))
-    gold.table(DAILY).replace(pages_by_dates(gold.read(PAGE_TOTALS)))
-
-
-def _update(log: DataFrame, gold: Warehouse, since: datetime) -> None:
-    pages = gold.table(PAGE_TOTALS)
-    new_rows = log.where(F.col("processed_time") >= F.lit(since))
-    # The old log is read for the touched pages' history, but little of it reaches a shuffle.
-    nearby = sieve(log, new_rows, ATTEMPT).select(*VISIT).distinct()
-    with staged(having_keys(nearby, new_rows.select(*PAGE).distinct(), PAGE)) as history:
-        pages.upsert(blocks.page_totals(history))
-        pages.compact_if_due()
-        # Wherever a page was counted before, it was under the start date of one of its rows. So
-        # these days cover all that can change, even after a refresh that stopped half way.
-        days = history.select(utc_date(START).alias(_DAY)).distinct()
-        dated_pages = pages.read().withColumn(_DAY, utc_date("first_start"))
-        on_those_days = having_keys(dated_pages, days, [_DAY])
-        other_days = lacking_keys(gold.read(DAILY), days, [_DAY])
-        gold.table(DAILY).replace(other_days.unionByName(pages_by_dates(on_those_days)))
+    gold.table(PAGE_VISITS).replace(log.select(*VISIT).distinct())
+    with staged(_tally(_signed_pages(gold.read(PAGE_VISITS), 1))) as tallies:
+        gold.table(TALLIES).replace(tallies)
+        gold.table(TOTALS).replace(_totals(tallies, F.lit(0)))
+
+
+def _update(new_rows: DataFrame, gold: Warehouse) -> None:
+    visits, tallies, key = gold.table(PAGE_VISITS), gold.table(TALLIES), list(TALLIES.key)
+    with (
+        staged(new_rows.select(*VISIT).distinct()) as new,
+        # Any other page that passes the sieve passes whole, and so cancels out below.
+        staged(sieve(visits.read(partitions_of(new, PAGE_VISITS)), new, PAGE)) as old,
+        staged(_tally(_signed_pages(old, -1).union(_signed_pages(old.union(new), 1)))) as changes,
+    ):
+        stored = _stored_for(tallies, changes, key).withColumnRenamed("pages", "before")
+        sums = (F.sum(name).alias(name) for name in ("before", "pages", "sessions"))
+        both = changes.unionByName(stored, allowMissingColumns=True).fillna(0, ["before"])
+        with staged(both.groupBy(*key).agg(*sums)) as compared:
+            tallies.upsert(compared.withColumn("pages", F.col("before") + F.col("pages")))
+            totals = gold.read(TOTALS).unionByName(_totals(compared, F.col("before")))
+            sums = (F.sum(name).alias(name) for name in ("pages", *_MEASURES))
+            gold.table(TOTALS).replace(totals.groupBy(*_PERIOD).agg(*sums).where("pages > 0"))
+        visits.upsert(new)
+    visits.compact_if_due()
+    tallies.compact_if_due()
+
+
+def _mark(gold: Warehouse, is_consistent: bool) -> None:
+    one_row = gold.spark.range(1, numPartitions=1)
+    gold.table(CONSISTENCY).replace(one_row.withColumn("is_consistent", F.lit(is_consistent)))
 
 
 def refresh_session_stats(log: DataFrame, gold: Warehouse, since: datetime | None = None) -> None:
@@ -81,21 +139,25 @@ def refresh_session_stats(log: DataFrame, gold: Warehouse, since: datetime | Non
     Args:
         since: The time of the previous refresh; rows processed from then on are new, however long
             ago their visits were. Too early a time costs only work, so allow for the stream's
-            micro-batch that was under way. Without one, both tables are built from scratch.
+            micro-batch that was under way. Without one, or after a refresh that was stopped half
+            way, everything is built from the whole log.
     """
-    if since and gold.table(PAGE_TOTALS).exists() and gold.table(DAILY).exists():
-        _update(log, gold, since)
+    can_update = since and not gold.read(CONSISTENCY).where("is_consistent").isEmpty()
+    _mark(gold, is_consistent=False)
+    if can_update:
+        _update(logged_since(log, since), gold)
     else:
         _rebuild(log, gold)
-    gold.table(HOURLY).replace(pages_by_hour(gold.read(PAGE_TOTALS)))
+    _mark(gold, is_consistent=True)
+    gold.table(DAILY).replace(gold.read(TOTALS).where("NOT by_hour"))
+    gold.table(HOURLY).replace(gold.read(TOTALS).where("by_hour"))
 
 
 def with_refresh_status(before: DataFrame, after: DataFrame) -> DataFrame:
     """The daily table ``after`` a refresh, each row marked ``new``, ``changed`` or ``same``."""
 
     def packed(table: DataFrame, name: str) -> DataFrame:
-        dates = F.struct(_DAY, "session_end_date").alias("dates")
-        return table.select(dates, F.struct(*_MEASURES).alias(name))
+        return table.select(F.struct(*_DATES).alias("dates"), F.struct(*_MEASURES).alias(name))
 
     old, new = F.col("old"), F.col("new")
     status = F.when(old.isNull(), "new").when(old == new, "same").otherwise("changed")

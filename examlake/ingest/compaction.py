@@ -1,40 +1,48 @@
 """Rewrites the append-only session log without its retries, replays and broken rows."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.nulls import all_present
-from examlake.functions.times import utc_date
 from examlake.schema import BIGINT, DATE, END, SESSION_LOG, START, VISIT
+from examlake.sources.dated_log import logged_since, on_days_touched
 from examlake.sources.quarantine import Quarantine
+from examlake.sources.scratch import staged
 from examlake.sources.warehouse import Warehouse
 
 COMPACTED_LOG = replace(
     SESSION_LOG.with_columns(copies=BIGINT, event_date=DATE),
     name="session_log_compacted",
-    partition_by=("event_date",),
+    partition_by="event_date",
 )
 
 
-def compact_session_log(log: DataFrame, warehouse: Warehouse, quarantine: Quarantine) -> DataFrame:
+def compact_session_log(
+    log: DataFrame, warehouse: Warehouse, quarantine: Quarantine, since: datetime | None = None
+) -> DataFrame:
     """Write each visit once, in a folder per ``event_date``, and return the written table.
 
     A visit keeps its first ``processed_time`` and the number of its ``copies``. Rows that hold a
-    null or end before they start go to the quarantine, so every input row is accounted for.
+    null or end before they start go to the quarantine, unless an earlier run put them there, so
+    every input row is accounted for once.
+
+    Args:
+        since: The time of the previous run. Only the days that later rows touch are rewritten.
     """
+    table = warehouse.table(COMPACTED_LOG)
+    since = since if table.exists() else None
     has_null = ~all_present(*SESSION_LOG.columns)
     fault = F.when(has_null, "null_field").when(F.col(END) < F.col(START), "ends_before_start")
-    quarantine.add(SESSION_LOG, log.withColumn("error_reason", fault).where(fault.isNotNull()))
+    broken = log.where(fault.isNotNull()).select(*SESSION_LOG.columns, fault.alias("error_reason"))
+    with staged(logged_since(broken.exceptAll(quarantine.read(SESSION_LOG)), since)) as unfiled:
+        quarantine.add(SESSION_LOG, unfiled)
 
-    visits = (
-        log.where(fault.isNull())
-        .groupBy(*VISIT)
+    table.replace_partitions(
+        on_days_touched(log.where(fault.isNull()), since)
+        .groupBy(*VISIT, "event_date")
         .agg(F.min("processed_time").alias("processed_time"), F.count("*").alias("copies"))
-        .withColumn("event_date", utc_date(START))
     )
-    table = warehouse.table(COMPACTED_LOG)
-    # Rebalancing gives quiet days one file each and splits busy days over many tasks.
-    table.replace(visits.hint("rebalance", "event_date"))
     return table.read()

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from examlake.ingest import checks
 from examlake.operators.keyed import effective_changes, latest_per_key
 from examlake.operators.numbering import highest_key, number_rows
-from examlake.schema import BATCH_TABLES, BIGINT, CATALOG, DATE, STRING, TableSpec, columns
+from examlake.schema import BATCH_TABLES, BIGINT, CATALOG, DATE, INT, STRING, TableSpec, columns
 from examlake.session import side_by_side
 from examlake.sources.batches import BatchId
 from examlake.sources.landing import Landing
+from examlake.sources.partitions import partitions_of
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.scratch import staged
 from examlake.sources.tables import Tables
@@ -30,6 +31,7 @@ LOAD_HISTORY = TableSpec(
     "load_history",
     columns(
         run_date=DATE,
+        run_no=INT,
         table_name=STRING,
         landed_rows=BIGINT,
         rejected_rows=BIGINT,
@@ -58,12 +60,17 @@ def winning_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def load_table(
-    landed: DataFrame, spec: TableSpec, warehouse: Warehouse, quarantine: Quarantine
+    landed: DataFrame,
+    spec: TableSpec,
+    warehouse: Warehouse,
+    quarantine: Quarantine,
+    run: BatchId | None = None,
 ) -> LoadResult:
     """Merge one batch into its table, which is created if it is absent.
 
     Rows with a null key, a missing parent or a rival version go to the quarantine. Stored rows are
     neither checked nor deleted. If the merge fails, the error is raised and the table is as before.
+    Only the partitions that the batch falls in are read, and a ``run`` files its rejects once.
     """
     table = warehouse.table(spec)
     screened, merged = Observation(), Observation()
@@ -73,8 +80,11 @@ def load_table(
         F.count_if(~checks.is_clean()).alias("rejected_rows"),
     )
     with staged(batch) as checked:
-        quarantine.add(spec, checks.rejected_rows(checked, spec))
-        changes = effective_changes(table.read(), winning_rows(checked, spec), spec).observe(
+        if not screened.get["landed_rows"] and table.exists():
+            return LoadResult(spec.name, 0, 0, 0, 0)
+        quarantine.add(spec, checks.rejected_rows(checked, spec), run)
+        stored = table.read(partitions_of(checks.accepted_rows(checked, spec), spec))
+        changes = effective_changes(stored, winning_rows(checked, spec), spec).observe(
             merged,
             F.count_if(F.col("change_type") == "inserted").alias("inserted_rows"),
             F.count_if(F.col("change_type") == "updated").alias("changed_rows"),
@@ -87,12 +97,16 @@ def load_table(
 
 
 def _load_parents_first(
-    landing: Landing, warehouse: Warehouse, quarantine: Quarantine, specs: Sequence[TableSpec]
+    landing: Landing,
+    warehouse: Warehouse,
+    quarantine: Quarantine,
+    specs: Sequence[TableSpec],
+    run: BatchId | None = None,
 ) -> list[LoadResult]:
     """Load tables of equal depth together, and return the results in the order of ``specs``."""
 
     def load(spec: TableSpec) -> LoadResult:
-        return load_table(landing.read(spec), spec, warehouse, quarantine)
+        return load_table(landing.read(spec), spec, warehouse, quarantine, run)
 
     results = {}
     for depth in sorted({spec.depth for spec in specs}):
@@ -106,22 +120,24 @@ def load_all(
     warehouse: Warehouse,
     quarantine: Quarantine,
     specs: Sequence[TableSpec] = BATCH_TABLES,
+    run: BatchId | None = None,
 ) -> list[LoadResult]:
     """Load each of ``specs``, parents first, and record the counts in ``load_history``.
 
     A child is checked against its parents as this run leaves them, so a new test can land together
-    with its questions, choices and answers.
+    with its questions, choices and answers. A numbered ``run`` is filed and recorded only once.
     """
-    results = _load_parents_first(landing, warehouse, quarantine, specs)
+    results = _load_parents_first(landing, warehouse, quarantine, specs, run)
     entries = [
         warehouse.read(spec)
         .agg(F.count("*").alias("final_rows"))
         .withColumns({name: F.lit(value) for name, value in asdict(result).items()})
         for spec, result in zip(specs, results)
     ]
-    history = reduce(DataFrame.unionByName, entries)
-    history = history.withColumn("run_date", F.lit(quarantine.run_date))
-    warehouse.log(LOAD_HISTORY).append(history.to(LOAD_HISTORY.schema), BatchId.fresh())
+    history = reduce(DataFrame.unionByName, entries).withColumns(
+        {"run_date": F.lit(quarantine.run_date), "run_no": F.lit(run.number if run else None)}
+    )
+    warehouse.log(LOAD_HISTORY).append(history.to(LOAD_HISTORY.schema), run or BatchId.fresh())
     return results
 
 

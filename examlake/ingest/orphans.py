@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from examlake.ingest import checks
 from examlake.schema import BATCH_TABLES, TableSpec
 from examlake.session import side_by_side
+from examlake.sources.batches import BatchId
 from examlake.sources.landing import Landing
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.scratch import materialize
@@ -33,12 +34,14 @@ def _describe(rejected: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def quarantine_orphans(landing: Landing, stored: Tables, quarantine: Quarantine) -> DataFrame:
+def quarantine_orphans(
+    landing: Landing, stored: Tables, quarantine: Quarantine, batch: BatchId | None = None
+) -> DataFrame:
     """File the orphans of every landed batch, and list each violation with the id it misses."""
 
     def file_and_list(spec: TableSpec) -> DataFrame:
         rejected = materialize(orphans(landing.read(spec), spec, stored))
-        quarantine.add(spec, rejected)
+        quarantine.add(spec, rejected, batch)
         return _describe(rejected, spec)
 
     children = [spec for spec in BATCH_TABLES if spec.parents]

@@ -95,7 +95,7 @@ def predict_attempt_time(tables: Tables, cutoff: datetime) -> DataFrame:
 
 def _early_activity(tables: Tables, until: datetime) -> DataFrame:
     """Each attempt that started before ``until``, with what it did in its first ten minutes."""
-    log = tables.session_log
+    log = tables.stays
     totals = materialize(blocks.attempt_totals(log).select(*ATTEMPT, "first_start", "log_rows"))
     starts = totals.where(F.col("first_start") < F.lit(until))
     salting = Salting(totals.select(*ATTEMPT, F.col("log_rows").alias("count")))

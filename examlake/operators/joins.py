@@ -11,6 +11,8 @@ MAX_HOT_KEYS = 10_000
 SIEVE_WORDS = 2**22
 # The fewest rows that are worth a salt of their own.
 MIN_ROWS_PER_SALT = 50_000
+# The most parts into which ``salted_lookup`` splits a key.
+MAX_SALTS = 4096
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
@@ -31,6 +33,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table, [*on, "_route"], how).drop("_route")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left join that splits a hot key without help from broadcasts or adaptive execution.
+
+    Rows are salted by the columns ``spread_by``, and a row of ``table`` is repeated for just the
+    salts that occur with its key. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(MAX_SALTS)))
+    repeated = salted.select(*on, "_salt").distinct().join(table, list(on))
+    return lookup(salted, repeated, [*on, "_salt"]).drop("_salt")
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     wanted = keys.select(*(F.col(name).alias(f"_key_{name}") for name in on))
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in on], how)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from examlake.operators.joins import sieve, sieved_out
 from examlake.schema import TableSpec
 
+# An optional column that marks the rows which gain no advantage in a tie from being stored.
+PROVISIONAL = "_provisional"
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order``, then by its other columns in turn.
@@ -35,11 +38,15 @@ def merge(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     one wins a tie. Otherwise ``incoming`` must hold one row per key, which replaces the stored row.
     Stored rows that certainly have no new version are passed on without being shuffled.
     """
-    stored_wins_ties = F.lit(bool(spec.recency))
-    contested = sieve(stored, incoming, spec.key).withColumn("_preferred", stored_wins_ties)
-    versions = contested.unionByName(incoming.withColumn("_preferred", ~stored_wins_ties))
-    winners = latest_per_key(versions, spec.key, [*spec.recency, "_preferred"])
-    return sieved_out(stored, incoming, spec.key).unionByName(winners.drop("_preferred"))
+
+    def ranked(rows: DataFrame, wins_ties: bool) -> DataFrame:
+        is_provisional = F.col(PROVISIONAL) if PROVISIONAL in rows.columns else F.lit(False)
+        return rows.withColumn("_standing", F.when(is_provisional, 0).otherwise(1 + wins_ties))
+
+    contested = ranked(sieve(stored, incoming, spec.key), wins_ties=bool(spec.recency))
+    versions = contested.unionByName(ranked(incoming, wins_ties=not spec.recency))
+    winners = latest_per_key(versions, spec.key, [*spec.recency, "_standing"])
+    return sieved_out(stored, incoming, spec.key).unionByName(winners.drop("_standing"))
 
 
 def effective_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:

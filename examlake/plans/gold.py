@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.gold import activity, daily, from_topic, session_stats
+from examlake.gold import activity, backfill, daily, from_topic, session_stats
 from examlake.plans.sandbox import LAST_REFRESH, sandbox
 from examlake.reports import timelines
 from examlake.schema import CATALOG, SESSION_MESSAGES
+from examlake.sources.batches import BatchId
+from examlake.sources.dated_log import DATED_SESSION_LOG, dated, logged_since
+from examlake.sources.partitions import is_one_of
 from examlake.sources.streams import replay
 
 
@@ -38,6 +41,22 @@ def refresh_gold_session_stats(
     return session_stats.with_refresh_status(before, lake.gold.read(session_stats.DAILY))
 
 
+def backfill_activity_by_date(
+    spark: SparkSession, data_dir: str, last_run: datetime = LAST_REFRESH
+) -> DataFrame:
+    """Each test's daily activity, published as of ``last_run`` and then brought up to date with the
+    rest of the log, with whether that ``rebuilt`` the row's day."""
+    export, lake = sandbox(spark, data_dir, stored=())
+    rows, log = dated(export.session_log), lake.silver.log(DATED_SESSION_LOG)
+    log.append(rows.where(F.col("processed_time") < F.lit(last_run)), BatchId.fresh())
+    backfill.rebuild_activity(lake.silver, lake.gold)
+    log.append(logged_since(rows, last_run), BatchId.fresh())
+    days = backfill.days_with_new_visits(lake.silver, last_run)
+    backfill.rebuild_activity(lake.silver, lake.gold, days)
+    report = lake.gold.read(backfill.ACTIVITY_BY_DATE)
+    return report.withColumn("rebuilt", is_one_of(F.col("event_date"), days))
+
+
 def approx_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tests, students and attempts by day, by week and overall, from daily sketches."""
     export, lake = sandbox(spark, data_dir)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake import schema
-from examlake.ingest import compaction, load, orphans, recovery
+from examlake.ingest import compaction, deliveries, load, orphans, recovery
 from examlake.operators.keyed import effective_changes
 from examlake.plans.sandbox import LAST_LOAD, sandbox
+from examlake.sources.batches import BatchId
 from examlake.sources.landing import ExportedLanding
 
 
@@ -60,6 +61,18 @@ def batch_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a load of all six tables, parents first."""
     export, lake = sandbox(spark, data_dir)
     load.load_all(ExportedLanding(export), lake.silver, lake.quarantine)
+    return lake.silver.log(load.LOAD_HISTORY).read().drop("run_date", "run_no")
+
+
+def daily_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of three daily loads into an empty lake: the export's stored tables land before
+    the first, its landed batches before the second, and nothing before the third."""
+    export, lake = sandbox(spark, data_dir, stored=())
+    for arrivals in (export, ExportedLanding(export)):
+        for spec in schema.BATCH_TABLES:
+            lake.bronze.sink(spec).append(arrivals.read(spec), BatchId.fresh())
+        deliveries.load_new_files(lake)
+    deliveries.load_new_files(lake)
     return lake.silver.log(load.LOAD_HISTORY).read().drop("run_date")
 
 

@@ -16,16 +16,23 @@ from examlake.schema import (
     TOPIC_ORDER,
     USER_SESSION_LOG,
 )
+from examlake.sources.lake import Lake
 from examlake.sources.landing import ExportedLanding
 from examlake.sources.streams import replay, replay_in_order
 from examlake.streaming import activity, alerts, dedup, ingest, scoreboard, sittings
 from examlake.streaming.runner import Runner
 
 
+def _one_off_runner(lake: Lake) -> Runner:
+    """A plan's checkpoint is never resumed, so its state is sized for the cores there are now."""
+    cores = lake.silver.spark.sparkContext.defaultParallelism
+    return Runner(lake.checkpoints, state_partitions=cores)
+
+
 def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the topic puts into an empty session log and an empty answer folder."""
     export, lake = sandbox(spark, data_dir, stored=())
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     messages = replay(export, SESSION_MESSAGES)
     ingest.ingest_visits(messages, lake, runner).awaitTermination()
     logged = lake.silver.session_log.withColumn("sink", F.lit(SESSION_LOG.name))
@@ -35,10 +42,18 @@ def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.unionByName(landed, allowMissingColumns=True).select("sink", *ids, *times)
 
 
+def stream_replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that replaying the topic adds to the session log, stamped with their arrival."""
+    export, lake = sandbox(spark, data_dir)
+    messages = replay_in_order(export, SESSION_MESSAGES, TOPIC_ORDER)
+    ingest.replay_topic(messages, lake.silver, _one_off_runner(lake)).awaitTermination()
+    return lake.silver.log(SESSION_LOG).read()
+
+
 def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's invalid messages, each with the reason under which it was quarantined."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     messages = replay(export, SESSION_MESSAGES)
     ingest.quarantine_messages(messages, lake.quarantine, runner).awaitTermination()
     quarantined = lake.quarantine.read(SESSION_MESSAGES)
@@ -48,7 +63,7 @@ def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that a continuous load of the landed files inserts or updates."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     landed = ExportedLanding(export).stream(ANSWER)
     ingest.load_answers(landed, lake.silver, lake.quarantine, runner).awaitTermination()
     landed_ids = ExportedLanding(export).read(ANSWER).select(*ANSWER.key).distinct()
@@ -59,7 +74,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's on-time events without their retries."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     messages = replay_in_order(export, SESSION_MESSAGES, TOPIC_ORDER)
     dedup.deduplicate_visits(messages, lake.gold, runner).awaitTermination()
     return lake.gold.log(dedup.UNIQUE_VISITS).read()
@@ -68,7 +83,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of visits, tests, students and questions per clock hour."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     log = replay_in_order(export, SESSION_LOG, ["processed_time"])
     activity.track_hourly_activity(log, lake.gold, runner).awaitTermination()
     return lake.gold.read(activity.HOURLY_ACTIVITY)
@@ -77,7 +92,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each attempt's progress."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     log = replay(export, SESSION_LOG)
     activity.track_attempt_progress(log, export, lake.gold, runner).awaitTermination()
     return lake.gold.read(activity.ATTEMPT_PROGRESS)
@@ -86,7 +101,7 @@ def stream_attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_infer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sittings that the live job has closed, and those still open when the log ends."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     log = replay_in_order(export, SESSION_LOG, ["processed_time"])
     sittings.track_sittings(log, lake.gold, runner).awaitTermination()
     closed = lake.gold.log(sittings.SITTINGS).read()
@@ -96,7 +111,7 @@ def stream_infer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expired_session_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on answers without a valid login, raised or still pending when the input ends."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     messages = replay_in_order(export, SESSION_MESSAGES, TOPIC_ORDER)
     logins = replay_in_order(export, USER_SESSION_LOG, ["session_timestamp"])
     alerts.raise_login_alerts(messages, logins, lake.gold, runner).awaitTermination()
@@ -107,7 +122,7 @@ def stream_expired_session_alerts(spark: SparkSession, data_dir: str) -> DataFra
 def stream_question_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of current and right answers per question."""
     export, lake = sandbox(spark, data_dir)
-    runner = Runner(lake.checkpoints)
+    runner = _one_off_runner(lake)
     messages = replay(export, SESSION_MESSAGES)
     scoreboard.track_scoreboard(messages, export, lake.gold, runner).awaitTermination()
     return lake.gold.read(scoreboard.SCOREBOARD)

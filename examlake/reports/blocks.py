@@ -33,32 +33,36 @@ def visits(session_log: DataFrame) -> DataFrame:
     return session_log.where(is_visit()).select(*VISIT).distinct()
 
 
-def attempt_totals(session_log: DataFrame, timer: Timer = elapsed) -> DataFrame:
+def _time_on_pages(timer: Timer) -> list[Column]:
+    return [
+        F.min(START).alias("first_start"),
+        F.max(END).alias("last_end"),
+        total(timer(START, END) * F.col("log_rows").cast("double")).alias("active_us"),
+    ]
+
+
+def attempt_totals(stays: DataFrame, timer: Timer = elapsed) -> DataFrame:
     """Per attempt in the raw log: its rows, first start, last end and time on pages."""
     return (
-        session_log.where(all_present(*ATTEMPT))
+        stays.where(all_present(*ATTEMPT))
         .groupBy(*ATTEMPT)
         .agg(
-            F.count("*").alias("log_rows"),
-            F.min(START).alias("first_start"),
-            F.max(END).alias("last_end"),
-            total(timer(START, END)).alias("active_us"),
-            F.sum(hour_boundaries(START, END)).alias("boundary_hours"),
+            F.sum("log_rows").alias("log_rows"),
+            *_time_on_pages(timer),
+            F.sum(hour_boundaries(START, END) * F.col("log_rows")).alias("boundary_hours"),
         )
     )
 
 
-def page_totals(session_log: DataFrame, timer: Timer = elapsed) -> DataFrame:
-    """Per page in the raw log, null ids included: first start, last end, time and visits.
+def page_times(stays: DataFrame, timer: Timer = elapsed) -> DataFrame:
+    """Per page in the raw log, null ids included: first start, last end and time on it."""
+    return stays.groupBy(*PAGE).agg(*_time_on_pages(timer))
 
-    Spark drops the measures that a report does not select, and with ``sessions`` a whole shuffle.
-    """
-    return session_log.groupBy(*PAGE).agg(
-        F.min(START).alias("first_start"),
-        F.max(END).alias("last_end"),
-        total(timer(START, END)).alias("active_us"),
-        F.count_distinct("session_id").alias("sessions"),
-    )
+
+def page_totals(session_log: DataFrame, timer: Timer = elapsed) -> DataFrame:
+    """``page_times``, and each page's number of distinct visit ids as ``sessions``."""
+    pages = session_log.withColumn("log_rows", F.lit(1)).groupBy(*PAGE)
+    return pages.agg(*_time_on_pages(timer), F.count_distinct("session_id").alias("sessions"))
 
 
 def answer_key(choice: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def _is_started() -> Column:
 def _timed_attempts(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """Every assigned attempt with its totals from the log, which are null if it never started."""
     assigned = blocks.attempts(tables.test_assignment)
-    return assigned.join(blocks.attempt_totals(tables.session_log, timer), ATTEMPT, "left")
+    return assigned.join(blocks.attempt_totals(tables.stays, timer), ATTEMPT, "left")
 
 
 def _with_deadline(attempts: DataFrame, tables: Tables) -> DataFrame:
@@ -50,7 +50,7 @@ def _count_tests_and_attempts(rows: DataFrame, state: str) -> DataFrame:
 
 def tests_started(tables: Tables) -> DataFrame:
     """One row: how many tests, and how many attempts at them, appear in the session log."""
-    return _count_tests_and_attempts(tables.session_log, "started")
+    return _count_tests_and_attempts(tables.stays, "started")
 
 
 def tests_completed(tables: Tables) -> DataFrame:

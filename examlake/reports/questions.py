@@ -48,7 +48,7 @@ def question_arrivals(tables: Tables) -> DataFrame:
     """Per question in the log: how often students came to it straight from another question, in
     any test, and how often an attempt came back to it after leaving."""
     openings = (
-        tables.session_log.where(all_present(START, "question_id"))
+        tables.stays.where(all_present(START, "question_id"))
         .select(*PAGE, START)
         .distinct()
         # Unlike test_id this is never null, so both paths share one pass over the log.
@@ -78,7 +78,7 @@ def question_arrivals(tables: Tables) -> DataFrame:
 
 def _timed_answers(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """Each answer, graded, with its page's span and the time from first opening to answering."""
-    timed = tables.answer.join(blocks.page_totals(tables.session_log), PAGE, "left")
+    timed = tables.answer.join(blocks.page_times(tables.stays), PAGE, "left")
     return blocks.graded(timed, tables.choice).withColumns(
         {
             "spent_us": timer("first_start", "last_end"),
@@ -109,6 +109,7 @@ def question_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     Times cover only students who answered. A question without a correct choice has neither right
     nor wrong answers.
     """
+    tables = tables.reading_log_once()
     when_right = F.when(F.col("is_right"), F.col("to_answer_us"))
     answers = (
         _timed_answers(tables, timer)

@@ -31,22 +31,16 @@ def _page_measures() -> list[Column]:
     ]
 
 
-def pages_by_dates(pages: DataFrame) -> DataFrame:
-    """``blocks.page_totals`` summed up by the dates of each page's first start and last end."""
-    return pages.groupBy(
-        utc_date("first_start").alias("session_start_date"),
-        utc_date("last_end").alias("session_end_date"),
-    ).agg(*_page_measures())
-
-
-def pages_by_hour(pages: DataFrame) -> DataFrame:
-    """``blocks.page_totals`` summed up by the hour of day of each page's first start."""
-    return pages.groupBy(utc_hour("first_start").alias("session_start_hour")).agg(*_page_measures())
-
-
 def session_stats_daily(tables: Tables) -> DataFrame:
-    """Tests, students, visits and questions for each pair of start and end date."""
-    return pages_by_dates(blocks.page_totals(tables.session_log))
+    """Tests, students, visits and questions by the dates of each page's first start and last end."""
+    return (
+        blocks.page_totals(tables.session_log)
+        .groupBy(
+            utc_date("first_start").alias("session_start_date"),
+            utc_date("last_end").alias("session_end_date"),
+        )
+        .agg(*_page_measures())
+    )
 
 
 def session_stats_hourly(tables: Tables) -> DataFrame:
@@ -54,7 +48,8 @@ def session_stats_hourly(tables: Tables) -> DataFrame:
 
     Later visits to a question count in the hour of the attempt's first visit to it.
     """
-    return pages_by_hour(blocks.page_totals(tables.session_log))
+    hour = utc_hour("first_start").alias("session_start_hour")
+    return blocks.page_totals(tables.session_log).groupBy(hour).agg(*_page_measures())
 
 
 def session_duration_stats(tables: Tables) -> DataFrame:

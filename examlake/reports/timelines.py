@@ -24,7 +24,7 @@ def _questions_so_far(in_visit_order: bool) -> WindowSpec:
 
 def attempt_time(tables: Tables) -> DataFrame:
     """Per attempt in the log: its time on pages, in exact hours and in clock hours crossed."""
-    return blocks.attempt_totals(tables.session_log).select(
+    return blocks.attempt_totals(tables.stays).select(
         *ATTEMPT,
         "log_rows",
         F.col("first_start").alias("test_start_time"),
@@ -58,7 +58,7 @@ def overtime_submissions(
     should have refused the submission. An attempt without log rows gives one row of nulls.
     Questions are taken by id or, ``in_visit_order``, as the student first opened them.
     """
-    pages = blocks.page_totals(tables.session_log, timer)
+    pages = blocks.page_times(tables.stays, timer)
     running = total("active_us").over(_questions_so_far(in_visit_order))
     deadlines = tables.test.select("test_id", "deadline")
     submitted = blocks.submitted_attempts(tables.test_assignment)
@@ -86,7 +86,7 @@ def question_timeline(
     The running time takes questions by id or, ``in_visit_order``, as they were first opened.
     """
     openings = (
-        tables.session_log.where(all_present(START, END))
+        tables.stays.where(all_present(START, END))
         .groupBy(*PAGE, START)
         .agg(F.max(END).alias(END))
     )

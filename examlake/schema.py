@@ -28,6 +28,10 @@ TEST_QUESTION = ["test_id", "question_id"]
 # The order of an attempt's visits. Client clocks are coarse, so start times alone often tie.
 VISIT_ORDER = [START, "session_id", END, "question_id"]
 TOPIC_ORDER = ["msg_time", "msg_partition", "msg_offset"]
+# Tests are numbered as they are written and most are open for days, so a day's rows fall in few
+# ranges of test ids. The ranges wrap around, which bounds the number of a table's partitions.
+TESTS_PER_RANGE = 1024
+TEST_RANGES = 2**16
 
 
 def columns(**types: T.DataType) -> T.StructType:
@@ -44,7 +48,9 @@ class TableSpec:
         parents: Tables this one points to, each through the column named like the parent's key.
         recency: Columns that decide, greatest first, between two versions of a key. Without any,
             the version that was loaded last stands.
-        partition_by: Columns by which the files are laid out.
+        partition_by: The column by which the files are laid out.
+        partition_rule: SQL that derives that column from the key, if the table does not have it.
+            It must never give null.
     """
 
     name: str
@@ -52,7 +58,8 @@ class TableSpec:
     key: tuple[str, ...] = ()
     parents: tuple[TableSpec, ...] = ()
     recency: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
+    partition_rule: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -69,6 +76,12 @@ class TableSpec:
         return replace(self, schema=T.StructType([*self.schema, *columns(**types)]))
 
 
+def by_test_range(test_id: str = "test_id") -> dict[str, str]:
+    """The settings that lay a table out by ranges of the SQL expression ``test_id``."""
+    rule = f"coalesce(pmod({test_id} div {TESTS_PER_RANGE}, {TEST_RANGES}), -1)"
+    return {"partition_by": "test_range", "partition_rule": rule}
+
+
 TEST = TableSpec(
     "test",
     # deadline is the time allowed in hours; status is 1 for active and 0 for inactive.
@@ -105,6 +118,8 @@ ANSWER = TableSpec(
     key=("answer_id",),
     parents=(TEST, QUESTION, CHOICE, STUDENT),
     recency=("answer_timestamp", "choice_id"),
+    # The test is taken from the key, so that all versions of an answer meet in one partition.
+    **by_test_range("try_cast(split_part(answer_id, '-', 2) AS bigint)"),
 )
 TEST_ASSIGNMENT = TableSpec(
     "test_assignment",
@@ -149,6 +164,13 @@ SESSION_MESSAGES = TableSpec(
     columns(msg_offset=BIGINT, msg_partition=INT, msg_time=TIMESTAMP, msg_value=BINARY),
 )
 
+
+def visit_history(name: str) -> TableSpec:
+    """A table in which a job remembers every visit that it has seen, once."""
+    visit = T.StructType([SESSION_LOG.schema[column] for column in VISIT])
+    return TableSpec(name, visit, key=tuple(VISIT), **by_test_range())
+
+
 # Parents come before their children.
 CATALOG = (TEST, STUDENT, QUESTION, CHOICE)
 BATCH_TABLES = (*CATALOG, ANSWER, TEST_ASSIGNMENT)

@@ -41,17 +41,24 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``defaults`` that the user has not set."""
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], required: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply, for the length of the block, ``required`` and the ``defaults`` that are not set."""
     with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        before = {name: spark.conf.get(name, None) for name in (*defaults, *required)}
+        changed = {name: value for name, value in defaults.items() if before[name] is None}
+        changed.update(required)
+        for name, value in changed.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name in changed:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])
 
 
 def side_by_side(

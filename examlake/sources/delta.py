@@ -4,24 +4,40 @@ These classes have the same methods as those in ``examlake.sources.parquet``. Pr
 stores without an atomic rename, and wherever several jobs write one table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from examlake.operators.keyed import PROVISIONAL
 from examlake.schema import TableSpec
 from examlake.sources.batches import BatchId
 from examlake.sources.files import Folder
+from examlake.sources.partitions import Partitions, as_stored, is_one_of, partitions_of
 from examlake.sources.scratch import staged
 from examlake.sources.tables import empty_table
 
 
-def merge_statement(target: str, source: str, spec: TableSpec) -> str:
-    """The SQL that upserts ``source`` into ``target`` by the table's key and recency."""
-    same_key = " AND ".join(f"stored.{name} <=> landed.{name}" for name in spec.key)
-    landed, stored = (
-        ", ".join(f"{side}.{name}" for name in spec.recency) for side in ("landed", "stored")
+def _compare(names: Sequence[str], operator: str) -> str:
+    sides = (", ".join(f"{side}.{name}" for name in names) for side in ("landed", "stored"))
+    return f" {operator} ".join(f"struct({side})" for side in sides)
+
+
+def merge_statement(
+    target: str, source: str, spec: TableSpec, partitions: Partitions = None
+) -> str:
+    """The SQL that upserts ``source``, which lies in ``partitions``, into ``target``."""
+    matches = [f"stored.{name} <=> landed.{name}" for name in spec.key]
+    if partitions:
+        values = ", ".join(f"'{value}'" for value in sorted(partitions))
+        matches.append(f"string(stored.{spec.partition_by}) IN ({values})")
+    wins_tie = (
+        f"stored.{PROVISIONAL} AND {_compare(spec.recency, '=')}"
+        f" AND (NOT landed.{PROVISIONAL} OR {_compare(spec.columns, '>')})"
     )
-    if_newer = f" AND struct({landed}) > struct({stored})" if spec.recency else ""
+    if_newer = f" AND ({_compare(spec.recency, '>')} OR {wins_tie})" if spec.recency else ""
     return (
-        f"MERGE INTO {target} AS stored USING {source} AS landed ON {same_key}"
+        f"MERGE INTO {target} AS stored USING {source} AS landed ON {' AND '.join(matches)}"
         f" WHEN MATCHED{if_newer} THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
     )
 
@@ -35,32 +51,44 @@ class _DeltaFolder:
         """Whether the table has had a commit."""
         return bool((self.root / "_delta_log").names())
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows with their declared types; none if the table is absent."""
         if not self.exists():
             return empty_table(self.root.spark, self.spec)
-        return self.root.spark.read.format("delta").load(self.root.uri).to(self.spec.schema)
+        rows = self.root.spark.read.format("delta").load(self.root.uri)
+        if partitions is not None:
+            rows = rows.where(is_one_of(F.col(self.spec.partition_by), partitions))
+        return rows.to(self.spec.schema)
+
+    def _stored(self, rows: DataFrame, provisional: bool = False) -> DataFrame:
+        marked = rows.withColumn(PROVISIONAL, F.lit(provisional)) if self.spec.recency else rows
+        return as_stored(marked, self.spec)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.spec.columns).write.format("delta")
-        return writer.partitionBy(*self.spec.partition_by) if self.spec.partition_by else writer
+    def _writer(self, rows: DataFrame, provisional: bool = False) -> DataFrameWriter:
+        writer = self._stored(rows, provisional).write.format("delta")
+        return writer.partitionBy(self.spec.partition_by) if self.spec.partition_by else writer
 
 
 class DeltaTable(_DeltaFolder):
-    """A table that is replaced whole or, if it has a key, upserted."""
+    """A table that is replaced whole or by partition or, if it has a key, upserted."""
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's next version."""
         self._writer(rows).mode("overwrite").save(self.root.uri)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of the partitions that they fall in, and touch no others."""
+        self._writer(rows).save(self.root.uri, mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def upsert(self, rows: DataFrame, provisional: bool = False) -> None:
         """Merge ``rows``, one per key, into the table, creating it if it is absent."""
         if not self.exists():
-            self._writer(rows).save(self.root.uri)
+            self._writer(rows, provisional).save(self.root.uri)
             return
         # A merge reads its source twice.
-        with staged(rows.select(*self.spec.columns)) as source:
-            statement = merge_statement(f"delta.`{self.root.uri}`", "{source}", self.spec)
+        with staged(self._stored(rows, provisional)) as source:
+            target, touched = f"delta.`{self.root.uri}`", partitions_of(source, self.spec)
+            statement = merge_statement(target, "{source}", self.spec, touched)
             source.sparkSession.sql(statement, source=source)
 
     def compact(self) -> None:

@@ -24,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    def full_uri(self) -> str:
+        """The location with its scheme, as it starts the paths that Spark reports."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this location."""
         return self._fs.exists(self._path)

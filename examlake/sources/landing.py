@@ -1,19 +1,21 @@
 """Landed (bronze) batches: unchecked rows that wait for the next load."""
 
-from datetime import datetime, timezone
+import re
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.schema import CATALOG, STRING, TableSpec
+from examlake.schema import CATALOG, STRING, TableSpec, columns
 from examlake.sources.files import Folder
 from examlake.sources.parquet import ParquetLog, read_files
 from examlake.sources.streams import file_stream
-from examlake.sources.tables import Export
+from examlake.sources.tables import Export, empty_table
 
 # Entities whose landing folder is not named like their table.
 _ENTITY_NAMES = {"test_assignment": "assignment", "session_visit": "session_log"}
+_LISTING = TableSpec("listing", columns(table_name=STRING, path=STRING))
 
 
 def entity_name(spec: TableSpec) -> str:
@@ -33,21 +35,31 @@ class LandingFolders:
 
     Files may use narrower types than those declared, such as 32-bit ids, and may have extra
     columns. A value of an incompatible type fails the read.
-
-    Args:
-        after: Batches hold only the files that were written after this time. Landed files are
-            never removed, so without it an edit would conflict with the row that it corrects.
     """
 
-    def __init__(self, spark: SparkSession, root: str, after: datetime | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.root = Folder(spark, root)
-        self._options = {}
-        if after:
-            in_utc = f"{after.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S}"
-            self._options = {"modifiedAfter": in_utc, "timeZone": "UTC"}
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return read_files(self.root / entity_name(spec), spec, **self._options)
+        """All rows that ever landed for a table, whether or not they have been loaded."""
+        return read_files(self.root / entity_name(spec), spec)
+
+    def list_files(self, spec: TableSpec) -> DataFrame:
+        """The ``table_name``, and the ``path`` below the root, of each of the table's files."""
+        spark, folder = self.root.spark, self.root / entity_name(spec)
+        if not folder.exists():
+            return empty_table(spark, _LISTING)
+        files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True)
+        path = F.substr("path", F.lit(len(self.root.full_uri()) + 2))
+        return files.select(F.lit(spec.name).alias("table_name"), path.alias("path"))
+
+    def read_paths(self, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the files that ``list_files`` names."""
+        if not paths:
+            return empty_table(self.root.spark, spec)
+        literal = (re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths)
+        reader = self.root.spark.read.schema(spec.schema)
+        return reader.parquet(*(f"{self.root.uri}/{path}" for path in literal))
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The entity's files as they land, each read once."""

@@ -6,79 +6,133 @@ needs storage with an atomic folder rename, and one writer per keyed table.
 """
 
 import re
+from collections.abc import Iterable
 from contextlib import suppress
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from examlake.operators.keyed import latest_per_key, merge
-from examlake.schema import BIGINT, STRING, TableSpec
+from examlake.operators.keyed import PROVISIONAL, latest_per_key, merge
+from examlake.schema import BIGINT, BOOLEAN, STRING, TableSpec
 from examlake.sources.batches import BatchId
 from examlake.sources.files import Folder, PrivateFolder
+from examlake.sources.partitions import Partitions, as_stored, in_partitions
 from examlake.sources.streams import file_stream
 from examlake.sources.tables import empty_table
 
-# Change sets are folded into a new snapshot when there are this many, or about this share
-# of the snapshot in bytes.
-MAX_CHANGE_SETS = 500
+# Change sets are folded in when there are this many, or when they have this share of the bytes
+# of the partitions that they change.
+MAX_CHANGE_SETS = 100
 MAX_CHANGED_SHARE = 0.25
 
 
-def read_files(location: Folder, spec: TableSpec, **options: str) -> DataFrame:
+def read_files(location: Folder, spec: TableSpec) -> DataFrame:
     """All Parquet files at or below a location or pattern; no rows if there is nothing there."""
     if not location.matches_anything():
         return empty_table(location.spark, spec)
-    reader = location.spark.read.schema(spec.schema).options(**options)
-    return reader.parquet(location.uri, recursiveFileLookup=True)
+    return location.spark.read.schema(spec.schema).parquet(location.uri, recursiveFileLookup=True)
 
 
 def _publish(rows: DataFrame, spec: TableSpec, root: Folder, name: str) -> None:
     staging = PrivateFolder(root, "_staging")
     try:
-        rows.select(*spec.columns).write.parquet(staging.uri, partitionBy=list(spec.partition_by))
+        rows.write.parquet(staging.uri, partitionBy=spec.partition_by)
         staging.publish_as(root / name)
     finally:
         staging.discard()
 
 
-def _writes(root: Folder) -> list[tuple[str, int]]:
-    """The kind and number of each write to a table."""
-    found = (re.fullmatch(r"(snapshot|changes)=(\d+)", name) for name in root.names())
-    return [(write[1], int(write[2])) for write in found if write]
+class _Write(NamedTuple):
+    number: int
+    kind: str
 
+    def __str__(self) -> str:
+        return f"{self.kind}={self.number}"
 
-def _versions(root: Folder) -> tuple[int, list[int]]:
-    """The number of a table's last snapshot, 0 if it has none, and the change sets after it."""
-    writes = _writes(root)
-    snapshot = max((n for kind, n in writes if kind == "snapshot"), default=0)
-    return snapshot, sorted(n for _, n in writes if n > snapshot)
+
+class _Part(NamedTuple):
+    """What one write holds of one partition. A table without partitions has just one, named ""."""
+
+    kind: str
+    partition: str
+    uri: str
+
+
+def _writes(root: Folder) -> list[_Write]:
+    """A table's writes in order. A compaction has the number of the change set that it follows."""
+    found = (re.fullmatch(r"(snapshot|partitions|changes)=(\d+)", name) for name in root.names())
+    return sorted(_Write(int(write[2]), write[1]) for write in found if write)
+
+
+def _parts(root: Folder, writes: Iterable[_Write]) -> list[_Part]:
+    parts = []
+    for write in writes:
+        folder = root / str(write)
+        names = [name for name in folder.names() if "=" in name]
+        own = [_Part(write.kind, name.partition("=")[2], f"{folder.uri}/{name}") for name in names]
+        parts += own or [_Part(write.kind, "", folder.uri)]
+    return parts
+
+
+class _Version:
+    """The writes that make up a table as of now.
+
+    Attributes:
+        settled: The last snapshot, and the later writes that replace some of its partitions.
+        pending: The change sets after those.
+        base: The latest version of each partition in ``settled``.
+    """
+
+    def __init__(self, root: Folder):
+        self.settled: list[_Write] = []
+        self.pending: list[_Write] = []
+        for write in _writes(root):
+            if write.kind == "changes":
+                self.pending.append(write)
+            else:
+                earlier = [] if write.kind == "snapshot" else self.settled
+                self.settled, self.pending = [*earlier, write], []
+        self.base = list({part.partition: part for part in _parts(root, self.settled)}.values())
 
 
 def superseded(root: Folder) -> list[str]:
-    """The folders of a table that its last snapshot has replaced."""
-    snapshot, _ = _versions(root)
-    return [
-        f"{root.uri}/{kind}={n}"
-        for kind, n in _writes(root)
-        if n <= snapshot and (kind, n) != ("snapshot", snapshot)
-    ]
+    """The folders of a table that later writes have replaced."""
+    now = _Version(root)
+    whole = [write for write in _writes(root) if write not in (*now.settled, *now.pending)]
+    replaced = {part for part in _parts(root, now.settled) if part.partition} - {*now.base}
+    return sorted([*(f"{root.uri}/{write}" for write in whole), *(part.uri for part in replaced)])
+
+
+def _scan(root: Folder, parts: list[_Part], spec: TableSpec | None = None) -> DataFrame:
+    """The rows of ``parts``, with the number of their write as ``_write``."""
+    scans = []
+    for kind in sorted({part.kind for part in parts}):
+        reader = root.spark.read.option("basePath", root.uri)
+        if spec:
+            reader = reader.schema(spec.with_columns(**{kind: BIGINT}).schema)
+        rows = reader.parquet(*(part.uri for part in parts if part.kind == kind))
+        scans.append(rows.withColumnRenamed(kind, "_write"))
+    return reduce(DataFrame.unionByName, scans) if scans else empty_table(root.spark, spec)
 
 
 def read_snapshot(root: Folder) -> DataFrame:
-    """A table that is only ever replaced whole, with the schema that its files have."""
-    snapshot, pending = _versions(root)
-    if not snapshot:
+    """A table that is only replaced, whole or by partition, with the schema that its files have."""
+    now = _Version(root)
+    if not now.settled:
         raise FileNotFoundError(f"{root.uri} has not been published")
-    if pending:
+    if now.pending:
         raise ValueError(f"{root.uri} has upserts, so reading it takes its key")
-    return root.spark.read.parquet(f"{root.uri}/snapshot={snapshot}")
+    return _scan(root, [part for part in now.base if part.partition] or now.base).drop("_write")
 
 
 class ParquetTable:
-    """A table that is replaced whole or, if it has a key, upserted.
+    """A table that is replaced whole or by partition or, if it has a key, upserted.
 
     Writes are numbered. ``snapshot=<n>`` holds the whole table as of write ``n``, and
-    ``changes=<n>`` holds the rows of one upsert, so an upsert costs only as much as its batch.
-    The table is its last snapshot merged with the change sets after it.
+    ``partitions=<n>`` some whole partitions. ``changes=<n>`` holds the rows of one upsert, which
+    thus costs only as much as its batch. Readers merge those in until they are compacted.
 
     Args:
         seed: Existing Parquet data that stands for the table until it has a snapshot of its own.
@@ -88,69 +142,105 @@ class ParquetTable:
         self.root = root
         self.spec = spec
         self._seed = seed
-
-    def _base(self, snapshot: int) -> Folder | None:
-        if snapshot:
-            return self.root / f"snapshot={snapshot}"
-        return self._seed if self._seed and self._seed.exists() else None
-
-    def _read(self, snapshot: int, pending: list[int]) -> DataFrame:
-        spark, spec = self.root.spark, self.spec
-        base = self._base(snapshot)
-        if base is None:
-            if pending:
-                raise FileNotFoundError(f"{self.root.uri} holds changes to a seed that is missing")
-            return empty_table(spark, spec)
-        stored = spark.read.schema(spec.schema).parquet(base.uri).select(*spec.columns)
-        if not pending:
-            return stored
-        changes = (
-            spark.read.schema(spec.with_columns(changes=BIGINT).schema)
-            .option("basePath", self.root.uri)
-            .parquet(*(f"{self.root.uri}/changes={n}" for n in pending))
+        self._kept = spec.with_columns(**{PROVISIONAL: BOOLEAN}) if spec.recency else spec
+        derived = {spec.partition_by: STRING} if spec.partition_rule else {}
+        self._on_disk = self._kept.with_columns(**derived)
+
+    def _has_seed(self) -> bool:
+        return bool(self._seed and self._seed.exists())
+
+    def _read(self, now: _Version, partitions: Partitions = None) -> DataFrame:
+        spec, kept = self.spec, self._kept.columns
+        base, changes = (
+            [part for part in parts if partitions is None or part.partition in partitions]
+            for parts in (now.base, _parts(self.root, now.pending))
         )
-        if len(pending) > 1:
-            changes = latest_per_key(changes, spec.key, spec.recency or ["changes"])
-        return merge(stored, changes.select(*spec.columns), spec)
 
-    def _write_next(self, kind: str, rows: DataFrame) -> None:
-        snapshot, pending = _versions(self.root)
-        _publish(rows, self.spec, self.root, f"{kind}={max([snapshot, *pending]) + 1}")
+        def rows_of(parts: Iterable[_Part]) -> DataFrame:
+            return _scan(self.root, list(parts), self._on_disk)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            incoming = rows_of(changes)
+            if len(now.pending) > 1 and not spec.recency:
+                incoming = latest_per_key(incoming, spec.key, ["_write"])
+            return merge(stored.select(*kept), incoming.select(*kept), spec)
+
+        if not now.settled and self._has_seed():
+            seeded = self.root.spark.read.schema(self._kept.schema).parquet(self._seed.uri)
+            stored = in_partitions(seeded, spec, partitions)
+            return merged(stored) if changes else stored
+        if not now.settled and now.pending:
+            raise FileNotFoundError(f"{self.root.uri} holds changes to a seed that is missing")
+        changed = {part.partition for part in changes}
+        unchanged = rows_of(part for part in base if part.partition not in changed).select(*kept)
+        if not changes:
+            return unchanged
+        return unchanged.union(merged(rows_of(part for part in base if part.partition in changed)))
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
+        number = number or max((write.number for write in _writes(self.root)), default=0) + 1
+        stored = as_stored(rows, self.spec)
+        if self.spec.partition_by:
+            # Rebalancing gives small partitions one file each and splits large ones over tasks.
+            stored = stored.hint("rebalance", self.spec.partition_by)
+        _publish(stored, self.spec, self.root, str(_Write(number, kind)))
 
     def exists(self) -> bool:
         """Whether the table has been written or has a seed."""
-        snapshot, pending = _versions(self.root)
-        return bool(pending) or self._base(snapshot) is not None
+        return bool(_writes(self.root)) or self._has_seed()
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; none if the table is absent."""
-        return self._read(*_versions(self.root))
+        return self._read(_Version(self.root), partitions).select(*self.spec.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write_next("snapshot", rows)
+        self._write(rows, "snapshot")
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of the partitions that they fall in, and touch no others.
+
+        This is for partitioned tables that have no seed and are never upserted.
+        """
+        self._write(rows, "partitions" if self.exists() else "snapshot")
+
+    def upsert(self, rows: DataFrame, provisional: bool = False) -> None:
+        """Merge ``rows``, one per key, into the table, creating it if it is absent.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows``, one per key, into the table, creating it if it is absent."""
-        self._write_next("changes" if self.exists() else "snapshot", rows)
+        Args:
+            provisional: Keeps the rows from ever winning a tie of recency by being stored, so that
+                the order of such upserts makes no difference.
+        """
+        marked = rows.withColumn(PROVISIONAL, F.lit(True)) if provisional else rows
+        self._write(marked, "changes" if self.exists() else "snapshot")
 
     def compact(self) -> None:
-        """Write the merged table as a snapshot, after which reading it needs no join."""
-        snapshot, pending = _versions(self.root)
-        if pending:
-            _publish(self._read(snapshot, pending), self.spec, self.root, f"snapshot={pending[-1]}")
+        """Rewrite the partitions that have changes, after which reading them needs no join.
+
+        A table that has no partitions, or still rests on its seed, is written whole.
+        """
+        now = _Version(self.root)
+        if not now.pending:
+            return
+        if self.spec.partition_by and now.settled:
+            changed = {part.partition for part in _parts(self.root, now.pending)}
+            self._write(self._read(now, changed), "partitions", now.pending[-1].number)
+        else:
+            self._write(self._read(now), "snapshot", now.pending[-1].number)
 
     def compact_if_due(self) -> None:
-        """Compact if the table still rests on its seed or enough changes have gathered."""
-        snapshot, pending = _versions(self.root)
-        if not pending:
+        """Compact if enough changes have gathered."""
+
+        def size(parts: Iterable[_Part]) -> int:
+            return sum(Folder(self.root.spark, part.uri).size() for part in parts)
+
+        now = _Version(self.root)
+        if not (changes := _parts(self.root, now.pending)):
             return
-        changed_bytes = len(pending) * (self.root / f"changes={pending[-1]}").size()
-        if (
-            not snapshot
-            or len(pending) >= MAX_CHANGE_SETS
-            or changed_bytes >= MAX_CHANGED_SHARE * self._base(snapshot).size()
-        ):
+        changed = {part.partition for part in changes}
+        affected = (part for part in now.base if part.partition in changed)
+        to_rewrite = size(affected) if now.settled else self._seed.size()
+        if len(now.pending) >= MAX_CHANGE_SETS or size(changes) >= MAX_CHANGED_SHARE * to_rewrite:
             self.compact()
 
 
@@ -180,4 +270,4 @@ class ParquetLog:
         micro-batch is read to the end.
         """
         with suppress(FileExistsError):
-            _publish(rows, self.spec, self.root, f"batch={batch}")
+            _publish(as_stored(rows, self.spec), self.spec, self.root, f"batch={batch}")

@@ -30,7 +30,10 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def kafka_stream(spark: SparkSession, brokers: str, topic: str, **options: str) -> DataFrame:
-    """The visit topic from its earliest message. Needs Spark's Kafka connector on the cluster."""
+    """The visit topic, from its earliest message unless ``options`` of the source say otherwise.
+
+    It needs Spark's Kafka connector on the cluster.
+    """
     settings = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,

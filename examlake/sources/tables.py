@@ -1,13 +1,17 @@
 """Read access to the exam tables, wherever they are kept."""
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake import schema
-from examlake.schema import TableSpec
+from examlake.schema import END, PAGE, START, TableSpec
+from examlake.sources.scratch import materialize
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -40,6 +44,39 @@ class Tables(ABC):
     user_session_log = _table(schema.USER_SESSION_LOG)
     session_messages = _table(schema.SESSION_MESSAGES)
 
+    @property
+    def stays(self) -> DataFrame:
+        """The session log's pages and times, nulls included. Each row stands for ``log_rows``."""
+        return self.session_log.select(*PAGE, START, END, F.lit(1).cast("long").alias("log_rows"))
+
+    def reading_log_once(self) -> Tables:
+        """The same tables, for a job that needs ``stays`` several times."""
+        return _StoredStays(self)
+
+
+class _StoredStays(Tables):
+    """Condenses the log into ``stays`` when they are first asked for, and keeps them."""
+
+    def __init__(self, tables: Tables):
+        super().__init__(tables.spark)
+        self._tables = tables
+        self._stays: DataFrame | None = None
+        self._lock = Lock()
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self._tables.read(spec)
+
+    @property
+    def stays(self) -> DataFrame:
+        with self._lock:
+            if self._stays is None:
+                equal_rows = self.session_log.groupBy(*PAGE, START, END)
+                self._stays = materialize(equal_rows.agg(F.count("*").alias("log_rows")))
+            return self._stays
+
+    def reading_log_once(self) -> Tables:
+        return self
+
 
 class Export(Tables):
     """A read-only folder that holds each table as a file or folder ``<name>.parquet``."""

@@ -1,19 +1,17 @@
 """A root folder of writable tables: the checked (silver) layer or the published (gold) one."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.schema import DATE, SESSION_LOG, SESSION_MESSAGES, TableSpec
+from examlake.schema import SESSION_LOG, SESSION_MESSAGES, TableSpec
+from examlake.sources.dated_log import DATED_SESSION_LOG, dated
 from examlake.sources.delta import DeltaLog, DeltaTable
 from examlake.sources.files import Folder
 from examlake.sources.parquet import ParquetLog, ParquetTable, read_files, read_snapshot, superseded
 from examlake.sources.tables import Tables
 
 FORMATS = ("parquet", "delta")
-# On disk the session log is laid out by the day on which each visit started.
-DATED_SESSION_LOG = replace(SESSION_LOG.with_columns(event_date=DATE), partition_by=("event_date",))
 
 Table = ParquetTable | DeltaTable
 Log = ParquetLog | DeltaLog
@@ -72,6 +70,12 @@ class Warehouse(Tables):
         """Old versions of Parquet tables, which may be removed once no reader is using them."""
         return [folder for name in self.root.names() for folder in superseded(self.root / name)]
 
+    @property
+    def dated_session_log(self) -> DataFrame:
+        """The session log with ``event_date``, by which a filter skips the other days' folders."""
+        appended, seed = self.log(DATED_SESSION_LOG).read(), self._seed(SESSION_LOG)
+        return dated(read_files(seed, SESSION_LOG)).unionByName(appended) if seed else appended
+
     def read(self, spec: TableSpec) -> DataFrame:
         if spec not in (SESSION_LOG, SESSION_MESSAGES):
             return self.table(spec).read()

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.sketches import sketch
-from examlake.functions.times import elapsed, hours, interval, total
-from examlake.operators.joins import lookup
-from examlake.operators.thinning import thin_out
+from examlake.functions.times import hours, interval, total, visit_length
+from examlake.operators.joins import salted_lookup, sieve
 from examlake.rules import WATERMARK_DELAY, is_on_time, is_overtime, is_visit
 from examlake.schema import (
     ATTEMPT,
@@ -15,18 +14,19 @@ from examlake.schema import (
     BOOLEAN,
     DOUBLE,
     END,
-    PAGE,
-    START,
     TIMESTAMP,
     VISIT,
     VISIT_ORDER,
     TableSpec,
+    by_test_range,
     columns,
+    visit_history,
 )
 from examlake.sources.batches import BatchId
+from examlake.sources.scratch import staged
 from examlake.sources.tables import Tables
 from examlake.sources.warehouse import Warehouse
-from examlake.streaming.runner import Runner, upsert_into
+from examlake.streaming.runner import Runner, merged_with_history, upsert_into
 
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
@@ -53,7 +53,9 @@ ATTEMPT_PROGRESS = TableSpec(
         overtime=BOOLEAN,
     ),
     key=tuple(ATTEMPT),
+    **by_test_range(),
 )
+ATTEMPT_VISITS = visit_history("attempt_progress_visits")
 
 
 def track_hourly_activity(log: DataFrame, live: Warehouse, runner: Runner) -> StreamingQuery:
@@ -81,34 +83,37 @@ def track_hourly_activity(log: DataFrame, live: Warehouse, runner: Runner) -> St
     return runner.start(per_hour, upsert_into(live.table(HOURLY_ACTIVITY)), "update")
 
 
+def _sum_up(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*ATTEMPT).agg(
+        F.count("*").alias("visits"),
+        F.count_distinct("question_id").alias("questions_seen"),
+        total(visit_length()).alias("active_us"),
+        F.max(END).alias("last_seen"),
+        F.max(F.struct(*VISIT_ORDER))["question_id"].alias("resume_question_id"),
+    )
+
+
+def _with_overtime(progress: DataFrame, test: DataFrame) -> DataFrame:
+    deadlines = sieve(test.select("test_id", "deadline"), progress, ["test_id"])
+    timed = salted_lookup(progress, deadlines, ["test_id"], spread_by=["student_id"])
+    derived = {"active_hrs": hours("active_us"), "overtime": is_overtime("active_us")}
+    return timed.withColumns(derived)
+
+
 def track_attempt_progress(
     log: DataFrame, stored: Tables, live: Warehouse, runner: Runner
 ) -> StreamingQuery:
     """Keep ``attempt_progress``: pages seen, time used, the page to resume on and overtime.
 
-    No visit is too late to count, so the job remembers every visit, as a small key of its own in
-    the state store. A micro-batch touches only the keys and attempts that it names.
+    No visit is too late to count, so all are remembered, in a table instead of the stream's state.
+    The attempts that a micro-batch names are summed up again from there, which can be repeated.
     """
-    # Each row stands once for its visit and once, with the visit blanked, for its page. One
-    # deduplication then lets through first sightings of both, and plain counts do the rest.
-    visit = F.col("visit")
-    sightings = (
-        thin_out(log.where(is_visit()).select(*VISIT), VISIT)
-        .select(*PAGE, F.explode(F.array(F.struct(*VISIT_ORDER), F.lit(None))).alias("visit"))
-        .dropDuplicates()
-    )
-    progress = sightings.groupBy(*ATTEMPT).agg(
-        F.count(visit).alias("visits"),
-        F.count_if(visit.isNull()).alias("questions_seen"),
-        total(elapsed(visit[START], visit[END])).alias("active_us"),
-        F.max(visit[END]).alias("last_seen"),
-        F.max(visit)["question_id"].alias("resume_question_id"),
-    )
-    upsert = upsert_into(live.table(ATTEMPT_PROGRESS))
+    publish = upsert_into(live.table(ATTEMPT_PROGRESS))
 
-    def write(updated: DataFrame, batch: BatchId) -> None:
-        timed = lookup(updated, stored.test.select("test_id", "deadline"), ["test_id"])
-        derived = {"active_hrs": hours("active_us"), "overtime": is_overtime("active_us")}
-        upsert(timed.withColumns(derived), batch)
+    def write(rows: DataFrame, batch: BatchId) -> None:
+        with staged(rows.distinct()) as new:
+            visits = merged_with_history(live.table(ATTEMPT_VISITS), new, ATTEMPT)
+            with staged(_sum_up(visits)) as progress:
+                publish(_with_overtime(progress, stored.test), batch)
 
-    return runner.start(progress, write, "update")
+    return runner.start(log.where(is_visit()).select(*VISIT), write)

@@ -3,6 +3,7 @@
 Joining each answer to all recent logins would be quadratic for a client that logs in over and over.
 Instead time is cut into slots as long as a login lasts, and two facts per attempt and slot decide
 every answer in it: the first login within the slot, and the last one of the two slots before.
+A client that floods one slot with answers is spread over several tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ LOGIN_ALERTS = TableSpec(
 )
 # A slot is named by its last instant.
 _SLOT = [*ATTEMPT, "slot"]
+# An attempt's answers are dealt into this many lanes, which each get a copy of its login facts.
+# It must stay the same for the life of a checkpoint.
+LANES = 16
 
 
 def _answers_by_slot(messages: DataFrame) -> DataFrame:
@@ -42,6 +46,7 @@ def _answers_by_slot(messages: DataFrame) -> DataFrame:
         .withWatermark(END, interval(WATERMARK_DELAY))
         .withColumn("window", F.window(END, interval(LOGIN_LIFE)))
         .withColumn("slot", F.window_time("window"))
+        .withColumn("lane", F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(LANES)))
         .drop(END, "window")
     )
 
@@ -65,8 +70,9 @@ def _alerts(answers: DataFrame, logins: DataFrame) -> DataFrame:
     age = elapsed(last_before, "answer_timestamp")
     is_logged_in = (first_in_slot <= F.col("answer_timestamp")) | (age <= LOGIN_LIFE)
     in_bug_window = age <= BUG_WINDOW_END
+    in_every_lane = logins.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     return (
-        answers.join(logins, _SLOT, "left")
+        answers.join(in_every_lane, [*_SLOT, "lane"], "left")
         .where(~F.coalesce(is_logged_in, F.lit(False)))
         .withColumn("login_time", F.when(in_bug_window, last_before))
         .withColumn("alert", F.when(in_bug_window, "bug_window").otherwise("no_recent_login"))

@@ -1,29 +1,41 @@
 """Streaming ingestion. These jobs hold no state, and keep every event however late it is."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from examlake.functions.messages import decode_messages
-from examlake.functions.times import utc_date
+from examlake.functions.messages import decode_messages, valid_events
 from examlake.ingest import checks
 from examlake.ingest.load import winning_rows
 from examlake.operators.joins import sieve
 from examlake.rules import answer_id
-from examlake.schema import ANSWER, END, PAGE, SESSION_MESSAGES, START, VISIT, TableSpec
+from examlake.schema import ANSWER, END, PAGE, SESSION_MESSAGES, VISIT, TableSpec
 from examlake.sources.batches import BatchId
+from examlake.sources.dated_log import DATED_SESSION_LOG, dated, days_of, on_days
 from examlake.sources.lake import Lake
 from examlake.sources.landing import LandingFolders
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.scratch import staged
-from examlake.sources.tables import Tables, empty_table
-from examlake.sources.warehouse import DATED_SESSION_LOG, Warehouse
+from examlake.sources.tables import Tables
+from examlake.sources.warehouse import Warehouse
 from examlake.streaming.runner import Runner, cached
 
+# What a visit is stamped with: the time of its micro-batch, of its message, or a given one.
+Stamp = Literal["clock", "arrival"] | datetime
+
+
+def _processed_time(stamp: Stamp) -> Column:
+    if isinstance(stamp, datetime):
+        return F.lit(stamp)
+    return {"clock": F.current_timestamp(), "arrival": F.col("msg_time")}[stamp]
+
 
 def log_rows(events: DataFrame) -> DataFrame:
     """Stamped events as rows of the session log."""
-    return events.select(*VISIT, "processed_time", utc_date(START).alias("event_date"))
+    return dated(events.select(*VISIT, "processed_time"))
 
 
 def answer_rows(events: DataFrame) -> DataFrame:
@@ -50,16 +62,19 @@ def quarantine_messages(
     return runner.start(decode_messages(messages).where(F.col("error_reason").isNotNull()), write)
 
 
-def ingest_visits(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQuery:
+def ingest_visits(
+    messages: DataFrame, lake: Lake, runner: Runner, stamp: Stamp = "clock"
+) -> StreamingQuery:
     """Append every valid message to the session log and, if it has a choice, land it as an answer.
 
     Invalid messages go to the quarantine. Each of the three sinks takes a micro-batch only once,
-    so a crash between them neither loses nor doubles rows.
+    so a crash between them neither loses nor doubles rows. Stamp a backlog with its ``arrival``,
+    or the jobs that read the log will take all of it for late.
     """
     is_valid = F.col("error_reason").isNull()
     decoded = (
         decode_messages(messages)
-        .withColumn("processed_time", F.current_timestamp())
+        .withColumn("processed_time", _processed_time(stamp))
         # Only the quarantine needs the bytes, so the others' are not cached.
         .withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))
     )
@@ -73,6 +88,27 @@ def ingest_visits(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQ
     return runner.start(decoded, write)
 
 
+def replay_topic(
+    messages: DataFrame, silver: Warehouse, runner: Runner, stamp: Stamp = "arrival"
+) -> StreamingQuery:
+    """Append to the session log, once, each visit of the topic that it lacks.
+
+    A micro-batch is compared with the log's days that it touches, including what earlier ones have
+    added. So if messages come in order of arrival, a visit is stamped by its first message, and a
+    second replay appends nothing.
+    """
+
+    def write(events: DataFrame, batch: BatchId) -> None:
+        first = events.groupBy(*VISIT).agg(F.min("processed_time").alias("processed_time"))
+        with staged(first) as visits:
+            logged = sieve(on_days(silver.dated_session_log, days_of(visits)), visits, VISIT)
+            lost = visits.join(logged.select(*VISIT).distinct(), VISIT, "left_anti")
+            silver.log(DATED_SESSION_LOG).append(log_rows(lost), batch)
+
+    stamped = valid_events(messages).withColumn("processed_time", _processed_time(stamp))
+    return runner.start(stamped, write)
+
+
 class _ParentsOf(Tables):
     """The stored tables, cut down to about the rows that a small batch points to.
 
@@ -94,16 +130,15 @@ def load_answers(
     """Check landed answers against their parents' current rows and merge them as they arrive.
 
     The latest answer wins whatever the order of arrival, so a micro-batch is merged without
-    reading the stored answers, and merging it twice is harmless. The job never compacts the table:
-    that would let the rows of earlier micro-batches win ties as if they had always been stored.
+    reading the stored answers, and merging it twice is harmless. Its rows are marked as
+    provisional, so compacting the table does not let them win ties against later ones.
     """
     table = warehouse.table(ANSWER)
-    if not table.exists():
-        table.replace(empty_table(warehouse.spark, ANSWER))
 
     def write(landed: DataFrame, batch: BatchId) -> None:
         with staged(checks.check_batch(landed, ANSWER, _ParentsOf(landed, warehouse))) as checked:
             quarantine.add(ANSWER, checks.rejected_rows(checked, ANSWER), batch)
-            table.upsert(winning_rows(checked, ANSWER))
+            table.upsert(winning_rows(checked, ANSWER), provisional=True)
+        table.compact_if_due()
 
     return runner.start(answers, write)

@@ -1,19 +1,22 @@
 """How a streaming job is started, and the sinks that the jobs share."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from examlake.session import default_settings
+from examlake.operators.joins import sieve
+from examlake.session import temporary_settings
 from examlake.sources.batches import BatchId
 from examlake.sources.files import Folder
+from examlake.sources.partitions import partitions_of
 from examlake.sources.warehouse import Table
 
 Sink = Callable[[DataFrame, BatchId], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
@@ -40,18 +43,16 @@ class Runner:
         checkpoint: A shared folder that belongs to this one job and its outputs.
         every: A trigger interval such as ``"1 minute"``, to keep running. Without one the job
             works off the input that is waiting and then stops.
+        state_partitions: How many tasks share the job's state. Spark fixes this at the first start,
+            so choose it for the largest load to come. By default it is the session's number of
+            shuffle partitions.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
-    def start(
-        self,
-        rows: DataFrame,
-        sink: Sink,
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch of ``rows`` to ``sink``, which may get it again after a crash."""
 
         def write(batch: DataFrame, number: int) -> None:
@@ -62,13 +63,12 @@ class Runner:
         spark = rows.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        with default_settings(spark, {**self._defaults(spark), **(settings or {})}):
+        required = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with temporary_settings(spark, self._defaults(spark), required):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
         defaults = {
-            # Stateful shuffles are never coalesced, so their size follows the cluster's.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             # A busy key's visits are merged into sittings before they are shuffled.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         }
@@ -98,6 +98,16 @@ def upsert_into(table: Table) -> Sink:
     return write
 
 
+def merged_with_history(history: Table, batch: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Upsert ``batch`` into ``history``, and return all rows there of each ``group`` that it names.
+
+    A few other groups may come along, but always whole. No group may span two partitions.
+    """
+    history.upsert(batch)
+    history.compact_if_due()
+    return sieve(history.read(partitions_of(batch, history.spec)), batch, group)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch at hand while it is written to several sinks."""

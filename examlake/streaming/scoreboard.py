@@ -1,31 +1,33 @@
 """A live count of right answers per question, corrected whenever a student resubmits.
 
-A resubmission has to take back the answer that it replaces, which no built-in streaming aggregate
-can do. A small stateful function therefore remembers each attempt's current answers and emits only
-differences, and an ordinary streaming sum turns those into the scoreboard.
+No answer is too late to replace another, so the current ones are kept in a table instead of the
+stream's state. Each micro-batch is merged into that table, and the questions that it names are then
+counted again from there. Both steps can be repeated, so a replayed micro-batch does no harm.
 """
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from examlake.functions.integers import floor_div
 from examlake.functions.messages import valid_events
-from examlake.operators.thinning import thin_out
+from examlake.operators.joins import sieve
+from examlake.operators.keyed import latest_per_key
 from examlake.reports.blocks import graded
-from examlake.schema import ATTEMPT, BIGINT, END, PAGE, TEST_QUESTION, TIMESTAMP, TableSpec, columns
+from examlake.schema import (
+    BIGINT,
+    END,
+    PAGE,
+    TEST_QUESTION,
+    TIMESTAMP,
+    TableSpec,
+    by_test_range,
+    columns,
+)
+from examlake.sources.batches import BatchId
+from examlake.sources.scratch import staged
 from examlake.sources.tables import Tables
 from examlake.sources.warehouse import Warehouse
-from examlake.streaming.runner import Runner, upsert_into
-
-# Tasks receive this module's functions by value, so executors need not have the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from examlake.streaming.runner import Runner, merged_with_history, upsert_into
 
 SCOREBOARD = TableSpec(
     "question_scoreboard",
@@ -38,32 +40,29 @@ SCOREBOARD = TableSpec(
     ),
     key=tuple(TEST_QUESTION),
 )
-# An attempt's state is split into sheets of this many question ids, which bounds a state row.
-QUESTIONS_PER_SHEET = 256
-
-_ANSWER = ["question_id", "time", "choice_id", "mark"]
-_SHEET = ", ".join(f"{name} array<long>" for name in _ANSWER)
-_DIFFERENCE = [*TEST_QUESTION, "answers", "right_answers", "time"]
+CURRENT_ANSWERS = TableSpec(
+    "question_scoreboard_answers",
+    columns(**dict.fromkeys(PAGE, BIGINT), session_end_time=TIMESTAMP, choice_id=BIGINT),
+    key=tuple(PAGE),
+    recency=(END, "choice_id"),
+    **by_test_range(),
+)
 
 
-def _update_sheet(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the latest answer to each question of a sheet, and emit what that changes."""
-    before = {answer[0]: answer for answer in zip(*state.get)} if state.exists else {}
-    after = dict(before)
-    for chunk in chunks:
-        for answer in zip(*(chunk[name].tolist() for name in _ANSWER)):
-            after[answer[0]] = max(answer, after.get(answer[0], answer))
-    if after == before:
-        return
-    state.update(tuple(map(list, zip(*after.values()))))
-    old_marks = {question: mark for question, _, _, mark in before.values()}
-    differences = [
-        (key[0], question, int(question not in before), mark - old_marks.get(question, 0), time)
-        for question, time, _, mark in set(after.values()) - set(before.values())
-    ]
-    yield pd.DataFrame(differences, columns=_DIFFERENCE)
+def _board(answers: DataFrame, choice: DataFrame) -> DataFrame:
+    """Picks are counted before they are graded, so the most popular one is a single row by then."""
+    picks = answers.groupBy(*TEST_QUESTION, "choice_id").agg(
+        F.count("*").alias("picks"), F.max(END).alias(END)
+    )
+    return (
+        graded(picks, choice)
+        .groupBy(*TEST_QUESTION)
+        .agg(
+            F.sum("picks").alias("answers"),
+            F.sum(F.when(F.col("is_right"), F.col("picks")).otherwise(0)).alias("right_answers"),
+            F.max(END).alias("last_answer_time"),
+        )
+    )
 
 
 def track_scoreboard(
@@ -71,32 +70,15 @@ def track_scoreboard(
 ) -> StreamingQuery:
     """Keep ``question_scoreboard``: each question's current answers and how many are right.
 
-    Answers count however late they come, and are graded by the key as it was when the job started.
+    Answers count however late they come. Whenever a question gets one, all its answers are graded
+    by the key as it is then.
     """
-    sent = (
-        valid_events(messages)
-        .where(F.col("choice_id").isNotNull())
-        .select(*PAGE, F.unix_micros(END).alias("time"), "choice_id")
-    )
-    differences = (
-        graded(thin_out(sent, PAGE), stored.choice)
-        .withColumn("mark", F.col("is_right").cast("long"))
-        .withColumn("sheet", floor_div(F.col("question_id"), QUESTIONS_PER_SHEET))
-        .drop("is_right")
-        .groupBy(*ATTEMPT, "sheet")
-        .applyInPandasWithState(
-            _update_sheet,
-            outputStructType=columns(**dict.fromkeys(_DIFFERENCE, BIGINT)),
-            stateStructType=_SHEET,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    board = differences.groupBy(*TEST_QUESTION).agg(
-        F.sum("answers").alias("answers"),
-        F.sum("right_answers").alias("right_answers"),
-        F.timestamp_micros(F.max("time")).alias("last_answer_time"),
-    )
-    # Spark objects to this chain because a watermark could drop rows inside it. It has none.
-    chaining = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
-    return runner.start(board, upsert_into(live.table(SCOREBOARD)), "update", chaining)
+    publish = upsert_into(live.table(SCOREBOARD))
+
+    def write(sent: DataFrame, batch: BatchId) -> None:
+        with staged(latest_per_key(sent, PAGE, CURRENT_ANSWERS.recency)) as latest:
+            answers = merged_with_history(live.table(CURRENT_ANSWERS), latest, TEST_QUESTION)
+            publish(_board(answers, sieve(stored.choice, answers, ["question_id"])), batch)
+
+    events = valid_events(messages).where(F.col("choice_id").isNotNull())
+    return runner.start(events.select(*CURRENT_ANSWERS.columns), write)

@@ -4,7 +4,8 @@ import inspect
 import json
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +94,20 @@ def poisoned(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.assert_true(F.rand() < 0, "made to fail").isNull())
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt ``files`` on purpose for the length of the block, so that reading any of them fails."""
+    originals = {path: path.read_bytes() for path in files}
+    assert originals
+    for path, content in originals.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in originals.items():
+            path.write_bytes(content)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over an export."""
     with duckdb.connect() as connection:

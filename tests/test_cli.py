@@ -1,8 +1,7 @@
 """A day's work from the command line, starting from nothing but landed files."""
 
-import os
-
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from examlake import cli, schema
 from examlake.sources.landing import entity_name
@@ -32,11 +31,12 @@ def land(tmp_path, *specs) -> None:
 
 def test_stream_then_load_then_publish(examlake, topic, lake, tmp_path):
     land(tmp_path, *schema.CATALOG, schema.TEST_ASSIGNMENT)
-    examlake("stream", "visits", "--once", *topic)
+    examlake("stream", "visits", "--once", *topic, "--processed-time", "2024-01-05T06:00")
     examlake("load")
     examlake("publish", "--reports", "tests_incomplete", "test_funnel", "--clock-hours")
     examlake("refresh-sessions", "--since", "2024-01-01T12:00")
 
+    assert rows_of(lake.silver.session_log.select("processed_time")) == [(at("06:00", 4),)] * 14
     assert lake.silver.answer.count() == 12
     assert rows_of(lake.gold.published("tests_incomplete")) == [(1, 1, 3)]
     mean_times = lake.gold.published("test_funnel").select("avg_time_taken_per_student")
@@ -48,18 +48,37 @@ def test_stream_then_load_then_publish(examlake, topic, lake, tmp_path):
 def test_every_stream_runs(examlake, topic, classroom_lake, tmp_path, classroom_export):
     lake = classroom_lake
     land(tmp_path, schema.USER_SESSION_LOG)
+    options = "--once", "--processed-time", "arrival", "--state-partitions", "2"
     for job in cli.STREAMS:
-        examlake("--seed", classroom_export.folder, "stream", job, "--once", *topic)
+        examlake("--seed", classroom_export.folder, "stream", job, *topic, *options)
 
+    assert lake.silver.log(schema.SESSION_LOG).read().count() == 14
     assert lake.silver.session_messages.count() == 14
     assert lake.silver.answer.count() == 12
     assert lake.gold.log(dedup.UNIQUE_VISITS).read().count() == 14
     assert lake.gold.read(activity.ATTEMPT_PROGRESS).where("overtime").count() == 2
     assert lake.gold.read(scoreboard.SCOREBOARD).count() == 5
     assert rows_of(lake.gold.log(alerts.LOGIN_ALERTS).read().select("msg_offset")) == [(14,)]
-    # These visits are logged years after they happened, which is too late for windows.
-    assert lake.gold.read(activity.HOURLY_ACTIVITY).isEmpty()
-    assert lake.gold.log(sittings.SITTINGS).read().isEmpty()
+    hours = rows_of(lake.gold.read(activity.HOURLY_ACTIVITY))
+    assert {start.hour: n for start, n, *_ in hours} == {9: 2, 10: 4, 11: 2, 12: 1, 14: 3, 0: 2}
+    assert lake.gold.log(sittings.SITTINGS).read().count() == 6
+
+
+def test_kafka_options_reach_the_reader(examlake, monkeypatch):
+    def refuse(reader, **options):
+        raise ConnectionRefusedError(options)
+
+    monkeypatch.setattr(DataStreamReader, "load", refuse)
+    source = "--brokers", "broker.example:9092", "--starting-offsets", '{"visits":{"0":7}}'
+    with pytest.raises(ConnectionRefusedError) as refusal:
+        examlake("stream", "replay", *source, "--kafka-option", "maxOffsetsPerTrigger=5")
+    assert refusal.value.args[0] == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "visits",
+        "startingOffsets": '{"visits":{"0":7}}',
+        "maxOffsetsPerTrigger": "5",
+    }
 
 
 def test_children_that_land_first_are_retried(examlake, lake, tmp_path):
@@ -75,13 +94,18 @@ def test_children_that_land_first_are_retried(examlake, lake, tmp_path):
     assert lake.silver.question.count() == 6
 
 
-def test_an_edit_replaces_the_row_of_an_earlier_load(examlake, lake, tmp_path):
-    for day, status in ((0, 1), (1, 0)):
-        path = tmp_path / f"bronze/test/{day}.parquet"
-        write_rows(path, schema.TEST.schema, [(1, 3, 0.5, status)])
-        os.utime(path, (0, at("01:00", day).timestamp()))
-        examlake("load", "--tables", "test", "--landed-after", at("00:00", day).isoformat())
-        assert rows_of(lake.silver.test) == [(1, 3, 0.5, status)]
+def test_a_correction_is_previewed_and_then_applied_on_the_next_day(examlake, lake, tmp_path):
+    land(tmp_path, *schema.CATALOG, schema.ANSWER)
+    examlake("load")
+    correction = (111, 11, "Choice 1", 0)
+    write_rows(tmp_path / "bronze/choice/next_day.parquet", schema.CHOICE.schema, [correction])
+    examlake("publish", "--reports", "regrade_after_key_change")
+    regraded = lake.gold.published("regrade_after_key_change")
+    assert rows_of(regraded.select("student_id", "lost")) == [(1, 1), (2, 1), (5, 1)]
+
+    examlake("load")
+    assert rows_of(lake.silver.choice.where("choice_id = 111")) == [correction]
+    assert not (tmp_path / "errors").exists()
 
 
 def test_maintenance(examlake, topic, classroom_export, lake, tmp_path, capsys):
@@ -96,6 +120,8 @@ def test_maintenance(examlake, topic, classroom_export, lake, tmp_path, capsys):
 
     examlake(*seed, "compact-log")
     examlake(*seed, "summarise-activity")
+    examlake(*seed, "backfill-activity", "--days", "2024-01-02", "2024-01-09")
+    assert lake.gold.published("activity_by_date").count() == 1
     assert lake.silver.published("session_log_compacted").count() == 14
     assert lake.gold.published("activity_rollup").count() == 4
 

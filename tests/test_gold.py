@@ -5,12 +5,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.gold import daily, session_stats
+from examlake.gold import activity, backfill, daily, session_stats
 from examlake.gold.session_stats import DAILY, HOURLY, refresh_session_stats
+from examlake.ingest.compaction import compact_session_log
 from examlake.reports import completion
 from examlake.schema import SESSION_LOG
+from examlake.sources.batches import BatchId
+from examlake.sources.dated_log import DATED_SESSION_LOG, dated, logged_since
 from tests import disorder
-from tests.support import assert_matches_definition, at, frame, poisoned, rows_of
+from tests.support import assert_matches_definition, at, frame, poisoned, rows_of, unreadable
 
 
 def test_a_failed_report_keeps_its_previous_version(lake, classroom_export, empty_export):
@@ -33,9 +36,9 @@ def test_refreshes_add_up_to_the_whole_log_even_if_one_stops(lake, disorderly_ex
 
     refresh_session_stats(until(first), lake.gold)
     refresh_session_stats(until(second), lake.gold, since=first)
-    summarise = session_stats.pages_by_dates
+    totals = session_stats._totals
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
-        patch.setattr(session_stats, "pages_by_dates", lambda pages: poisoned(summarise(pages)))
+        patch.setattr(session_stats, "_totals", lambda *args: poisoned(totals(*args)))
         refresh_session_stats(until(third), lake.gold, since=second)
     for _ in range(2):
         refresh_session_stats(log, lake.gold, since=second)
@@ -43,6 +46,48 @@ def test_refreshes_add_up_to_the_whole_log_even_if_one_stops(lake, disorderly_ex
             assert_matches_definition(lake.gold.read(spec), spec.name, disorderly_export.folder)
 
 
+def test_a_refresh_needs_only_the_new_rows(lake, disorderly_export):
+    log, (first, second, _) = disorderly_export.session_log, disorder.MIDNIGHTS
+    processed = F.col("processed_time")
+    refresh_session_stats(log.where(processed < F.lit(first)), lake.gold)
+    refresh_session_stats(log.where(processed.between(first, second)), lake.gold, since=first)
+    refresh_session_stats(logged_since(log, second), lake.gold, since=second)
+    for spec in (DAILY, HOURLY):
+        assert_matches_definition(lake.gold.read(spec), spec.name, disorderly_export.folder)
+
+
+def test_daily_jobs_redo_the_touched_days_and_equal_a_full_run(lake, disorderly_export):
+    log, since = disorderly_export.session_log, disorder.MIDNIGHTS[1]
+    for rows in (log.where(F.col("processed_time") < F.lit(since)), log, log):
+        summaries = activity.publish_daily_activity(rows, lake.gold, since)
+        compacted = compact_session_log(rows, lake.silver, lake.quarantine, since)
+    rollup = activity.activity_rollup(summaries)
+    assert_matches_definition(rollup, "exact_activity_rollup", disorderly_export.folder)
+    assert_matches_definition(compacted, "compact_session_log", disorderly_export.folder)
+    kept = compacted.agg(F.sum("copies")).first()[0]
+    assert kept + lake.quarantine.read(SESSION_LOG).count() == log.count()
+
+
+def test_a_backfill_neither_reads_nor_writes_other_days(spark, lake, tmp_path):
+    def log_visits(logged_on: int, *days: int) -> None:
+        times = [(at("10:00", day), at("10:30", day), at("12:00", logged_on)) for day in days]
+        rows = frame(spark, SESSION_LOG.schema, [(logged_on, 1, 1, 1, *own) for own in times])
+        lake.silver.log(DATED_SESSION_LOG).append(dated(rows), BatchId.fresh())
+
+    log_visits(1, 0, 1)
+    backfill.rebuild_activity(lake.silver, lake.gold)
+    log_visits(5, 0, 5)
+    days = backfill.days_with_new_visits(lake.silver, since=at("00:00", 2))
+    with unreadable(tmp_path.glob("*/*/*/event_date=2024-01-02/*.parquet")):
+        for _ in range(2):
+            backfill.rebuild_activity(lake.silver, lake.gold, days)
+    assert rows_of(lake.gold.read(backfill.ACTIVITY_BY_DATE)) == [
+        (date(2024, 1, 1), 1, 2, 1, 1, 1.0),
+        (date(2024, 1, 2), 1, 1, 1, 1, 0.5),
+        (date(2024, 1, 6), 1, 1, 1, 1, 0.5),
+    ]
+
+
 def test_a_late_row_moves_its_page_and_empties_the_old_dates(spark, lake):
     on_time = (1, 1, 1, 1, at("10:00", 5), at("10:01", 5), at("10:02", 5))
     late = (2, 1, 1, 1, at("10:00", 2), at("10:01", 2), at("10:00", 9))

@@ -1,17 +1,21 @@
 """Properties of the physical plans that matter only at scale, checked on small data."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from examlake.functions.messages import valid_events
-from examlake.operators.joins import lookup
+from examlake.gold import daily
+from examlake.operators.joins import lookup, salted_lookup
 from examlake.operators.keyed import merge
 from examlake.reports import completion, questions, timelines
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS
-from examlake.schema import ANSWER
+from examlake.schema import ANSWER, ATTEMPT, SESSION_LOG, VISIT_ORDER
+from examlake.session import temporary_settings
+from examlake.sources.tables import Export
+from tests.support import assert_same_rows
 
 REPORTS = {**DAILY_REPORTS, **ON_DEMAND_REPORTS}
 # These compute a single total, or put one row per minute of the calendar in order.
@@ -26,16 +30,20 @@ GATHERING_REPORTS = {
 }
 
 
-@contextmanager
 def configured(spark, **settings):
     names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in settings.items()}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in names:
-            spark.conf.unset(name)
+    return temporary_settings(spark, {}, names)
+
+
+def without_initial_plans(plan: str) -> str:
+    """Drop what adaptive execution replaced, in the query and in each of its subqueries."""
+    kept, skip_from = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skip_from is None or depth < skip_from:
+            skip_from = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @pytest.fixture
@@ -46,7 +54,7 @@ def plan_of(spark, capsys):
         if run:
             rows.collect()
         rows.explain(mode)
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return without_initial_plans(capsys.readouterr().out)
 
     with configured(spark, autoBroadcastJoinThreshold=-1):
         yield explain
@@ -80,6 +88,54 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, plan_of):
     assert "skew=true" in routed and "skew=true" not in plain
 
 
+def largest_share_of_a_task(rows) -> float:
+    """Of the rows as their last shuffle leaves them, with all their columns computed."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
+    return tasks.to_pandas().value_counts().max() / len(tasks)
+
+
+@pytest.fixture
+def fixed_tasks(spark):
+    """Thirty tasks per shuffle, and neither broadcasts nor adaptive execution."""
+    settings = {"adaptive_enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle_partitions": 30}
+    with configured(spark, **settings):
+        yield
+
+
+def test_a_salted_join_splits_a_hot_key_by_itself(spark, fixed_tasks):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 1, id) AS key", "id")
+    table = spark.range(0, 30_000, 1).where("id % 2 = 1").selectExpr("id AS key", "-id AS value")
+    joined, plain = salted_lookup(rows, table, ["key"], ["id"]), rows.join(table, "key", "left")
+    assert largest_share_of_a_task(joined) < 0.05 < 0.33 < largest_share_of_a_task(plain)
+    assert_same_rows(joined, plain)
+
+
+def test_a_stuck_clock_is_spread_over_many_tasks(spark, tmp_path, fixed_tasks):
+    start = "timestamp_seconds(if(id % 3 = 0, 0, id))"
+    ids = "id", "1L", "if(id % 3 = 0, -1, id div 20)", "id % 24"
+    log = spark.range(450_000).selectExpr(*ids, start, start, start).toDF(*SESSION_LOG.columns)
+    log.write.parquet(str(tmp_path / "session_log.parquet"))
+    numbered = timelines.visit_timeline(Export(spark, str(tmp_path))).select("session_id", "visit_no")
+    assert largest_share_of_a_task(numbered) < 0.15
+    place = F.row_number().over(Window.partitionBy(*ATTEMPT).orderBy(*VISIT_ORDER))
+    assert numbered.exceptAll(log.select("session_id", place)).isEmpty()
+
+
+class CountingExport(Export):
+    log_reads = 0
+
+    def read(self, spec):
+        self.log_reads += spec is SESSION_LOG
+        return super().read(spec)
+
+
+def test_the_daily_reports_share_one_pass_over_the_log(spark, classroom_export, lake):
+    for job in (questions.question_stats, lambda tables: daily.publish_reports(tables, lake.gold)):
+        result = job(tables := CountingExport(spark, classroom_export.folder))
+        assert tables.log_reads == 1
+        assert not any("session_log" in path for path in result.inputFiles())
+
+
 def test_an_ordered_scan_reads_and_shuffles_its_rows_once(disorderly_export, plan_of):
     plan = plan_of(timelines.visit_timeline(disorderly_export), run=True)
     assert plan.count("FileScan") == 1

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, ParseException
 
+from examlake.ingest.load import load_table
 from examlake.schema import ANSWER, BIGINT, SESSION_MESSAGES, STRING, TEST, TableSpec, columns
 from examlake.sources import parquet, scratch
 from examlake.sources.batches import BatchId
@@ -18,7 +19,7 @@ from examlake.sources.quarantine import Quarantine
 from examlake.sources.streams import as_messages
 from examlake.sources.warehouse import Warehouse
 from tests import classroom
-from tests.support import assert_same_rows, frame, poisoned, rows_of
+from tests.support import assert_same_rows, at, frame, poisoned, rows_of, unreadable
 
 PLAIN = TableSpec("plain", columns(key=BIGINT, value=BIGINT), key=("key",))
 VERSIONED = TableSpec("versioned", PLAIN.schema, key=("key",), recency=("value",))
@@ -97,6 +98,27 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, lake, monkeypatch)
     assert unused == ["changes=2", "changes=3", "snapshot=1"]
 
 
+def test_a_load_reads_and_rewrites_only_the_partitions_of_its_batch(spark, classroom_lake, tmp_path):
+    silver, table = classroom_lake.silver, classroom_lake.silver.table(ANSWER)
+    far_off = [(f"1-{test}-1", test, 1, 1, 1, None) for test in (5000, 9000)]
+    table.replace(frame(spark, ANSWER.schema, [("1-1-11", 1, 1, 11, 111, None), *far_off]))
+    others = {path: data for path, data in contents(tmp_path).items() if "range=0" not in str(path)}
+    with unreadable(path for path in others if path.suffix == ".parquet"):
+        for clock in ("10:00", "11:00"):
+            newer = ("1-1-11", 1, 1, 11, 112, at(clock))
+            landed = frame(spark, ANSWER.schema, [newer])
+            load_table(landed, ANSWER, silver, classroom_lake.quarantine)
+
+    assert_same_rows(silver.answer, [newer, *far_off])
+    assert (table.root / "partitions=3").names() == ["test_range=0"]
+    assert [folder.partition("answer/")[2] for folder in silver.unused_folders()] == [
+        "changes=2",
+        "changes=3",
+        "partitions=2/test_range=0",
+        "snapshot=1/test_range=0",
+    ]
+
+
 def test_a_seed_is_never_written(spark, classroom_export, classroom_lake, lake):
     before = contents(Path(classroom_export.folder))
     table = classroom_lake.silver.table(TEST)

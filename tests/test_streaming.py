@@ -24,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     at,
     event_json,
+    frame,
     records_of,
     rows_of,
     run_sql,
@@ -128,15 +129,30 @@ def test_answers_merge_in_any_order(disorderly_export, tmp_path):
     assert not quarantine.read(ANSWER).isEmpty()
 
 
-def test_an_earlier_micro_batch_wins_no_ties(classroom_export, tmp_path):
+def test_an_earlier_micro_batch_wins_no_ties_even_after_compaction(classroom_export, tmp_path):
     rig = Rig(classroom_export, tmp_path)
     silver, quarantine = rig.lake.silver, rig.lake.quarantine
     for student in (1, 3, 2):
         rig.feed(ANSWER, [("same", 1, student, 11, 111, at("10:00"))])
         ingest.load_answers(rig.stream(ANSWER), silver, quarantine, rig.runner).awaitTermination()
+        silver.table(ANSWER).compact()
     assert rows_of(silver.answer.select("student_id")) == [(3,)]
 
 
+def test_a_replay_recovers_each_lost_visit_once(disorderly_export, tmp_path):
+    rig = Rig(disorderly_export, tmp_path, [SESSION_LOG])
+    silver = rig.lake.silver
+    rig.run_in_thirds(
+        lambda runner: ingest.replay_topic(rig.stream(SESSION_MESSAGES), silver, runner),
+        (SESSION_MESSAGES, rig.in_order(SESSION_MESSAGES, *TOPIC_ORDER)),
+    )
+    from_the_start = Runner(str(tmp_path / "again"))
+    ingest.replay_topic(rig.stream(SESSION_MESSAGES), silver, from_the_start).awaitTermination()
+    recovered = silver.log(SESSION_LOG).read()
+    assert not recovered.isEmpty()
+    rig.check(recovered, "stream_replay_topic")
+
+
 def test_retries_are_dropped_across_restarts(rig):
     gold = rig.lake.gold
     rig.run_in_thirds(
@@ -260,6 +276,29 @@ def test_alerts_stay_pending_while_one_stream_is_silent_after_a_restart(spark, r
     assert rows_of(pending.select("msg_offset")) == [(2,), (3,), (4,)]
 
 
+def test_a_flood_of_one_attempts_answers_is_spread_over_the_state_partitions(spark, rig):
+    body = event_json(1, 1, 1, 1, 1, at("10:00"), at("10:00"))
+    rig.feed(SESSION_MESSAGES, [(offset, 0, at("10:00"), body) for offset in range(1000)])
+    runner = Runner(rig.runner.checkpoint, state_partitions=5)
+    start_alerts(rig, runner).awaitTermination()
+    held = runner.state(spark, operator=0, joinSide="left").groupBy("partition_id").count()
+    partitions, sizes = zip(*rows_of(held))
+    assert max(partitions) > 2 and sum(sizes) == 1000 and max(sizes) < 450
+
+
+def test_a_corrected_key_reaches_the_scoreboards_old_answers(spark, classroom_export, tmp_path):
+    rig = Rig(classroom_export, tmp_path)
+    silver, gold = rig.lake.silver, rig.lake.gold
+    for student, right_answers in ((1, 0), (2, 2)):
+        body = event_json(student, 1, student, 11, 112, at("10:00"), at("10:01"))
+        rig.feed(SESSION_MESSAGES, [(student, 0, at("10:01"), body)])
+        messages = rig.stream(SESSION_MESSAGES)
+        scoreboard.track_scoreboard(messages, silver, gold, rig.runner).awaitTermination()
+        board = gold.read(scoreboard.SCOREBOARD)
+        assert rows_of(board) == [(1, 11, student, right_answers, at("10:01"))]
+        silver.table(schema.CHOICE).upsert(frame(spark, schema.CHOICE.schema, [(112, 11, "", 1)]))
+
+
 def test_the_scoreboard_takes_back_replaced_answers(rig):
     gold = rig.lake.gold
     rig.run_in_thirds(
