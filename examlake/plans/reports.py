@@ -241,6 +241,11 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rule_violations(Export(spark, data_dir))
 
 
+def answer_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults in stored answers that foreign key checks miss."""
+    return audits.answer_consistency_audit(Export(spark, data_dir))
+
+
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty papers, answer keys and accounts."""
     return audits.catalog_audit(Export(spark, data_dir))

@@ -111,6 +111,37 @@ def failed_stores(tables: Tables, last_load: datetime) -> DataFrame:
     )
 
 
+def _with_owner(rows: DataFrame, table: DataFrame, key: str, owner: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``table`` lists the row's ``key`` under another ``owner``."""
+    listed = table.groupBy(key).agg(F.min(owner).alias("_lowest"), F.max(owner).alias("_highest"))
+    is_foreign = (F.col("_lowest") != F.col(owner)) | (F.col("_highest") != F.col(owner))
+    return lookup(rows, listed, [key]).withColumn(flag, is_foreign).drop("_lowest", "_highest")
+
+
+def answer_consistency_audit(tables: Tables) -> DataFrame:
+    """Each stored answer once for every ``issue`` that its foreign keys would not reveal.
+
+    The issues are a choice of another question (``foreign_choice``), a question of another test
+    (``foreign_question``), a student who was ``not_enrolled``, a time ``after_submission``, and a
+    time at which ``no_visit`` to the page ended. An id that is not listed at all is not foreign.
+    """
+    time = F.col("answer_timestamp")
+    endings = tables.session_log.select(*PAGE, F.col(END).alias("answer_timestamp")).distinct()
+    answers = _with_owner(tables.answer, tables.choice, "choice_id", "question_id", "foreign_choice")
+    answers = _with_owner(answers, tables.question, "question_id", "test_id", "foreign_question")
+    answers = lookup(answers, blocks.attempts(tables.test_assignment), ATTEMPT)
+    answers = answers.join(endings.withColumn("visited", F.lit(True)), endings.columns, "left")
+    issues = {
+        "foreign_choice": F.col("foreign_choice"),
+        "foreign_question": F.col("foreign_question"),
+        "not_enrolled": F.col("assignment_id").isNull(),
+        "after_submission": time > F.col("submission_date"),
+        "no_visit": time.isNotNull() & F.col("visited").isNull(),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in issues.items())))
+    return answers.select("answer_id", F.explode(found).alias("issue"), *PAGE)
+
+
 def _skipped_pages(tables: Tables) -> DataFrame:
     """The pages in the topic that were opened before the page in front had been answered."""
     page_no = F.col("order_id").cast("long")

@@ -70,6 +70,7 @@ ON_DEMAND_REPORTS: Mapping[str, Report] = by_name(
     audits.expired_session_actions,
     audits.expired_answer_impact,
     audits.rule_violations,
+    audits.answer_consistency_audit,
     audits.catalog_audit,
     audits.foreign_key_audit,
     audits.topic_log_reconciliation,

@@ -24,6 +24,10 @@ from examlake.schema import END, START
 from examlake.sources.tables import Tables
 
 TRAILING_DAYS = 7
+# A row is delayed if it waited longer than this, and part of a backlog if it was then logged
+# within this long after logging resumed.
+USUAL_DELAY = 5 * MINUTE
+CATCH_UP = 15 * MINUTE
 
 
 def ingestion_lag_hourly(tables: Tables) -> DataFrame:
@@ -157,34 +161,43 @@ def rolling_active_students(tables: Tables) -> DataFrame:
     )
 
 
-def ingestion_outages(tables: Tables, min_minutes: int = 15) -> DataFrame:
-    """Stretches of at least ``min_minutes`` clock minutes in which nothing was logged, although
-    visits kept ending. ``delayed_rows`` counts those that then waited over five minutes."""
-    logged = period("processed_time", MINUTE)
-    ended = F.when(elapsed(END, "processed_time") > 5 * MINUTE, period(END, MINUTE))
-    ticks = F.array(
-        F.struct(logged.alias("minute"), F.lit(True).alias("is_write")),
-        F.struct(ended.alias("minute"), F.lit(False).alias("is_write")),
+def _silences(log: DataFrame, min_minutes: int) -> DataFrame:
+    """The runs of at least ``min_minutes`` clock minutes without a row, between two with one."""
+    minute = F.col("minute")
+    busy = log.select(period("processed_time", MINUTE).alias("minute")).dropna().distinct()
+    day = floor_div(minute, 24 * 60)
+    gaps = ordered.scan(busy, [], ["minute"], day, next_busy=ordered.following("minute")).select(
+        F.timestamp_micros((minute + 1) * MINUTE).alias("outage_start"),
+        F.timestamp_micros(F.col("next_busy") * MINUTE).alias("outage_end"),
+        (F.col("next_busy") - minute - 1).alias("minutes"),
     )
-    per_minute = (
-        tables.session_log.select(F.inline(ticks))
-        .dropna()
-        .groupBy("minute")
-        .agg(F.bool_or("is_write").alias("is_up"), F.count_if(~F.col("is_write")).alias("waiting"))
+    return gaps.where(F.col("minutes") >= min_minutes)
+
+
+def ingestion_outages(tables: Tables, min_minutes: int = 15, min_students: int = 3) -> DataFrame:
+    """Stretches of at least ``min_minutes`` in which visits kept ending but nothing was logged.
+
+    ``delayed_rows`` ended in the stretch and waited over five minutes. Of those, ``backlog_rows``
+    were logged within 15 minutes of its end, by this many ``students``. A stretch is an outage only
+    if that backlog holds most of the delayed rows and at least ``min_students``. Otherwise it was
+    just quiet, and some client sent its visits late.
+    """
+    delayed = (
+        tables.session_log.where(elapsed(END, "processed_time") > USUAL_DELAY)
+        .groupBy(END, "processed_time", "student_id")
+        .count()
     )
-    up_minute = F.when(F.col("is_up"), F.col("minute"))
-    day = floor_div(F.col("minute"), 24 * 60)
-    stretches = (
-        ordered.scan(per_minute, [], ["minute"], day, last_up=ordered.max_before(up_minute))
-        .groupBy((F.col("last_up") + 1).alias("down_from"))
+    silences = _silences(tables.session_log, min_minutes)
+    in_backlog = elapsed("outage_end", "processed_time") < CATCH_UP
+    return (
+        ordered.as_of(delayed, silences, [], END, "outage_start")
+        .where(F.col(END) < F.col("outage_end"))
+        .groupBy(*silences.columns)
         .agg(
-            F.max(up_minute).alias("up_again"),
-            F.sum(F.when(~F.col("is_up"), F.col("waiting"))).alias("delayed_rows"),
+            F.sum("count").alias("delayed_rows"),
+            F.sum(F.when(in_backlog, F.col("count"))).alias("backlog_rows"),
+            F.count_distinct(F.when(in_backlog, F.col("student_id"))).alias("students"),
         )
+        .where(F.col("students") >= min_students)
+        .where(2 * F.col("backlog_rows") > F.col("delayed_rows"))
     )
-    return stretches.select(
-        F.timestamp_micros(F.col("down_from") * MINUTE).alias("outage_start"),
-        F.timestamp_micros(F.col("up_again") * MINUTE).alias("outage_end"),
-        (F.col("up_again") - F.col("down_from")).alias("minutes"),
-        "delayed_rows",
-    ).where((F.col("minutes") >= min_minutes) & (F.col("delayed_rows") > 0))
