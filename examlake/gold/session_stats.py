@@ -71,7 +71,7 @@ def _tally(pages: DataFrame) -> DataFrame:
         pages.select("*", F.inline(F.array(*in_periods)))
         .select("*", F.explode(ids).alias("kind", "id"))
         .groupBy(*TALLIES.key)
-        .agg(F.sum("sign").alias("pages"), F.sum(F.col("sign") * F.col("sessions")).alias("sessions"))
+        .agg(F.sum("sign").alias("pages"), F.expr("sum(sign * sessions)").alias("sessions"))
     )
 
 

@@ -59,14 +59,14 @@ def page_moves(tables: Tables) -> DataFrame:
     leaver = F.when(F.col("next_id").isNull(), F.col("student_id")).alias("student_id")
     return (
         steps.groupBy(*TEST_QUESTION, "next_id", leaver)
-        .agg(F.count("*").alias("count"), F.min(START).alias(START), F.min("session_id").alias("id"))
+        .agg(F.count("*").alias("count"), *(F.min(x).alias(x) for x in (START, "session_id")))
         .join(blocks.submitted_attempts(tables.test_assignment), ATTEMPT, "left")
         .groupBy(*TEST_QUESTION, "next_id")
         .agg(
             F.sum("count").alias("moves"),
             F.sum(F.when(is_submitted(), F.col("count")).otherwise(0)).alias("submissions"),
             F.min(START).alias("first_seen"),
-            F.min("id").alias("first_visit"),
+            F.min("session_id").alias("first_visit"),
         )
     )
 
@@ -102,8 +102,8 @@ def _eliminate(matrix: np.ndarray, pages: np.ndarray) -> None:
     ``matrix`` has a row and a column per page, and then a column for each of the gains.
     """
     size = len(matrix)
-    neighbours = np.count_nonzero(matrix[pages], axis=1) * np.count_nonzero(matrix[:, pages], axis=0)
-    for page in pages[np.argsort(neighbours, kind="stable")]:
+    fill_in = np.count_nonzero(matrix[pages], axis=1) * np.count_nonzero(matrix[:, pages], axis=0)
+    for page in pages[np.argsort(fill_in, kind="stable")]:
         row = matrix[page]
         row[page] = 0
         row /= row[: size + 1].sum()
@@ -179,8 +179,9 @@ def page_completion_chance(tables: Tables, block_pages: int = BLOCK_PAGES) -> Da
     ship_library(tables.spark)
     moves = materialize(page_moves(tables))
     pages = materialize(_pages(moves, block_pages))
-    chance = F.when(F.abs(F.col("weight") - 1) <= TOLERANCE, F.least("submit_chance", F.lit(1.0)))
-    failure = F.raise_error(F.format_string("the chain of test %d is not solved exactly", "test_id"))
+    is_accurate = F.abs(F.col("weight") - 1) <= TOLERANCE
+    failure = F.raise_error(F.format_string("test %d is not solved exactly", "test_id"))
+    chance = F.when(is_accurate, F.least("submit_chance", F.lit(1.0))).otherwise(failure)
     return pages.join(_solve(_first_terms(moves, pages)), TEST_QUESTION, "left").select(
-        *TEST_QUESTION, "visits", chance.otherwise(failure).alias("submit_chance"), "expected_visits"
+        *TEST_QUESTION, "visits", chance.alias("submit_chance"), "expected_visits"
     )

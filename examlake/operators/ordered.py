@@ -150,9 +150,8 @@ def _cuts(chunked: DataFrame, group: Sequence[str], point: Column) -> Column:
     return chosen.agg(F.sort_array(F.collect_list("_point"))).scalar()
 
 
-def _with_part(chunked: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_part``: how many cuts lie at or before the row, by binary search."""
-    point = F.struct(*group, *order)
+def _with_part(chunked: DataFrame, group: Sequence[str], point: Column) -> DataFrame:
+    """Add ``_part``: how many cuts lie at or before the row's ``point``, by binary search."""
 
     def search(cuts: Column) -> Column:
         def advance(passed: Column, power: Column) -> Column:
@@ -189,7 +188,7 @@ def scan(
     chunked = rows.where(all_present(*keys)).withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
     sees_ties = any(measure.sees_ties for measure in measures.values())
     tie_breaker = [] if sees_ties else [F.xxhash64(*rows.columns)]
-    chunked = _with_part(chunked, group[:-1], [*order, *tie_breaker])
+    chunked = _with_part(chunked, group[:-1], F.struct(*group[:-1], *order, *tie_breaker))
     if any(measure.sorts for measure in measures.values()):
         # One shuffle then serves both the windows and the summaries.
         chunked = chunked.repartition(*group)

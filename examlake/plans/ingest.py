@@ -65,8 +65,8 @@ def batch_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of three daily loads into an empty lake: the export's stored tables land before
-    the first, its landed batches before the second, and nothing before the third."""
+    """The row counts of three daily loads into an empty lake: the export's stored tables land
+    before the first, its landed batches before the second, and nothing before the third."""
     export, lake = sandbox(spark, data_dir, stored=())
     for arrivals in (export, ExportedLanding(export)):
         for spec in schema.BATCH_TABLES:

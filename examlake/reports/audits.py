@@ -127,7 +127,8 @@ def answer_consistency_audit(tables: Tables) -> DataFrame:
     """
     time = F.col("answer_timestamp")
     endings = tables.session_log.select(*PAGE, F.col(END).alias("answer_timestamp")).distinct()
-    answers = _with_owner(tables.answer, tables.choice, "choice_id", "question_id", "foreign_choice")
+    answers = tables.answer
+    answers = _with_owner(answers, tables.choice, "choice_id", "question_id", "foreign_choice")
     answers = _with_owner(answers, tables.question, "question_id", "test_id", "foreign_question")
     answers = lookup(answers, blocks.attempts(tables.test_assignment), ATTEMPT)
     answers = answers.join(endings.withColumn("visited", F.lit(True)), endings.columns, "left")

@@ -55,14 +55,17 @@ def _seats(timed: DataFrame) -> DataFrame:
     """Each answer in the two cells within its reach. ``is_own`` marks the one that it lies in."""
     time = F.col("time")
     within_reach = F.explode(F.array(_slot(time - MAX_APART), _slot(time + MAX_APART)))
+    is_own = F.col("slot") == _slot(time)
     return timed.withColumn("slot", within_reach).select(
-        *PAGE, time, F.xxhash64(*_CELL).alias("group"), (F.col("slot") == _slot(time)).alias("is_own")
+        *PAGE, time, F.xxhash64(*_CELL).alias("group"), is_own.alias("is_own")
     )
 
 
 def _with_size(seats: DataFrame) -> DataFrame:
     """The seats that are not alone in their group, with its ``size``."""
-    sizes = seats.groupBy("group").agg(F.count("*").alias("size"), F.bool_or("is_own").alias("used"))
+    sizes = seats.groupBy("group").agg(
+        F.count("*").alias("size"), F.bool_or("is_own").alias("used")
+    )
     shared = sizes.where(F.col("used") & (F.col("size") > 1)).drop("used")
     return materialize(lookup(seats, shared, ["group"], "inner"))
 
@@ -78,8 +81,8 @@ def _pair_up(seats: DataFrame) -> DataFrame:
 
 def _pairs_in_crowds(crowded: DataFrame, crowd: int) -> Iterator[DataFrame]:
     """Pairs that include all who match in ``MIN_MATCHES`` crowded cells."""
-    later = crowded.select(*ATTEMPT, F.struct("question_id", "time", "group", "is_own").alias("next"))
-    groups = crowded
+    seat = F.struct("question_id", "time", "group", "is_own")
+    groups, later = crowded, crowded.select(*ATTEMPT, seat.alias("next"))
     for cells in range(2, MIN_MATCHES + 1):
         if groups.isEmpty():
             return

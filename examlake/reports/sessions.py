@@ -32,7 +32,7 @@ def _page_measures() -> list[Column]:
 
 
 def session_stats_daily(tables: Tables) -> DataFrame:
-    """Tests, students, visits and questions by the dates of each page's first start and last end."""
+    """Tests, students, visits and questions by the dates of a page's first start and last end."""
     return (
         blocks.page_totals(tables.session_log)
         .groupBy(

@@ -96,7 +96,7 @@ def poisoned(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def unreadable(files: Iterable[Path]) -> Iterator[None]:
-    """Corrupt ``files`` on purpose for the length of the block, so that reading any of them fails."""
+    """Corrupt ``files`` on purpose for the length of the block, so that reading one fails."""
     originals = {path: path.read_bytes() for path in files}
     assert originals
     for path, content in originals.items():

@@ -103,7 +103,8 @@ def test_reliability_counts_an_unanswered_question_as_wrong(sheet):
 
 def test_regrading_applies_only_corrections_that_a_load_would_take(spark, sheet):
     swapped, rivals = [(21, 2, "", 0), (22, 2, "", 1)], [(12, 1, "a", 1), (12, 1, "b", 1)]
-    regraded = grading.regrade_after_key_change(sheet, frame(spark, CHOICE.schema, swapped + rivals))
+    landed = frame(spark, CHOICE.schema, swapped + rivals)
+    regraded = grading.regrade_after_key_change(sheet, landed)
     losers = [(1, 1, 3, 2, 0, 1), (1, 2, 2, 1, 0, 1)]
     winners = [(1, 3, 2, 3, 1, 0), (1, 4, 1, 2, 1, 0), (1, 5, 0, 1, 1, 0)]
     assert_same_rows(regraded, losers + winners)

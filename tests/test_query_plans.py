@@ -97,8 +97,9 @@ def largest_share_of_a_task(rows) -> float:
 @pytest.fixture
 def fixed_tasks(spark):
     """Thirty tasks per shuffle, and neither broadcasts nor adaptive execution."""
-    settings = {"adaptive_enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle_partitions": 30}
-    with configured(spark, **settings):
+    with configured(
+        spark, adaptive_enabled=False, autoBroadcastJoinThreshold=-1, shuffle_partitions=30
+    ):
         yield
 
 
@@ -115,7 +116,8 @@ def test_a_stuck_clock_is_spread_over_many_tasks(spark, tmp_path, fixed_tasks):
     ids = "id", "1L", "if(id % 3 = 0, -1, id div 20)", "id % 24"
     log = spark.range(450_000).selectExpr(*ids, start, start, start).toDF(*SESSION_LOG.columns)
     log.write.parquet(str(tmp_path / "session_log.parquet"))
-    numbered = timelines.visit_timeline(Export(spark, str(tmp_path))).select("session_id", "visit_no")
+    timeline = timelines.visit_timeline(Export(spark, str(tmp_path)))
+    numbered = timeline.select("session_id", "visit_no")
     assert largest_share_of_a_task(numbered) < 0.15
     place = F.row_number().over(Window.partitionBy(*ATTEMPT).orderBy(*VISIT_ORDER))
     assert numbered.exceptAll(log.select("session_id", place)).isEmpty()

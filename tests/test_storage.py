@@ -98,7 +98,7 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, lake, monkeypatch)
     assert unused == ["changes=2", "changes=3", "snapshot=1"]
 
 
-def test_a_load_reads_and_rewrites_only_the_partitions_of_its_batch(spark, classroom_lake, tmp_path):
+def test_a_load_reads_and_rewrites_only_its_own_partitions(spark, classroom_lake, tmp_path):
     silver, table = classroom_lake.silver, classroom_lake.silver.table(ANSWER)
     far_off = [(f"1-{test}-1", test, 1, 1, 1, None) for test in (5000, 9000)]
     table.replace(frame(spark, ANSWER.schema, [("1-1-11", 1, 1, 11, 111, None), *far_off]))
