@@ -60,12 +60,13 @@ def _site(host: Column) -> Column:
 
 def _lineage(site: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     """A site's ancestors. Numeric addresses are each their own domain, under an empty suffix."""
-    suffix = "|".join([*map(re.escape, suffixes), r"[^.]*+"])
+    endings = "|".join([*map(re.escape, suffixes), r"[^.]*+"])
     is_name = ~site.rlike(r"^[\d.]++$|^\[")
-    domain = F.regexp_extract(site, rf"(?:^|\.)((?:[^.]++\.)?(?:{suffix}))\z", 1)
+    suffix = F.regexp_extract(site, rf"(?:^|\.)({endings})\z", 1)
+    domain = F.regexp_extract(site, rf"(?:^|\.)((?:[^.]++\.)?(?:{endings}))\z", 1)
     return {
         "crawl": F.lit(""),
-        "suffix": F.when(is_name, F.regexp_extract(site, rf"(?:^|\.)({suffix})\z", 1)).otherwise(""),
+        "suffix": F.when(is_name, suffix).otherwise(""),
         "domain": F.when(is_name, domain).otherwise(site),
     }
 
@@ -199,15 +200,15 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     ``toxic`` 1. The outcome is null for pages without an article or a labelled document.
     """
 
-    def content(text: Column, ignored: str) -> Column:
-        return F.regexp_replace(text, rf"{ignored}[^\p{{L}}\p{{N}}]", "")
+    def content(text: Column, markup: str = "") -> Column:
+        letters = F.regexp_replace(text, rf"{markup}[^\p{{L}}\p{{N}}]", "")
+        return fingerprint(letters).alias("content")
 
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     verdicts = labels.groupBy("doc_id").agg(F.max(is_bad).alias("bad"))
-    texts = docs.select("doc_id", fingerprint(content(whole_text(), "")).alias("content"))
-    by_content = lookup(texts, verdicts, ["doc_id"], "inner").groupBy("content")
+    texts = lookup(docs.select("doc_id", content(whole_text())), verdicts, ["doc_id"], "inner")
+    known = texts.groupBy("content").agg(F.max("bad").alias("bad"))
     article = F.substring_index(F.substring_index("html", "</article>", 1), "</h1>", -1)
-    shown = pages.select("url", fingerprint(content(article, r"<[^<>]*+>|&#?\w++;|")).alias("content"))
-    known = by_content.agg(F.max("bad").alias("bad"))
-    has_words = F.col("content") != fingerprint(F.lit(""))
-    return lookup(shown, known, ["content"]).select("url", F.when(has_words, F.col("bad")).alias("bad"))
+    shown = pages.select("url", content(article, r"<[^<>]*+>|&#?\w++;|"))
+    outcome = F.when(F.col("content") != fingerprint(F.lit("")), F.col("bad"))
+    return lookup(shown, known, ["content"]).select("url", outcome.alias("bad"))

@@ -120,9 +120,11 @@ def _candidate_spans(votes: DataFrame, catalog: _Catalog) -> DataFrame:
 def _word_edits(span: Column, wording: Column) -> Column:
     """The edit distance of two arrays of words, by spelling each word as one character."""
 
+    def code(word: Column) -> Column:
+        return F.hex(_FIRST_CODE + F.array_position(wording, word))
+
     def spelled(words: Column) -> Column:
-        codes = F.transform(words, lambda word: F.hex(_FIRST_CODE + F.array_position(wording, word)))
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+        return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
     return F.levenshtein(spelled(span), spelled(wording))
 

@@ -78,8 +78,8 @@ def _nodes(docs: DataFrame, matching: Matching) -> DataFrame:
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """Each ``pivot`` with every ``node`` of its buckets, itself included, and that node's size."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    extremes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("top"))
-    with staged(extremes.where(F.col("pivot") < F.col("top")).drop("top")) as shared:
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    with staged(buckets.where(F.col("n") > 1).drop("n")) as shared:
         joined = lookup(sieve(members, shared, ["bucket"]), shared, ["bucket"], "inner")
         return materialize(joined.select("pivot", "node", "size").distinct())
 
@@ -195,7 +195,7 @@ def _duplicated_texts(docs: DataFrame, matching: Matching) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Each row's ``doc_id``, the lowest ``doc_id`` of its class as ``class_id``, and ``class_size``.
+    """Each row's ``doc_id``, the lowest one of its class as ``class_id``, and ``class_size``.
 
     A class is all that is connected by links, and every link is verified on the whole texts. Texts
     without words form one class, and those shorter than a shingle match only texts with the same

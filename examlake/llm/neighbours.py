@@ -133,7 +133,7 @@ class VectorIndex:
         return _nearest_first(early.drop("rank").unionByName(late), k).drop("list")
 
     def exact_search(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """Like ``search``, but over all lists and without tests. It adds each neighbour's ``list``."""
+        """Like ``search``, but over all lists and without tests. It adds neighbours' ``list``."""
         everything = F.lit(len(self.shards))
         return _nearest_first(self._scan(self._queries(queries), k, math.inf, 0, everything), k)
 
@@ -144,7 +144,8 @@ class VectorIndex:
         """
         quantizer = self.quantizer.value
         with staged(self._queries(_sample(self.vectors, self.size, trials))) as sample:
-            truth, tried = self.exact_search(sample, k).toArrow(), sample.toArrow().sort_by("vec_id")
+            truth = self.exact_search(sample, k).toArrow()
+            tried = sample.toArrow().sort_by("vec_id")
         if not len(truth):
             return len(self.shards)
         remoteness = quantizer.remoteness(_matrix(tried["embedding"], len(quantizer.rotation)))
@@ -198,12 +199,13 @@ def _compare(quantizer: Quantizer, k: int, epsilon: float, batches: Batches) ->
 
     for row in each_row(batches):
         ids, query_ids = (np.frombuffer(row[name], np.int64) for name in ("ids", "query_ids"))
-        block = Block(ids, [matrix(part, ids) for part in row["columns"]], matrix(row["vectors"], ids))
-        vectors = matrix(row["queries"], query_ids)
-        queries = Queries(query_ids, vectors @ quantizer.rotation, vectors, np.frombuffer(row["radii"]))
-        query_id, vec_id, score = nearest_in_block(block, queries, k, epsilon)
-        lists = np.full(len(score), row["list"])
-        yield pa.record_batch({"query_id": query_id, "vec_id": vec_id, "score": score, "list": lists})
+        columns = [matrix(part, ids) for part in row["columns"]]
+        block = Block(ids, columns, matrix(row["vectors"], ids))
+        vectors, radii = matrix(row["queries"], query_ids), np.frombuffer(row["radii"])
+        queries = Queries(query_ids, vectors @ quantizer.rotation, vectors, radii)
+        found = nearest_in_block(block, queries, k, epsilon)
+        lists = np.full(len(found[0]), row["list"])
+        yield pa.record_batch([*found, lists], names=["query_id", "vec_id", "score", "list"])
 
 
 def _pack_block(quantizer: Quantizer, rows: pa.Table) -> pa.Table:

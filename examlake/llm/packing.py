@@ -157,15 +157,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     place = F.col("number") - F.col("first")
+    sequence_id = F.col("first_sequence") + F.call_function("div", place, "copies")
+    offset = F.col("first_offset") + place % F.col("copies") * F.col("length")
     return (
         _number_within_length(stored, counts)
         .join(_slots(pieces.sparkSession, counts, capacity), "length")
         .where(F.col("number").between(F.col("first"), F.col("last")))
-        .select(
-            "row.*",
-            (F.col("first_sequence") + F.call_function("div", place, "copies")).alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("copies") * F.col("length")).alias("offset"),
-        )
+        .select("row.*", sequence_id.alias("sequence_id"), offset.alias("offset"))
     )
 
 

@@ -92,8 +92,8 @@ class PieceAutomaton:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best pair first, ends in just these two."""
-        parts = list(left + right)
-        while scores := [self._scores.get(one + other, -math.inf) for one, other in pairwise(parts)]:
+        parts, score_of = list(left + right), self._scores.get
+        while scores := [score_of(one + other, -math.inf) for one, other in pairwise(parts)]:
             if (best := max(scores)) == -math.inf:
                 break
             at = scores.index(best)

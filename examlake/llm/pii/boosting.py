@@ -57,8 +57,11 @@ def _grow(rows: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth
     if choice is None:
         return float(residual / (curvature + _RIDGE))
     is_low = rows[:, choice[0]] <= choice[1]
-    sides = (_grow(rows[own], residuals[own], curvatures[own], depth - 1) for own in (is_low, ~is_low))
-    return Split(*choice, *sides)
+    low, high = (
+        _grow(rows[side], residuals[side], curvatures[side], depth - 1)
+        for side in (is_low, ~is_low)
+    )
+    return Split(*choice, low, high)
 
 
 def _scaled(tree: Tree, factor: float) -> Tree:

@@ -41,7 +41,9 @@ GENERATORS = (
     Generator("phone", r"\+\d[ ().\d-]+\d", base=True),
     Generator("email", rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++"),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){1,7}+(?!\w)"),
-    Generator("card", r"\d(?<!\d\d)(?:\d{12,18}|\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))\b"),
+    Generator(
+        "card", r"\d(?<!\d\d)(?:\d{12,18}|\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))\b"
+    ),
     Generator("phone", r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,8}\b){1,4}"),
     Generator("phone", r"(?:\(\d{2,4}\) ?|\d(?<!\d\d)\d{1,4}[ .-])\d{2,8}(?:[ .-]\d{2,4}){0,3}\b"),
     Generator("national_id", r"\d(?<!\d\d)\d{2}([ -]?)\d{2}\1\d{4}\b"),
@@ -185,7 +187,8 @@ def propose(text: Column) -> Column:
     ``before`` and ``after`` it.
     """
     found = F.array(*(_matches(text, generator) for generator in GENERATORS))
-    return F.when(text.rlike(_TRIGGER), F.flatten(F.transform(found, _located))).otherwise(F.array())
+    candidates = F.flatten(F.transform(found, _located))
+    return F.when(text.rlike(_TRIGGER), candidates).otherwise(F.array())
 
 
 def features(candidate: Column) -> Column:

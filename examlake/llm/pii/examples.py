@@ -55,9 +55,13 @@ class _Form(NamedTuple):
 
 _FORMS = (
     _Form("email", "{a3-18}.{d2}@{a4-8}{d1}.example.com|{a4-9}@example.org", "|mail: |write to "),
-    _Form("email", "{a5} [at] {a6} [dot] org|{a4}.{a6}(at){a7}.com|{a6} at {a5} dot net", "|reach "),
+    _Form(
+        "email", "{a5} [at] {a6} [dot] org|{a4}.{a6}(at){a7}.com|{a6} at {a5} dot net", "|reach "
+    ),
     _Form("ip", "{n1}{d1}.1{d2}.{n1}{d1}.1{d2}|1{d2}.1{d2}.1{d2}.{n1}{d0-1}", "|server |ip="),
-    _Form("ip", "2001:db8:{x4}:{x4}:{x1-4}:{x4}:{x3}:{x4}|fe80::{x4}:{x4}|2001:db8::{x2}", "|host "),
+    _Form(
+        "ip", "2001:db8:{x4}:{x4}:{x1-4}:{x4}:{x3}:{x4}|fe80::{x4}:{x4}|2001:db8::{x2}", "|host "
+    ),
     _Form(
         "card",
         "4{d14}|5{d3} {d4} {d4} {d3}|4{d3}-{d4}-{d4}-{d3}|4{d3}.{d4}.{d4}.{d3}|37{d2} {d6} {d4}",
@@ -67,10 +71,13 @@ _FORMS = (
     _Form("card", "4{d15}|5{d3} {d4} {d4} {d4}|4{d12}", "card number |credit card: |tarjeta "),
     _Form(
         "phone",
-        "+1 ({n1}{d2}) 555-{d4}|+44 20 7946 {d4}|+49 30 {d8}|({n1}{d2}) {d3}-{d4}|{n1}{d2}-555-{d4}",
+        "+1 ({n1}{d2}) 555-{d4}|+44 20 7946 {d4}|+49 30 {d8}"
+        "|({n1}{d2}) {d3}-{d4}|{n1}{d2}-555-{d4}",
         "||call |phone: ",
     ),
-    _Form("phone", "0{d2} {d7}|0{n1} {d2} {d2} {d2} {d2}|555-{d4}|{n3}.555.{d4}", "tel. |call us on "),
+    _Form(
+        "phone", "0{d2} {d7}|0{n1} {d2} {d2} {d2} {d2}|555-{d4}|{n3}.555.{d4}", "tel. |call us on "
+    ),
     _Form("national_id", "{n3}-{n2}-{n4}", "|SSN "),
     _Form("national_id", "{n9}|{n3} {n2} {n4}", "SSN: |social security number "),
     _Form(

@@ -20,8 +20,7 @@ def _outermost(spans: Column) -> Column:
     """The base spans and those that lie within no other, by start and then in order of KINDS."""
 
     def sortable(span: Column) -> Column:
-        order = (-span.end).alias("longest"), (~span.base).alias("rule"), (-span.chance).alias("odds")
-        return F.struct(span.start.alias("start"), *order, span.alias("span"))
+        return F.struct(span.start, -span.end, ~span.base, -span.chance, span.alias("span"))
 
     def uncovered(ordered: Column) -> Column:
         return bind(
@@ -40,7 +39,7 @@ def _outermost(spans: Column) -> Column:
 def _with_spans(rows: DataFrame, model: SpanModel) -> DataFrame:
     """Add the selected ``spans`` of the column ``text``."""
     chances = F.expr(f"transform(described, row -> {model.probability_sql('row')})")
-    limits = F.map_from_arrays(F.lit(list(model.thresholds)), F.lit(list(model.thresholds.values())))
+    limits = F.create_map(*(F.lit(part) for pair in model.thresholds.items() for part in pair))
 
     def scored(candidate: Column, chance: Column) -> Column:
         place = (candidate[name].alias(name) for name in ("kind", "start", "end"))
@@ -77,7 +76,8 @@ def _replace(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(spans, up_to), rest)
 
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
-    rewritten = bind(blocks, lambda own: bind(_reach_before(spans), lambda ends: rewrite(own, ends)))
+    reach = _reach_before(spans)
+    rewritten = bind(blocks, lambda own: bind(reach, lambda ends: rewrite(own, ends)))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 

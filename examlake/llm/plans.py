@@ -73,8 +73,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a training sequence."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), load_tokenizer(PIECE_VOCABULARY))
-    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+    docs, model = read_table(spark, data_dir, "documents"), load_tokenizer(PIECE_VOCABULARY)
+    return count_tokens(docs, model).withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(base, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.base)
     model = fit_span_model(made_up_examples(spark))
@@ -137,4 +138,5 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies: five-word shingles, similarity 0.8."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs).select("doc_id", "class_id")

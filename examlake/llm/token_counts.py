@@ -16,9 +16,8 @@ def _count(tokenizer: Tokenizer, texts: list[str], batch_bytes: int, part_chars:
     parts_by_text = [tokenizer.split(text, part_chars) for text in texts]
     parts = [part for own in parts_by_text for part in own]
     sizes = np.array([len(part.encode()) for part in parts])
-    lengths = [
-        len(ids) for run in balanced_runs(sizes, batch_bytes) for ids in tokenizer.encode(parts[run])
-    ]
+    batches = (parts[run] for run in balanced_runs(sizes, batch_bytes))
+    lengths = [len(ids) for batch in batches for ids in tokenizer.encode(batch)]
     return np.add.reduceat(lengths, offsets_of([len(own) for own in parts_by_text])[:-1])
 
 

@@ -34,9 +34,10 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert rows_of(docs.select("doc_id", "text", "n_chars", "spans")) == rows_of(expected)
 
 
-@pytest.mark.parametrize(("rows", "survivors"), [(ROWS, SURVIVORS), ([], {})], ids=["full", "empty"])
+@pytest.mark.parametrize(("rows", "survivors"), [(ROWS, SURVIVORS), ([], {})])
 def test_a_run_packs_exactly_the_surviving_texts(spark, tmp_path, word_ids, rows, survivors):
-    pieces = records_of(corpus_pipeline.run(spark, write_documents(tmp_path, rows)).orderBy("piece"))
+    packed = corpus_pipeline.run(spark, write_documents(tmp_path, rows))
+    pieces = records_of(packed.orderBy("piece"))
     sequences_of(pieces, 4096)
     found = {}
     for piece in pieces:

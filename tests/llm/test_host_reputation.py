@@ -1,4 +1,4 @@
-"""URL rules against plain SQL, and reputations on crawls with known rates. All hosts are made up."""
+"""URL rules against plain SQL, and reputations on made-up crawls with known rates."""
 
 import numpy as np
 import pytest
@@ -43,7 +43,7 @@ def test_odd_urls_without_any_outcomes(spark):
         None: ("", "", None, "allow"),
         "example.org/es/": ("", "", None, "allow"),
         "HTTP://WWW.Éxample.ORG": ("www.Éxample.org", "", None, "allow"),
-        "x://example.org/es/a?u=http://b.com/#c": ("example.org", "/es/a", "example.org/es/", "block"),
+        "x://example.org/es/a?u=y://b.com/#c": ("example.org", "/es/a", "example.org/es/", "block"),
         "x://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "x://m.example.org/en/19#/": ("m.example.org", "/en/19", "example.org/en/1", "block"),
         "x://a.com?/de/": ("a.com", "", None, "allow"),
@@ -111,10 +111,11 @@ def test_pages_take_the_labels_of_the_documents_in_them(spark):
     def page(body: str) -> str:
         return f"<nav>Home</nav><article><h1>Title</h1><p>{body}</p></article><footer>x</footer>"
 
-    bodies = ["Fish &amp; <b>chips</b>", "rude words", "unlabelled", "unknown", ""]
+    bodies = ["Fish &amp; <b>chips</b>", "rude", "unlabelled", "unknown", ""]
     pages = [(at, f"u{at}", html) for at, html in enumerate([*map(page, bodies), None])]
-    docs = [(1, "Fish &\nchips"), (2, "rude words"), (3, "rude words"), (4, "unlabelled"), (5, None)]
-    labels = [(1, 1, None), (2, 1, 0), (3, 1, 1), (3, 1, 1), (4, None, None), (5, 0, 0), (None, 0, 1)]
+    docs = [(1, "Fish &\nchips"), (2, "rude"), (3, "rude"), (4, "unlabelled"), (5, None)]
+    labels = [(1, 1, None), (2, 1, 0), (3, 1, 1), (3, 1, 1), (4, None, None)]
+    labels += [(5, 0, 0), (None, 0, 1)]
     outcomes = page_outcomes(
         with_clashing_columns(frame(spark, PAGES, pages)),
         documents(spark, docs),

@@ -82,7 +82,8 @@ def test_signatures_agree_as_often_as_the_weighted_texts_are_similar():
 
 
 def test_the_plan_finds_the_true_classes(spark, mixed_corpus, mixed_rows):
-    assert_same_rows(plans.near_duplicate_classes(spark, mixed_corpus), true_classes(mixed_rows))
+    expected = [row[:2] for row in true_classes(mixed_rows)]
+    assert_same_rows(plans.near_duplicate_classes(spark, mixed_corpus), expected)
 
 
 def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark):
@@ -100,7 +101,7 @@ def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark):
 
 
 def test_one_unchanged_row_of_each_class_stays(spark):
-    rows = [*ODD_ROWS, (9, edited(ODD_ROWS[12][1], 20, 0)), (None, "X"), (None, "no id"), (None, "no id")]
+    rows = [*ODD_ROWS, (9, edited(ODD_ROWS[12][1], 20, 0)), (None, "X"), *[(None, "no id")] * 2]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -18,7 +18,8 @@ def embeddings(spark, rows):
 
 def test_recall_is_above_nine_tenths_and_scores_are_exact(spark):
     data_dir = sample_export("sf0.1")
-    exact = {row[:2]: row[2] for row in rows_of(run_definition("exact_neighbours", data_dir, "embeddings"))}
+    brute_force = run_definition("exact_neighbours", data_dir, "embeddings")
+    exact = {(query, other): score for query, other, score in rows_of(brute_force)}
     result = plans.nearest_neighbours(spark, data_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     found = rows_of(result)
@@ -52,7 +53,7 @@ def test_far_candidates_are_abandoned_after_few_dimensions():
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (7, [1.0, 2.0]), (3, [1.0, -2.0]), (3, [1.0, -2.0]), (-1, [1.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (7, [1.0, 2.0]), *[(3, [1.0, -2.0])] * 2, (-1, [1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
     rows = embeddings(spark, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, start=100)])
     found = build_index(rows).search(rows.where("vec_id IN (0, 3) OR vec_id >= 100"), probes=1)

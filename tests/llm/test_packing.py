@@ -74,8 +74,8 @@ def test_no_documents_give_no_sequences(spark, empty_corpus):
 
 def test_sequences_hold_their_pieces_ids_in_order(spark, word_ids):
     rows = [*ODD_ROWS, (7, "a " * 15), (8, "a " * 16)]
-    pieces = packing.cut_pieces(documents(spark, rows), load_tokenizer(plans.WORD_VOCABULARY), 1, 16)
-    packed = packing.pack(pieces, 16)
+    tokenizer = load_tokenizer(plans.WORD_VOCABULARY)
+    packed = packing.pack(packing.cut_pieces(documents(spark, rows), tokenizer, 1, 16), 16)
     assert rows_of(packed.where("doc_id IN (7, 8)").select("doc_id", "piece", "ids")) == [
         (7, 0, as_bytes([*word_ids("a") * 15, 1])),
         (8, 0, as_bytes(word_ids("a") * 16)),
