@@ -54,7 +54,8 @@ def _last_finished_run(lake: Lake) -> int:
 
 
 def _not_taken_by(lake: Lake, specs: Sequence[TableSpec], run_no: int) -> DataFrame:
-    listed = reduce(DataFrame.union, map(lake.bronze.list_files, specs))
+    # Children are listed first, so that a parent which landed before its child is never missed.
+    listed = reduce(DataFrame.union, map(lake.bronze.list_files, reversed(specs)))
     taken = lake.silver.log(LANDED_FILES).read().where(F.col("run_no") <= run_no)
     return listed.join(taken, _FILE, "left_anti")
 
@@ -78,7 +79,10 @@ def _next_run(lake: Lake) -> int:
         return run_no
     names = {file.table_name for file in stopped.files}
     specs = [spec for spec in LOADABLE_TABLES if spec.name in names]
-    load_all(stopped, lake.silver, lake.quarantine, specs, stopped.batch(run_no))
+    # A file that could not be read may have been taken away since.
+    left = [file for file in stopped.files if (lake.bronze.root / file.path).exists()]
+    run = stopped.batch(run_no)
+    load_all(Delivery(lake.bronze, left), lake.silver, lake.quarantine, specs, run)
     return run_no + 1
 
 

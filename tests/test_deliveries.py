@@ -65,6 +65,17 @@ def test_a_stopped_run_is_finished_before_newer_files_are_taken(spark, lake, lan
     assert rows_of(lake.quarantine.read(QUESTION).select("question_id")) == [(12,)]
 
 
+def test_loading_goes_on_once_an_unreadable_file_is_withdrawn(lake, land, tmp_path):
+    land(TEST, "1.parquet", (1, 1, 1.0, 1))
+    # This file is corrupt on purpose.
+    (broken := tmp_path / "bronze/test/2.parquet").write_text("not Parquet at all")
+    with pytest.raises(Exception, match="2.parquet"):
+        deliveries.load_new_files(lake, [TEST])
+    broken.unlink()
+    deliveries.load_new_files(lake, [TEST])
+    assert rows_of(lake.silver.test) == [(1, 1, 1.0, 1)]
+
+
 def test_rows_are_numbered_once_even_if_their_run_is_repeated(lake, land, monkeypatch):
     land(STUDENT, "1.parquet", (7, "a", None), (7, "b", None))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to crash"):
