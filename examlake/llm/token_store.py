@@ -26,11 +26,14 @@ from examlake.llm.direct_codes import DirectCodes, Level
 from examlake.llm.tokenization import Tokenizer
 from examlake.operators.joins import lookup, sieve
 from examlake.shipping import ship_library
+from examlake.sources.scratch import materialize
 
 # The table of shards is summed in one task and broadcast, so it may have no more rows than this.
 MAX_SHARDS = 1_000_000
 # Positions find their segment through a join on the position without this many low bits.
 _STRETCH_BITS = 20
+# A lookup that needs fewer segments than this names them to the reader, which skips the others.
+_MAX_NAMED_SEGMENTS = 1000
 
 _SEGMENT = (
     "shard long, offset long, length long, doc_ids array<long>, doc_lengths array<long>, "
@@ -79,9 +82,8 @@ class TokenStore:
         ship_library(spark)
         shards = spark.read.schema("shard long, start long").parquet(f"{path}/shards")
         segments = spark.read.schema(_SEGMENT).parquet(f"{path}/segments")
-        self._segments = segments.join(F.broadcast(shards), "shard").withColumn(
-            "start", F.col("start") + F.col("offset")
-        )
+        placed = segments.join(F.broadcast(shards), "shard")
+        self._segments = placed.withColumn("start", F.col("start") + F.col("offset"))
 
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start`` in the whole sequence, ``n_tokens`` and ``ids``.
@@ -98,19 +100,22 @@ class TokenStore:
         """
         start, last = F.col("start"), F.col("start") + F.col("length") - 1
         stretches = F.explode(F.sequence(_stretch(start), _stretch(last)))
-        extents = self._segments.select("start", "length", stretches.alias("stretch"))
+        key = ["shard", "offset"]
+        extents = self._segments.select(*key, "start", "length", stretches.alias("stretch"))
         position = F.col("position").cast("long")
         wanted = positions.select(position, _stretch(position).alias("stretch")).distinct()
-        by_segment = (
+        by_segment = materialize(
             lookup(wanted, extents, ["stretch"], "inner")
             .where(position.between(start, last))
-            .groupBy("start")
+            .groupBy(*key)
             .agg(F.collect_list("position").alias("positions"))
         )
-        needed = sieve(self._segments.select("start", "symbols", "levels"), by_segment, ["start"])
-        return needed.join(by_segment, "start").mapInArrow(
-            _read_positions, "position long, token_id long"
-        )
+        segments = self._segments.select(*key, "start", "symbols", "levels")
+        if len(named := by_segment.select(*key).take(_MAX_NAMED_SEGMENTS)) < _MAX_NAMED_SEGMENTS:
+            for name in key:
+                segments = segments.where(F.col(name).isin({row[name] for row in named}))
+        needed = sieve(segments, by_segment, key).join(by_segment, key)
+        return needed.mapInArrow(_read_positions, "position long, token_id long")
 
 
 def write_token_store(

@@ -1,5 +1,7 @@
 """Directly addressable codes, and the store of token ids that is built on them."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
@@ -52,7 +54,7 @@ def laid_out(rows, word_ids) -> list[tuple]:
     return expected
 
 
-def test_a_store_gives_back_every_document_and_any_token(spark, tmp_path, word_ids):
+def test_a_store_gives_back_every_document_and_any_token(spark, tmp_path, word_ids, capsys):
     # There are enough short texts for each shard to have several segments.
     rows = ODD_ROWS + [(100 + at * 7919 % 10_000, f"text {at}") for at in range(10_000)]
     tokenizer, path = load_tokenizer(plans.WORD_VOCABULARY), str(tmp_path / "store")
@@ -66,6 +68,8 @@ def test_a_store_gives_back_every_document_and_any_token(spark, tmp_path, word_i
     asked = [(at,) for at in (*inside, 0, None, -1, len(sequence))]
     found = store.tokens_at(spark.createDataFrame(asked, "position int"))
     assert rows_of(found) == [(at, sequence[at]) for at in inside]
+    store.tokens_at(spark.range(3).toDF("position")).explain("formatted")
+    assert re.search(r"PushedFilters.*EqualTo\(shard,0\)", capsys.readouterr().out)
 
     with pytest.raises(AnalysisException, match="exists"):
         write_token_store(documents(spark, []), path, tokenizer, end_id=2)
