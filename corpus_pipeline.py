@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again as the
 next stage's ``docs``, so the loss of an executor never costs more than part of one stage.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from examlake.llm.pii.model import fit_span_model
 from examlake.llm.pii.redaction import redact
 from examlake.llm.plans import PACKING_END_ID, SEQUENCE_TOKENS, WORD_VOCABULARY, read_table
 from examlake.llm.tokenization import load_tokenizer
+from examlake.session import build_session
 from examlake.sources.scratch import Workspace
 
 
@@ -53,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = workspace.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a session of its own and write its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
