@@ -28,10 +28,10 @@ TEST_QUESTION = ["test_id", "question_id"]
 # The order of an attempt's visits. Client clocks are coarse, so start times alone often tie.
 VISIT_ORDER = [START, "session_id", END, "question_id"]
 TOPIC_ORDER = ["msg_time", "msg_partition", "msg_offset"]
-# Tests are numbered as they are written and most are open for days, so a day's rows fall in few
-# ranges of test ids. The ranges wrap around, which bounds the number of a table's partitions.
-TESTS_PER_RANGE = 1024
-TEST_RANGES = 2**16
+# Large keyed tables are laid out by ranges of test ids, so that a batch for a few tests touches a
+# few partitions. The ranges wrap around, which bounds the number of those.
+TESTS_PER_RANGE = 64
+TEST_RANGES = 4096
 
 
 def columns(**types: T.DataType) -> T.StructType:
