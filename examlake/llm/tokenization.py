@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,17 +17,19 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from examlake.llm.batches import binary_array, bytes_and_offsets
+from examlake.llm.batches import binary_array, bytes_and_offsets, python_values
 
 # Vocabulary files are sent to every executor, so their size is checked against this.
 MAX_VOCABULARY_BYTES = 2**26
 # The most memory that a worker spends on remembering words, and what one entry costs by itself.
 MEMO_BYTES = 96 * 2**20
 _ENTRY_BYTES = 140
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 
 SPACE_MARK = "\u2581"
 _LONE_SPACE = re.compile(rf"(?<=[^\s{SPACE_MARK}]) (?=[^\s{SPACE_MARK}])")
+# A word of a single token, which parts other words that are encoded in one string.
+_DIVIDER = " ~"
 # A tokenizer's texts are cut only if that changes none of the tokens of this one.
 _PROBE = "It's one of the 12 000 tests , Zoë said.\nΟΔΟΣ \u0301a  b\t c\r\n\n 中 文 ! ? x:\ny "
 
@@ -79,7 +82,7 @@ class WordMemo:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._look_up(python_values(words.dictionary)), pa.large_binary())
         ids, word_offsets = bytes_and_offsets(encoded.take(words.indices))
         return TokenIds(ids.view(np.uint32), word_offsets[np.searchsorted(cuts, text_offsets)] // 4)
 
@@ -145,7 +148,21 @@ class Tokenizer(ABC):
     @cached_property
     def _memo(self) -> WordMemo:
         trial = WordMemo(self.encode, by_word=True).encode(pa.array([_PROBE]))
-        return WordMemo(self.encode, by_word=self._agrees_on_probe(trial.ids.tolist()))
+        by_word = self._agrees_on_probe(trial.ids.tolist())
+        return WordMemo(self._encode_words if by_word else self.encode, by_word)
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """``encode`` for words. Those from within a text go in one string, which is faster."""
+        is_inner = [word[0] in " \n" and not word[-1].isspace() for word in words]
+        inner = [word for word, fits in zip(words, is_inner) if fits]
+        others = [word for word, fits in zip(words, is_inner) if not fits]
+        divider, ids, *singly = self.encode([_DIVIDER, _DIVIDER.join([*inner, ""]), *others])
+        ends = np.flatnonzero(np.equal(array("I", ids), divider[0])).tolist()
+        if len(divider) > 1 or len(ends) != len(inner):
+            return self.encode(words)
+        together = (ids[start + 1 : end] for start, end in pairwise([-1, *ends]))
+        sources = iter(singly), together
+        return [next(sources[fits]) for fits in is_inner]
 
 
 class JsonTokenizer(Tokenizer):
