@@ -10,8 +10,7 @@ from examlake.ingest import deliveries, load
 from examlake.ingest.load import LoadResult
 from examlake.schema import QUESTION, STUDENT, TEST
 from examlake.sources.quarantine import Quarantine
-from tests.support import rows_of, write_rows
-from tests.test_storage import contents
+from tests.support import contents, rows_of, write_rows
 
 
 @pytest.fixture

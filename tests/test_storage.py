@@ -19,7 +19,7 @@ from examlake.sources.quarantine import Quarantine
 from examlake.sources.streams import as_messages
 from examlake.sources.warehouse import Warehouse
 from tests import classroom
-from tests.support import assert_same_rows, at, frame, poisoned, rows_of, unreadable
+from tests.support import assert_same_rows, at, contents, frame, poisoned, rows_of, unreadable
 
 PLAIN = TableSpec("plain", columns(key=BIGINT, value=BIGINT), key=("key",))
 VERSIONED = TableSpec("versioned", PLAIN.schema, key=("key",), recency=("value",))
@@ -29,10 +29,6 @@ def pairs(spark, *rows):
     return frame(spark, PLAIN.schema, rows)
 
 
-def contents(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
 @pytest.mark.parametrize("spec", [PLAIN, VERSIONED], ids=lambda spec: spec.name)
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
 @given(
