@@ -3,11 +3,15 @@
 import random
 import struct
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +61,9 @@ ODD_ROWS = [
     (None, "a text without an id"),
 ]
 
+_BITS = [*"ab A'sé\u0301Σ1.,\n\t\r\u00a0\u2003\x85\u2581中🙂", "  ", " the", "<|endoftext|>"]
+tricky_texts = st.lists(st.sampled_from(_BITS) | st.characters(codec="utf-8")).map("".join)
+
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """``rows`` with further columns that each hold their own name."""
@@ -81,6 +88,22 @@ def checksum(ids: Sequence[int]) -> int:
     return zlib.crc32(as_bytes(ids))
 
 
+def by_text(tokens) -> list[list[int]]:
+    return [ids.tolist() for ids in np.split(tokens.ids, tokens.offsets[1:-1])]
+
+
+def sequences_of(packed: list[dict], capacity: int) -> dict[int, list[dict]]:
+    """The pieces by sequence, after checking that they lie end to end and fit."""
+    sequences = defaultdict(list)
+    for piece in sorted(packed, key=lambda piece: piece["offset"]):
+        sequences[piece["sequence_id"]].append(piece)
+    for pieces in sequences.values():
+        *starts, end = accumulate((piece["length"] for piece in pieces), initial=0)
+        assert [piece["offset"] for piece in pieces] == starts and end <= capacity
+    assert sorted(sequences) == list(range(len(sequences)))
+    return sequences
+
+
 def run_definition(name: str, data_dir: str, table: str) -> pa.Table:
     """The result of a SQL definition that reads one table."""
     with duckdb.connect() as connection:

@@ -4,8 +4,7 @@ import pytest
 
 import corpus_pipeline
 from examlake.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, prose, write_documents
-from tests.llm.test_packing import sequences_of
+from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, prose, sequences_of, write_documents
 from tests.support import records_of, rows_of
 
 CLEAN = {n: prose(100 + n, 150) for n in range(60)} | {60: prose(0, 6000), None: prose(99, 150)}

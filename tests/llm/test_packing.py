@@ -1,7 +1,6 @@
 """Minimum bin slack, and its application to a corpus."""
 
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +9,7 @@ from hypothesis import strategies as st
 
 from examlake.llm import packing, plans
 from examlake.llm.tokenization import load_tokenizer
-from tests.llm.corpus import ODD_ROWS, as_bytes, checksum, documents
+from tests.llm.corpus import ODD_ROWS, as_bytes, checksum, documents, sequences_of
 from tests.support import assert_same_rows, records_of, rows_of
 
 lengths = st.lists(st.integers(1, 30), max_size=25)
@@ -42,18 +41,6 @@ def test_a_trillion_pieces_are_packed_better_than_by_best_fit():
     assert sum(pattern.sequences for pattern in patterns) == 2 * many
 
 
-def sequences_of(packed: list[dict], capacity: int) -> dict[int, list[dict]]:
-    """The pieces by sequence, after checking that they lie end to end and fit."""
-    sequences = defaultdict(list)
-    for piece in sorted(packed, key=lambda piece: piece["offset"]):
-        sequences[piece["sequence_id"]].append(piece)
-    for pieces in sequences.values():
-        *starts, end = accumulate((piece["length"] for piece in pieces), initial=0)
-        assert [piece["offset"] for piece in pieces] == starts and end <= capacity
-    assert sorted(sequences) == list(range(len(sequences)))
-    return sequences
-
-
 def test_the_plan_packs_whole_documents_tightly(spark, mixed_corpus, mixed_rows, word_ids):
     expected = [
         (doc_id, start // 4096, start, len(piece), checksum(piece))

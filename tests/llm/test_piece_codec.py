@@ -10,8 +10,7 @@ from examlake.llm import plans
 from examlake.llm.batches import offsets_of
 from examlake.llm.piece_codec import PieceAutomaton, PieceCodec, decode_pieces, encode_pieces
 from examlake.llm.tokenization import PieceTokenizer, TokenIds, load_tokenizer
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents
-from tests.llm.test_tokenization import by_text, tricky_texts
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, by_text, documents, tricky_texts
 from tests.support import assert_same_rows
 
 many_examples = settings(max_examples=200, deadline=None, derandomize=True, database=None)

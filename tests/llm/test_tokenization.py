@@ -14,12 +14,9 @@ from examlake.llm import plans, tokenization
 from examlake.llm.batches import balanced_runs
 from examlake.llm.token_counts import count_tokens
 from examlake.llm.tokenization import JsonTokenizer, load_tokenizer
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, by_text, documents, tricky_texts
 from tests.support import assert_same_rows
 
-_BITS = [*"ab A'sé\u0301Σ1.\n\t\r\u00a0\u2003\x85\u2581中🙂", "  ", " the", "<|endoftext|>"]
-tricky_texts = st.lists(st.sampled_from(_BITS) | st.characters(codec="utf-8")).map("".join)
-
 
 @pytest.fixture(
     scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
@@ -28,10 +25,6 @@ def tokenizer(request):
     return load_tokenizer(request.param)
 
 
-def by_text(tokens) -> list[list[int]]:
-    return [ids.tolist() for ids in np.split(tokens.ids, tokens.offsets[1:-1])]
-
-
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(tricky_texts, min_size=1, max_size=4), length=st.integers(1, 6))
 @example(texts=ODD_TEXTS[1:], length=50)
