@@ -9,8 +9,9 @@ length, and can remove a combination as often as those numbers allow. Its work t
 capacity rather than on the corpus, and the whole corpus is still packed as one problem.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +23,8 @@ from examlake.llm.batches import Batches, binary_array, map_texts, offsets_of, p
 from examlake.llm.tokenization import Tokenizer
 from examlake.sources.scratch import materialize
 
-# Pieces of one length are numbered in groups of about this many.
-GROUP_SIZE = 2048
-# The plan is broadcast if it has at most this many rows. Otherwise it is joined by shuffle.
-MAX_BROADCAST_SLOTS = 500_000
+# The plan's tables are broadcast up to this many rows. Larger ones are joined by shuffle.
+MAX_BROADCAST_ROWS = 500_000
 
 
 class Pattern(NamedTuple):
@@ -79,6 +78,12 @@ def minimum_slack_patterns(counts: Mapping[int, int], capacity: int) -> Iterator
             yield Pattern(dict(pieces), sequences)
 
 
+def _plan_table(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    table = spark.createDataFrame(pa.table(dict(zip(names, columns))))
+    return F.broadcast(table) if len(rows) <= MAX_BROADCAST_ROWS else table
+
+
 def _slots(spark: SparkSession, counts: Mapping[int, int], capacity: int) -> DataFrame:
     """The plan: where the pieces of a length go that are numbered ``first`` to ``last``."""
     names = ["length", "first", "last", "copies", "first_sequence", "first_offset"]
@@ -91,17 +96,17 @@ def _slots(spark: SparkSession, counts: Mapping[int, int], capacity: int) -> Dat
             rows.append((length, first, placed[length] - 1, copies, sequence, offset))
             offset += length * copies
         sequence += pattern.sequences
-    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
-    slots = spark.createDataFrame(pa.table(dict(zip(names, columns))))
-    return F.broadcast(slots) if len(rows) <= MAX_BROADCAST_SLOTS else slots
+    return _plan_table(spark, names, rows)
 
 
 def _number_within_length(stored: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """Add ``number``, from 0 for each length. A frequent length is split into many groups."""
-    frequent = [(length, count) for length, count in counts.items() if count > GROUP_SIZE]
-    groups = "".join(f", {length}L, {count // GROUP_SIZE + 1}L" for length, count in frequent)
-    salts = F.expr(f"coalesce(try_element_at(map(0L, 1L{groups}), length), 1L)")
-    grouped = stored.withColumn("group", F.pmod(F.xxhash64("serial"), salts))
+    """Add ``number``, from 0 for each length.
+
+    The n pieces of a length are dealt into √n groups, so neither window sees over about √n rows.
+    """
+    roots = [(length, math.isqrt(count)) for length, count in counts.items()]
+    salted = stored.join(_plan_table(stored.sparkSession, ["length", "groups"], roots), "length")
+    grouped = salted.withColumn("group", F.pmod(F.xxhash64("serial"), "groups"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     bases = grouped.groupBy("length", "group").count().withColumn("earlier", earlier)
     place = F.row_number().over(Window.partitionBy("length", "group").orderBy("serial")) - 1
