@@ -116,7 +116,7 @@ def stream_expired_session_alerts(spark: SparkSession, data_dir: str) -> DataFra
     logins = replay_in_order(export, USER_SESSION_LOG, ["session_timestamp"])
     alerts.raise_login_alerts(messages, logins, lake.gold, runner).awaitTermination()
     raised = lake.gold.log(alerts.LOGIN_ALERTS).read()
-    return raised.unionByName(alerts.pending_alerts(spark, runner))
+    return raised.unionByName(alerts.pending_alerts(lake.gold))
 
 
 def stream_question_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,82 +1,59 @@
 """Matches the live visit and login streams, and alerts on answers sent without a valid login.
 
-Joining each answer to all recent logins would be quadratic for a client that logs in over and over.
-Instead time is cut into slots as long as a login lasts, and two facts per attempt and slot decide
-every answer in it: the first login within the slot, and the last one of the two slots before.
-A client that floods one slot with answers is spread over several tasks.
+An answer can be judged once both streams have moved well past it. Until then it waits, with the
+recent logins, in a table that holds about two hours of traffic. Each micro-batch settles the
+answers that have become due with an as-of join, which splits a flooded attempt and stays linear for
+a client that logs in over and over. A stream-stream join would do neither.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.messages import valid_events
-from examlake.functions.times import elapsed, interval
+from examlake.functions.times import elapsed
+from examlake.operators.ordered import as_of
 from examlake.rules import BUG_WINDOW_END, LOGIN_LIFE, WATERMARK_DELAY, is_on_time
 from examlake.schema import ATTEMPT, BIGINT, END, INT, PAGE, STRING, TIMESTAMP, TableSpec, columns
-from examlake.sources.tables import empty_table
+from examlake.sources.batches import BatchId
+from examlake.sources.scratch import staged
 from examlake.sources.warehouse import Warehouse
 from examlake.streaming.runner import Runner
 
-LOGIN_ALERTS = TableSpec(
-    "login_alerts",
-    columns(
-        msg_partition=INT,
-        msg_offset=BIGINT,
-        test_id=BIGINT,
-        student_id=BIGINT,
-        question_id=BIGINT,
-        answer_timestamp=TIMESTAMP,
-        login_time=TIMESTAMP,
-        alert=STRING,
-    ),
+_EVENT = columns(
+    msg_partition=INT,
+    msg_offset=BIGINT,
+    test_id=BIGINT,
+    student_id=BIGINT,
+    question_id=BIGINT,
+    answer_timestamp=TIMESTAMP,
+    login_time=TIMESTAMP,
 )
-# A slot is named by its last instant.
-_SLOT = [*ATTEMPT, "slot"]
-# An attempt's answers are dealt into this many lanes, which each get a copy of its login facts.
-# It must stay the same for the life of a checkpoint.
-LANES = 16
+# A row is an answer or a login, and has only that one's time.
+RECENT_EVENTS = TableSpec("login_alerts_recent", _EVENT)
+LOGIN_ALERTS = TableSpec("login_alerts", _EVENT).with_columns(alert=STRING)
 
 
-def _answers_by_slot(messages: DataFrame) -> DataFrame:
-    return (
-        valid_events(messages)
-        .where(F.col("choice_id").isNotNull() & is_on_time(END, "msg_time"))
-        .select("msg_partition", "msg_offset", *PAGE, F.col(END).alias("answer_timestamp"), END)
-        .withWatermark(END, interval(WATERMARK_DELAY))
-        .withColumn("window", F.window(END, interval(LOGIN_LIFE)))
-        .withColumn("slot", F.window_time("window"))
-        .withColumn("lane", F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(LANES)))
-        .drop(END, "window")
-    )
+def _horizon(events: DataFrame) -> Column:
+    """The microsecond up to which both streams are complete; null until both have had a row."""
+    latest = events.agg(*(F.unix_micros(F.max(x)) for x in ("answer_timestamp", "login_time")))
+    times = list(latest.first())
+    return F.lit(None if None in times else min(times) - WATERMARK_DELAY).cast("long")
 
 
-def _logins_by_slot(logins: DataFrame) -> DataFrame:
-    time = F.col("session_timestamp")
-    in_slot = elapsed(time, "window.end") <= LOGIN_LIFE
-    return (
-        logins.dropna()
-        .withWatermark("session_timestamp", interval(WATERMARK_DELAY))
-        .withColumn("window", F.window(time, interval(3 * LOGIN_LIFE), interval(LOGIN_LIFE)))
-        .groupBy(*ATTEMPT, "window")
-        # The state store knows these two by their functions' names, so the output does too.
-        .agg(F.min(F.when(in_slot, time)).alias("min"), F.max(F.when(~in_slot, time)).alias("max"))
-        .select(*ATTEMPT, F.window_time("window").alias("slot"), "min", "max")
-    )
+def _is_before(time: str, micros: Column) -> Column:
+    return F.coalesce(F.unix_micros(time) < micros, F.lit(False))
 
 
-def _alerts(answers: DataFrame, logins: DataFrame) -> DataFrame:
-    first_in_slot, last_before = F.col("min"), F.col("max")
-    age = elapsed(last_before, "answer_timestamp")
-    is_logged_in = (first_in_slot <= F.col("answer_timestamp")) | (age <= LOGIN_LIFE)
+def _alerts(events: DataFrame, is_due: Column) -> DataFrame:
+    answers, logins = events.where(is_due).drop("login_time"), events.select(*ATTEMPT, "login_time")
+    age = elapsed("login_time", "answer_timestamp")
     in_bug_window = age <= BUG_WINDOW_END
-    in_every_lane = logins.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     return (
-        answers.join(in_every_lane, [*_SLOT, "lane"], "left")
-        .where(~F.coalesce(is_logged_in, F.lit(False)))
-        .withColumn("login_time", F.when(in_bug_window, last_before))
+        as_of(answers, logins, ATTEMPT, "answer_timestamp", "login_time")
+        .where(age.isNull() | (age > LOGIN_LIFE))
         .withColumn("alert", F.when(in_bug_window, "bug_window").otherwise("no_recent_login"))
-        .select(*LOGIN_ALERTS.columns)
+        .withColumn("login_time", F.when(in_bug_window, F.col("login_time")))
     )
 
 
@@ -85,19 +62,31 @@ def raise_login_alerts(
 ) -> StreamingQuery:
     """Append to ``login_alerts`` each answer whose latest login had expired or is missing.
 
-    An alert is written once both streams have passed its slot, so a login that is merely delayed
-    raises none. It is ``bug_window`` if the login was at most 45 minutes old. After a restart,
-    alerts stay pending until both streams have delivered a row again.
+    An alert is written once both streams are an hour past the answer, so a login that is merely
+    delayed raises none. It is ``bug_window`` if the login was at most 45 minutes old.
     """
-    alerts = _alerts(_answers_by_slot(messages), _logins_by_slot(logins))
-    return runner.start(alerts, live.log(LOGIN_ALERTS).append)
+    recent = live.table(RECENT_EVENTS)
+
+    def write(new: DataFrame, batch: BatchId) -> None:
+        held = recent.read()
+        in_time = new.where(~_is_before("answer_timestamp", _horizon(held)))
+        # A replayed micro-batch finds its rows already held, and its alerts already appended.
+        with staged(held.unionByName(in_time).distinct()) as events:
+            horizon = _horizon(events)
+            is_due = _is_before("answer_timestamp", horizon)
+            is_spent = _is_before("login_time", horizon - BUG_WINDOW_END)
+            live.log(LOGIN_ALERTS).append(_alerts(events, is_due), batch)
+            recent.replace(events.where(~is_due & ~is_spent))
+
+    answers = (
+        valid_events(messages)
+        .where(F.col("choice_id").isNotNull() & is_on_time(END, "msg_time"))
+        .select("msg_partition", "msg_offset", *PAGE, F.col(END).alias("answer_timestamp"))
+    )
+    logged_in = logins.dropna().select(*ATTEMPT, F.col("session_timestamp").alias("login_time"))
+    return runner.start(answers.unionByName(logged_in, allowMissingColumns=True), write)
 
 
-def pending_alerts(spark: SparkSession, runner: Runner) -> DataFrame:
+def pending_alerts(live: Warehouse) -> DataFrame:
     """The alerts that ``raise_login_alerts`` will write unless a delayed login still arrives."""
-    if not runner.has_run(spark):
-        return empty_table(spark, LOGIN_ALERTS)
-    answers = runner.state(spark, operator=0, joinSide="left").select("value.*")
-    last_instant = F.timestamp_micros(F.unix_micros("window.end") - 1)
-    logins = runner.state(spark, operator=1).select("key.*", "value.*")
-    return _alerts(answers, logins.withColumn("slot", last_instant))
+    return _alerts(live.read(RECENT_EVENTS), F.col("answer_timestamp").isNotNull())

@@ -24,8 +24,6 @@ ROCKSDB_SETTINGS = {
     # State lives on disk rather than on the heap, and each micro-batch uploads only its changes.
     _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A join keeps one state store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # On a mounted disk the default manager starts several processes for each file that it renames.
 LOCAL_DISK_SETTINGS = {
@@ -82,10 +80,9 @@ class Runner:
         """Whether the job has completed any micro-batch."""
         return bool((Folder(spark, self.checkpoint) / "commits").names())
 
-    def state(self, spark: SparkSession, operator: int, **options: str) -> DataFrame:
+    def state(self, spark: SparkSession, operator: int) -> DataFrame:
         """The rows that a stateful operator, counted from the sink, holds as of the last batch."""
-        reader = spark.read.format("statestore").options(operatorId=operator, **options)
-        return reader.load(self.checkpoint)
+        return spark.read.load(self.checkpoint, "statestore", operatorId=operator)
 
 
 def upsert_into(table: Table) -> Sink:

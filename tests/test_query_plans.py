@@ -15,6 +15,7 @@ from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS
 from examlake.schema import ANSWER, ATTEMPT, SESSION_LOG, VISIT_ORDER
 from examlake.session import temporary_settings
 from examlake.sources.tables import Export
+from examlake.streaming import alerts
 from tests.support import assert_same_rows
 
 REPORTS = {**DAILY_REPORTS, **ON_DEMAND_REPORTS}
@@ -123,6 +124,13 @@ def test_a_stuck_clock_is_spread_over_many_tasks(spark, tmp_path, fixed_tasks):
     assert numbered.exceptAll(log.select("session_id", place)).isEmpty()
 
 
+def test_alerts_on_one_flooded_attempt_are_spread_over_many_tasks(spark, lake, fixed_tasks):
+    answer = "0", "id", "1L", "1L", "1L", "timestamp_seconds(0)", "timestamp(NULL)"
+    flood = spark.range(150_000).selectExpr(*answer).toDF(*alerts.RECENT_EVENTS.columns)
+    lake.gold.table(alerts.RECENT_EVENTS).replace(flood)
+    assert largest_share_of_a_task(alerts.pending_alerts(lake.gold)) < 0.35
+
+
 class CountingExport(Export):
     log_reads = 0
 

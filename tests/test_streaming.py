@@ -230,7 +230,7 @@ def test_every_alert_is_either_raised_or_pending(rig):
         (USER_SESSION_LOG, rig.in_order(USER_SESSION_LOG, "session_timestamp")),
     )
     raised = gold.log(alerts.LOGIN_ALERTS).read()
-    pending = alerts.pending_alerts(gold.spark, rig.runner)
+    pending = alerts.pending_alerts(gold)
     assert raised.count() > pending.count() > 0
     rig.check(raised.unionByName(pending), "stream_expired_session_alerts")
 
@@ -269,21 +269,21 @@ def test_alerts_wait_for_whichever_stream_is_behind(rig):
     assert rows_of(raised.select("msg_offset")) == [(2,), (3,)]
 
 
-def test_alerts_stay_pending_while_one_stream_is_silent_after_a_restart(spark, rig):
+def test_alerts_are_raised_although_one_stream_is_silent_after_a_restart(rig):
     for _ in feed_out_of_step(rig):
         start_alerts(rig, rig.runner).awaitTermination()
-    pending = alerts.pending_alerts(spark, rig.runner)
-    assert rows_of(pending.select("msg_offset")) == [(2,), (3,), (4,)]
+    raised = rig.lake.gold.log(alerts.LOGIN_ALERTS).read()
+    assert rows_of(raised.select("msg_offset")) == [(2,), (3,)]
+    assert rows_of(alerts.pending_alerts(rig.lake.gold).select("msg_offset")) == [(4,)]
+    assert rig.lake.gold.read(alerts.RECENT_EVENTS).count() == 2
 
 
-def test_a_flood_of_one_attempts_answers_is_spread_over_the_state_partitions(spark, rig):
-    body = event_json(1, 1, 1, 1, 1, at("10:00"), at("10:00"))
-    rig.feed(SESSION_MESSAGES, [(offset, 0, at("10:00"), body) for offset in range(1000)])
+def test_the_number_of_state_partitions_is_the_jobs_own(rig):
+    rig.feed(SESSION_LOG, classroom.TABLES["session_log"])
     runner = Runner(rig.runner.checkpoint, state_partitions=5)
-    start_alerts(rig, runner).awaitTermination()
-    held = runner.state(spark, operator=0, joinSide="left").groupBy("partition_id").count()
-    partitions, sizes = zip(*rows_of(held))
-    assert max(partitions) > 2 and sum(sizes) == 1000 and max(sizes) < 450
+    query = activity.track_hourly_activity(rig.stream(SESSION_LOG), rig.lake.gold, runner)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
 
 
 def test_a_corrected_key_reaches_the_scoreboards_old_answers(spark, classroom_export, tmp_path):
