@@ -1,6 +1,6 @@
 """Question statistics: time taken, right and wrong answers, navigation and resubmissions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions.messages import valid_events
@@ -10,7 +10,7 @@ from examlake.operators import ordered
 from examlake.operators.keyed import top_k
 from examlake.operators.quantiles import medians
 from examlake.reports import blocks
-from examlake.schema import END, PAGE, START, TEST_QUESTION, VISIT
+from examlake.schema import ATTEMPT, END, PAGE, START, TEST_QUESTION, VISIT
 from examlake.sources.tables import Tables
 
 # The values of change_status.
@@ -44,55 +44,65 @@ def question_transitions(tables: Tables) -> DataFrame:
     )
 
 
-def question_arrivals(tables: Tables) -> DataFrame:
-    """Per question in the log: how often students came to it straight from another question, in
-    any test, and how often an attempt came back to it after leaving."""
-    openings = (
-        tables.stays.where(all_present(START, "question_id"))
-        .select(*PAGE, START)
-        .distinct()
-        # Unlike test_id this is never null, so both paths share one pass over the log.
-        .select("student_id", START, "question_id", F.array("test_id").alias("paper"))
-    )
+def _with_question_before(stays: DataFrame, keys: list[str]) -> DataFrame:
+    before = ordered.previous("question_id")
+    return ordered.scan(stays, keys, [START, "question_id"], before=before)
 
-    def path(*keys: str) -> DataFrame:
-        before = ordered.previous("question_id")
-        return ordered.scan(openings, keys, [START, "question_id"], before=before)
 
-    question, before = F.col("question_id"), F.col("before")
-    arrivals = (
-        path("student_id")
-        .groupBy("question_id")
-        .agg(F.count_if(question != before).alias("number_of_times_visited"))
-    )
-    enters_page = F.col("paper")[0].isNotNull() & ~question.eqNullSafe(before)
-    revisits = (
-        path("student_id", "paper")
-        .groupBy("student_id", "paper", "question_id")
-        .agg(F.greatest(F.count_if(enters_page) - 1, F.lit(0)).alias("returns"))
-        .groupBy("question_id")
-        .agg(F.sum("returns").alias("revisit_count"))
-    )
-    return arrivals.join(revisits, "question_id")
+def _arrivals(stays: DataFrame) -> DataFrame:
+    """Each opening of a question, and whether its student came straight from another one."""
+    openings = stays.where(all_present("question_id", START))
+    is_arrival = (F.col("question_id") != F.col("before")).alias("is_arrival")
+    return _with_question_before(openings, ["student_id"]).select("question_id", is_arrival)
 
 
-def _timed_answers(tables: Tables, timer: Timer = elapsed) -> DataFrame:
-    """Each answer, graded, with its page's span and the time from first opening to answering."""
-    timed = tables.answer.join(blocks.page_times(tables.stays), PAGE, "left")
-    return blocks.graded(timed, tables.choice).withColumns(
-        {
-            "spent_us": timer("first_start", "last_end"),
-            "to_answer_us": timer("first_start", "answer_timestamp"),
-        }
+def _pages(stays: DataFrame) -> DataFrame:
+    """Per page: its first start, its last end, and how often its attempt came back to it."""
+    is_opening = all_present(*PAGE, START)
+    path = _with_question_before(stays.where(is_opening), ATTEMPT)
+    return (
+        path.withColumn("enters", ~F.col("question_id").eqNullSafe(F.col("before")))
+        .unionByName(stays.where(~is_opening), allowMissingColumns=True)
+        .groupBy(*PAGE)
+        .agg(
+            F.min(START).alias("first_start"),
+            F.max(END).alias("last_end"),
+            F.greatest(F.count_if("enters") - 1, F.lit(0)).alias("returns"),
+        )
     )
 
 
+def _navigation_counts() -> list[Column]:
+    return [
+        F.count_if("is_arrival").alias("number_of_times_visited"),
+        F.coalesce(F.sum("returns"), F.lit(0)).alias("revisit_count"),
+    ]
+
+
+def question_arrivals(tables: Tables) -> DataFrame:
+    """Per question in the log: how often students came to it straight from another question, in
+    any test, and how often an attempt came back to it after leaving."""
+    stays = tables.reading_log_once().stays
+    revisited = _pages(stays).where(F.col("returns") > 0)
+    facts = _arrivals(stays).unionByName(revisited, allowMissingColumns=True)
+    return facts.groupBy("question_id").agg(*_navigation_counts())
+
+
+def _answer_times(timer: Timer = elapsed) -> dict[str, Column]:
+    """For an answer with its page: the page's span, and the time from opening it to answering."""
+    return {
+        "spent_us": timer("first_start", "last_end"),
+        "to_answer_us": timer("first_start", "answer_timestamp"),
+    }
+
+
 def time_to_answer(tables: Tables) -> DataFrame:
     """Per stored answer: whether it is right, and the hours spent on the page and until answering.
 
     These are the rows behind the averages of ``question_stats``.
     """
-    return _timed_answers(tables).select(
+    timed = tables.answer.join(blocks.page_times(tables.stays), PAGE, "left")
+    return blocks.graded(timed.withColumns(_answer_times()), tables.choice).select(
         *PAGE,
         "choice_id",
         "is_right",
@@ -109,34 +119,34 @@ def question_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     Times cover only students who answered. A question without a correct choice has neither right
     nor wrong answers.
     """
-    tables = tables.reading_log_once()
+    stays = tables.reading_log_once().stays
+    copy = F.row_number().over(Window.partitionBy(*PAGE).orderBy("answer_timestamp"))
+    answers = blocks.graded(tables.answer, tables.choice).withColumn("copy", copy)
+    # Should a page have several answers, its returns still count once.
+    returns = F.when(F.col("copy") > 1, 0).otherwise(F.col("returns"))
+    pages = _pages(stays).join(answers, PAGE, "full").withColumn("returns", returns)
+    keyed = blocks.answer_key(tables.choice).withColumn("has_key", F.lit(True))
+    is_answered = F.col("copy").isNotNull()
+    facts = pages.withColumns({x: F.when(is_answered, t) for x, t in _answer_times(timer).items()})
+    for more in (_arrivals(stays), keyed):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+
     when_right = F.when(F.col("is_right"), F.col("to_answer_us"))
-    answers = (
-        _timed_answers(tables, timer)
-        .groupBy("question_id")
-        .agg(
-            hours(F.avg("spent_us")).alias("avg_time_spent_question"),
-            hours(F.max("spent_us")).alias("max_time_spent_question"),
-            hours(F.avg("to_answer_us")).alias("avg_time_to_answer"),
-            hours(F.max("to_answer_us")).alias("max_time_to_answer"),
-            F.count_if("is_right").alias("no_correct_ans"),
-            F.count_if(~F.col("is_right")).alias("no_incorrect_ans"),
-            hours(F.avg(when_right)).alias("avg_time_correct_ans"),
-            hours(F.max(when_right)).alias("max_time_correct_ans"),
-        )
-    )
-    keyed = blocks.answer_key(tables.choice).select("question_id").distinct()
-    return (
-        tables.question.select("question_id")
-        .join(answers, "question_id", "left")
-        .join(question_arrivals(tables), "question_id", "left")
-        .join(keyed.withColumn("has_key", F.lit(True)), "question_id", "left")
-        .withColumn("no_incorrect_ans", F.when(F.col("has_key"), F.col("no_incorrect_ans")))
-        .drop("has_key")
-        .fillna(
-            0, ["no_correct_ans", "no_incorrect_ans", "number_of_times_visited", "revisit_count"]
-        )
+    wrong = F.when(F.bool_or("has_key"), F.count_if(~F.col("is_right"))).otherwise(0)
+    per_question = facts.groupBy("question_id").agg(
+        hours(F.avg("spent_us")).alias("avg_time_spent_question"),
+        hours(F.max("spent_us")).alias("max_time_spent_question"),
+        hours(F.avg("to_answer_us")).alias("avg_time_to_answer"),
+        hours(F.max("to_answer_us")).alias("max_time_to_answer"),
+        F.count_if("is_right").alias("no_correct_ans"),
+        wrong.alias("no_incorrect_ans"),
+        hours(F.avg(when_right)).alias("avg_time_correct_ans"),
+        hours(F.max(when_right)).alias("max_time_correct_ans"),
+        *_navigation_counts(),
     )
+    counts = ["no_correct_ans", "no_incorrect_ans", "number_of_times_visited", "revisit_count"]
+    every_question = tables.question.select("question_id")
+    return every_question.join(per_question, "question_id", "left").fillna(0, counts)
 
 
 def question_leaderboards(tables: Tables, k: int = 10) -> DataFrame:
