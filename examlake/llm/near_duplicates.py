@@ -28,6 +28,9 @@ from examlake.sources.scratch import materialize, staged
 
 # Rounding must not part two texts whose similarity is exactly the threshold.
 _TOLERANCE = 1e-9
+# A tile holds two chunks of text. Between these sizes they grow with the square root of their
+# neighbourhood, which spreads a small one evenly and copies a large one less often.
+MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 2**16, 2**21
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,12 @@ class Matching:
         shingle_words: The number of words in a shingle.
         bands: With ``band_rows``, sets the chance 1 - (1 - s ** band_rows) ** bands that texts of
             similarity s are compared. By default it is 99.7% at 0.8, 99.996% at 0.85, 12% at 0.5.
-        chunk_bytes: A tile holds two chunks of about this much text. It affects only the cost.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 8
-    chunk_bytes: int = 2**20
 
 
 def _sign(matching: Matching, batches: Batches) -> Batches:
@@ -87,23 +88,12 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 def _link_tile(matching: Matching, tile: pa.Table) -> pa.Table:
     """Verify each probing text against the whole tile, skipping what is connected already."""
     shingles = prob_minhash.weighted_shingles(tile["text"].combine_chunks(), matching.shingle_words)
-    slots = np.unique(shingles.hashes, return_inverse=True)[1]
     component, threshold = tile["component"].to_numpy().copy(), matching.threshold - _TOLERANCE
-    weight_by_slot, starts, links = np.zeros(len(slots)), shingles.offsets[:-1], []
-    for probe in np.flatnonzero(tile["probes"].to_numpy()):
-        own = shingles.of(probe)
-        weight_by_slot[slots[own]] = shingles.weights[own]
-        ours = weight_by_slot[slots]
-        weight_by_slot[slots[own]] = 0
-        theirs = shingles.weights * (ours > 0)
-        bounds = prob_minhash.similarity_bound(
-            np.add.reduceat(ours, starts), np.add.reduceat(theirs, starts)
-        )
-        for other in np.flatnonzero(bounds >= threshold):
-            if component[other] == component[probe]:
-                continue
-            common = starts[other] + np.flatnonzero(ours[shingles.of(other)])
-            if prob_minhash.probability_jaccard(ours[common], theirs[common]) >= threshold:
+    probes, links = np.flatnonzero(tile["probes"].to_numpy()), []
+    for probe, bounds in zip(probes, prob_minhash.similarity_bounds(shingles, probes)):
+        for other in np.flatnonzero((bounds >= threshold) & (component != component[probe])):
+            is_apart = component[other] != component[probe]
+            if is_apart and prob_minhash.similarity(shingles, probe, other) >= threshold:
                 links.append((component[probe], component[other]))
                 component[component == component[other]] = component[probe]
     one, other = np.array(links, np.int64).reshape(-1, 2).T
@@ -119,7 +109,8 @@ def _verified_links(members: DataFrame, texts: DataFrame, matching: Matching) ->
     settled, chunk = F.col("settled"), F.col("chunk")
 
     def chunks_for(wanted: Column) -> Column:
-        return F.ceil(F.sum(F.when(wanted, F.col("size"))) / matching.chunk_bytes)
+        size = F.sum(F.when(wanted, F.col("size")))
+        return F.ceil(F.greatest(F.sqrt(size / MIN_CHUNK_BYTES), size / MAX_CHUNK_BYTES))
 
     layouts = members.groupBy("pivot").agg(
         chunks_for(~settled).alias("probing"), chunks_for(settled).alias("passive")

@@ -5,6 +5,7 @@ Probability Distributions" (2018). It equals the plain Jaccard index where no sh
 The signatures are from Ertl, "ProbMinHash" (2020).
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from examlake.llm.batches import offsets_of, places_within
+from examlake.llm.batches import offsets_of, places_within, python_values
 
 # The increment and multipliers of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +21,8 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # A shingle's hash and the number of its text share 64 bits, so that one sort groups by both.
 _HASH_BITS = 48
 MAX_TEXTS = 2 ** (64 - _HASH_BITS)
+# Shingles that over one text in this many has are compared as columns of a dense matrix.
+_DENSE_FROM = 8
 
 
 class Shingles(NamedTuple):
@@ -54,7 +57,7 @@ def weighted_shingles(texts: pa.Array, size: int) -> Shingles:
     split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     lengths = pc.list_value_length(split).to_numpy()
     words = split.flatten().cast(pa.large_binary()).dictionary_encode()
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(words.dictionary)), np.uint64)
 
     short = np.maximum(size - lengths, 0)
     padded = np.insert(codes[words.indices.to_numpy()], np.repeat(np.cumsum(lengths), short), 0)
@@ -108,12 +111,16 @@ def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     return mixed.sum(axis=2).view(np.int64)
 
 
-def probability_jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
-    """The exact similarity of two texts, from the weights that each gives their common shingles.
+def similarity(shingles: Shingles, one: int, other: int) -> float:
+    """The exact probability Jaccard similarity of two texts with the weights x and y.
 
-    It is the sum over those of 1 / sum_j max(x_j / x_i, y_j / y_i). In order of x / y, the second
-    term is the larger one before i and the first from i on, so running sums suffice.
+    It is the sum over common shingles i of 1 / sum_j max(x_j / x_i, y_j / y_i). In order of x / y,
+    the second term is the larger one before i and the first from i on, so running sums suffice.
     """
+    spans = shingles.of(one), shingles.of(other)
+    hashes = (shingles.hashes[span] for span in spans)
+    _, *common = np.intersect1d(*hashes, assume_unique=True, return_indices=True)
+    ours, theirs = (shingles.weights[span][places] for span, places in zip(spans, common))
     order = np.argsort(ours / theirs)
     ours, theirs = ours[order], theirs[order]
     ours_from_here = 1 - np.cumsum(ours) + ours
@@ -121,7 +128,33 @@ def probability_jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
     return float(np.sum(1 / (ours_from_here / ours + theirs_before / theirs)))
 
 
-def similarity_bound(our_share: np.ndarray, their_share: np.ndarray) -> np.ndarray:
-    """The highest similarity of texts whose common shingles hold these shares of their weights."""
-    both = our_share * their_share
-    return np.divide(both, our_share + their_share - both, out=np.zeros_like(both), where=both > 0)
+def _common_shares(shingles: Shingles, probes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each probe and all texts, the weight that either gives the shingles they have in common.
+
+    Widespread shingles take two matrix products, and rare ones a walk over those that have them.
+    """
+    texts, weights = len(shingles.offsets) - 1, shingles.weights
+    owner = np.repeat(np.arange(texts), np.diff(shingles.offsets))
+    _, slot, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
+    is_dense = holders * _DENSE_FROM > texts
+    dense, in_dense = np.zeros((texts, is_dense.sum())), is_dense[slot]
+    dense[owner[in_dense], np.cumsum(is_dense)[slot[in_dense]] - 1] = weights[in_dense]
+    present, by_slot, first = np.sign(dense), np.argsort(slot), offsets_of(holders)
+    for probe, ours, theirs in zip(probes, dense[probes] @ present.T, present[probes] @ dense.T):
+        rare = shingles.offsets[probe] + np.flatnonzero(~in_dense[shingles.of(probe)])
+        counts = holders[slot[rare]]
+        met = by_slot[np.repeat(first[slot[rare]], counts) + places_within(counts)]
+        yield (
+            ours + np.bincount(owner[met], np.repeat(weights[rare], counts), texts),
+            theirs + np.bincount(owner[met], weights[met], texts),
+        )
+
+
+def similarity_bounds(shingles: Shingles, probes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of the texts ``probes``, an upper bound on its similarity to every text.
+
+    The bound is the similarity itself where no shingle is repeated.
+    """
+    for ours, theirs in _common_shares(shingles, probes):
+        both = ours * theirs
+        yield np.divide(both, ours + theirs - both, out=np.zeros_like(both), where=both > 0)

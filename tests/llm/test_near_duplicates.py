@@ -8,11 +8,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
-from examlake.llm import plans, prob_minhash
-from examlake.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
+from examlake.llm import near_duplicates, plans, prob_minhash
+from examlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -49,19 +49,16 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-weightings = st.dictionaries(st.integers(0, 9), st.integers(1, 9), min_size=1)
-
-
-@given(weightings, weightings)
-def test_the_similarity_and_its_bound_follow_the_definition(one, other):
-    ours, theirs = (
-        np.array([side[key] / sum(side.values()) for key in one.keys() & other.keys()])
-        for side in (one, other)
-    )
-    exact = similarity(one, other)
-    assert prob_minhash.probability_jaccard(ours, theirs) == pytest.approx(exact)
-    shares = ours.sum(keepdims=True), theirs.sum(keepdims=True)
-    assert prob_minhash.similarity_bound(*shares) > exact - 1e-9
+@given(st.lists(st.lists(st.sampled_from("aab"), max_size=30).map(" ".join), min_size=1))
+@example([edited(prose(0, 30), 2, seed // 2) for seed in range(24)])
+def test_similarities_and_their_bounds_follow_the_definition(texts):
+    shingles, weights = prob_minhash.weighted_shingles(pa.array(texts), 5), weights_of(texts[0])
+    (bounds,) = prob_minhash.similarity_bounds(shingles, np.array([0]))
+    for other, (theirs, bound) in enumerate(zip(map(weights_of, texts), bounds)):
+        exact = similarity(weights, theirs)
+        assert prob_minhash.similarity(shingles, 0, other) == pytest.approx(exact)
+        has_repeats = max(*weights.values(), *theirs.values()) > 1
+        assert bound > exact - 1e-9 if has_repeats else bound == pytest.approx(exact)
 
 
 def test_signatures_agree_as_often_as_the_weighted_texts_are_similar():
@@ -86,7 +83,8 @@ def test_the_plan_finds_the_true_classes(spark, mixed_corpus, mixed_rows):
     assert_same_rows(plans.near_duplicate_classes(spark, mixed_corpus), expected)
 
 
-def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark):
+def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MAX_CHUNK_BYTES", 20_000)
     text, other, words = prose(4, 200), prose(5, 44), prose(6, 400).split()
     cloud = [edited(text, 1 + seed % 7, seed) for seed in range(120)]
     chain = [" ".join(words[start : start + 200]) for start in range(0, 200, 12)]
@@ -96,8 +94,7 @@ def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark):
     rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
     expected = true_classes(rows)
     assert {1, 2, len(chain)} < {size for *_, size in expected}
-    found = near_duplicate_classes(documents(spark, rows), Matching(chunk_bytes=20_000))
-    assert_same_rows(found, expected)
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
 
 
 def test_one_unchanged_row_of_each_class_stays(spark):
