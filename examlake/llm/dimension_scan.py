@@ -13,8 +13,8 @@ import numpy as np
 
 # The most numbers that a scan holds at once for its pairs of queries and candidates.
 _WORKING_SET = 2**22
-# Rotation is not exact, so radii are widened by this share of the query's length.
-_ROUNDING = 1e-9
+# Rotated vectors are rounded, so a radius is widened by this share of itself and of the query.
+_ROUNDING = 1e-6
 
 
 class Block(NamedTuple):

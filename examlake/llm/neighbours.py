@@ -11,6 +11,7 @@ vectors that are null, zero, or hold a null or non-finite component.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,11 @@ class Quantizer(NamedTuple):
     rotation: np.ndarray
     centroids: np.ndarray
 
+    def rotate(self, vectors: np.ndarray) -> np.ndarray:
+        """The rotated vectors, in the precision that they came in."""
+        limit = np.finfo(vectors.dtype).max
+        return np.clip(vectors @ self.rotation, -limit, limit).astype(vectors.dtype)
+
     def remoteness(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector a number per list, which is lower for nearer ones."""
         return np.square(self.centroids).sum(axis=1) - 2 * vectors @ self.centroids.T
@@ -53,7 +59,13 @@ class Quantizer(NamedTuple):
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(embeddings).to_numpy().astype(float).reshape(-1, dimensions)
+    numbers = pc.list_flatten(embeddings).to_numpy()
+    return numbers.astype(np.result_type(numbers, np.float32)).reshape(-1, dimensions)
+
+
+def _unpack(content: bytes, rows: int, columns: int) -> np.ndarray:
+    """A matrix from its bytes, whose number tells single from double precision."""
+    return np.frombuffer(content, f"f{len(content) // (rows * columns)}").reshape(rows, columns)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -98,7 +110,7 @@ class VectorIndex:
     Attributes:
         vectors: The rows that were indexed.
         size: Their number.
-        blocks: A row for each ``shard`` of each ``list``.
+        blocks: The stored vectors, by ``list`` and ``shard``.
         shards: The number of shards of each list.
     """
 
@@ -193,32 +205,37 @@ def _address(quantizer: Quantizer, shards: list[int], start: int, batches: Batch
 
 def _compare(quantizer: Quantizer, k: int, epsilon: float, batches: Batches) -> Batches:
     """Scan each block for the parcel that it was joined with."""
-
-    def matrix(content: bytes, ids: np.ndarray) -> np.ndarray:
-        return np.frombuffer(content).reshape(len(ids), -1)
-
+    dimensions = len(quantizer.rotation)
     for row in each_row(batches):
         ids, query_ids = (np.frombuffer(row[name], np.int64) for name in ("ids", "query_ids"))
-        columns = [matrix(part, ids) for part in row["columns"]]
-        block = Block(ids, columns, matrix(row["vectors"], ids))
-        vectors, radii = matrix(row["queries"], query_ids), np.frombuffer(row["radii"])
-        queries = Queries(query_ids, vectors @ quantizer.rotation, vectors, radii)
+        stored = _unpack(row["vectors"], len(ids), dimensions)
+        parts = (np.frombuffer(part, stored.dtype).reshape(len(ids), -1) for part in row["columns"])
+        block = Block(ids, [part.astype(float) for part in parts], stored.astype(float))
+        asked = _unpack(row["queries"], len(query_ids), dimensions)
+        rotated, radii = quantizer.rotate(asked), np.frombuffer(row["radii"])
+        queries = Queries(query_ids, rotated.astype(float), asked.astype(float), radii)
         found = nearest_in_block(block, queries, k, epsilon)
         lists = np.full(len(found[0]), row["list"])
         yield pa.record_batch([*found, lists], names=["query_id", "vec_id", "score", "list"])
 
 
-def _pack_block(quantizer: Quantizer, rows: pa.Table) -> pa.Table:
-    vectors = _matrix(rows["embedding"], len(quantizer.rotation))
-    cuts = range(COLUMNS_PER_TEST, vectors.shape[1], COLUMNS_PER_TEST)
-    block = {
-        "list": rows["list"][:1],
-        "shard": rows["shard"][:1],
-        "ids": [rows["vec_id"].to_numpy().tobytes()],
-        "columns": [[part.tobytes() for part in np.hsplit(vectors @ quantizer.rotation, cuts)]],
-        "vectors": [vectors.tobytes()],
-    }
-    return pa.table(block)
+def _pack_blocks(quantizer: Quantizer, batches: Batches) -> Batches:
+    """A block for each run of rows with the same list and shard."""
+    for batch in batches:
+        homes = np.column_stack([batch["list"], batch["shard"]])
+        starts = np.flatnonzero(np.diff(homes, axis=0, prepend=-1).any(axis=1))
+        for rows in (batch[start:stop] for start, stop in pairwise([*starts, len(batch)])):
+            vectors = _matrix(rows["embedding"], len(quantizer.rotation))
+            cuts = range(COLUMNS_PER_TEST, vectors.shape[1], COLUMNS_PER_TEST)
+            columns = np.hsplit(quantizer.rotate(vectors), cuts)
+            block = {
+                "list": rows["list"][:1],
+                "shard": rows["shard"][:1],
+                "ids": [rows["vec_id"].to_numpy().tobytes()],
+                "columns": [[part.tobytes() for part in columns]],
+                "vectors": [vectors.tobytes()],
+            }
+            yield pa.record_batch(block)
 
 
 def build_index(rows: DataFrame, sample_size: int = 32_768, seed: int = 0) -> VectorIndex:
@@ -237,7 +254,7 @@ def build_index(rows: DataFrame, sample_size: int = 32_768, seed: int = 0) -> Ve
         raise ValueError(f"vectors may have at most {MAX_DIMENSIONS} dimensions")
     vectors = _usable(rows).where(F.size("embedding") == dimensions)
     sample = _matrix(_sample(vectors, size, sample_size).toArrow()["embedding"], dimensions)
-    fitted = _fit_quantizer(sample, min(math.isqrt(size) + 1, MAX_LISTS), seed)
+    fitted = _fit_quantizer(sample.astype(float), min(math.isqrt(size) + 1, MAX_LISTS), seed)
     quantizer = rows.sparkSession.sparkContext.broadcast(fitted)
 
     @F.arrow_udf("long")
@@ -254,9 +271,10 @@ def build_index(rows: DataFrame, sample_size: int = 32_768, seed: int = 0) -> Ve
         shard = F.expr(f"pmod(lot, array({', '.join(map(str, shards))})[list])")
         blocks = (
             assigned.withColumn("shard", shard)
-            .groupBy("list", "shard")
-            .applyInArrow(
-                lambda members: _pack_block(quantizer.value, members),
+            .hint("rebalance", "list", "shard")
+            .sortWithinPartitions("list", "shard")
+            .mapInArrow(
+                lambda batches: _pack_blocks(quantizer.value, batches),
                 "list long, shard long, ids binary, columns array<binary>, vectors binary",
             )
         )

@@ -73,6 +73,14 @@ def test_a_crowd_of_equal_vectors_is_split_and_still_searched_whole(spark):
     assert_same_rows(found, [(6, 1, 0, 0.0), (6, 2, 3, 0.0), (6, 3, 9, 0.0)])
 
 
+@pytest.mark.parametrize(("kind", "step"), [("float", 2.0**125), ("double", 2.0**-40)])
+def test_distances_are_exact_at_the_limits_of_each_precision(spark, kind, step):
+    line = [(n, [1 + n * step] * 36) for n in range(1, 8)]
+    rows = spark.createDataFrame(line, f"vec_id int, embedding array<{kind}>")
+    found = build_index(rows).search(rows.where("vec_id = 6"), k=3, probes=3)
+    assert rows_of(found) == [(6, 1, 5, 6 * step), (6, 2, 7, 6 * step), (6, 3, 4, 12 * step)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_is_found_without_candidates(spark, rows):
     vectors = embeddings(spark, rows)
