@@ -32,7 +32,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def over_windows(words: Column, size: Column | int, describe: Callable[[Column], Column]) -> Column:
+def over_windows(words: Column, size: int, describe: Callable[[Column], Column]) -> Column:
     """``describe`` applied to every run of ``size`` consecutive elements of ``words``."""
 
     def slide(bound: Column) -> Column:

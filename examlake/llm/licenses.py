@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examlake.llm.expressions import ascii_lower, bind, literal_rows, over_windows, whole_text
+from examlake.llm.expressions import ascii_lower, bind, literal_rows, whole_text
 from examlake.llm.license_templates import NAMES, NOTICES, Template
 from examlake.operators.joins import lookup, sieve
 from examlake.sources.scratch import materialize
@@ -24,13 +24,27 @@ MAX_TEMPLATE_WORDS = 500_000
 # Words are compared as characters from this one on, which leaves room for this many in a template.
 _FIRST_CODE, MAX_TEMPLATE_LENGTH = 0x1000, 50_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
 
 
+def _with_grams(rows: DataFrame, words: Column | str, sizes: Sequence[int]) -> DataFrame:
+    """Add ``grams``: for each of ``sizes``, the hash of that many ``words`` from every place on.
+
+    Words are hashed once, and each size is rolled on from the one below. The last few hashes of a
+    size run out of words, and so never equal that of a whole gram.
+    """
+    rows = rows.withColumn("grams_1", F.transform(words, lambda word: F.xxhash64(word)))
+    for size in range(2, max(sizes) + 1):
+        ends = F.slice("grams_1", size, F.size("grams_1"))
+        rolled = F.zip_with(f"grams_{size - 1}", ends, lambda run, end: F.xxhash64(run, end))
+        rows = rows.withColumn(f"grams_{size}", rolled)
+    return rows.withColumn("grams", F.array(*(f"grams_{size}" for size in sizes)))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """The texts with a ``key`` that also tells apart different texts with the same ``doc_id``."""
     key = F.struct("doc_id", F.xxhash64(whole_text()).alias("content"))
@@ -54,16 +68,17 @@ class _Catalog:
             rows.append((number, template.label, words, len(words), size, edits, quorum))
         names = ("template", "label", "wording", "length", "size", "max_edits", "quorum")
         records = [dict(zip(names, row)) for row in rows]
-        if sum(record["length"] for record in records) > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
+        if not 0 < sum(record["length"] for record in records) <= MAX_TEMPLATE_WORDS:
+            raise ValueError(f"the templates together need 1 to {MAX_TEMPLATE_WORDS} words")
         columns = (
             "template int, label string, wording array<string>, "
             "length int, size int, max_edits int, quorum int"
         )
         table = literal_rows(spark, records, columns)
-        grams = F.posexplode(over_windows(F.col("wording"), F.col("size"), F.xxhash64))
         self.gram_sizes = sorted({record["size"] for record in records})
-        self.grams = F.broadcast(table.select("template", grams.alias("template_place", "gram")))
+        hashed, size = _with_grams(table, "wording", range(1, gram_words + 1)), F.col("size")
+        grams = F.posexplode(F.slice(F.col("grams")[size - 1], 1, F.col("length") - size + 1))
+        self.grams = F.broadcast(hashed.select("template", grams.alias("template_place", "gram")))
         self.limits = F.broadcast(table.select("template", "length", "max_edits", "quorum"))
         self.wordings = F.broadcast(table.select("template", "label", "wording"))
 
@@ -73,18 +88,11 @@ def _votes(texts: DataFrame, catalog: _Catalog) -> DataFrame:
 
     Each text also votes once for no template, which records its length and how often it occurs.
     """
-
-    def grams_of(size: int) -> Column:
-        hashes = over_windows(F.col("words"), size, F.xxhash64)
-        # Padding keeps a gram's place in the text equal to its place in the array modulo n_words.
-        padding = F.array_repeat(F.lit(0).cast("long"), F.least(F.lit(size - 1), F.size("words")))
-        return F.concat(hashes, padding)
-
-    grams = F.concat(*map(grams_of, catalog.gram_sizes), F.array(F.lit(None).cast("long")))
+    hashed = _with_grams(texts, _words(F.col("text")), catalog.gram_sizes)
+    grams = F.array_append(F.flatten("grams"), F.lit(None).cast("long"))
     diagonal = F.try_mod("place", "n_words") - F.col("template_place")
     return (
-        texts.withColumn("words", _words(F.col("text")))
-        .select("key", F.size("words").alias("n_words"), grams.alias("grams"))
+        hashed.select("key", F.size("grams_1").alias("n_words"), grams.alias("grams"))
         .select("key", "n_words", F.posexplode_outer("grams").alias("place", "gram"))
         .join(catalog.grams, "gram", "left")
         .where(F.col("template").isNotNull() | F.col("gram").isNull())
