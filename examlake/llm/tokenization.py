@@ -28,10 +28,11 @@ _WORDS_PER_CALL = 256
 
 SPACE_MARK = "\u2581"
 _LONE_SPACE = re.compile(rf"(?<=[^\s{SPACE_MARK}]) (?=[^\s{SPACE_MARK}])")
+_WORD_BOUNDARY = re.compile(r"\S[ \n]|[A-Za-z][.,]")
 # A word of a single token, which parts other words that are encoded in one string.
 _DIVIDER = " ~"
 # A tokenizer's texts are cut only if that changes none of the tokens of this one.
-_PROBE = "It's one of the 12 000 tests , Zoë said.\nΟΔΟΣ \u0301a  b\t c\r\n\n 中 文 ! ? x:\ny "
+_PROBE = "It's one of the 12 000 tests, e.g. Zoë said.\nΟΔΟΣ \u0301a  b\t c\r\n\n 中 文 ! ? x:\ny "
 
 
 def _blank_endings() -> np.ndarray:
@@ -44,6 +45,16 @@ def _blank_endings() -> np.ndarray:
 
 
 _BLANK_ENDINGS = _blank_endings()
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where in UTF-8 ``data`` the second characters of ``_WORD_BOUNDARY`` stand."""
+    rest = data[2:]
+    blanks = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n")))
+    stops = np.flatnonzero((rest == ord(".")) | (rest == ord(",")))
+    after_word = ~_BLANK_ENDINGS[data[blanks], data[blanks + 1]]
+    return np.concatenate([blanks[after_word], stops[_IS_LETTER[data[stops + 1]]]]) + 2
 
 
 class TokenIds(NamedTuple):
@@ -62,8 +73,9 @@ class WordMemo:
     """Encodes texts word by word, asking ``encode`` only about words that it has not seen.
 
     Most words of a corpus are repeats, so this is several times faster than encoding whole texts.
-    A word starts at a space or line feed that follows anything but white space. Where tokens may
-    reach across such places, ``by_word`` must be false, and each text is then a single word.
+    A word starts at a space or line feed after anything but white space, and at a full stop or
+    comma after a letter. Where tokens may reach across such places, ``by_word`` must be false,
+    and each text is then a single word.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool):
@@ -77,8 +89,7 @@ class WordMemo:
         data, text_offsets = bytes_and_offsets(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-            is_cut[blanks + 2] = ~_BLANK_ENDINGS[data[blanks], data[blanks + 1]]
+            is_cut[_word_starts(data)] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -202,7 +213,7 @@ class PieceTokenizer(Tokenizer):
         return self.library.encode(texts, num_threads=1)
 
     def tokens_span_words(self) -> bool:
-        return any(map(re.compile(r"\S[ \n]").search, self.pieces))
+        return any(map(_WORD_BOUNDARY.search, self.pieces))
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
