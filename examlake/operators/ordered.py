@@ -178,7 +178,8 @@ def scan(
     Args:
         keys: Columns that name a sequence. Rows with a null in them belong to none and are
             left out.
-        order: Ascending sort columns. The first must not be null.
+        order: Ascending sort columns. The first must not be null. Many rows that tie in them are
+            spread by their other columns, so leave in whatever tells them apart.
         chunk: A bigint that never falls along ``order``. By default it is the clock hour of the
             first sort column.
     """

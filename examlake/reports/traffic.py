@@ -114,7 +114,7 @@ def peak_concurrency(tables: Tables) -> DataFrame:
 def overlapping_visits(tables: Tables) -> DataFrame:
     """Students who had several pages open at once, and how much that inflates their summed time."""
     swept = ordered.scan(
-        _open_intervals(tables).select("student_id", START, END),
+        _open_intervals(tables),
         ["student_id"],
         [START, END],
         covered_until=ordered.max_before(END),
