@@ -32,16 +32,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def over_windows(words: Column, size: int, describe: Callable[[Column], Column]) -> Column:
-    """``describe`` applied to every run of ``size`` consecutive elements of ``words``."""
-
-    def slide(bound: Column) -> Column:
-        starts = F.array_repeat(F.lit(0), F.size(bound) - size + 1)
-        return F.transform(starts, lambda _, start: describe(F.slice(bound, start + 1, size)))
-
-    return bind(words, slide)
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of non-negative ``values``, as ``combine`` adds or compares two.
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.llm.expressions import bind, over_windows, whole_text
+from examlake.llm.expressions import bind, whole_text
 from examlake.operators.joins import lookup
 from examlake.sources.scratch import materialize
 
@@ -62,8 +62,10 @@ SIGNALS = {
 
 def _covered_by_repeats(words: Column) -> Column:
     """Sort the windows, so that equal ones are neighbours, and add up what those cover."""
-    texts = over_windows(words, REPEAT_WINDOW, lambda window: F.array_join(window, " "))
-    windows = F.transform(texts, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+
+    def window_at(at: Column) -> Column:
+        text = F.array_join(F.slice(words, at, REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), at.alias("at"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -77,14 +79,26 @@ def _covered_by_repeats(words: Column) -> Column:
         )
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window_at)
     return bind(bind(F.sort_array(windows), repeated_starts), covered)
 
 
+def _window_hashes(words: Column) -> Column:
+    """For each word, a hash of the window that it starts. Each step doubles the words covered."""
+
+    def doubled(hashes: Column, reach: Column) -> Column:
+        following = F.slice(hashes, reach + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda one, other: F.xxhash64(one, other))
+
+    reaches = F.lit([2**step for step in range(int(math.log2(REPEAT_WINDOW)))])
+    return F.aggregate(reaches, F.transform(words, lambda word: F.xxhash64(word)), doubled)
+
+
 def _repeat_words(words: Column) -> Column:
     """The words in windows that occur more than once. Hashes spare most texts the exact count."""
-    hashes = over_windows(words, REPEAT_WINDOW, F.xxhash64)
-    may_repeat = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW
-    return F.when(may_repeat, _covered_by_repeats(words)).otherwise(0)
+    may_repeat = F.size(F.array_distinct(_window_hashes(words))) < F.size(words)
+    has_two_windows = F.size(words) > REPEAT_WINDOW
+    return F.when(has_two_windows & may_repeat, bind(words, _covered_by_repeats)).otherwise(0)
 
 
 def _measure(docs: DataFrame, carried: Column) -> DataFrame:
