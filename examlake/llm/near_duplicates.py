@@ -28,9 +28,9 @@ from examlake.sources.scratch import materialize, staged
 
 # Rounding must not part two texts whose similarity is exactly the threshold.
 _TOLERANCE = 1e-9
-# A tile holds two chunks of text. Between these sizes they grow with the square root of their
-# neighbourhood, which spreads a small one evenly and copies a large one less often.
-MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 2**16, 2**21
+# A tile holds two chunks of text. Between these sizes they grow with their neighbourhood, which
+# spreads a small one over a few tasks and copies a large one as seldom as memory allows.
+MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 2**16, 2**22
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     with staged(buckets.where(F.col("n") > 1).drop("n")) as shared:
-        joined = lookup(sieve(members, shared, ["bucket"]), shared, ["bucket"], "inner")
+        joined = lookup(members, shared, ["bucket"], "inner")
         return materialize(joined.select("pivot", "node", "size").distinct())
 
 
@@ -110,7 +110,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, matching: Matching) ->
 
     def chunks_for(wanted: Column) -> Column:
         size = F.sum(F.when(wanted, F.col("size")))
-        return F.ceil(F.greatest(F.sqrt(size / MIN_CHUNK_BYTES), size / MAX_CHUNK_BYTES))
+        return F.ceil(F.greatest((size / MIN_CHUNK_BYTES) ** 0.25, size / MAX_CHUNK_BYTES))
 
     layouts = members.groupBy("pivot").agg(
         chunks_for(~settled).alias("probing"), chunks_for(settled).alias("passive")
@@ -154,8 +154,8 @@ def _components(neighbourhoods: DataFrame, texts: DataFrame, matching: Matching)
             "settled", F.col("component") == F.col("largest.component")
         )
         known = rough.select(F.col("node").alias("one"), F.col("component").alias("other"))
-        with staged(_verified_links(members, texts, matching).unionByName(known)) as links:
-            return connected_components(links, "one", "other")
+        with staged(_verified_links(members, texts, matching)) as links:
+            return connected_components(links.union(known), "one", "other")
 
 
 def _duplicated_texts(docs: DataFrame, matching: Matching) -> DataFrame:

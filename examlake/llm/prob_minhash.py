@@ -6,6 +6,7 @@ The signatures are from Ertl, "ProbMinHash" (2020).
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ _HASH_BITS = 48
 MAX_TEXTS = 2 ** (64 - _HASH_BITS)
 # Shingles that over one text in this many has are compared as columns of a dense matrix.
 _DENSE_FROM = 8
+_PROBES_AT_ONCE = 256
 
 
 class Shingles(NamedTuple):
@@ -140,7 +142,11 @@ def _common_shares(shingles: Shingles, probes: np.ndarray) -> Iterator[tuple[np.
     dense, in_dense = np.zeros((texts, is_dense.sum())), is_dense[slot]
     dense[owner[in_dense], np.cumsum(is_dense)[slot[in_dense]] - 1] = weights[in_dense]
     present, by_slot, first = np.sign(dense), np.argsort(slot), offsets_of(holders)
-    for probe, ours, theirs in zip(probes, dense[probes] @ present.T, present[probes] @ dense.T):
+    products = (
+        zip(some, dense[some] @ present.T, present[some] @ dense.T)
+        for some in np.array_split(probes, len(probes) // _PROBES_AT_ONCE + 1)
+    )
+    for probe, ours, theirs in chain.from_iterable(products):
         rare = shingles.offsets[probe] + np.flatnonzero(~in_dense[shingles.of(probe)])
         counts = holders[slot[rare]]
         met = by_slot[np.repeat(first[slot[rare]], counts) + places_within(counts)]
