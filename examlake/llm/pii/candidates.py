@@ -40,7 +40,7 @@ GENERATORS = (
     Generator("card", r"\d(?:[ -]?\d){13,}+", base=True),
     Generator("phone", r"\+\d[ ().\d-]+\d", base=True),
     Generator("email", rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++"),
-    Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){1,7}+(?!\w)"),
+    Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){1,7}+(?:::)?(?!\w)"),
     Generator(
         "card", r"\d(?<!\d\d)(?:\d{12,18}|\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))\b"
     ),

@@ -60,7 +60,7 @@ _FORMS = (
     ),
     _Form("ip", "{n1}{d1}.1{d2}.{n1}{d1}.1{d2}|1{d2}.1{d2}.1{d2}.{n1}{d0-1}", "|server |ip="),
     _Form(
-        "ip", "2001:db8:{x4}:{x4}:{x1-4}:{x4}:{x3}:{x4}|fe80::{x4}:{x4}|2001:db8::{x2}", "|host "
+        "ip", "2001:db8:{x4}:{x4}:{x1-4}:{x4}:{x3}:{x4}|fe80::{x4}:{x4}|2001:db8::{x0-2}", "|host "
     ),
     _Form(
         "card",
@@ -104,6 +104,7 @@ _FORMS = (
     _Form(None, "{A16-28}|{A6}_{A8}_{A5}|{a6}-{a7}-20{d2}|{a5}/{a8}/{d4}|{A2}{d2}{B12}", "|see "),
     _Form(None, "{a6-18}|{A1}{a6-12}|{a5}_{a6}|{a6}{d2}", 'Note: |name = "|mode=|colour: '),
     _Form(None, "required|missing|********|<hidden>|unchanged|${{A8}}", "password: |token="),
+    _Form(None, "{a6-10}({d0-1})|{a4}.{a5-8}|{a3}_{a6}()", "key=|token = |password = "),
     _Form(None, "//example.org/{a5}/{d4}|//{a6}.example.com/?page={d2}", "https:"),
 )
 
