@@ -30,7 +30,7 @@ from examlake.sources.scratch import materialize, staged
 # The rotation and the centroids go to every executor, so their size is bounded by these.
 MAX_DIMENSIONS = 4096
 MAX_LISTS = 2048
-# About this many numbers are stored in one block, in groups of this many columns.
+# Up to about this many numbers are stored in one block, in groups of this many columns.
 BLOCK_NUMBERS = 2**16
 COLUMNS_PER_TEST = 16
 # The most vectors that are compared with the centroids, or sent to a block, at once.
@@ -264,10 +264,10 @@ def build_index(rows: DataFrame, sample_size: int = 32_768, seed: int = 0) -> Ve
     lot = F.xxhash64(F.monotonically_increasing_id())
     with staged(vectors.withColumns({"list": nearest_list("embedding"), "lot": lot})) as assigned:
         sizes = dict(assigned.groupBy("list").count().collect())
-        shards = [
-            math.ceil(sizes.get(number, 0) * dimensions / BLOCK_NUMBERS)
-            for number in range(len(fitted.centroids))
-        ]
+        lists = range(len(fitted.centroids))
+        # A crowded list's blocks are about as large as the other lists, so tasks get even loads.
+        block_rows = min(BLOCK_NUMBERS / dimensions, 2 * size / len(lists) + 1)
+        shards = [math.ceil(sizes.get(number, 0) / block_rows) for number in lists]
         shard = F.expr(f"pmod(lot, array({', '.join(map(str, shards))})[list])")
         blocks = (
             assigned.withColumn("shard", shard)
