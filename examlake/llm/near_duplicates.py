@@ -28,9 +28,10 @@ from examlake.sources.scratch import materialize, staged
 
 # Rounding must not part two texts whose similarity is exactly the threshold.
 _TOLERANCE = 1e-9
-# A tile holds two chunks of text. Between these sizes they grow with their neighbourhood, which
-# spreads a small one over a few tasks and copies a large one as seldom as memory allows.
-MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 2**16, 2**22
+# A tile holds two chunks of text, each between these sizes. Within them, texts are dealt into this
+# many chunks: enough to keep tasks evenly loaded, without copying each text very often.
+MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 2**18, 2**22
+USUAL_CHUNKS = 8
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,8 @@ def _verified_links(members: DataFrame, texts: DataFrame, matching: Matching) ->
 
     def chunks_for(wanted: Column) -> Column:
         size = F.sum(F.when(wanted, F.col("size")))
-        return F.ceil(F.greatest((size / MIN_CHUNK_BYTES) ** 0.25, size / MAX_CHUNK_BYTES))
+        usual = F.least(size / MIN_CHUNK_BYTES, F.lit(USUAL_CHUNKS))
+        return F.when(size > 0, F.ceil(F.greatest(usual, size / MAX_CHUNK_BYTES)))
 
     layouts = members.groupBy("pivot").agg(
         chunks_for(~settled).alias("probing"), chunks_for(settled).alias("passive")
@@ -120,7 +122,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, matching: Matching) ->
     partners = F.sequence(F.lit(0), F.when(settled, probing).otherwise(probing + passive) - 1)
     dealt = lookup(members, layouts.dropna(), ["pivot"], "inner").withColumn("chunk", own_chunk)
     tiles = (
-        lookup(dealt, texts, ["node"], "inner")
+        lookup(dealt, sieve(texts, dealt, ["node"]), ["node"], "inner")
         .withColumn("partner", F.explode(F.array_remove(partners, chunk)))
         .select(
             "pivot",
@@ -208,11 +210,8 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     """
     duplicated = _duplicated_texts(docs, matching)
     rows = docs.select(fingerprint(whole_text()).alias("fingerprint"), F.struct("*").alias("row"))
-    is_first = F.col("represents") & F.col("row.doc_id").eqNullSafe(F.col("class_id"))
-    chosen = (
-        lookup(sieve(rows, duplicated, ["fingerprint"]), duplicated, ["fingerprint"])
-        .where(F.col("represents").isNull() | is_first)
-        .dropDuplicates(["fingerprint"])
-    )
+    first = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id")).alias("row")
+    firsts = sieve(rows, duplicated, ["fingerprint"]).groupBy("fingerprint").agg(first)
+    chosen = firsts.join(duplicated.where("NOT represents"), "fingerprint", "left_anti")
     alone = sieved_out(rows, duplicated, ["fingerprint"])
     return alone.select("row.*").union(chosen.select("row.*"))
