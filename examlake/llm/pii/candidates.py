@@ -44,7 +44,7 @@ GENERATORS = (
     Generator(
         "card", r"\d(?<!\d\d)(?:\d{12,18}|\d{3}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))\b"
     ),
-    Generator("phone", r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,8}\b){1,4}"),
+    Generator("phone", r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,8}\b){1,4}(?!\.\d)"),
     Generator("phone", r"(?:\(\d{2,4}\) ?|\d(?<!\d\d)\d{1,4}[ .-])\d{2,8}(?:[ .-]\d{2,4}){0,3}\b"),
     Generator("national_id", r"\d(?<!\d\d)\d{2}([ -]?)\d{2}\1\d{4}\b"),
     Generator("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b"),
