@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.llm.expressions import whole_text
@@ -15,9 +15,10 @@ from examlake.shipping import ship_library
 Batches = Iterator[pa.RecordBatch]
 
 # A task's working memory is a small multiple of this, or of its longest text if that is more.
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 # What a row counts for besides its text, so that batches of tiny texts are bounded too.
 ROW_BYTES = 2**11
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -66,10 +67,24 @@ def _bounded(batches: Iterable[pa.RecordBatch]) -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
         yield from (batch[run] for run in balanced_runs(sizes, BATCH_BYTES))
+    # A worker outlives its task, and would keep what it has freed while other stages run.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep Arrow transfers small.
+
+    Spark's default suits short rows. With documents, every task would hold tens of megabytes
+    several times over, on both sides of the transfer and outside the JVM's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES)
 
 
 def map_texts(rows: DataFrame, convert: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """``mapInArrow`` over batches of bounded size, in which ``text`` is valid and never null."""
-    ship_library(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
     texts = rows.withColumn("text", F.make_valid_utf8(whole_text()))
     return texts.mapInArrow(lambda batches: convert(_bounded(batches)), columns)

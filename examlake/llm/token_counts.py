@@ -6,10 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.llm.batches import BATCH_BYTES, balanced_runs, offsets_of
+from examlake.llm.batches import BATCH_BYTES, balanced_runs, offsets_of, prepare_for_texts
 from examlake.llm.expressions import whole_text
 from examlake.llm.tokenization import Tokenizer
-from examlake.shipping import ship_library
 
 
 def _count(tokenizer: Tokenizer, texts: list[str], batch_bytes: int, part_chars: int) -> np.ndarray:
@@ -34,7 +33,7 @@ def count_tokens(
         batch_bytes: The most text to encode at once, but for a batch's last part.
         part_chars: The length from which a text is split at the next safe boundary.
     """
-    ship_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("long")

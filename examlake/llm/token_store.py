@@ -3,7 +3,7 @@
 A store is a folder with two Parquet tables, so that Spark commits its files on any storage:
 
 ``segments``
-    A row for each run of whole documents of about a million tokens, in ascending order of
+    A row for each run of whole documents of a megabyte or two of text, in ascending order of
     ``doc_id``: its ``shard``, its ``offset`` in that shard, its ``length``, its ``doc_ids`` and
     ``doc_lengths``, and its ids as the ``symbols`` and ``levels`` of ``direct_codes``. Parquet's
     own compression is off, so the levels lie in the files as they are addressed.

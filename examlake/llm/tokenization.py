@@ -22,7 +22,7 @@ from examlake.llm.batches import binary_array, bytes_and_offsets, python_values
 # Vocabulary files are sent to every executor, so their size is checked against this.
 MAX_VOCABULARY_BYTES = 2**26
 # The most memory that a worker spends on remembering words, and what one entry costs by itself.
-MEMO_BYTES = 96 * 2**20
+MEMO_BYTES = 2**26
 _ENTRY_BYTES = 140
 _WORDS_PER_CALL = 256
 
