@@ -187,7 +187,7 @@ def _refresh_sessions(lake: Lake, args: Arguments) -> None:
 def _backfill_activity(lake: Lake, args: Arguments) -> None:
     """Rebuild each test's daily activity: of the days with new visits, of given days, or of all."""
     days = backfill.days_between(*args.days) if args.days else None
-    if args.since:
+    if args.since and lake.gold.table(backfill.ACTIVITY_BY_DATE).exists():
         days = backfill.days_with_new_visits(lake.silver, args.since)
     backfill.rebuild_activity(lake.silver, lake.gold, days)
 

@@ -49,13 +49,16 @@ CURRENT_ANSWERS = TableSpec(
 )
 
 
-def _board(answers: DataFrame, choice: DataFrame) -> DataFrame:
-    """Picks are counted before they are graded, so the most popular one is a single row by then."""
-    picks = answers.groupBy(*TEST_QUESTION, "choice_id").agg(
+def _picks(answers: DataFrame) -> DataFrame:
+    """Answers counted per choice, so that even the most popular one is graded as one row."""
+    return answers.groupBy(*TEST_QUESTION, "choice_id").agg(
         F.count("*").alias("picks"), F.max(END).alias(END)
     )
+
+
+def _board(picks: DataFrame, choice: DataFrame) -> DataFrame:
     return (
-        graded(picks, choice)
+        graded(picks, sieve(choice, picks, ["choice_id"]))
         .groupBy(*TEST_QUESTION)
         .agg(
             F.sum("picks").alias("answers"),
@@ -78,7 +81,8 @@ def track_scoreboard(
     def write(sent: DataFrame, batch: BatchId) -> None:
         with staged(latest_per_key(sent, PAGE, CURRENT_ANSWERS.recency)) as latest:
             answers = merged_with_history(live.table(CURRENT_ANSWERS), latest, TEST_QUESTION)
-            publish(_board(answers, sieve(stored.choice, answers, ["question_id"])), batch)
+            with staged(_picks(answers)) as picks:
+                publish(_board(picks, stored.choice), batch)
 
     events = valid_events(messages).where(F.col("choice_id").isNotNull())
     return runner.start(events.select(*CURRENT_ANSWERS.columns), write)
