@@ -3,7 +3,8 @@
 Every run of a few words in a text is hashed and joined to the places where the templates have it.
 A hit votes for its *diagonal*: its place in the text minus its place in the template. A faithful
 copy puts all votes on one diagonal, and each added or missing word moves on to a neighbouring one,
-so neighbours are merged. Spans with enough votes are then verified by their edit distance in words.
+so a peak of votes is merged with its neighbours. Spans with enough votes are then verified by their
+edit distance in words.
 
 Everything runs in the JVM. Only votes and the few texts that have a candidate span are shuffled.
 """
@@ -106,22 +107,29 @@ def _votes(texts: DataFrame, catalog: _Catalog) -> DataFrame:
 
 
 def _candidate_spans(votes: DataFrame, catalog: _Catalog) -> DataFrame:
-    """Merge diagonals that the allowed edits can bridge, and keep the bands with enough votes."""
-    in_order = Window.partitionBy("key", "template").orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_edits")
-    opening = F.min_by("diagonal", F.struct("first_gram", -F.col("votes"), "diagonal"))
-    closing = F.max_by("diagonal", F.struct("last_gram", "votes", "diagonal"))
+    """Merge each peak with the diagonals that the allowed edits can reach, if they have a quorum.
+
+    A peak has the most votes within that reach. Merging from neighbour to neighbour instead would
+    fuse successive copies of any template that repeats a phrase.
+    """
+    diagonal, max_edits = F.col("diagonal"), F.col("max_edits")
+    in_order = Window.partitionBy("key", "template").orderBy("in_reaches")
+    band = in_order.rangeBetween(-1, 1)
+    peak = F.max_by(diagonal, F.struct("votes", -diagonal)).over(band)
+    opening = F.min_by(diagonal, F.struct("first_gram", -F.col("votes"), diagonal)).over(band)
+    closing = F.max_by(diagonal, F.struct("last_gram", "votes", diagonal)).over(band)
+    merged = {
+        "is_candidate": (diagonal == peak) & (F.sum("votes").over(band) >= F.col("quorum")),
+        "start": F.greatest(opening, F.lit(0)),
+        "end": F.least(closing + F.col("length"), "n_words"),
+    }
     return (
         votes.join(catalog.limits, "template")
-        .withColumn("band", F.count_if(is_apart).over(in_order))
-        .groupBy("key", "template", "band", "n_words", "length", "max_edits", "quorum")
-        .agg(
-            F.sum("votes").alias("votes"),
-            F.greatest(opening, F.lit(0)).alias("start"),
-            F.least(closing + F.col("length"), "n_words").alias("end"),
-        )
-        .where((F.col("votes") >= F.col("quorum")) & (F.col("start") < F.col("end")))
+        .withColumn("in_reaches", diagonal / (max_edits + 0.5))
+        .withColumns(merged)
+        .where(F.col("is_candidate") & (F.col("start") < F.col("end")))
         .select("key", "template", "start", "end", "max_edits")
+        .distinct()
     )
 
 

@@ -55,6 +55,20 @@ def test_edited_copies_are_merged_across_diagonals_and_verified(spark):
     assert found == list(expected.values())
 
 
+def test_a_phrase_that_recurs_in_a_template_does_not_fuse_its_copies(spark):
+    """Full licences repeat phrases, whose stray votes fill the diagonals between two copies."""
+    words = [word for n in range(10) for word in (f"a{n}", f"b{n}", "of", "the", "software")]
+    expected = {
+        (*words,): [(0, 50, 1.0)],
+        (*words, *words, *words): [(0, 50, 1.0), (50, 100, 1.0), (100, 150, 1.0)],
+        (*words[:21], "x", *words[21:], *words[:30], *words[32:]): [(0, 51, 0.98), (51, 99, 0.96)],
+        ("of", "the", "software") * 100: [],
+    }
+    template = [Template("made-up", " ".join(words))]
+    found = matches_of(spark, map(" ".join, expected), template, "start", "end", "similarity")
+    assert found == list(expected.values())
+
+
 def test_each_notice_is_told_from_its_relatives(spark):
     texts = [f"{prose(n, 30)}\n# {notice.text.upper()}.\n" for n, notice in enumerate(NOTICES)]
     assert matches_of(spark, texts, NOTICES, "label") == [[(notice.label,)] for notice in NOTICES]
