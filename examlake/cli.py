@@ -19,6 +19,7 @@ from examlake.models import behaviour, forecast, navigation, predictions, rasch
 from examlake.reports import audits, grading
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS, Report, by_name
 from examlake.session import build_session
+from examlake.sources.dated_log import DATED_SESSION_LOG
 from examlake.sources.files import Folder
 from examlake.sources.lake import LAYERS, Lake, open_lake
 from examlake.sources.streams import file_stream, kafka_stream
@@ -154,9 +155,10 @@ def _repair(lake: Lake, args: Arguments) -> None:
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
-    """Fold the stored tables' pending changes into new snapshots."""
+    """Fold the stored tables' pending changes in, and combine the session log's small files."""
     for spec in _specs(args):
         lake.silver.table(spec).compact()
+    lake.silver.log(DATED_SESSION_LOG).compact()
 
 
 def _list_unused(lake: Lake, _: Arguments) -> None:

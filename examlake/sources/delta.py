@@ -60,6 +60,11 @@ class _DeltaFolder:
             rows = rows.where(is_one_of(F.col(self.spec.partition_by), partitions))
         return rows.to(self.spec.schema)
 
+    def compact(self) -> None:
+        """Combine small files."""
+        if self.exists():
+            self.root.spark.sql(f"OPTIMIZE delta.`{self.root.uri}`")
+
     def _stored(self, rows: DataFrame, provisional: bool = False) -> DataFrame:
         marked = rows.withColumn(PROVISIONAL, F.lit(provisional)) if self.spec.recency else rows
         return as_stored(marked, self.spec)
@@ -91,11 +96,6 @@ class DeltaTable(_DeltaFolder):
             statement = merge_statement(target, "{source}", self.spec, touched)
             source.sparkSession.sql(statement, source=source)
 
-    def compact(self) -> None:
-        """Combine small files."""
-        if self.exists():
-            self.root.spark.sql(f"OPTIMIZE delta.`{self.root.uri}`")
-
     def compact_if_due(self) -> None:
         """Nothing is ever due: a Delta merge leaves no work for readers."""
 

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterable
 from contextlib import suppress
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -244,19 +245,52 @@ class ParquetTable:
             self.compact()
 
 
+def _batches(folder: Folder) -> list[BatchId]:
+    found = (re.fullmatch(r"batch=(.+)-(\d+)", name) for name in folder.names())
+    return sorted(BatchId(batch[1], int(batch[2])) for batch in found if batch)
+
+
 class ParquetLog:
-    """An append-only table with one folder ``batch=<name>`` per append."""
+    """An append-only table with one folder ``batch=<writer>-<n>`` per append.
+
+    A folder of the same name in ``_combined`` holds that writer's appends from after its previous
+    such folder up to ``n``, and is read in their place. Streams follow the single appends only.
+    """
 
     def __init__(self, root: Folder, spec: TableSpec):
         self.root = root
         self.spec = spec
+        self._combined = root / "_combined"
+
+    def _combined_and_single(self) -> tuple[list[BatchId], list[BatchId]]:
+        appends, combined = _batches(self.root), _batches(self._combined)
+        reach = dict(combined)
+        return combined, [batch for batch in appends if batch.number > reach.get(batch.writer, -1)]
+
+    def _rows(self, folder: Folder, batches: list[BatchId] | None = None) -> DataFrame:
+        uris = [folder.uri] if batches is None else [f"{folder.uri}/batch={b}" for b in batches]
+        if not uris or not folder.exists():
+            return empty_table(folder.spark, self.spec)
+        reader = folder.spark.read.schema(self.spec.with_columns(batch=STRING).schema)
+        return reader.option("basePath", folder.uri).parquet(*uris).select(*self.spec.columns)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        if not self.root.exists():
-            return empty_table(self.root.spark, self.spec)
-        reader = self.root.spark.read.schema(self.spec.with_columns(batch=STRING).schema)
-        return reader.parquet(self.root.uri).select(*self.spec.columns)
+        if not self._combined.exists():
+            return self._rows(self.root)
+        combined, single = self._combined_and_single()
+        return self._rows(self._combined, combined).union(self._rows(self.root, single))
+
+    def compact(self) -> None:
+        """Copy each writer's new appends into a few large files. The writers may keep running."""
+        # A listing may miss an append that is made meanwhile, but none below one listed earlier.
+        latest = dict(_batches(self.root))
+        _, single = self._combined_and_single()
+        for writer, own in groupby(single, lambda batch: batch.writer):
+            if len(due := [batch for batch in own if batch.number <= latest.get(writer, -1)]) > 1:
+                rows = as_stored(self._rows(self.root, due), self.spec)
+                even = rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
+                _publish(even, self.spec, self._combined, f"batch={due[-1]}")
 
     def stream(self) -> DataFrame:
         """All rows, and then each append as it is made."""

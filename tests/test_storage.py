@@ -18,6 +18,7 @@ from examlake.sources.files import Folder
 from examlake.sources.quarantine import Quarantine
 from examlake.sources.streams import as_messages
 from examlake.sources.warehouse import Warehouse
+from examlake.streaming.runner import Runner
 from tests import classroom
 from tests.support import assert_same_rows, at, contents, frame, poisoned, rows_of, unreadable
 
@@ -143,6 +144,35 @@ def test_a_log_takes_each_batch_once(spark, lake):
     assert rows_of(log.read()) == [(1, 0), (1, 0), (1, 1)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "key"])
+def test_a_compacted_log_gives_the_same_rows_from_fewer_files(spark, lake, tmp_path, partition_by):
+    log, expected = lake.silver.log(TableSpec("log", PLAIN.schema, partition_by=partition_by)), []
+
+    def append(writer: str, *numbers: int) -> None:
+        for number in numbers:
+            expected.append((1, len(expected)))
+            log.append(pairs(spark, expected[-1]).coalesce(1), BatchId(writer, number))
+
+    log.compact()
+    append("a-1", 8, 9, 10)
+    append("b", 0)
+    log.compact()
+    assert len(log.read().inputFiles()) == 2
+    log.append(pairs(spark, (1, -1)), BatchId("a-1", 10))
+    append("a-1", 11, 12)
+    log.append(pairs(spark), BatchId("a-1", 13))
+    append("b", 1)
+    assert_same_rows(log.read(), expected)
+    for _ in range(2):
+        log.compact()
+        assert_same_rows(log.read(), expected)
+        assert len(log.read().inputFiles()) == 3
+
+    copy = lake.gold.log(PLAIN)
+    Runner(str(tmp_path / "checkpoint")).start(log.stream(), copy.append).awaitTermination()
+    assert_same_rows(copy.read().select("value"), [(value,) for _, value in expected])
+
+
 def test_a_batch_replayed_after_midnight_is_not_quarantined_twice(spark, tmp_path):
     rejected = frame(spark, PLAIN.with_columns(error_reason=STRING).schema, [(1, 1, "why")])
     for day, number in ((1, 0), (2, 0), (3, 1)):
