@@ -71,6 +71,17 @@ def _lineage(site: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def _with_stand_ins(site: Column, suffixes: Sequence[str]) -> Column:
+    """The site, and the names for any unseen one of its domain, of its suffix and of the crawl.
+
+    For ``www.example.org`` those are ``?.example.org``, ``?.org`` and ``?``. No host has that mark.
+    """
+    lineage = _lineage(site, suffixes)
+    parents = F.when(lineage["suffix"] != "", lineage["domain"]), lineage["suffix"]
+    unseen = (F.concat(F.lit("?."), parent) for parent in parents)
+    return F.array_compact(F.array(site, *unseen, F.lit("?")))
+
+
 def _prior_pages(children: DataFrame, parent: Sequence[str]) -> float:
     """The weight of the beta prior that explains how much siblings differ beyond chance.
 
@@ -139,6 +150,8 @@ def reputations(
     """For each ``site``, its ``labelled`` pages, its posterior ``bad_rate`` and ``bad_rate_low``.
 
     Pages are counted within each task first, so a host with a third of all rows costs no more.
+    Further rows, such as ``?.example.org`` and ``?.org``, hold what an unseen site starts with, so
+    the table can be stored and applied to later crawls.
 
     Args:
         outcomes: Rows of ``url`` and whether that page is ``bad``. Repeated rows all count. With a
@@ -147,8 +160,14 @@ def reputations(
         confidence: The chance that the true rate is at least ``bad_rate_low``.
         suffixes: The public suffixes that have more than one label.
     """
-    sites = outcomes.groupBy(_site(_host(F.col("url"))).alias("site")).agg(
-        F.count("bad").cast("double").alias("pages"), F.count_if("bad").cast("double").alias("bad")
+    seen = outcomes.groupBy(_site(_host(F.col("url"))).alias("own")).agg(
+        F.count("bad").alias("pages"), F.count_if("bad").alias("bad")
+    )
+    is_own = (F.col("site") == F.col("own")).cast("double")
+    sites = (
+        seen.withColumn("site", F.explode(_with_stand_ins(F.col("own"), suffixes)))
+        .groupBy("site")
+        .agg(*(F.sum(is_own * F.col(name)).alias(name) for name in ("pages", "bad")))
     )
     alpha, beta = F.col("alpha"), F.col("beta")
     return materialize(
@@ -170,21 +189,36 @@ def _first_fitting(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("array<string>"))
 
 
+def _nearest_known(rows: DataFrame, known: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """For each ``site`` in ``rows``, its own reputation or else that of its nearest stand-in."""
+    names = F.posexplode(_with_stand_ins(F.col("own"), suffixes)).alias("steps", "site")
+    choices = rows.select(F.col("site").alias("own")).distinct().select("own", names)
+    nearest = F.min_by(F.struct(*known.drop("site").columns), "steps").alias("nearest")
+    by_site = lookup(choices, known, ["site"], "inner").groupBy("own").agg(nearest)
+    return by_site.select(F.col("own").alias("site"), "nearest.*")
+
+
 def judge_urls(
-    pages: DataFrame, known: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5
+    pages: DataFrame,
+    known: DataFrame,
+    rules: Sequence[Rule] = (),
+    max_bad_rate: float = 0.5,
+    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, and its site's figures.
 
     The longest rule that fits decides, and of two equally long ones that which blocks. Without a
     rule, a page is blocked if its site's ``bad_rate_low`` in the reputations ``known`` is above
-    ``max_bad_rate``. Unknown sites are allowed. A URL that is null or has no ``://`` has an empty
-    host and path.
+    ``max_bad_rate``. An unseen site gets the figures that it would have had there without labels,
+    given the same ``suffixes``, and is allowed if nothing at all is known. A URL that is null or
+    has no ``://`` has an empty host and path.
     """
     url, host = F.col("url"), F.col("host")
     parts = pages.select("page_id", _host(url).alias("host"), _path(url).alias("path"))
     rule = _first_fitting(rules, host, F.col("path"))
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
-    return lookup(parts.withColumn("site", _site(host)), known, ["site"]).select(
+    located = parts.withColumn("site", _site(host))
+    return lookup(located, _nearest_known(located, known, suffixes), ["site"]).select(
         *parts.columns,
         rule[0].alias("rule"),
         F.coalesce(rule[1], by_reputation).alias("verdict"),

@@ -80,6 +80,22 @@ def test_a_new_host_starts_with_its_domains_record(spark):
     assert blocked == farm.keys() - {"h0.farm.co.uk"}
 
 
+def test_hosts_of_a_later_crawl_fall_back_on_their_domain_suffix_or_the_whole_crawl(spark):
+    earlier = ORDINARY | {f"h{n}.farm.co.uk": (19, 1) for n in range(8)}
+    earlier |= {f"www.d{n}.spam": (40, 0) for n in range(40)}
+    earlier |= {f"www.d{n}.{suffix}": (1, 40) for n in range(40) for suffix in ("com", "net", "de")}
+    later = ["new.farm.co.uk", "a.b.farm.co.uk", "new.spam", "new.fine3.co.uk", "new.co.uk", "a.io"]
+    pages = pages_at(spark, [f"https://{host}/" for host in later])
+    verdicts, foreseen = (
+        judge_urls(pages, reputations(crawl(spark, earlier | more))).sort("page_id")
+        for more in ({}, dict.fromkeys(later, (0, 0)))
+    )
+    verdicts, foreseen = verdicts.toArrow().to_pydict(), foreseen.toArrow().to_pydict()
+    assert verdicts["verdict"] == ["block"] * 3 + ["allow"] * 3
+    for figure in ("labelled", "bad_rate", "bad_rate_low"):
+        assert verdicts[figure] == pytest.approx(foreseen[figure])
+
+
 def test_a_huge_bad_host_is_blocked_without_its_siblings_or_unlucky_hosts(spark):
     records = {"rogue.fine0.co.uk": (3000, 100), "unlucky.fine1.co.uk": (1, 0), "10.0.0.1": (1, 0)}
     blocked = blocked_hosts(spark, ORDINARY | records, ["me@Rogue.fine0.co.uk.:8080"])
