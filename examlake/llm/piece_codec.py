@@ -32,7 +32,8 @@ from examlake.llm.batches import (
     map_texts,
     offsets_of,
 )
-from examlake.llm.tokenization import SPACE_MARK, PieceTokenizer, TokenIds, WordMemo
+from examlake.llm.tokenization import SPACE_MARK, PieceTokenizer
+from examlake.llm.word_memo import TokenIds, WordMemo
 from examlake.shipping import ship_library
 
 # SentencePiece scores a character without a piece this much below the worst piece.

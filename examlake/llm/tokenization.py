@@ -6,110 +6,29 @@ import os
 import re
 from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from examlake.llm.batches import binary_array, bytes_and_offsets, python_values
+from examlake.llm.word_memo import WORD_BOUNDARY, TokenIds, WordMemo
 
 # Vocabulary files are sent to every executor, so their size is checked against this.
 MAX_VOCABULARY_BYTES = 2**26
-# The most memory that a worker spends on remembering words, and what one entry costs by itself.
-MEMO_BYTES = 2**26
-_ENTRY_BYTES = 140
-_WORDS_PER_CALL = 256
 
 SPACE_MARK = "\u2581"
 _LONE_SPACE = re.compile(rf"(?<=[^\s{SPACE_MARK}]) (?=[^\s{SPACE_MARK}])")
-_WORD_BOUNDARY = re.compile(r"\S[ \n]|[A-Za-z][.,]")
 # A word of a single token, which parts other words that are encoded in one string.
 _DIVIDER = " ~"
 # A tokenizer's texts are cut only if that changes none of the tokens of this one.
 _PROBE = "It's one of the 12 000 tests, e.g. Zoë said.\nΟΔΟΣ \u0301a  b\t c\r\n\n 中 文 ! ? x:\ny "
 
 
-def _blank_endings() -> np.ndarray:
-    """For every two bytes, whether a character of white space can end in them."""
-    endings = np.zeros((256, 256), bool)
-    for blank in filter(str.isspace, map(chr, range(0x3001))):
-        *before, last = blank.encode()
-        endings[before[-1] if before else slice(None), last] = True
-    return endings
-
-
-_BLANK_ENDINGS = _blank_endings()
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where in UTF-8 ``data`` the second characters of ``_WORD_BOUNDARY`` stand."""
-    rest = data[2:]
-    blanks = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n")))
-    stops = np.flatnonzero((rest == ord(".")) | (rest == ord(",")))
-    after_word = ~_BLANK_ENDINGS[data[blanks], data[blanks + 1]]
-    return np.concatenate([blanks[after_word], stops[_IS_LETTER[data[stops + 1]]]]) + 2
-
-
-class TokenIds(NamedTuple):
-    """The ids of several texts in one array. Text i has ``ids[offsets[i]:offsets[i + 1]]``."""
-
-    ids: np.ndarray
-    offsets: np.ndarray
-
-    def ending_in(self, end_id: int) -> TokenIds:
-        """The same texts, each followed by ``end_id``."""
-        ids = np.insert(self.ids, self.offsets[1:], end_id)
-        return TokenIds(ids, self.offsets + np.arange(len(self.offsets)))
-
-
-class WordMemo:
-    """Encodes texts word by word, asking ``encode`` only about words that it has not seen.
-
-    Most words of a corpus are repeats, so this is several times faster than encoding whole texts.
-    A word starts at a space or line feed after anything but white space, and at a full stop or
-    comma after a letter. Where tokens may reach across such places, ``by_word`` must be false,
-    and each text is then a single word.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool):
-        self._encode = encode
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        self._room = MEMO_BYTES
-
-    def encode(self, texts: pa.Array) -> TokenIds:
-        """The ids of ``texts``, none of which may be null."""
-        data, text_offsets = bytes_and_offsets(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_cut[_word_starts(data)] = True
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(python_values(words.dictionary)), pa.large_binary())
-        ids, word_offsets = bytes_and_offsets(encoded.take(words.indices))
-        return TokenIds(ids.view(np.uint32), word_offsets[np.searchsorted(cuts, text_offsets)] // 4)
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode([words[at].decode() for at in places])):
-                encoded[place] = packed = array("I", ids).tobytes()
-                if self._room > 0:
-                    self._known[words[place]] = packed
-                    self._room -= len(words[place]) + len(packed) + _ENTRY_BYTES
-        return encoded
-
-
 class Tokenizer(ABC):
     """A vocabulary that travels to the executors as bytes and is loaded there on first use.
 
@@ -213,7 +132,7 @@ class PieceTokenizer(Tokenizer):
         return self.library.encode(texts, num_threads=1)
 
     def tokens_span_words(self) -> bool:
-        return any(map(_WORD_BOUNDARY.search, self.pieces))
+        return any(map(WORD_BOUNDARY.search, self.pieces))
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from examlake.llm import plans
 from examlake.llm.batches import offsets_of
 from examlake.llm.piece_codec import PieceAutomaton, PieceCodec, decode_pieces, encode_pieces
-from examlake.llm.tokenization import PieceTokenizer, TokenIds, load_tokenizer
+from examlake.llm.tokenization import PieceTokenizer, load_tokenizer
+from examlake.llm.word_memo import TokenIds
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, by_text, documents, tricky_texts
 from tests.support import assert_same_rows
 

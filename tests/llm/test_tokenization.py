@@ -10,7 +10,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from examlake.llm import plans, tokenization
+from examlake.llm import plans, tokenization, word_memo
 from examlake.llm.batches import balanced_runs
 from examlake.llm.token_counts import count_tokens
 from examlake.llm.tokenization import JsonTokenizer, load_tokenizer
@@ -39,18 +39,40 @@ def test_long_texts_are_split(tokenizer):
     assert max(map(len, tokenizer.split(ODD_TEXTS[-1], 100))) < 130
 
 
-def test_words_are_encoded_once_until_the_memo_is_full(monkeypatch):
-    monkeypatch.setattr(tokenization, "MEMO_BYTES", 1)
+def spelling_memo(slots: int) -> tuple[word_memo.WordMemo, list[str]]:
+    """A memo whose ids are the code points other than spaces, and the words that it asks about."""
     asked = []
 
-    def lengths(words):
+    def spell(words):
         asked.extend(words)
-        return [[len(word)] for word in words]
+        return [list(map(ord, word.replace(" ", ""))) for word in words]
 
-    memo = tokenization.WordMemo(lengths, by_word=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(word_memo, "SLOTS", slots)
+        return word_memo.WordMemo(spell, by_word=True), asked
+
+
+def test_words_are_encoded_once_unless_they_are_too_large_to_remember():
+    memo, asked = spelling_memo(1024)
     for _ in range(2):
-        assert by_text(memo.encode(pa.array([" one three one"]))) == [[4, 6, 4]]
-    assert asked == [" one", " three", " three"]
+        memo.encode(pa.array([" one three one ninelongs ninelongs"]))
+    assert asked == [" one", " three", " ninelongs", " ninelongs"]
+
+
+def test_a_full_memo_learns_new_words_and_keeps_those_in_use():
+    memo, asked = spelling_memo(4)
+    for word in ("", " a", " b", " c", " d", " e", " neu", " neu", " a"):
+        memo.encode(pa.array([f" the{word}"]))
+    assert asked == [" the", " a", " b", " c", " d", " e", " neu", " a"]
+
+
+@given(st.lists(st.lists(st.text("ab \0🙂", max_size=40), max_size=5), max_size=8))
+@example([["a"], ["a\0"], ["a"], [" " * 31 + "a"], [" " * 31 + "b"], [" " * 30 + "a"] * 2, [" "]])
+def test_words_that_share_a_bucket_keep_their_own_ids(batches):
+    memo, _ = spelling_memo(4)
+    for texts in batches:
+        expected = [list(map(ord, text.replace(" ", ""))) for text in texts]
+        assert by_text(memo.encode(pa.array(texts, pa.string())))[: len(texts)] == expected
 
 
 def test_a_tokenizer_that_marks_the_start_of_a_text_is_given_whole_texts():
