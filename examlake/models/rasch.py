@@ -4,99 +4,58 @@ The chance of a right answer is ``1 / (1 + exp(difficulty - ability))``. The fit
 negative log-likelihood plus half the sum of all squared parameters.
 
 There is a parameter per student and per question, too many for one machine, so they live in a
-table. Each pass joins them to the answers and sums the gradient; only a few scalar products leave
-the cluster. The steps are memoryless BFGS (Shanno, 1978) scaled by the Hessian's diagonal, which
-takes ten to twenty passes.
+table. Each pass sends them to the answers, which stay in place, and sums the gradient; only a few
+scalar products leave the cluster. The steps are memoryless BFGS (Shanno, 1978) scaled by the
+Hessian's diagonal, which takes ten to twenty passes.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from examlake.functions.integers import floor_div
+from examlake.models.tiling import ADDRESS, Tiling, tiled
 from examlake.operators.joins import lookup
 from examlake.reports import blocks
-from examlake.sources.scratch import Workspace, staged
+from examlake.sources.scratch import Workspace
 from examlake.sources.tables import Tables
 
-_PARAMETER = ["is_student", "row_id"]
-# A paper's questions have neighbouring ids. Packing a student's answers by ranges of ids lets each
-# pass shuffle about one row per attempt, and bounds the size of that row.
-_QUESTIONS_PER_SHEET = 64
+_PARAMETER = [*ADDRESS, "is_student"]
 # A loss that rises by less than this share has only been summed in another order.
 _LOSS_NOISE = 1e-10
 
 
-def _sheet(question_id: str) -> Column:
-    return floor_div(F.col(question_id), _QUESTIONS_PER_SHEET).alias("sheet")
+def _graded(picks: DataFrame, choice: DataFrame) -> DataFrame:
+    """The picks for questions that have a correct choice, and whether each is right."""
+    keyed = blocks.answer_key(choice).select("question_id")
+    return blocks.graded(lookup(picks, keyed, ["question_id"], "left_semi"), choice)
 
 
-def _answer_sheets(tables: Tables) -> DataFrame:
-    """The answers to questions that have a correct choice, marked 1 or 0 and packed into a row
-    per student and sheet."""
-    keyed = blocks.answer_key(tables.choice).select("question_id")
-    answers = lookup(tables.answer, keyed, ["question_id"], "left_semi")
-    marked = F.struct("question_id", F.col("is_right").cast("int").alias("mark"))
-    return (
-        blocks.graded(answers, tables.choice)
-        .groupBy("student_id", _sheet("question_id"))
-        .agg(F.collect_list(marked).alias("marks"))
-    )
-
-
-def _terms(sheets: DataFrame, logit: Column) -> DataFrame:
-    """What each answer adds to the sums of its student and of its question."""
-    z, chance, mark = F.col("logit"), F.col("chance"), F.col("mark")
-    loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - mark * z
-
-    def term(kind: str, gradient: Column, loss: Column) -> Column:
-        return F.struct(
-            F.lit(kind == "student").alias("is_student"),
-            F.col(f"{kind}_id").alias("row_id"),
-            gradient.alias("gradient"),
-            loss.alias("loss"),
-        )
-
-    error = chance - mark
-    both = F.array(term("student", error, loss), term("question", -error, F.lit(0.0)))
-    answers = sheets.select("*", F.inline("marks"))
-    return answers.withColumns({"logit": logit, "chance": 1 / (1 + F.exp(-logit))}).select(
-        F.inline(both),
-        (chance * (1 - chance)).alias("curvature"),
-        F.lit(1).alias("answers"),
-        mark.alias("right_answers"),
-    )
+def _terms(
+    ability: np.ndarray, difficulty: np.ndarray, mark: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each answer adds to the loss, and to its student's gradient and curvature."""
+    logit = ability - difficulty
+    loss_if_wrong = np.logaddexp(0, logit)
+    chance = np.exp(logit - loss_if_wrong)
+    return loss_if_wrong - mark * logit, chance - mark, chance * (1 - chance)
 
 
-def _summed(terms: DataFrame) -> DataFrame:
-    amounts = [name for name in terms.columns if name not in _PARAMETER]
-    return terms.groupBy(*_PARAMETER).agg(*(F.sum(name).alias(name) for name in amounts))
-
-
-def _evaluate_origin(sheets: DataFrame) -> DataFrame:
+def _evaluate_origin(answers: Tiling) -> DataFrame:
     """The state with every parameter at 0."""
     zeros = dict.fromkeys(("value", "last_value", "last_gradient"), F.lit(0.0))
-    return _summed(_terms(sheets, F.lit(0.0))).withColumns(zeros)
+    origin = answers.roster.select(*_PARAMETER).withColumns(zeros)
+    return answers.sums(origin, _terms, with_nameless=True)
 
 
-def _evaluate(sheets: DataFrame, point: DataFrame) -> DataFrame:
-    """Add to ``point`` each parameter's gradient, curvature, counts and share of the loss."""
-    value, is_student = F.col("value"), F.col("is_student")
-    abilities = point.where(is_student).select(
-        F.col("row_id").alias("student_id"), value.alias("ability")
-    )
-    difficulties = (
-        point.where(~is_student)
-        .groupBy(_sheet("row_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("row_id", value))).alias("difficulties"))
-    )
-    joined = lookup(lookup(sheets, abilities, ["student_id"]), difficulties, ["sheet"])
-    penalties = point.withColumns(
-        {"gradient": value, "curvature": F.lit(1.0), "loss": value * value / 2}
+def _evaluate(answers: Tiling, point: DataFrame) -> DataFrame:
+    """Add to ``point`` each parameter's gradient, curvature and share of the loss."""
+    value = F.col("value")
+    penalties = {"gradient": value, "curvature": F.lit(1.0), "loss": value * value / 2}
+    return answers.sums(point, _terms).withColumns(
+        {name: F.col(name) + penalty for name, penalty in penalties.items()}
     )
-    terms = _terms(joined, F.col("ability") - F.col("difficulties")[F.col("question_id")])
-    return _summed(terms.unionByName(penalties, allowMissingColumns=True))
 
 
 def _question_move() -> Column:
@@ -162,9 +121,10 @@ def _half_step(state: DataFrame) -> DataFrame:
     return state.select(*_PARAMETER, midpoint.alias("value"), "last_value", "last_gradient")
 
 
-def _as_odds(state: DataFrame) -> DataFrame:
+def _as_odds(state: DataFrame, roster: DataFrame) -> DataFrame:
     kind = F.when(F.col("is_student"), "student").otherwise("question").alias("kind")
-    return state.select(kind, "row_id", "answers", "right_answers", F.exp("value").alias("odds"))
+    named = roster.join(state, _PARAMETER)
+    return named.select(kind, "row_id", "answers", "right_answers", F.exp("value").alias("odds"))
 
 
 def calibrate_ability_difficulty(
@@ -177,17 +137,17 @@ def calibrate_ability_difficulty(
     0, and the fit runs until that bound is met.
     """
     workspace, enough = Workspace(tables.spark), math.log1p(tolerance)
-    with staged(_answer_sheets(tables)) as sheets:
-        trial, best_loss = _evaluate_origin(sheets), math.inf
+    with tiled(tables.answer, lambda picks: _graded(picks, tables.choice)) as answers:
+        trial, best_loss = _evaluate_origin(answers), math.inf
         for _ in range(max_passes):
             observed = Observation()
             state = workspace.advance(trial.observe(observed, *_totals()))
             totals = observed.get
             if totals["steepest"] <= enough:
-                return _as_odds(state)
+                return workspace.advance(_as_odds(state, answers.roster))
             if totals["loss"] <= best_loss * (1 + _LOSS_NOISE):
                 point, best_loss = _step(state, _move(totals, enough)), totals["loss"]
             else:
                 point = _half_step(state)
-            trial = _evaluate(sheets, point)
+            trial = _evaluate(answers, point)
     raise RuntimeError(f"the calibration did not converge in {max_passes} passes")

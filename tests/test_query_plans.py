@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from examlake.functions.messages import valid_events
 from examlake.gold import daily
+from examlake.models import rasch
 from examlake.operators.joins import lookup, salted_lookup
 from examlake.operators.keyed import merge
 from examlake.reports import completion, questions, timelines
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS
 from examlake.schema import ANSWER, ATTEMPT, SESSION_LOG, VISIT_ORDER
 from examlake.session import temporary_settings
+from examlake.sources.scratch import Workspace
 from examlake.sources.tables import Export
 from examlake.streaming import alerts
 from tests.support import assert_same_rows
@@ -177,3 +179,34 @@ def test_leaderboards_are_cut_before_their_shuffle(classroom_export, plan_of):
 def test_filters_on_events_do_not_parse_them_again(classroom_export, plan_of):
     events = valid_events(classroom_export.session_messages).where("choice_id > 0 AND test_id = 1")
     assert plan_of(events).count("from_json") == 1
+
+
+def shuffled_bytes(node) -> int:
+    """The uncompressed bytes that an executed plan shuffled."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(node.plan())
+    own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    children = node.children()
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_a_calibration_pass_does_not_shuffle_the_answers(spark, export_of, monkeypatch):
+    ids = range(400)
+    answers = [(f"{s}-1-{q}", 1, s, q, q if s > q else -1, None) for s in ids for q in ids]
+    export = export_of(answer=answers, choice=[(q, q, None, 1) for q in ids])
+    advance, passes = Workspace.advance, []
+
+    def measured(workspace, rows):
+        rows.collect()
+        passes.append(shuffled_bytes(rows._jdf.queryExecution().executedPlan()))
+        return advance(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "advance", measured)
+    with configured(spark, autoBroadcastJoinThreshold=-1):
+        with pytest.raises(RuntimeError, match="did not converge"):
+            rasch.calibrate_ability_difficulty(export, max_passes=2)
+    assert len(passes) == 2
+    assert 0 < min(passes) and max(passes) < len(answers)
