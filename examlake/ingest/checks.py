@@ -51,11 +51,15 @@ def check_key_present(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def check_one_version(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Flag all clean rows that share a key, since nothing says which of them is right."""
-    versions = rows.groupBy(*spec.key).agg(F.count_if(is_clean()).alias("_versions"))
-    matched = lookup(rows, versions.where(F.col("_versions") > 1), spec.key)
-    conflicting = is_clean() & F.col("_versions").isNotNull()
+    # Both sides of the join use ``copies`` and neither drops null keys before counting, so they
+    # share one scan and one shuffle of the batch.
+    copies = F.when(is_clean(), F.col("copies"))
+    keys = rows.groupBy(*spec.key).agg((F.sum(copies) > F.max(copies)).alias("_disputed"))
+    disputed = keys.withColumns({x: F.when(F.col("_disputed"), F.col(x)) for x in spec.key})
+    matched = lookup(rows, disputed.where("_disputed"), spec.key)
+    conflicting = is_clean() & F.col("_disputed").isNotNull()
     reason = CONFLICT_ERROR.format(columns=list(spec.key))
-    return _flag(matched, conflicting, reason).drop("_versions")
+    return _flag(matched, conflicting, reason).drop("_disputed")
 
 
 def check_batch(landed: DataFrame, spec: TableSpec, stored: Tables) -> DataFrame:

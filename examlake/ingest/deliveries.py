@@ -25,7 +25,6 @@ LANDED_FILES = TableSpec(
     # numbered_after is set for files whose rows get fresh keys, and is the last key before those.
     columns(table_name=STRING, path=STRING, run_no=INT, numbered_after=BIGINT),
 )
-_FILE = ["table_name", "path"]
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,8 @@ def _not_taken_by(lake: Lake, specs: Sequence[TableSpec], run_no: int) -> DataFr
     # Children are listed first, so that a parent which landed before its child is never missed.
     listed = reduce(DataFrame.union, map(lake.bronze.list_files, reversed(specs)))
     taken = lake.silver.log(LANDED_FILES).read().where(F.col("run_no") <= run_no)
-    return listed.join(taken, _FILE, "left_anti")
+    # A path starts with its table's folder, so one reading of the record serves all tables.
+    return listed.join(taken, "path", "left_anti")
 
 
 def waiting(lake: Lake, specs: Sequence[TableSpec] = BATCH_TABLES) -> Delivery:

@@ -80,10 +80,13 @@ def load_table(
         F.count_if(~checks.is_clean()).alias("rejected_rows"),
     )
     with staged(batch) as checked:
-        if not screened.get["landed_rows"] and table.exists():
+        exists = table.exists()
+        if not screened.get["landed_rows"] and exists:
             return LoadResult(spec.name, 0, 0, 0, 0)
-        quarantine.add(spec, checks.rejected_rows(checked, spec), run)
-        stored = table.read(partitions_of(checks.accepted_rows(checked, spec), spec))
+        if screened.get["rejected_rows"]:
+            quarantine.add(spec, checks.rejected_rows(checked, spec), run)
+        touched = partitions_of(checks.accepted_rows(checked, spec), spec) if exists else None
+        stored = table.read(touched)
         changes = effective_changes(stored, winning_rows(checked, spec), spec).observe(
             merged,
             F.count_if(F.col("change_type") == "inserted").alias("inserted_rows"),
@@ -127,14 +130,19 @@ def load_all(
     A child is checked against its parents as this run leaves them, so a new test can land together
     with its questions, choices and answers. A numbered ``run`` is filed and recorded only once.
     """
+    created = [spec for spec in specs if not warehouse.table(spec).exists()]
     results = _load_parents_first(landing, warehouse, quarantine, specs, run)
-    entries = [
-        warehouse.read(spec)
-        .agg(F.count("*").alias("final_rows"))
-        .withColumns({name: F.lit(value) for name, value in asdict(result).items()})
-        for spec, result in zip(specs, results)
-    ]
-    history = reduce(DataFrame.unionByName, entries).withColumns(
+
+    def entry(spec: TableSpec, result: LoadResult) -> DataFrame:
+        # A new table holds just what this run inserted. Other jobs may have written to an old one.
+        if spec in created:
+            size = warehouse.spark.range(1, numPartitions=1).select(F.lit(result.inserted_rows))
+        else:
+            size = warehouse.read(spec).agg(F.count("*"))
+        counts = {name: F.lit(value) for name, value in asdict(result).items()}
+        return size.toDF("final_rows").withColumns(counts)
+
+    history = reduce(DataFrame.unionByName, map(entry, specs, results)).withColumns(
         {"run_date": F.lit(quarantine.run_date), "run_no": F.lit(run.number if run else None)}
     )
     warehouse.log(LOAD_HISTORY).append(history.to(LOAD_HISTORY.schema), run or BatchId.fresh())

@@ -10,7 +10,7 @@ from examlake.ingest import deliveries, load
 from examlake.ingest.load import LoadResult
 from examlake.schema import QUESTION, STUDENT, TEST
 from examlake.sources.quarantine import Quarantine
-from tests.support import contents, rows_of, write_rows
+from tests.support import contents, frame, rows_of, write_rows
 
 
 @pytest.fixture
@@ -83,3 +83,21 @@ def test_rows_are_numbered_once_even_if_their_run_is_repeated(lake, land, monkey
     land(STUDENT, "2.parquet", (None, "c", None))
     deliveries.load_as_new(lake, STUDENT)
     assert rows_of(lake.silver.student.drop("email")) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_the_history_counts_odd_batches_and_rows_from_other_jobs(spark, lake, land):
+    twice, rivals = [(1, 1, 1.0, 1)] * 2, [(2, 1, 1.0, 1), (2, None, 1.0, 1)]
+    land(TEST, "1.parquet", *twice, *rivals, (None, 1, 1.0, 1), (None, 2, 1.0, 1))
+    land(QUESTION, "1.parquet", (11, 2, "orphan", 1), (11, None, None, None))
+    specs = [TEST, STUDENT, QUESTION]
+    deliveries.load_new_files(lake, specs)
+    lake.silver.table(TEST).upsert(frame(spark, TEST.schema, [(1, 5, 1.0, 1), (3, 1, 1.0, 1)]))
+    deliveries.load_new_files(lake, specs)
+    assert rows_of(lake.silver.log(load.LOAD_HISTORY).read().drop("run_date")) == [
+        (1, "question", 2, 2, 0, 0, 0),
+        (1, "student", 0, 0, 0, 0, 0),
+        (1, "test", 6, 4, 1, 0, 1),
+        (2, "question", 0, 0, 0, 0, 0),
+        (2, "student", 0, 0, 0, 0, 0),
+        (2, "test", 0, 0, 0, 0, 2),
+    ]

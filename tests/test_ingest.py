@@ -124,6 +124,18 @@ def test_the_first_load_creates_tables_and_never_overwrites_them(spark, lake, tm
     assert rows_of(lake.silver.test) == [(1, None, None, 1)]
 
 
+def test_a_clean_first_load_does_not_read_again_what_it_has_counted(lake, tmp_path, monkeypatch):
+    def needless(*_):
+        raise AssertionError("a needless pass over the rows")
+
+    write_rows(tmp_path / "bronze/test/a.parquet", TEST.schema, [(1, 1, 1.0, 1)] * 2)
+    monkeypatch.setattr(load, "partitions_of", needless)
+    monkeypatch.setattr(lake.quarantine, "add", needless)
+    monkeypatch.setattr(lake.silver, "read", needless)
+    results = load.load_all(lake.bronze, lake.silver, lake.quarantine, [TEST])
+    assert results == [LoadResult("test", 2, 0, 1, 0)]
+
+
 def test_a_dry_run_files_only_tables_with_orphans(classroom_lake, tmp_path):
     lake, orphan = classroom_lake, (8, 1, 99, at("00:00"), None)
     write_rows(tmp_path / "bronze/assignment/a.parquet", TEST_ASSIGNMENT.schema, [orphan, orphan])

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from examlake.functions.messages import valid_events
 from examlake.gold import daily
+from examlake.ingest import checks, deliveries
 from examlake.models import rasch
 from examlake.operators.joins import lookup, salted_lookup
 from examlake.operators.keyed import merge
 from examlake.reports import completion, questions, timelines
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS
-from examlake.schema import ANSWER, ATTEMPT, SESSION_LOG, VISIT_ORDER
+from examlake.schema import ANSWER, ATTEMPT, BATCH_TABLES, SESSION_LOG, STUDENT, TEST, VISIT_ORDER
 from examlake.session import temporary_settings
+from examlake.sources.landing import ExportedLanding
 from examlake.sources.scratch import Workspace
 from examlake.sources.tables import Export
 from examlake.streaming import alerts
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_rows
 
 REPORTS = {**DAILY_REPORTS, **ON_DEMAND_REPORTS}
 # These compute a single total, or put one row per minute of the calendar in order.
@@ -154,6 +156,27 @@ def test_an_ordered_scan_reads_and_shuffles_its_rows_once(disorderly_export, pla
     assert re.search("ReusedExchange.*_chunk", plan)
 
 
+@pytest.mark.parametrize("spec", BATCH_TABLES, ids=lambda spec: spec.name)
+def test_the_checks_read_a_batch_and_each_parent_once(disorderly_export, plan_of, spec):
+    landed = ExportedLanding(disorderly_export).read(spec)
+    plan = plan_of(checks.check_batch(landed, spec, disorderly_export), run=True)
+    assert plan.count("FileScan") == 1 + len(spec.parents)
+
+
+def test_the_record_of_taken_files_is_read_once_for_all_tables(lake, tmp_path, plan_of):
+    def land(name: str) -> None:
+        for spec in (TEST, STUDENT):
+            write_rows(tmp_path / "bronze" / spec.name / name, spec.schema, [(1,)])
+
+    land("first.parquet")
+    deliveries.load_new_files(lake, [TEST, STUDENT])
+    land("second.parquet")
+    deliveries.load_new_files(lake, [TEST])
+    waiting = deliveries._not_taken_by(lake, [TEST, STUDENT], 2)
+    assert plan_of(waiting, run=True).count("FileScan parquet") == 1
+    assert_same_rows(waiting.select("table_name", "path"), [("student", "student/second.parquet")])
+
+
 def test_an_upsert_shuffles_only_the_stored_rows_that_it_may_replace(classroom_export, plan_of):
     stored = classroom_export.answer
     plan = plan_of(merge(stored, stored.where("student_id = 1"), ANSWER))
