Reuse work between the reports of publish_gold_daily

Symptom: The daily refresh scanned the condensed session log twelve times and then read back every table it wrote.
Evidence: Three reports each grouped the log by attempt, the question timeline scanned and shuffled it a second time just to draw a sample, and the row counts read 3,003,148 rows.
Fix: The reports share one table of attempt totals, the sample is drawn from the timeline's own shuffle, and rows are counted as they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1487 -> 1278 s, shuffle 9.06 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7223 -> 6021 s, shuffle 59.79 -> 51.73 GB, spill 0.00 -> 0.00 GB, read 42.63 -> 25.40 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1397 -> 1352 s, shuffle 8.85 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -7,7 +7,7 @@ load, so refreshing them more often would show nothing new.
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from examlake.reports.index import DAILY_REPORTS, Report
@@ -22,12 +22,16 @@ def publish_reports(
     """Replace the table named after each report, and list the tables with their row counts.
 
     If a report fails, its table stays at the previous version and the others are still published.
-    The daily reports share one pass over the session log.
+    The daily reports share one pass over the session log, and its totals per attempt.
     """
     tables = tables.reading_log_once()
 
     def publish(name: str) -> DataFrame:
-        written = gold.publish(name, reports[name](tables))
-        return written.agg(F.lit(name).alias("gold_table"), F.count("*").alias("row_count"))
+        written = Observation()
+        gold.publish(name, reports[name](tables).observe(written, F.count("*").alias("rows")))
+        return gold.spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("gold_table"),
+            F.lit(written.get["rows"]).cast("long").alias("row_count"),
+        )
 
     return reduce(DataFrame.unionByName, side_by_side(gold.spark, publish, reports))

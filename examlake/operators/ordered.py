@@ -142,7 +142,8 @@ def preceding(value: str, n: int) -> Measure:
 
 def _cuts(chunked: DataFrame, group: Sequence[str], point: Column) -> Column:
     """The sorted sample of ``point`` from crowded chunks. It depends on nothing but the rows."""
-    is_drawn = F.pmod(F.xxhash64(point), F.lit(PART_ROWS)) == 0
+    # Whole rows are drawn, so that rows which tie in ``point`` are not all taken or all missed.
+    is_drawn = F.pmod(F.xxhash64(*chunked.columns), F.lit(PART_ROWS)) == 0
     # Unlike a filter, a generator stays above any shuffle of the rows, which can then be reused.
     sample = chunked.select(*group, F.explode(F.when(is_drawn, F.array(point))).alias("_point"))
     crowded = sample.withColumn("_drawn", F.count("*").over(Window.partitionBy(*group)))

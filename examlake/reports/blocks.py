@@ -4,6 +4,8 @@ Most reduce a large table to one row per attempt or per page. Reports join these
 rows, so retries, busy tests and runaway clients are thinned out before they reach a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,15 @@ def _time_on_pages(timer: Timer) -> list[Column]:
     ]
 
 
-def attempt_totals(stays: DataFrame, timer: Timer = elapsed) -> DataFrame:
-    """Per attempt in the raw log: its rows, first start, last end and time on pages."""
+def attempt_totals(
+    stays: DataFrame, timer: Timer = elapsed, required: Sequence[str] = ATTEMPT
+) -> DataFrame:
+    """Per attempt in the raw log: its rows, first start, last end and time on pages.
+
+    Rows that lack one of the ``required`` ids are left out.
+    """
     return (
-        stays.where(all_present(*ATTEMPT))
+        stays.where(all_present(*required))
         .groupBy(*ATTEMPT)
         .agg(
             F.sum("log_rows").alias("log_rows"),

@@ -25,10 +25,16 @@ def _is_started() -> Column:
     return F.col("log_rows").isNotNull()
 
 
+def _logged_attempts(stays: DataFrame, timer: Timer) -> DataFrame:
+    """The log's totals per attempt. Rows without a student still show that a test was started."""
+    totals = blocks.attempt_totals(stays, timer, required=["test_id"])
+    return totals.select(*ATTEMPT, "log_rows", "first_start", "active_us")
+
+
 def _timed_attempts(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     """Every assigned attempt with its totals from the log, which are null if it never started."""
     assigned = blocks.attempts(tables.test_assignment)
-    return assigned.join(blocks.attempt_totals(tables.stays, timer), ATTEMPT, "left")
+    return assigned.join(tables.summary(_logged_attempts, timer), ATTEMPT, "left")
 
 
 def _with_deadline(attempts: DataFrame, tables: Tables) -> DataFrame:
@@ -50,7 +56,7 @@ def _count_tests_and_attempts(rows: DataFrame, state: str) -> DataFrame:
 
 def tests_started(tables: Tables) -> DataFrame:
     """One row: how many tests, and how many attempts at them, appear in the session log."""
-    return _count_tests_and_attempts(tables.stays, "started")
+    return _count_tests_and_attempts(tables.summary(_logged_attempts, elapsed), "started")
 
 
 def tests_completed(tables: Tables) -> DataFrame:

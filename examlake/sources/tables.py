@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,19 +49,25 @@ class Tables(ABC):
         """The session log's pages and times, nulls included. Each row stands for ``log_rows``."""
         return self.session_log.select(*PAGE, START, END, F.lit(1).cast("long").alias("log_rows"))
 
+    def summary(self, summarise: Callable[..., DataFrame], *options: Hashable) -> DataFrame:
+        """``summarise(stays, *options)``, for a summary that several reports have in common."""
+        return summarise(self.stays, *options)
+
     def reading_log_once(self) -> Tables:
-        """The same tables, for a job that needs ``stays`` several times."""
+        """The same tables, for a job that needs ``stays`` or a ``summary`` several times."""
         return _StoredStays(self)
 
 
 class _StoredStays(Tables):
-    """Condenses the log into ``stays`` when they are first asked for, and keeps them."""
+    """Computes ``stays`` and each ``summary`` when they are first asked for, and keeps them."""
 
     def __init__(self, tables: Tables):
         super().__init__(tables.spark)
         self._tables = tables
         self._stays: DataFrame | None = None
         self._lock = Lock()
+        self._summaries: dict[Hashable, DataFrame] = {}
+        self._summary_lock = Lock()
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self._tables.read(spec)
@@ -74,6 +80,12 @@ class _StoredStays(Tables):
                 self._stays = materialize(equal_rows.agg(F.count("*").alias("log_rows")))
             return self._stays
 
+    def summary(self, summarise: Callable[..., DataFrame], *options: Hashable) -> DataFrame:
+        with self._summary_lock:
+            if (key := (summarise, options)) not in self._summaries:
+                self._summaries[key] = materialize(summarise(self.stays, *options))
+            return self._summaries[key]
+
     def reading_log_once(self) -> Tables:
         return self
 

@@ -1,14 +1,17 @@
 """Publishing and refreshing the dashboard's tables."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from examlake.functions.times import clock_hours
 from examlake.gold import activity, backfill, daily, session_stats
 from examlake.gold.session_stats import DAILY, HOURLY, refresh_session_stats
 from examlake.ingest.compaction import compact_session_log
 from examlake.reports import completion
+from examlake.reports.index import DAILY_REPORTS
 from examlake.schema import SESSION_LOG
 from examlake.sources.batches import BatchId
 from examlake.sources.dated_log import DATED_SESSION_LOG, dated, logged_since
@@ -28,6 +31,33 @@ def test_a_failed_report_keeps_its_previous_version(lake, classroom_export, empt
     assert rows_of(lake.gold.published("completed")) == [(0, 0)]
 
 
+def test_reports_published_together_hold_their_own_rows(lake, disorderly_export):
+    listing = daily.publish_reports(disorderly_export, lake.gold)
+    published = {name: lake.gold.published(name) for name in DAILY_REPORTS}
+    assert dict(rows_of(listing)) == {name: rows.count() for name, rows in published.items()}
+    for name, rows in published.items():
+        assert_matches_definition(rows, name, disorderly_export.folder)
+
+
+def test_shared_totals_keep_unknown_students_repeats_and_each_timer(lake, export_of):
+    times = at("10:45"), at("11:00"), at("11:01")
+    attempts = [(1, 1), (1, 1), (2, None), (None, 3)]
+    export = export_of(
+        test=[(1, 1, 1.0, 1)],
+        test_assignment=[(1, 1, 1, None, None)],
+        session_log=[(1, *attempt, 1, *times) for attempt in attempts],
+    )
+    cards = {
+        "started": completion.tests_started,
+        "exact": completion.tests_incomplete,
+        "by_clock": partial(completion.tests_incomplete, timer=clock_hours),
+    }
+    daily.publish_reports(export, lake.gold, cards)
+    assert rows_of(lake.gold.published("started")) == [(2, 1)]
+    assert rows_of(lake.gold.published("exact")) == [(0, 0, 0)]
+    assert rows_of(lake.gold.published("by_clock")) == [(1, 0, 0)]
+
+
 def test_refreshes_add_up_to_the_whole_log_even_if_one_stops(lake, disorderly_export, monkeypatch):
     log, (first, second, third) = disorderly_export.session_log, disorder.MIDNIGHTS
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter only at scale, checked on small data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from examlake.ingest import checks, deliveries
 from examlake.models import rasch
 from examlake.operators.joins import lookup, salted_lookup
 from examlake.operators.keyed import merge
-from examlake.reports import completion, questions, timelines
+from examlake.reports import blocks, completion, questions, timelines
 from examlake.reports.index import DAILY_REPORTS, ON_DEMAND_REPORTS
 from examlake.schema import ANSWER, ATTEMPT, BATCH_TABLES, SESSION_LOG, STUDENT, TEST, VISIT_ORDER
 from examlake.session import temporary_settings
@@ -150,6 +151,19 @@ def test_the_daily_reports_share_one_pass_over_the_log(spark, classroom_export,
         assert not any("session_log" in path for path in result.inputFiles())
 
 
+def test_the_daily_reports_total_attempts_once_and_are_not_read_back(
+    classroom_export, lake, monkeypatch
+):
+    monkeypatch.setattr(blocks, "attempt_totals", totals := Mock(wraps=blocks.attempt_totals))
+    listing = daily.publish_reports(classroom_export, lake.gold)
+    assert totals.call_count == 1
+    assert not listing.inputFiles()
+
+
+def test_the_question_timeline_reads_the_log_and_the_answers_once(disorderly_export, plan_of):
+    assert plan_of(timelines.question_timeline(disorderly_export), run=True).count("FileScan") == 2
+
+
 def test_an_ordered_scan_reads_and_shuffles_its_rows_once(disorderly_export, plan_of):
     plan = plan_of(timelines.visit_timeline(disorderly_export), run=True)
     assert plan.count("FileScan") == 1
