Halve the scans of the log in question_stats

Symptom: The question statistics scanned the condensed session log six times.
Evidence: The students' and the attempts' paths each drew their own sample, the attempts' path was scanned and shuffled twice because its two halves needed different columns, and stays without a start took another scan.
Fix: Both paths are cut from one sample, the attempts' path shares one shuffle between its halves, and stays without a start travel with it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 757 -> 711 s, shuffle 3.78 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2953 -> 2853 s, shuffle 24.64 -> 21.63 GB, spill 0.00 -> 0.00 GB, read 23.93 -> 13.58 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 726 -> 635 s, shuffle 3.78 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -167,6 +167,25 @@ def _with_part(chunked: DataFrame, group: Sequence[str], point: Column) -> DataF
     return with_cuts.withColumn("_part", part).drop("_cuts")
 
 
+def cut(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column | None = None,
+    keep_ties: bool = False,
+) -> DataFrame:
+    """The first step of ``scan``: sample the rows, and add each one's ``_chunk`` and ``_part``.
+
+    Several scans of the result share that sample. They may filter it, name further keys and leave
+    out the last columns of ``order``. Set ``keep_ties`` if one of their measures ``sees_ties``.
+    """
+    chunk = period(order[0], HOUR) if chunk is None else chunk
+    group = [*keys, "_chunk"]
+    chunked = rows.where(all_present(*keys)).withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
+    tie_breaker = [] if keep_ties else [F.xxhash64(*rows.columns)]
+    return _with_part(chunked, group, F.struct(*group, *order, *tie_breaker))
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -177,20 +196,20 @@ def scan(
     """Add a column for each of ``measures``, computed over each key's rows in ``order``.
 
     Args:
+        rows: If they come from ``cut``, they keep their chunks.
         keys: Columns that name a sequence. Rows with a null in them belong to none and are
             left out.
-        order: Ascending sort columns. The first must not be null. Many rows that tie in them are
-            spread by their other columns, so leave in whatever tells them apart.
+        order: Ascending sort columns. The first may be null only in all rows of a sequence. Many
+            rows that tie are spread by their other columns, so leave in whatever tells them apart.
         chunk: A bigint that never falls along ``order``. By default it is the clock hour of the
             first sort column.
     """
-    chunk = period(order[0], HOUR) if chunk is None else chunk
+    if "_part" not in rows.columns:
+        sees_ties = any(measure.sees_ties for measure in measures.values())
+        rows = cut(rows, keys, order, chunk, keep_ties=sees_ties)
     group = [*keys, "_chunk", "_part"]
     # With nulls ruled out here, the join adds no filter to one side and both share their input.
-    chunked = rows.where(all_present(*keys)).withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
-    sees_ties = any(measure.sees_ties for measure in measures.values())
-    tie_breaker = [] if sees_ties else [F.xxhash64(*rows.columns)]
-    chunked = _with_part(chunked, group[:-1], F.struct(*group[:-1], *order, *tie_breaker))
+    chunked = rows.where(all_present(*keys))
     if any(measure.sorts for measure in measures.values()):
         # One shuffle then serves both the windows and the summaries.
         chunked = chunked.repartition(*group)
@@ -214,7 +233,7 @@ def scan(
     carried = summaries.withColumns(carries).drop(*measures).dropna("all", subset=list(carries))
 
     return inside.join(carried, group, "left").select(
-        *rows.columns,
+        *rows.drop("_chunk", "_part").columns,
         *(
             measure.combine(F.col(f"_inside_{name}"), F.col(f"_carry_{name}")).alias(name)
             for name, measure in measures.items()

@@ -17,6 +17,9 @@ from examlake.sources.tables import Tables
 PAGE_CHANGED = "Question visited"
 PAGE_UNCHANGED = "No changed"
 
+_OPENING_ORDER = [START, "question_id"]
+_STAY_ORDER = [*_OPENING_ORDER, END]
+
 
 def distinct_visits(tables: Tables) -> DataFrame:
     """Each time that a student opened a question, once however many log rows tell of it."""
@@ -44,25 +47,32 @@ def question_transitions(tables: Tables) -> DataFrame:
     )
 
 
-def _with_question_before(stays: DataFrame, keys: list[str]) -> DataFrame:
-    before = ordered.previous("question_id")
-    return ordered.scan(stays, keys, [START, "question_id"], before=before)
+def _paths(tables: Tables) -> DataFrame:
+    """The stays on questions, cut once for both the students' and the attempts' paths."""
+    stays = tables.reading_log_once().stays.where(all_present("question_id"))
+    return ordered.cut(stays, ["student_id"], _STAY_ORDER)
+
+
+def _with_question_before(paths: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    return ordered.scan(paths, keys, order, before=ordered.previous("question_id"))
 
 
-def _arrivals(stays: DataFrame) -> DataFrame:
+def _arrivals(paths: DataFrame) -> DataFrame:
     """Each opening of a question, and whether its student came straight from another one."""
-    openings = stays.where(all_present("question_id", START))
+    path = _with_question_before(paths.where(all_present(START)), ["student_id"], _OPENING_ORDER)
     is_arrival = (F.col("question_id") != F.col("before")).alias("is_arrival")
-    return _with_question_before(openings, ["student_id"]).select("question_id", is_arrival)
+    return path.select("question_id", is_arrival)
 
 
-def _pages(stays: DataFrame) -> DataFrame:
+def _pages(paths: DataFrame) -> DataFrame:
     """Per page: its first start, its last end, and how often its attempt came back to it."""
-    is_opening = all_present(*PAGE, START)
-    path = _with_question_before(stays.where(is_opening), ATTEMPT)
+    # Stays without a start count only towards the last end, so they form a sequence of their own.
+    marked = paths.withColumn("is_opening", F.isnotnull(START))
+    # With the end in the order, the scan's two halves need the same columns and share a shuffle.
+    path = _with_question_before(marked, [*ATTEMPT, "is_opening"], _STAY_ORDER)
+    enters = F.col("is_opening") & ~F.col("question_id").eqNullSafe(F.col("before"))
     return (
-        path.withColumn("enters", ~F.col("question_id").eqNullSafe(F.col("before")))
-        .unionByName(stays.where(~is_opening), allowMissingColumns=True)
+        path.withColumn("enters", enters)
         .groupBy(*PAGE)
         .agg(
             F.min(START).alias("first_start"),
@@ -82,9 +92,9 @@ def _navigation_counts() -> list[Column]:
 def question_arrivals(tables: Tables) -> DataFrame:
     """Per question in the log: how often students came to it straight from another question, in
     any test, and how often an attempt came back to it after leaving."""
-    stays = tables.reading_log_once().stays
-    revisited = _pages(stays).where(F.col("returns") > 0)
-    facts = _arrivals(stays).unionByName(revisited, allowMissingColumns=True)
+    paths = _paths(tables)
+    revisited = _pages(paths).where(F.col("returns") > 0)
+    facts = _arrivals(paths).unionByName(revisited, allowMissingColumns=True)
     return facts.groupBy("question_id").agg(*_navigation_counts())
 
 
@@ -119,16 +129,16 @@ def question_stats(tables: Tables, timer: Timer = elapsed) -> DataFrame:
     Times cover only students who answered. A question without a correct choice has neither right
     nor wrong answers.
     """
-    stays = tables.reading_log_once().stays
+    paths = _paths(tables)
     copy = F.row_number().over(Window.partitionBy(*PAGE).orderBy("answer_timestamp"))
     answers = blocks.graded(tables.answer, tables.choice).withColumn("copy", copy)
     # Should a page have several answers, its returns still count once.
     returns = F.when(F.col("copy") > 1, 0).otherwise(F.col("returns"))
-    pages = _pages(stays).join(answers, PAGE, "full").withColumn("returns", returns)
+    pages = _pages(paths).join(answers, PAGE, "full").withColumn("returns", returns)
     keyed = blocks.answer_key(tables.choice).withColumn("has_key", F.lit(True))
     is_answered = F.col("copy").isNotNull()
     facts = pages.withColumns({x: F.when(is_answered, t) for x, t in _answer_times(timer).items()})
-    for more in (_arrivals(stays), keyed):
+    for more in (_arrivals(paths), keyed):
         facts = facts.unionByName(more, allowMissingColumns=True)
 
     when_right = F.when(F.col("is_right"), F.col("to_answer_us"))

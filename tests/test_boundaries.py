@@ -2,9 +2,12 @@
 
 from datetime import date
 
-from examlake.reports import completion, traffic
+import pytest
+
+from examlake.operators import ordered
+from examlake.reports import completion, questions, traffic
 from examlake.rules import answer_id
-from tests.support import at, rows_of
+from tests.support import assert_matches_definition, at, rows_of
 
 
 def test_a_submission_after_exactly_a_day_is_within_it(export_of):
@@ -30,6 +33,39 @@ def test_a_student_leaves_the_trailing_week_on_the_eighth_day(export_of):
     assert [row[1:] for row in rows_of(found)] == [(1, 1, 1), (1, 2, 1), (1, 1, 0)]
 
 
+def test_a_stay_without_a_start_extends_its_page_but_is_no_visit(export_of):
+    stays = [
+        *[(1, 1, 1, at("10:00"), at("10:15"))] * 2,
+        (1, 1, 1, at("10:00"), None),
+        (1, 1, 2, at("10:15"), at("10:30")),
+        (1, 1, 1, at("11:00"), at("11:15")),
+        (None, 1, 2, at("11:15"), at("11:30")),
+        (1, 1, None, at("11:20"), at("11:30")),
+        (1, None, 2, at("11:25"), at("11:30")),
+        (1, 1, 1, at("11:30"), at("11:45")),
+        (1, 1, 1, None, at("12:00")),
+        (1, 1, 2, None, None),
+    ]
+    export = export_of(
+        question=[(question, 1, None, question) for question in (1, 2, 3)],
+        choice=[(1, 1, None, 1)],
+        answer=[("1-1-1", 1, 1, 1, 1, at("10:30"))] * 2,
+        session_log=[(1, *stay, at("12:00")) for stay in stays],
+    )
+    assert sorted(rows_of(questions.question_stats(export))) == [
+        (1, 2.0, 2.0, 0.5, 0.5, 2, 0, 0.5, 0.5, 2, 1),
+        (2, None, None, None, None, 0, 0, None, None, 2, 0),
+        (3, None, None, None, None, 0, 0, None, None, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("part_rows", [1, 3])
+def test_question_stats_do_not_depend_on_the_cuts(disorderly_export, monkeypatch, part_rows):
+    monkeypatch.setattr(ordered, "PART_ROWS", part_rows)
+    stats = questions.question_stats(disorderly_export)
+    assert_matches_definition(stats, "question_stats", disorderly_export.folder)
+
+
 def test_answer_ids_with_the_same_digits_differ(spark):
     pages = spark.sql("VALUES (1, 23, 4), (12, 3, 4) AS t(student_id, test_id, question_id)")
     assert rows_of(pages.select(answer_id())) == [("1-23-4",), ("12-3-4",)]

@@ -164,6 +164,12 @@ def test_the_question_timeline_reads_the_log_and_the_answers_once(disorderly_exp
     assert plan_of(timelines.question_timeline(disorderly_export), run=True).count("FileScan") == 2
 
 
+def test_both_question_paths_share_a_sample_and_are_shuffled_once(disorderly_export, plan_of):
+    plan = plan_of(questions.question_stats(disorderly_export), run=True)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*session_start_time", plan)) == 3
+    assert len(re.findall("ReusedExchange.*_chunk", plan)) == 2
+
+
 def test_an_ordered_scan_reads_and_shuffles_its_rows_once(disorderly_export, plan_of):
     plan = plan_of(timelines.visit_timeline(disorderly_export), run=True)
     assert plan.count("FileScan") == 1
